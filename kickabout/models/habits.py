@@ -45,7 +45,7 @@ def _segment(players: DataFrame, segments: int) -> DataFrame:
     the patterns themselves. The segments are then the same on any cluster.
     """
     patterns, size = materialize_counted(frequency(players, *SHARES, name="players"))
-    if not size:
+    if size < 2:
         return players.withColumn("segment", F.lit(0))
     laid_out = patterns.repartition(size // _PATTERNS_PER_TASK + 1, *SHARES)
     training = laid_out.sortWithinPartitions(*SHARES).select(as_vector(*SHARES), "players")

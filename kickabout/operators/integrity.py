@@ -8,9 +8,10 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from kickabout.errors import RuleViolation
-from kickabout.functions.clock import parse_time_of_day
+from kickabout.functions.clock import parse_dotted_date, parse_time_of_day
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.joins import join_summary
 from kickabout.sources.delimited import MALFORMED_LINE
@@ -74,7 +75,11 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
 
     def converted(field: Field) -> Column:
         value = F.col(field.name).try_cast(field.type)
-        return F.coalesce(value, parse_time_of_day(field.name)) if field.time_of_day else value
+        if field.time_of_day:
+            return F.coalesce(value, parse_time_of_day(field.name))
+        if field.type == DateType():
+            return F.coalesce(value, parse_dotted_date(field.name))
+        return value
 
     raw = F.col("raw")
     typed = text.select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickabout.functions.routines import define_free_places
 from kickabout.operators.bookings import (
     apply_changes,
     occupancy,
@@ -11,6 +12,7 @@ from kickabout.operators.bookings import (
 )
 from kickabout.plans.booking.feed import pending_requests
 from kickabout.session import concurrently
+from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Stored, Warehouse
 
 
@@ -21,6 +23,23 @@ def remaining_capacity(spark: SparkSession, source: str) -> DataFrame:
     return matches.select("match_id", "capacity", "booked", "places_left")
 
 
+def stale_free_places(spark: SparkSession, source: str) -> DataFrame:
+    """Find the offers whose stored places differ from what the SQL function ``free_places`` counts.
+
+    The schedule shows the stored figure, which is only recounted when a booking changes.
+    """
+    db = Warehouse(spark, source)
+    for name in ("stadiums", "matches_players"):
+        define_view(db.read(name), name)
+    define_free_places(spark)
+    counted = db.read("match_offer").selectExpr(
+        "id AS match_id",
+        "bigint(places) AS stored_places",
+        "free_places(stadium_id, id) AS counted_places",
+    )
+    return counted.where("stored_places <> counted_places")
+
+
 def apply_booking_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the feed's bookings and cancellations into the bookings table, and return it."""
     inputs = Warehouse(spark, source)

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.functions.clock import age_in_years, anniversary_weekday, parse_day_first
@@ -89,3 +89,29 @@ def assign_keys(spark: SparkSession, source: str, target: str | None = None) ->
     )
     added = rewrite.assign_keys(players, customers, "id", ["origin_id"])
     return inputs.branch(target).save("all_customers", customers.unionByName(added))
+
+
+def copy_customers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    where: Column | None = None,
+    move: bool = False,
+) -> DataFrame:
+    """Copy id and name of the chosen customers to ``sample_users``, and return that table.
+
+    By default all who have a name are chosen. Ids that are there already are skipped. With
+    ``move``, the same commit removes the chosen rows from ``shop_users``.
+    """
+    db = Warehouse(spark, source).branch(target)
+    customers = db.read("shop_users")
+    chosen = F.col("full_name").isNotNull() if where is None else where
+    copies = customers.where(chosen).select("id", F.col("full_name").alias("name"))
+    if db.has("sample_users"):
+        copies = copies.join(db.read("sample_users"), "id", "left_anti")
+    db.commit(
+        append={"sample_users": copies},
+        replace={"shop_users": rewrite.delete_where(customers, chosen)} if move else None,
+    )
+    return db.read("sample_users")

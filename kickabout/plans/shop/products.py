@@ -13,11 +13,15 @@ from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Warehouse
 
 
-def product_catalog_view(spark: SparkSession, source: str) -> DataFrame:
-    """List every product with its catalog's name; the view ``prod`` has just the two names."""
+def product_catalog_view(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
+    """List every product with its catalog's name; the view ``prod`` has just the two names.
+
+    With ``strict``, a product whose catalog id is listed twice fails the query.
+    """
     db = Warehouse(spark, source)
+    names = {"p_size": "catalog_name"}
     products = decode(
-        db.read("part"), db.read("nation"), "n_nationkey", "n_name", {"p_size": "catalog_name"}
+        db.read("part"), db.read("nation"), "n_nationkey", "n_name", names, unique=not strict
     ).select(
         F.col("p_partkey").alias("id"),
         "catalog_name",

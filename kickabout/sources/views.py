@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kickabout.sources.catalog import TABLES
 from kickabout.sources.warehouse import Warehouse
 
 
@@ -15,6 +14,6 @@ def define_view(df: DataFrame, name: str, columns: Sequence[str] | None = None)
 
 
 def define_table_views(warehouse: Warehouse) -> None:
-    """Expose every declared table that the warehouse has under its own name."""
-    for name in filter(warehouse.has, TABLES):
+    """Expose every table of the warehouse under its own name."""
+    for name in warehouse.table_names():
         warehouse.read(name).createOrReplaceTempView(name)

@@ -92,6 +92,9 @@ class Warehouse:
             other._state = self._state
         return other
 
+    def table_names(self) -> list[str]:
+        return sorted(filter(self.has, {*TABLES, *self._state["tables"]}))
+
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
