@@ -19,7 +19,7 @@ HOURS_PER_DAY_PART = 6
 DAY_PARTS = ("night", "morning", "day", "evening")
 GREETINGS = ("Доброй ночи!", "Доброе утро!", "Добрый день!", "Добрый вечер!")
 
-_DAY_FIRST = r"\A\d{{1,2}}\.\d{{1,2}}\.[1-9]\d{{3}} ({hours}):[0-5]\d\z"
+_DAY_FIRST = r"\A(\d\d?)\.(\d\d?)\.([1-9]\d\d\d) ({hours}):([0-5]\d)\z"
 _TIME_OF_DAY = r"\A([01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
@@ -45,11 +45,10 @@ def second_of_day(time: ColumnOrName) -> Column:
 
 
 def time_slot(time: ColumnOrName, width: timedelta) -> Column:
-    """Number the consecutive stretches of ``width``, a whole number of seconds, since 1970."""
+    """Number the stretches of ``width``, a whole number of seconds, since the year 1."""
     if width <= timedelta(0) or width.microseconds:
         raise ValueError(f"a slot must last a positive whole number of seconds, not {width}")
-    days = F.unix_date(column(time).cast("date")).cast("long")
-    return F.floor((days * SECONDS_PER_DAY + second_of_day(time)) / int(width.total_seconds()))
+    return F.floor(seconds_between(instant(datetime.min), time) / int(width.total_seconds()))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -112,10 +111,10 @@ def parse_day_first(text: ColumnOrName, clock_hours: int = 12) -> Column:
     ``clock_hours=24`` they run from 0 to 23.
     """
     hours = {12: "0?[1-9]|1[0-2]", 24: r"[01]?\d|2[0-3]"}[clock_hours]
-    parts = F.split(text, "[. :]").try_cast("array<int>")
-    day, month, year, hour, minute = (F.get(parts, position) for position in range(5))
-    parsed = F.try_make_timestamp_ntz(year, month, day, hour % clock_hours, minute, F.lit(0))
-    return F.when(column(text).rlike(_DAY_FIRST.format(hours=hours)), parsed)
+    layout = _DAY_FIRST.format(hours=hours)
+    year_first = F.regexp_replace(text, layout, "$3-$2-$1 $4:$5")
+    from_zero = F.replace(year_first, F.lit(f" {clock_hours}:"), F.lit(" 0:"))
+    return F.when(column(text).rlike(layout), from_zero.try_cast("timestamp_ntz"))
 
 
 def parse_dotted_date(text: ColumnOrName) -> Column:

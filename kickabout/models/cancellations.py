@@ -22,8 +22,8 @@ from kickabout.models.features import (
     with_neutral_examples,
 )
 from kickabout.operators.aggregates import total
-from kickabout.operators.bookings import BOOK, PAIR, as_matches, distinct_requests, is_cancel
-from kickabout.operators.joins import join_summary
+from kickabout.operators.bookings import BOOK, PAIR, distinct_requests, is_cancel, with_match
+from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
@@ -106,10 +106,8 @@ def _labelled(feed: DataFrame, offers: DataFrame) -> DataFrame:
     last_cancels = feed.where(is_cancel()).groupBy(*PAIR).agg(F.max("seq").alias("last_cancel"))
     books = distinct_requests(feed.dropna(subset="requested_at"), [BOOK], keep=["requested_at"])
     cancelled = is_true(F.col("last_cancel") > F.col("seq")).alias("cancelled")
-    return (
-        join_summary(books, last_cancels, PAIR)
-        .join(as_matches(offers), "match_id")
-        .select("seq", *PAIR, "requested_at", "start_time", cancelled)
+    return with_match(join_skewed(books, last_cancels, PAIR), offers).select(
+        "seq", *PAIR, "requested_at", "start_time", cancelled
     )
 
 

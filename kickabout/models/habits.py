@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import DAY_PARTS, day_part, is_weekend
 from kickabout.models.features import as_vector
 from kickabout.operators.aggregates import frequency
-from kickabout.operators.bookings import bookings_where
+from kickabout.operators.bookings import with_match
 from kickabout.sources.scratch import materialize, materialize_counted
 from kickabout.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def player_habit_segments(
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    bookings = bookings_where(inputs.read("matches_players"), inputs.read("match_offer"))
+    bookings = with_match(inputs.read("matches_players"), inputs.read("match_offer"))
     tests = [*(day_part("start_time") == part for part in DAY_PARTS), is_weekend("start_time")]
     shares = [(F.count_if(test) / F.count("*")).alias(name) for name, test in zip(SHARES, tests)]
     players = db.write(_segment(materialize(bookings.groupBy("player_id").agg(*shares)), segments))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant
 from kickabout.operators.aggregates import frequency, row_counts, union_all
-from kickabout.operators.bookings import bookings_where
+from kickabout.operators.bookings import with_match
 from kickabout.operators.joins import in_all
 from kickabout.operators.ordering import number_rows, top_per_key
+from kickabout.operators.skew import join_skewed
 from kickabout.settings import AS_OF, HOLDOUT
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
@@ -48,9 +49,10 @@ def stadium_recommendations(
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     start = F.col("start_time")
-    offers = in_all(inputs.read("match_offer"), "stadium_id", [inputs.read("stadiums").select("id")])
+    known_stadiums = inputs.read("stadiums").select("id")
+    offers = in_all(inputs.read("match_offer"), "stadium_id", [known_stadiums])
     played = materialize(
-        bookings_where(inputs.read("matches_players"), offers, start <= instant(now))
+        with_match(inputs.read("matches_players"), offers, start <= instant(now))
         .groupBy(*_VISIT)
         .agg(F.count_if(start < instant(now - holdout)).alias("visits"))
     )
@@ -95,7 +97,8 @@ def _candidates(visits: DataFrame, k: int) -> DataFrame:
     grounds = union_all([homes, nameless])
     been_to = union_all([visits.select(*_VISIT), totals.select("player_id")])
     entry = F.struct("ground", "stadium_id").alias("entry")
-    votes = materialize(been_to.join(grounds, "player_id").select("player_id", "weight", entry))
+    votes = join_skewed(been_to, grounds, "player_id", "inner").select("player_id", "weight", entry)
+    votes = materialize(votes)
 
     order = ["entry.ground", F.desc("votes"), "entry.stadium_id"]
     charts = number_rows(frequency(votes, "entry", name="votes"), order, "line")

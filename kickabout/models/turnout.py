@@ -21,7 +21,6 @@ from kickabout.models.features import (
     with_neutral_examples,
 )
 from kickabout.operators.bookings import occupancy
-from kickabout.session import concurrently
 from kickabout.settings import AS_OF, HOLDOUT
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Stored, Warehouse
@@ -75,8 +74,7 @@ def train_turnout(db: Warehouse, matches: DataFrame) -> None:
     """Fit the model to matches with ``capacity`` and ``booked``, and save it in the warehouse."""
     examples = _with_calendar(matches).withColumn("label", F.col("booked"))
     mean = examples.agg(F.avg("label")).first()[0] or 0.0
-    fits = [lambda keys=keys: db.write(label_sums(examples, keys)) for keys in _LEVELS.values()]
-    levels = dict(zip(_LEVELS, concurrently(db.spark, *fits)))
+    levels = db.write_all({name: label_sums(examples, keys) for name, keys in _LEVELS.items()})
     described = _describe(db, examples, levels, mean, training=True)
     regression = LinearRegression(solver="normal", regParam=0.01)
     model = regression.fit(materialize(with_neutral_examples(described, len(_FEATURES), labels=1)))

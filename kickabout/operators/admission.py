@@ -13,7 +13,7 @@ from kickabout.functions import is_true
 from kickabout.functions.clock import time_slot
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.bookings import PAIR, is_cancel
-from kickabout.operators.joins import flag_members, flag_near, join_summary
+from kickabout.operators.joins import flag_members
 from kickabout.operators.leases import (
     Rules,
     decide_leases,
@@ -22,6 +22,7 @@ from kickabout.operators.leases import (
     standing_leases,
 )
 from kickabout.operators.ordering import rank_up_to, running
+from kickabout.operators.skew import join_skewed
 from kickabout.session import concurrently
 from kickabout.sources.scratch import materialize
 
@@ -41,7 +42,8 @@ def admit_without_clash(books: DataFrame, held: DataFrame, gap: timedelta) -> Da
         .withColumn("until", never)
     )
     standing = held.select(*PAIR, "start_time", F.lit(1).alias("places"), never.alias("until"))
-    passed = decide_leases(firsts, standing, Rules(gap, capacity=False)).where(is_accepted())
+    rules = Rules(gap, capacity=False)
+    passed = decide_leases(firsts, standing, rules, rules.has_hot_key(books)).where(is_accepted())
     verdicts = passed.select("seq", F.lit(True).alias("accepted"))
     return books.join(verdicts, "seq", "left").fillna({"accepted": False})
 
@@ -53,7 +55,7 @@ def admit_within_capacity(
 
     A request that is not ``eligible`` is refused and takes no place in the queue.
     """
-    counted = join_summary(books, frequency(bookings, "match_id", name="_booked"), "match_id")
+    counted = join_skewed(books, frequency(bookings, "match_id", name="_booked"), "match_id")
     queues = counted.withColumn("_eligible", F.lit(True) if eligible is None else eligible)
     free = F.when(F.col("_eligible"), F.col("capacity") - F.coalesce("_booked", F.lit(0)))
     limit = F.coalesce(free, F.lit(0))
@@ -90,8 +92,8 @@ def flag_batch_offences(batch: DataFrame, held: DataFrame, gap: timedelta) -> Da
         | (F.col("_previous") >= start - gap)
         | (F.col("_next") <= start + gap)
     )
-    judged = join_summary(batch.withColumn("_slot", slot), around, ["player_id", "_slot"])
-    judged = join_summary(judged, frequency(everything, "match_id", name="_rows"), "match_id")
+    judged = join_skewed(batch.withColumn("_slot", slot), around, ["player_id", "_slot"])
+    judged = join_skewed(judged, frequency(everything, "match_id", name="_rows"), "match_id")
     return judged.select(
         *batch.columns,
         (~known).alias("unknown_match"),
@@ -109,12 +111,13 @@ class Replay:
 
     def __init__(self, requests: DataFrame, held: DataFrame, rules: Rules):
         self._cancels = requests.where(is_cancel()).select("seq", *PAIR)
+        self._hot_keys = rules.has_hot_key(requests)
         requested, self._standing = concurrently(
             requests.sparkSession,
-            lambda: materialize(requested_leases(requests)),
+            lambda: materialize(requested_leases(requests, self._hot_keys)),
             lambda: materialize(standing_leases(held, requests)),
         )
-        self._books = materialize(decide_leases(requested, self._standing, rules))
+        self._books = materialize(decide_leases(requested, self._standing, rules, self._hot_keys))
 
     def decisions(self) -> DataFrame:
         """Return (seq, match_id, player_id, accepted) for the requests to book."""
@@ -133,7 +136,9 @@ class Replay:
                 ),
             ]
         )
-        counted = running(events, ["match_id"], "seq", F.col("places"), F.sum, "taken")
+        counted = running(
+            events, ["match_id"], "seq", F.col("places"), F.sum, "taken", hot_keys=self._hot_keys
+        )
         return counted.dropna(subset="accepted").select("seq", *PAIR, "accepted", "taken")
 
     def outcomes(self) -> DataFrame:
@@ -155,6 +160,14 @@ class Replay:
         lost = self._standing.dropna(subset="until").withColumn("places", F.negate("places"))
         return union_all(rows.select(*PAIR, "start_time", "places") for rows in (gained, lost))
 
+    def touched_counts(self) -> DataFrame:
+        """Return the final (match_id, booked) of the matches that ever gained or lost a row."""
+        added, removed = F.col("seq").isNotNull(), F.col("until").isNotNull()
+        trace = self._leases().withColumns({"added": added, "removed": removed})
+        return touched_counts(trace, F.col("places"))
+
+    def _leases(self) -> DataFrame:
+        return union_all([self._standing, self._books.where(is_accepted())])
+
     def _ended(self) -> DataFrame:
-        leases = union_all([self._standing, self._books.where(is_accepted())])
-        return leases.dropna(subset="until")
+        return self._leases().dropna(subset="until")

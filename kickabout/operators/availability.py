@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant, time_slot
 from kickabout.operators.aggregates import union_all
-from kickabout.operators.joins import join_summary
 from kickabout.operators.ordering import running
+from kickabout.operators.skew import join_skewed
 
 _TICK = timedelta(microseconds=1)
 _STRETCH = timedelta(hours=6)
@@ -28,7 +28,7 @@ def earliest_bookable(
     """
     whole_span = F.array(F.struct(instant(first).alias("since"), instant(last).alias("until")))
     familiar = held.dropna(subset="stadium_id").select("player_id", "stadium_id").distinct()
-    probes = join_summary(familiar, _free_spells(held, first, last, gap), "player_id").select(
+    probes = join_skewed(familiar, _free_spells(held, first, last, gap), "player_id").select(
         "player_id", "stadium_id", F.inline(F.coalesce("spells", whole_span))
     )
 
@@ -47,7 +47,7 @@ def earliest_bookable(
         stretch=time_slot("since", _STRETCH),
     )
     return (
-        join_summary(probes, answers.select(*asked, "next"), asked, "inner")
+        join_skewed(probes, answers.select(*asked, "next"), asked, "inner")
         .where(F.col("next.start_time") <= F.col("until"))
         .groupBy("player_id")
         .agg(F.min("next")["match_id"].alias("match_id"))

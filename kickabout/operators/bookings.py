@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kickabout.functions import is_true
 from kickabout.operators.aggregates import frequency, union_all
-from kickabout.operators.joins import join_summary
 from kickabout.operators.rewrite import update_from
+from kickabout.operators.skew import join_skewed
 
 BOOK = "book"
 CANCEL = "cancel"
@@ -39,12 +39,10 @@ def as_matches(offers: DataFrame) -> DataFrame:
     return offers.select(F.col("id").alias("match_id"), "stadium_id", "start_time")
 
 
-def bookings_where(
-    bookings: DataFrame, offers: DataFrame, condition: Column | None = None
-) -> DataFrame:
-    """Return the bookings of the offers that meet a condition, with stadium and start time."""
-    chosen = offers if condition is None else offers.where(condition)
-    return bookings.join(as_matches(chosen), "match_id")
+def with_match(rows: DataFrame, offers: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add stadium and start time, keeping the rows whose match is known and meets ``where``."""
+    chosen = offers if where is None else offers.where(where)
+    return join_skewed(rows, as_matches(chosen), "match_id", "inner")
 
 
 def with_capacity(rows: DataFrame, stadiums: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def with_capacity(rows: DataFrame, stadiums: DataFrame) -> DataFrame:
     capacities = stadiums.select(
         F.col("id").alias("stadium_id"), F.col("max_players").cast("int").alias("capacity")
     )
-    return rows.join(capacities, "stadium_id", "left").select(*rows.columns, "capacity")
+    return join_skewed(rows, capacities, "stadium_id").select(*rows.columns, "capacity")
 
 
 def with_booked(matches: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def trace_changes(bookings: DataFrame, requests: DataFrame) -> DataFrame:
     rows = union_all([bookings, requests.where(is_book()).select(*bookings.columns, "seq")])
     added = F.col("seq").isNotNull()
     removed = F.col("_cancel").isNotNull() & ~is_true(F.col("seq") > F.col("_cancel"))
-    return join_summary(rows, last_cancels, PAIR).select(
+    return join_skewed(rows, last_cancels, PAIR).select(
         *bookings.columns, added.alias("added"), removed.alias("removed")
     )
 

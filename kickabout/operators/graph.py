@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import total, union_all
-from kickabout.operators.joins import join_summary
-from kickabout.operators.scans import walk_outwards
+from kickabout.operators.scans import merge_linked, walk_outwards
+from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import (
     discard,
     materialize,
@@ -20,8 +20,14 @@ from kickabout.sources.scratch import (
     materialize_measured,
 )
 
+# A graph that has shrunk to this many edges is finished by one task instead of by more Spark jobs.
+FINISH_EDGES = 20_000
+
+# A node with more outgoing edges than this has them joined by several tasks.
+HUB_EDGES = 200_000
+
 _HOPS_BETWEEN_PRUNING = 6
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 9
 
 
 def in_both_directions(edges: DataFrame) -> DataFrame:
@@ -33,10 +39,10 @@ def in_both_directions(edges: DataFrame) -> DataFrame:
 def name_groups(members: DataFrame) -> DataFrame:
     """Turn (node, label) into (node, group, size), naming each group after its lowest node."""
     groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return join_summary(members, groups, "label", "inner").select("node", "group", "size")
+    return join_skewed(members, groups, "label", "inner").select("node", "group", "size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Return (node, group, size) for the nodes of an undirected graph.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
@@ -59,17 +65,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted, remaining = materialize_counted(between.distinct())
         discard(edges)
         edges = contracted
-        if not remaining:
+        if remaining <= finish_edges:
             break
 
-    labels = merges.pop()
+    labels = edges.repartition(1).mapInArrow(merge_linked, "node bigint, label bigint")
     for merge in reversed(merges):
         onwards = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = onwards.select("node", F.coalesce("final", "label").alias("label"))
     return name_groups(materialize(labels))
 
 
-def hop_distances(edges: DataFrame, origin: int, finish_edges: int = 20_000) -> DataFrame:
+def hop_distances(edges: DataFrame, origin: int, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Return (node, hops) for ``origin`` and all that it reaches in an undirected graph.
 
     The search advances one hop per join. The neighbours of a ring lie in it or in the rings next
@@ -111,7 +117,9 @@ def _walk_from(ring: DataFrame, links: DataFrame) -> DataFrame:
     return rooted.mapInArrow(walk_outwards, "node bigint, hops int")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, hub_edges: int = HUB_EDGES
+) -> DataFrame:
     """Return (node, score) for distinct (source, target, weight) edges; scores average 1.
 
     Nodes without outgoing edges share their score among all nodes. That only scales the result,
@@ -123,8 +131,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     edges = edges.toDF("source", "target", "weight")
     ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(0).cast("long"))
-    sent = edges.select(ends.alias("source", "weight")).groupBy("source").agg(F.sum("weight"))
-    sent = materialize(sent.toDF("source", "sent"))
+    sent = edges.select(ends.alias("source", "weight")).groupBy("source")
+    sent, hubs = materialize_counted(
+        sent.agg(F.sum("weight").alias("sent"), F.count_if(F.col("weight") > 0).alias("edges")),
+        F.col("edges") > hub_edges,
+    )
     flows = edges.join(sent, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
@@ -132,18 +143,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     flows = materialize(union_all([flows, sent.select("source", F.col("source").alias("target"))]))
 
     base, score = 1 - damping, F.col("score")
-    scores = sent.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
+    inflow = (base + total(F.col("share") * score)).alias("score")
+    previous = F.max(F.when(F.col("share").isNull(), score)).alias("previous")
+    scores = sent.select("source", F.lit(1.0).alias("score"))
     while True:
         stepped = scores
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            stepped = (
-                flows.join(stepped.select(F.col("node").alias("source"), score), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (base + total(F.col("share") * score)).alias("score"),
-                    F.max(F.when(F.col("share").isNull(), score)).alias("previous"),
-                )
-            )
+            # Without hubs, scores stay where the last step left them: one shuffle per step.
+            known = stepped.select("source", score)
+            sending = join_skewed(flows, known, "source") if hubs else flows.join(known, "source")
+            stepped = sending.groupBy(F.col("target").alias("source")).agg(inflow, previous)
         moved = (score - F.col("previous")) / base
         stepped, step = materialize_measured(
             stepped, low=F.min(moved), high=F.max(moved), mean=F.avg(score)
@@ -152,7 +161,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         scores = stepped
         low, high = min(step["low"] or 0, 0), max(step["high"] or 0, 0)
         if 1 - low <= (1 + tolerance) * (1 - high):
-            return scores.select("node", (score / (step["mean"] or 1)).alias("score"))
+            return scores.select("source", score / (step["mean"] or 1)).toDF("node", "score")
 
 
 def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01) -> DataFrame:
@@ -175,9 +184,10 @@ def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01)
             .agg(F.sum("weight").alias("weight"), F.bool_or(own).alias("kept"))
         )
         best = F.max(F.struct("weight", F.xxhash64("label"), "label", "kept")).alias("best")
-        chosen = votes.groupBy("target").agg(best).select("target", "best.label", "best.kept")
+        chosen = votes.groupBy(F.col("target").alias("source")).agg(best)
         chosen, outcome = materialize_measured(
-            chosen.withColumnRenamed("target", "source"), changed=F.avg((~F.col("kept")).cast("int"))
+            chosen.select("source", "best.label", "best.kept"),
+            changed=F.avg((~F.col("kept")).cast("int")),
         )
         discard(labels)
         labels = chosen

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType
 from kickabout.errors import RuleViolation
 from kickabout.functions.clock import parse_dotted_date, parse_time_of_day
 from kickabout.operators.aggregates import frequency, union_all
-from kickabout.operators.joins import join_summary
+from kickabout.operators.skew import detach, join_skewed
 from kickabout.sources.delimited import MALFORMED_LINE
 from kickabout.sources.schema import Field, ForeignKey, Table
 
@@ -24,13 +24,15 @@ Check = tuple[str, str, Column]
 
 def flag(df: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Record each (column, rule, condition) on the rows for which the condition is true."""
-    found = [
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule")))
-        for name, rule, broken in checks
-    ]
-    entries = F.array(*found).cast("array<struct<column_name: string, rule: string>>")
-    earlier = [VIOLATIONS] if VIOLATIONS in df.columns else []
-    return df.withColumn(VIOLATIONS, F.concat(*earlier, F.array_compact(entries)))
+    nothing = F.array().cast("array<struct<column_name: string, rule: string>>")
+
+    def entry(name: str, rule: str, broken: Column) -> Column:
+        violation = F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"))
+        return F.when(broken, F.array(violation)).otherwise(nothing)
+
+    # Concatenation, unlike filtering an array, stays inside whole-stage code generation.
+    earlier = F.col(VIOLATIONS) if VIOLATIONS in df.columns else nothing
+    return df.withColumn(VIOLATIONS, F.concat(earlier, *(entry(*check) for check in checks)))
 
 
 def is_valid() -> Column:
@@ -103,27 +105,32 @@ def duplicates(df: DataFrame, columns: Sequence[str], *, primary: bool = False)
     return counted.where((F.col("n_rows") > 1) | has_null)
 
 
+def first_holders(df: DataFrame, column: str, order: str, name: str) -> DataFrame:
+    """Return each repeated non-null value of a column, with its lowest ``order`` as ``name``."""
+    return (
+        df.dropna(subset=column)
+        .groupBy(column)
+        .agg(F.min(order).alias(name), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .drop("_rows")
+    )
+
+
 def flag_repeats(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Record 'unique' wherever a row earlier in ``order`` has the same non-null value."""
     judged = df
     for name in columns:
-        firsts = (
-            df.dropna(subset=name)
-            .groupBy(name)
-            .agg(F.min(order).alias(f"_first_{name}"), F.count("*").alias("_rows"))
-            .where(F.col("_rows") > 1)
-            .drop("_rows")
-        )
-        judged = join_summary(judged, firsts, name)
+        judged = join_skewed(judged, first_holders(df, name, order, f"_first_{name}"), name)
     judged = flag(judged, [(n, "unique", F.col(order) > F.col(f"_first_{n}")) for n in columns])
     return judged.select(*df.drop(VIOLATIONS).columns, VIOLATIONS)
 
 
 def flag_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Record 'foreign_key' wherever a non-null value is not among a parent's unique keys."""
-    joined = child.join(parent_keys.toDF("_parent"), F.col(column) == F.col("_parent"), "left")
+    parents = detach(parent_keys.toDF("_parent"), "_parent")
+    joined = child.join(parents, F.col(column) == F.col("_parent"), "left")
     orphaned = F.col(column).isNotNull() & F.col("_parent").isNull()
-    return flag(joined, [(column, "foreign_key", orphaned)]).drop("_parent")
+    return detach(flag(joined, [(column, "foreign_key", orphaned)]).drop("_parent"), column)
 
 
 def foreign_keys_among(tables: Sequence[Table]) -> Iterator[tuple[Table, ForeignKey, Table]]:
@@ -139,17 +146,3 @@ def blocked_parents(parents: DataFrame, key: str, child_keys: Sequence[DataFrame
     """Keep the parents that child rows refer to, and add their number as ``blocking_rows``."""
     referring = union_all(keys.toDF(key) for keys in child_keys)
     return parents.join(frequency(referring, key, name="blocking_rows"), key)
-
-
-def cascade_delete(child: DataFrame, column: str, deleted_keys: DataFrame) -> DataFrame:
-    """Remove the rows that refer to a deleted key."""
-    return child.join(deleted_keys.toDF("_gone"), F.col(column) == F.col("_gone"), "left_anti")
-
-
-def remap_keys(child: DataFrame, column: str, old_and_new: DataFrame) -> DataFrame:
-    """Carry changed keys into a column. Each value is mapped at most once."""
-    return (
-        child.join(old_and_new.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-        .withColumn(column, F.coalesce("_new", column))
-        .select(*child.columns)
-    )

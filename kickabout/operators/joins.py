@@ -13,22 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.functions.clock import time_slot
-
-Keys = str | list[str]
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join rows that may have a hot key to an aggregate over that same key.
-
-    Spark splits a skewed partition only when both sides of the join come straight out of a
-    shuffle. An aggregate is already partitioned by its key and gets none, so it is rebalanced.
-    """
-    return rows.join(summary.hint("rebalance"), on, how)
+from kickabout.operators.skew import detach, join_skewed
 
 
 def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join one table after another, each on the column that it is listed under."""
-    return reduce(lambda result, key: result.join(lookups[key], key, "left"), lookups, rows)
+    return reduce(lambda result, key: join_skewed(result, lookups[key], key), lookups, rows)
 
 
 def decode(
@@ -48,7 +38,7 @@ def decode(
     if unique:
         entries = dictionary.select(key, value, F.lit(1))
     else:
-        entries = dictionary.groupBy(key).agg(F.any_value(value), F.count("*")).hint("rebalance")
+        entries = detach(dictionary.groupBy(key).agg(F.any_value(value), F.count("*")), key)
     for source, name in columns.items():
         ambiguous = F.raise_error(F.concat(F.lit(f"several entries for {source} "), source))
         rows = (
@@ -61,15 +51,21 @@ def decode(
 
 def in_all(rows: DataFrame, key: str, sets: Sequence[DataFrame]) -> DataFrame:
     """Keep the rows whose key is in every one of some one-column tables, without repeating any."""
+    kept = rows
     for members in sets:
-        rows = rows.join(members.toDF("_member"), F.col(key) == F.col("_member"), "left_semi")
-    return rows
+        kept = join_skewed(kept, members.toDF(key), key, "left_semi")
+    return kept.select(*rows.columns)
+
+
+def not_in(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Remove the rows whose key is in a one-column table. A null key is in no table."""
+    return join_skewed(rows, members.toDF(key), key, "left_anti").select(*rows.columns)
 
 
 def flag_members(rows: DataFrame, key: str, members: DataFrame, name: str) -> DataFrame:
     """Add a flag, never null, for whether a row's key is in a one-column table."""
     flags = members.toDF(key).distinct().withColumn(name, F.lit(True))
-    return join_summary(rows, flags, key).select(*rows.columns, F.col(name).isNotNull().alias(name))
+    return join_skewed(rows, flags, key).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
 def in_any(rows: DataFrame, sets: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,7 +105,7 @@ def flag_near(
     )
     near = (moment >= F.col("_near_from")) | (moment <= F.col("_near_until"))
     slotted = rows.withColumn("_slot", time_slot(time, 2 * gap))
-    return join_summary(slotted, reach, [key, "_slot"]).select(
+    return join_skewed(slotted, reach, [key, "_slot"]).select(
         *rows.columns, F.coalesce(near, F.lit(False)).alias(name)
     )
 

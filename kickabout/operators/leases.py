@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from kickabout.functions import is_true
 from kickabout.operators.aggregates import total, union_all
 from kickabout.operators.bookings import PAIR, is_book, is_cancel
-from kickabout.operators.joins import flag_near, in_any, join_summary
-from kickabout.operators.ordering import running, top_per_key
+from kickabout.operators.joins import flag_near, in_any
+from kickabout.operators.ordering import running
 from kickabout.operators.scans import judge_leases
+from kickabout.operators.skew import first_overflow, has_hot_key, join_skewed
 from kickabout.sources.scratch import discard, materialize, materialize_counted
 
-_SAMPLED_ROWS_PER_GROUP = 500
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -42,18 +41,21 @@ class Rules:
     gap: timedelta | None
     capacity: bool
     group_rows: int = 200_000
-    finish_rows: int = 20_000
+    finish_rows: int = 50_000
+
+    def has_hot_key(self, requests: DataFrame) -> bool:
+        return has_hot_key(requests, list(_scan_keys(self)), self.group_rows)
 
 
 def is_accepted() -> Column:
     return ~F.col("clash") & ~F.col("full")
 
 
-def requested_leases(requests: DataFrame) -> DataFrame:
+def requested_leases(requests: DataFrame, hot_keys: bool) -> DataFrame:
     """Return the book requests among distinct requests, each with its ``until``."""
     cancel = F.when(is_cancel(), F.col("seq"))
-    leases = running(requests, PAIR, "seq", cancel, F.min, "until", backwards=True)
-    return leases.where(is_book()).drop("op")
+    rows = running(requests, PAIR, "seq", cancel, F.min, "until", backwards=True, hot_keys=hot_keys)
+    return rows.where(is_book()).drop("op")
 
 
 def standing_leases(held: DataFrame, requests: DataFrame) -> DataFrame:
@@ -67,17 +69,21 @@ def standing_leases(held: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def decide_leases(requested: DataFrame, standing: DataFrame, rules: Rules) -> DataFrame:
+def decide_leases(
+    requested: DataFrame, standing: DataFrame, rules: Rules, hot_keys: bool = True
+) -> DataFrame:
     """Return the requested leases with their ``clash`` and ``full`` flags.
 
     ``requested`` has seq, until, match_id, player_id, start_time and, for the capacity rule,
     capacity. ``standing`` has match_id, player_id, start_time, places and until. ``full`` means
-    nothing on a request that clashes.
+    nothing on a request that clashes. Without ``hot_keys``, the requests are one portion.
     """
+    if not hot_keys:
+        return _settle(_screen(requested, standing, rules), rules)
     decided = []
     while True:
-        rows, in_play = materialize_counted(_screen(requested, standing, rules), _in_play())
-        horizon = _portion_end(rows, rules) if in_play > rules.group_rows else None
+        rows = materialize(_screen(requested, standing, rules))
+        horizon = _portion_end(rows, rules)
         if horizon is None:
             return union_all([*decided, _settle(rows, rules)])
         discard(rows)
@@ -137,7 +143,7 @@ def _screen(
     )
     room = F.col("room")
     full = F.when(F.col("seq").isNull() | room.isNull(), False).when(room <= 0, True)
-    return join_summary(rows, scarce, "match_id").withColumns(
+    return join_skewed(rows, scarce, "match_id").withColumns(
         {"full": full, "room": F.when(room > 0, room)}
     )
 
@@ -149,15 +155,13 @@ def _scan_keys(rules: Rules) -> dict[str, Column]:
 
 
 def _portion_end(rows: DataFrame, rules: Rules) -> int | None:
-    """Estimate from a sample the seq at which the first key reaches ``group_rows``, if one does."""
-    quota = min(rules.group_rows, _SAMPLED_ROWS_PER_GROUP)
-    sample = rows.sample(fraction=quota / rules.group_rows, seed=0)
+    """Return the seq by which the first player or match has filled a task, if any does."""
+    keys = _scan_keys(rules)
     events = union_all(
-        sample.where(needed).select(key, F.coalesce("seq", "until").alias("at"))
-        for key, needed in _scan_keys(rules).items()
+        rows.where(needed).select(key, F.coalesce("seq", "until").alias("at"))
+        for key, needed in keys.items()
     )
-    firsts = top_per_key(events, list(_scan_keys(rules)), ["at"], quota)
-    return firsts.where(F.col("position") == quota).agg(F.min("at")).first()[0]
+    return first_overflow(events, list(keys), "at", rules.group_rows)
 
 
 def _scan(rows: DataFrame, rules: Rules, key: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickabout.functions import ColumnOrName, column, is_true
+from kickabout.operators.skew import detach
 from kickabout.sources.scratch import materialize
 
 # Up to this many rows, every task can hand its own best rows to the one task that merges them.
@@ -89,7 +90,8 @@ def rank_up_to(
         return F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order))
 
     return (
-        df.withColumn("_shard", F.pmod(F.xxhash64(*df.columns), F.lit(shards)))
+        detach(df, *keys)
+        .withColumn("_shard", F.pmod(F.xxhash64(*df.columns), F.lit(shards)))
         .withColumn("_out_in_shard", F.when(rank_within("_shard") > limit, F.col("_shard")))
         .withColumn("_rank", F.when(F.col("_out_in_shard").isNull(), rank_within("_out_in_shard")))
         .select(*df.columns, F.when(F.col("_rank") <= limit, F.col("_rank")).alias(name))
@@ -106,19 +108,26 @@ def running(
     *,
     backwards: bool = False,
     stretch: Column | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Add the running sum, minimum or maximum of ``value`` per key, rows tied in order included.
 
     Each key is cut into stretches of the order, by default ``RUNNING_SPAN`` integers each. The
     stretches' totals are accumulated first, and each stretch then starts from a carried-in row.
-    A window partition so holds one stretch of a key, or one row per stretch.
+    A window partition so holds one stretch of a key, or one row per stretch. A caller that knows
+    that there are no ``hot_keys`` gets a plain window.
     """
 
     def direction(by: str) -> Column:
         return F.desc_nulls_first(by) if backwards else F.asc_nulls_first(by)
 
+    if not hot_keys:
+        whole_key = Window.partitionBy(*keys).orderBy(direction(order))
+        return df.withColumn(name, combine(value).over(whole_key))
+
     stretch = F.floor(F.col(order) / RUNNING_SPAN) if stretch is None else stretch
     rows = df.withColumns({"_stretch": stretch, "_value": value, "_real": F.lit(True)})
+    rows = detach(rows, *keys)
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(direction("_stretch"))

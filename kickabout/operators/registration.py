@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.integrity import flag_repeats, is_valid
+from kickabout.operators.joins import not_in
 from kickabout.operators.scans import claim_values
 from kickabout.sources.scratch import materialize, materialize_counted
 
@@ -16,10 +17,9 @@ SCAN_ROWS = 20_000
 
 def without_taken_values(rows: DataFrame, owners: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove the rows that share a non-null value in any of ``columns`` with one of ``owners``."""
-    free = rows
     for name in columns:
-        free = free.join(owners.select(name), name, "left_anti")
-    return free.select(*rows.columns)
+        rows = not_in(rows, name, owners.select(name))
+    return rows
 
 
 def first_claimants(

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from kickabout.functions import ColumnOrName, is_true
 from kickabout.functions.clock import instant
-from kickabout.operators.joins import join_summary
 from kickabout.operators.ordering import number_rows, top, top_per_key
 from kickabout.sources.schema import Default, Field, Table
 
@@ -52,7 +51,7 @@ def update_from(df: DataFrame, changes: DataFrame, key: str, flag: str = "update
     names = [name for name in changes.columns if name != key]
     hit = F.col("_new").isNotNull()
     return (
-        join_summary(df, changes.select(key, F.struct(*names).alias("_new")), key)
+        df.join(changes.select(key, F.struct(*names).alias("_new")), key, "left")
         .withColumns({n: F.when(hit, F.col("_new")[n]).otherwise(F.col(n)) for n in names})
         .select(*df.columns, hit.alias(flag))
     )

@@ -16,7 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_FOREVER = float("inf")
+_LEASE = ("seq", "until", "match_id", "player_id", "start_time", "places", "room")
+
+# Stands for a null: a lease that never ends, or a match with room for everyone.
+_UNBOUNDED = 2**63 - 1
 
 
 class _Diary:
@@ -26,7 +29,7 @@ class _Diary:
         self._gap = gap
         self._slots = defaultdict(dict)
 
-    def hold(self, start: int, until: float, sure: bool) -> None:
+    def hold(self, start: int, until: int, sure: bool) -> None:
         slot = self._slots[start // self._gap]
         slot[start, sure] = max(until, slot.get((start, sure), until))
 
@@ -50,7 +53,7 @@ class _Roster:
         self._least = self._most = 0
         self._endings = []
 
-    def hold(self, places: int, until: float, sure: bool) -> None:
+    def hold(self, places: int, until: int, sure: bool) -> None:
         self._least += places * sure
         self._most += places
         heappush(self._endings, (until, places, sure))
@@ -72,10 +75,9 @@ def judge_leases(batches: Batches, *, gap: int | None, capacity: bool, key: str
     lease with an unknown flag is perhaps held, and a flag that hinges on one stays unknown.
     """
     diaries, rosters, current = defaultdict(lambda: _Diary(gap)), defaultdict(_Roster), None
-    names = [key or "seq", "seq", "until", "match_id", "player_id", "start_time", "places", "room"]
     for batch in batches:
-        clash, full = batch["clash"].to_pylist(), batch["full"].to_pylist()
-        rows = zip(*(batch[name].cast(pa.int64()).to_pylist() for name in names))
+        clash, full = (batch[flag].to_numpy(False).tolist() for flag in ("clash", "full"))
+        rows = zip(*(_integers(batch[name]) for name in (key or "seq", *_LEASE)))
         for i, (group, seq, until, match, player, start, places, room) in enumerate(rows):
             if key and group != current:
                 current = group
@@ -87,11 +89,10 @@ def judge_leases(batches: Batches, *, gap: int | None, capacity: bool, key: str
                 full[i] = rosters[match].is_full(room, seq)
             if clash[i] or full[i]:
                 continue
-            until = _FOREVER if until is None else until
             sure = clash[i] is False and full[i] is False
             if gap:
                 diaries[player].hold(start, until, sure)
-            if capacity and room is not None:
+            if capacity and room != _UNBOUNDED:
                 rosters[match].hold(places, until, sure)
         yield _with_flags(batch, clash=clash, full=full)
 
@@ -127,6 +128,29 @@ def walk_outwards(batches: Batches) -> Batches:
     )
 
 
+def merge_linked(batches: Batches) -> Batches:
+    """Give all nodes that a chain of (a, b) edges links the same label."""
+    labels = {}
+
+    def label_of(node: int) -> int:
+        while labels.setdefault(node, node) != node:
+            labels[node] = labels[labels[node]]
+            node = labels[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            labels[label_of(a)] = label_of(b)
+    final = [label_of(node) for node in labels]
+    yield pa.record_batch(
+        [pa.array(labels.keys(), pa.int64()), pa.array(final, pa.int64())], ["node", "label"]
+    )
+
+
+def _integers(values: pa.Array) -> list[int]:
+    return values.cast(pa.int64()).fill_null(_UNBOUNDED).to_numpy().tolist()
+
+
 def _with_flags(batch: pa.RecordBatch, **flags: list[bool | None]) -> pa.RecordBatch:
     columns = dict(zip(batch.schema.names, batch.columns))
     return pa.record_batch(columns | {name: pa.array(flags[name], pa.bool_()) for name in flags})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import SECONDS_PER_DAY, second_of_day
 from kickabout.operators.aggregates import total, union_all
-from kickabout.operators.joins import join_summary
+from kickabout.operators.skew import join_skewed
 
 _CELL_SECONDS = 1_800
 _LAST_SECOND = SECONDS_PER_DAY - 1
@@ -45,7 +45,7 @@ def summarize_bands(offers: DataFrame, tariffs: DataFrame) -> DataFrame:
         .groupBy("stadium_id", "_second")
         .agg(F.sum("_bands").alias("bands"), F.min("price").alias("lowest_price"))
     )
-    return join_summary(timed, summaries, ["stadium_id", "_second"]).select(
+    return join_skewed(timed, summaries, ["stadium_id", "_second"]).select(
         *offers.columns, F.coalesce("bands", F.lit(0)).alias("bands"), "lowest_price"
     )
 

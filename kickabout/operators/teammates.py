@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.bookings import PAIR
-from kickabout.operators.joins import in_all, join_summary
+from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.ordering import top_per_key
+from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize, materialize_counted
 
 CROWD = 100
@@ -47,7 +48,7 @@ def with_similarity(pairs: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add each player's number of matches, and ``similarity``: shared over all of their matches."""
     sizes = frequency(bookings.select(*PAIR).distinct(), "player_id", name="matches")
     for side in "ab":
-        pairs = join_summary(
+        pairs = join_skewed(
             pairs, sizes.toDF(f"player_{side}", f"matches_{side}"), f"player_{side}", "inner"
         )
     shared = F.col("shared_matches")
@@ -69,7 +70,7 @@ def _split(bookings: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None
     crowds, found = materialize_counted(
         frequency(bookings, "match_id", name="size").where(F.col("size") > crowd)
     )
-    ordinary = bookings.join(crowds, "match_id", "left_anti") if found else bookings
+    ordinary = not_in(bookings, "match_id", crowds.select("match_id")) if found else bookings
     later_players = F.slice("roster", F.col("seat") + 2, crowd)
     pairs = (
         ordinary.groupBy("match_id", "start_time")
@@ -77,8 +78,8 @@ def _split(bookings: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None
         .select("start_time", "roster", F.posexplode("roster").alias("seat", "player_a"))
         .select("start_time", "player_a", F.explode(later_players).alias("player_b"))
     )
-    crowded = materialize(bookings.join(crowds, "match_id").distinct()) if found else None
-    return _count(pairs), crowded
+    crowded = join_skewed(bookings, crowds, "match_id", "inner").distinct()
+    return _count(pairs), materialize(crowded) if found else None
 
 
 def _count(meetings: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _best_in_crowds(crowded: DataFrame, k: int) -> DataFrame:
     """
     lowest = top_per_key(crowded, ["match_id"], ["player_id"], k + 1)
     lowest = lowest.select("match_id", F.col("player_id").alias("partner_id"))
-    met_once = join_summary(crowded, lowest, "match_id", "inner")
+    met_once = join_skewed(crowded, lowest, "match_id", "inner")
 
     digests = [F.bit_xor(F.xxhash64(F.lit(salt), "match_id")).alias(salt) for salt in "xy"]
     classes = materialize(crowded.groupBy("player_id").agg(*digests))
@@ -141,7 +142,7 @@ def _best_in_crowds(crowded: DataFrame, k: int) -> DataFrame:
         k + 1,
     )
     favourites = favourites.select("x", "y", "partner_id")
-    met_often = join_summary(classes, favourites, ["x", "y"], "inner")
+    met_often = join_skewed(classes, favourites, ["x", "y"], "inner")
     return _as_pairs(union_all([met_once, met_often]), "player_id", "partner_id")
 
 
@@ -149,7 +150,7 @@ def _count_in_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Count the crowded matches of distinct pairs, going through those of the less busy player."""
     loads = frequency(crowded, "player_id", name="load")
     for side in "ab":
-        pairs = join_summary(
+        pairs = join_skewed(
             pairs, loads.toDF(f"player_{side}", f"load_{side}"), f"player_{side}", "inner"
         )
     a, b, a_is_quieter = F.col("player_a"), F.col("player_b"), F.col("load_a") <= F.col("load_b")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import instant
 from kickabout.operators.aggregates import row_counts, union_all
 from kickabout.operators.bookings import as_matches
-from kickabout.operators.integrity import cascade_delete
-from kickabout.operators.joins import enrich, flag_members
+from kickabout.operators.joins import enrich, flag_members, not_in
+from kickabout.operators.skew import join_skewed
 from kickabout.settings import AS_OF, RETENTION
 from kickabout.sources.warehouse import Warehouse
 
@@ -94,8 +94,8 @@ def store_history(db: Warehouse, cutoff: datetime) -> None:
     addresses = db.read("stadiums").select(F.col("id").alias("stadium_id"), "address")
     people = db.read("players").select(F.col("id").alias("player_id"), "firstname", "id")
     matches = enrich(db.read(archived), {"stadium_id": addresses})
-    bookings = enrich(db.read("matches_players").join(matches, "match_id"), {"player_id": people})
-    history = bookings.select(
+    bookings = join_skewed(db.read("matches_players"), matches, "match_id", "inner")
+    history = enrich(bookings, {"player_id": people}).select(
         F.col("start_time").alias("match_time"),
         F.col("address").alias("stad_addr"),
         F.col("firstname").alias("player_name"),
@@ -113,7 +113,7 @@ def _purge(db: Warehouse) -> None:
         append={HISTORY: db.stored(_UNATTACHED)},
         drop=[_UNATTACHED],
         replace={
-            "match_offer": cascade_delete(db.read("match_offer"), "id", gone),
-            "matches_players": cascade_delete(db.read("matches_players"), "match_id", gone),
+            "match_offer": not_in(db.read("match_offer"), "id", gone),
+            "matches_players": not_in(db.read("matches_players"), "match_id", gone),
         },
     )

@@ -1,6 +1,7 @@
 """Keeping bookings and free places in step with the request feed, without admission rules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickabout.functions.routines import define_free_places
 from kickabout.operators.bookings import (
@@ -11,9 +12,8 @@ from kickabout.operators.bookings import (
     trace_changes,
 )
 from kickabout.plans.booking.feed import pending_requests
-from kickabout.session import concurrently
 from kickabout.sources.views import define_view
-from kickabout.sources.warehouse import Stored, Warehouse
+from kickabout.sources.warehouse import Warehouse
 
 
 def remaining_capacity(spark: SparkSession, source: str) -> DataFrame:
@@ -58,22 +58,14 @@ def refresh_capacity(spark: SparkSession, source: str, target: str | None = None
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     requests, progress = pending_requests(inputs.read("booking_requests"), db)
-    tables, offers = write_changes(db, requests)
-    db.commit(replace=tables, marks=progress)
-    return offers.select(offers["id"].alias("match_id"), "touched", "places")
-
-
-def write_changes(db: Warehouse, requests: DataFrame) -> tuple[dict[str, Stored], DataFrame]:
-    """Write the bookings and the recounted offers that result from distinct requests.
-
-    Returns both tables, ready to be committed, and the offers with their ``touched`` flag.
-    """
     bookings, offers = db.read("matches_players"), db.read("match_offer")
     counts = touched_counts(trace_changes(bookings, requests))
-    new_bookings, new_offers = concurrently(
-        db.spark,
-        lambda: db.write(apply_changes(bookings, requests)),
-        lambda: db.write(recount_places(offers, db.read("stadiums"), counts)),
+    written = db.write_all(
+        {
+            "matches_players": apply_changes(bookings, requests),
+            "match_offer": recount_places(offers, db.read("stadiums"), counts),
+        }
     )
-    tables = {"matches_players": new_bookings, "match_offer": new_offers.select(*offers.columns)}
-    return tables, db.read(new_offers)
+    flagged = written["match_offer"]
+    db.commit(replace={**written, "match_offer": flagged.select(*offers.columns)}, marks=progress)
+    return db.read(flagged).select(F.col("id").alias("match_id"), "touched", "places")

@@ -10,7 +10,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickabout.operators.bookings import BOOK, CANCEL, as_matches, distinct_requests, with_capacity
+from kickabout.operators.bookings import (
+    BOOK,
+    CANCEL,
+    as_matches,
+    distinct_requests,
+    with_capacity,
+    with_match,
+)
+from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize_measured
 from kickabout.sources.warehouse import Warehouse
 
@@ -33,13 +41,13 @@ def with_context(requests: DataFrame, db: Warehouse, gap: timedelta) -> tuple[Da
     A request for an unknown match has no start time. Bookings are at stake if they start within
     ``gap`` of the span of the requested matches; they come with their start time too.
     """
-    matches = as_matches(db.read("match_offer"))
-    offered = with_capacity(matches, db.read("stadiums")).drop("stadium_id")
+    offers = db.read("match_offer")
+    matches = with_capacity(as_matches(offers), db.read("stadiums")).drop("stadium_id")
     requests, span = materialize_measured(
-        requests.join(offered, "match_id", "left"),
+        join_skewed(requests, matches, "match_id"),
         first=F.min("start_time").cast("string"),
         last=F.max("start_time").cast("string"),
     )
     first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    nearby = matches.where(F.col("start_time").between(first - gap, last + gap))
-    return requests, db.read("matches_players").join(nearby.drop("stadium_id"), "match_id")
+    nearby = F.col("start_time").between(first - gap, last + gap)
+    return requests, with_match(db.read("matches_players"), offers, nearby).drop("stadium_id")

@@ -10,15 +10,15 @@ from kickabout.operators import admission
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.bookings import (
     BOOK,
-    CANCEL,
     PAIR,
     as_matches,
     distinct_requests,
+    recount_places,
     with_capacity,
 )
 from kickabout.operators.leases import Rules
 from kickabout.operators.rewrite import update_from
-from kickabout.plans.booking.capacity import write_changes
+from kickabout.operators.skew import join_skewed
 from kickabout.plans.booking.feed import pending_requests, with_context
 from kickabout.settings import CLASH_GAP
 from kickabout.sources.warehouse import Warehouse
@@ -47,7 +47,7 @@ def admit_within_capacity(spark: SparkSession, source: str) -> DataFrame:
     db = Warehouse(spark, source)
     matches = with_capacity(as_matches(db.read("match_offer")), db.read("stadiums"))
     books = distinct_requests(db.read("booking_requests"), [BOOK]).drop("op")
-    books = books.join(matches.select("match_id", "capacity"), "match_id")
+    books = join_skewed(books, matches.select("match_id", "capacity"), "match_id", "inner")
     decided = admission.admit_within_capacity(books, db.read("matches_players"))
     return decided.select("seq", *PAIR, "accepted")
 
@@ -68,7 +68,7 @@ def booking_intake(
 
     timed = admission.admit_without_clash(_known(books), held, gap)
     timed, in_time = timed.withColumnRenamed("accepted", "in_time"), F.col("in_time")
-    seated = admission.admit_within_capacity(timed, held, eligible=in_time)
+    seated = admission.admit_within_capacity(timed, db.read("matches_players"), eligible=in_time)
     outcome = F.when(~in_time, "clash").when(F.col("accepted"), "accepted").otherwise("full")
     outcomes = union_all(
         [seated.select("seq", *PAIR, outcome.alias("outcome"), "places_left"), _unknown(books)]
@@ -100,14 +100,20 @@ def booking_serial_replay(
     db = inputs.branch(target)
     requests, progress = pending_requests(inputs.read("booking_requests"), db)
     requests, held = with_context(requests, db, gap)
-    replay = admission.Replay(
-        _known(requests), held.withColumn("places", F.lit(1)), Rules(gap, capacity=True)
-    )
-    outcomes = db.write(replay.outcomes().union(_unknown(requests)))
+    held = held.withColumn("places", F.lit(1))
+    replay = admission.Replay(_known(requests), held, Rules(gap, capacity=True))
 
-    op = F.when(F.col("outcome") == "accepted", BOOK).when(F.col("outcome") == "cancelled", CANCEL)
-    tables, _ = write_changes(db, db.read(outcomes).withColumn("op", op))
-    db.commit(replace=tables, append={"request_outcomes": outcomes}, marks=progress)
+    changes, places = replay.net_changes(), F.col("places")
+    kept = join_skewed(db.read("matches_players"), changes.where(places < 0), PAIR, "left_anti")
+    offers = recount_places(db.read("match_offer"), db.read("stadiums"), replay.touched_counts())
+    db.commit(
+        replace={
+            "matches_players": kept.union(changes.where(places > 0).select(*PAIR)),
+            "match_offer": offers.drop("touched"),
+        },
+        append={"request_outcomes": replay.outcomes().union(_unknown(requests))},
+        marks=progress,
+    )
     return db.read("request_outcomes")
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickabout.operators import integrity
-from kickabout.operators.joins import in_all
+from kickabout.operators.cascades import Family
 from kickabout.operators.ordering import number_rows, sentinel_last
-from kickabout.session import concurrently
+from kickabout.sources.catalog import MATCHES_PLAYERS, MATCH_OFFER, MEDIA
 from kickabout.sources.warehouse import Warehouse
 
+_OFFER_TABLES = (MATCH_OFFER, MATCHES_PLAYERS, MEDIA)
+
 
 def cascade_delete(
     spark: SparkSession, source: str, target: str | None = None, *, where: Column | None = None
@@ -19,18 +20,9 @@ def cascade_delete(
     one commit. Returns the remaining bookings.
     """
     db = Warehouse(spark, source).branch(target)
-    offers, pictured = db.read("match_offer"), db.read("media").select("match_id")
-    chosen = offers.where(F.col("stadium_id").isNull() if where is None else where)
-    gone = chosen.join(pictured.toDF("id"), "id", "left_anti").select("id")
-    db.commit(
-        replace={
-            "match_offer": integrity.cascade_delete(offers, "id", gone),
-            "matches_players": integrity.cascade_delete(
-                db.read("matches_players"), "match_id", gone
-            ),
-            "blocked_offers": in_all(chosen, "id", [pictured]),
-        }
-    )
+    offers = Family(MATCH_OFFER, {table: db.read(table.name) for table in _OFFER_TABLES})
+    remaining, blocked = offers.delete(F.col("stadium_id").isNull() if where is None else where)
+    db.commit(replace={**remaining, "blocked_offers": blocked})
     return db.read("matches_players")
 
 
@@ -41,26 +33,19 @@ def cascade_key_update(spark: SparkSession, source: str, target: str | None = No
     booking with its old and its new match id.
     """
     db = Warehouse(spark, source).branch(target)
-    if not db.has("renumbered_bookings"):
-        offers = db.read("match_offer")
-        (highest,) = offers.agg(F.max("id")).first()
-        movable = offers.join(db.read("media").select(F.col("match_id").alias("id")), "id", "anti")
-        order = ["start_time", "id"]
-        new_ids = number_rows(movable.select(*order), order, "new_id", start=(highest or 0) + 1)
-        new_ids = new_ids.select("id", "new_id")
-        bookings = db.read("matches_players").select(F.col("match_id").alias("old_match_id"), "*")
-        new_offers, new_bookings = concurrently(
-            spark,
-            lambda: db.write(integrity.remap_keys(offers, "id", new_ids)),
-            lambda: db.write(integrity.remap_keys(bookings, "match_id", new_ids)),
-        )
-        db.commit(
-            replace={
-                "match_offer": new_offers,
-                "matches_players": new_bookings.select("match_id", "player_id"),
-                "renumbered_bookings": new_bookings,
-            }
-        )
+    if db.has("renumbered_bookings"):
+        return db.read("renumbered_bookings")
+
+    rows = {table: db.read(table.name) for table in _OFFER_TABLES}
+    rows[MATCHES_PLAYERS] = rows[MATCHES_PLAYERS].selectExpr("match_id AS old_match_id", "*")
+    offers, order = Family(MATCH_OFFER, rows), ["start_time", "id"]
+    (highest,) = rows[MATCH_OFFER].agg(F.max("id")).first()
+    new_ids = number_rows(offers.movable().select(*order), order, "new_id", (highest or 0) + 1)
+
+    written = db.write_all(offers.renumber(new_ids.select("id", "new_id")))
+    traced = written["matches_players"]
+    bookings = traced.select(*MATCHES_PLAYERS.columns)
+    db.commit(replace={**written, "matches_players": bookings, "renumbered_bookings": traced})
     return db.read("renumbered_bookings")
 
 

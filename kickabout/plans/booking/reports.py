@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant, kickoff_text, within
 from kickabout.operators.aggregates import frequency, row_counts
-from kickabout.operators.bookings import as_matches, bookings_where
+from kickabout.operators.bookings import as_matches, with_match
 from kickabout.operators.joins import enrich, in_all
 from kickabout.operators.ordering import rank_by_count, top
+from kickabout.operators.skew import join_skewed
 from kickabout.operators.tariffs import join_bands
 from kickabout.settings import (
     AS_OF,
@@ -116,8 +117,9 @@ def _schedule(db: Warehouse, now: datetime, ahead: timedelta) -> DataFrame:
 def _rosters(db: Warehouse, now: datetime) -> DataFrame:
     coming = as_matches(db.read("match_offer")).where(F.col("start_time") > instant(now))
     coming = enrich(coming, {"stadium_id": _addresses(db)})
-    booked = enrich(db.read("matches_players").join(coming, "match_id"), {"player_id": _names(db)})
-    return booked.select("start_time", "address", "firstname", "lastname")
+    booked = join_skewed(db.read("matches_players"), coming, "match_id", "inner")
+    named = enrich(booked, {"player_id": _names(db)})
+    return named.select("start_time", "address", "firstname", "lastname")
 
 
 def _homelands(db: Warehouse) -> DataFrame:
@@ -126,7 +128,7 @@ def _homelands(db: Warehouse) -> DataFrame:
 
 def _recent_bookings(db: Warehouse, now: datetime, window: timedelta) -> DataFrame:
     recent = within("start_time", now, before=window)
-    return bookings_where(db.read("matches_players"), db.read("match_offer"), recent)
+    return with_match(db.read("matches_players"), db.read("match_offer"), recent)
 
 
 def _participation(db: Warehouse, now: datetime, window: timedelta) -> DataFrame:

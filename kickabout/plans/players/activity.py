@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import within
 from kickabout.operators.aggregates import frequency
 from kickabout.operators.availability import earliest_bookable
-from kickabout.operators.bookings import bookings_where, occupancy
+from kickabout.operators.bookings import occupancy, with_match
 from kickabout.operators.joins import near_pairs
 from kickabout.settings import AS_OF, CLASH_GAP, SCHEDULE_HORIZON
 from kickabout.sources.scratch import materialize
@@ -21,7 +21,7 @@ def rolling_participation(spark: SparkSession, source: str, *, days: int = 14) -
     The window runs over daily counts, so it holds one row per day even for the busiest player.
     """
     db = Warehouse(spark, source)
-    bookings = bookings_where(db.read("matches_players"), db.read("match_offer"))
+    bookings = with_match(db.read("matches_players"), db.read("match_offer"))
     day = F.col("start_time").cast("date").alias("day")
     trailing = Window.partitionBy("player_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     daily = frequency(bookings, "player_id", day, name="bookings")
@@ -37,7 +37,7 @@ def booking_clash_pairs(
     clashing pairs themselves are never listed.
     """
     db = Warehouse(spark, source)
-    held = bookings_where(db.read("matches_players").distinct(), db.read("match_offer"))
+    held = with_match(db.read("matches_players").distinct(), db.read("match_offer"))
     times = frequency(held, "player_id", "start_time", name="matches")
     first, second = F.col("first.matches"), F.col("second.matches")
     same_time = F.col("first.start_time") == F.col("second.start_time")
@@ -69,7 +69,7 @@ def next_bookable_offer(
     open_matches = materialize(
         occupancy(coming, db.read("stadiums"), bookings).where(F.col("places_left") > 0)
     )
-    held = bookings_where(bookings, offers)
+    held = with_match(bookings, offers)
     return (
         earliest_bookable(held, open_matches, now, now + ahead, gap)
         .join(open_matches, "match_id")

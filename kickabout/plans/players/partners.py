@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant, within
 from kickabout.operators.aggregates import frequency
-from kickabout.operators.bookings import PAIR, bookings_where
+from kickabout.operators.bookings import PAIR, with_match
 from kickabout.operators.friends import requested_pairs
 from kickabout.operators.graph import propagate_labels
-from kickabout.operators.joins import join_summary
+from kickabout.operators.skew import join_skewed
 from kickabout.operators.teammates import shared_matches, top_partners, with_similarity
 from kickabout.settings import AS_OF, PARTNER_WINDOW
 from kickabout.sources.scratch import materialize
@@ -32,17 +32,17 @@ def co_participants_for_all(
     """Give every player the ``k`` others with whom they shared the most recent matches."""
     db = Warehouse(spark, source)
     recent = within("start_time", now, before=window)
-    bookings = bookings_where(db.read("matches_players"), db.read("match_offer"), recent)
+    bookings = with_match(db.read("matches_players"), db.read("match_offer"), recent)
     return top_partners(bookings, k)
 
 
 def teammate_friend_suggestions(
     spark: SparkSession, source: str, *, now: datetime = AS_OF, min_shared: int = 3
 ) -> DataFrame:
-    """Suggest as friends the pairs who often played together and never sent each other a request."""
+    """Suggest as friends those who often played together and never sent each other a request."""
     db = Warehouse(spark, source)
     played = F.col("start_time") <= instant(now)
-    bookings = bookings_where(db.read("matches_players"), db.read("match_offer"), played)
+    bookings = with_match(db.read("matches_players"), db.read("match_offer"), played)
     asked = requested_pairs(db.read("friend_requests")).toDF("player_a", "player_b")
     return shared_matches(bookings, min_shared).join(asked, asked.columns, "left_anti")
 
@@ -77,21 +77,23 @@ def playing_communities(
     where its members book most and the share of their bookings made there.
     """
     db = Warehouse(spark, source)
-    bookings = bookings_where(db.read("matches_players"), db.read("match_offer"))
+    bookings = with_match(db.read("matches_players"), db.read("match_offer"))
     similarity = F.col("similarity")
     ties = (
         with_similarity(shared_matches(bookings.select(*PAIR), min_shared), bookings)
         .where(similarity >= min_similarity)
         .select("player_a", "player_b", (similarity * _WEIGHT_SCALE).cast("long").alias("weight"))
     )
-    members = propagate_labels(materialize(ties)).toDF("player_id", "community_id", "community_size")
+    circles = propagate_labels(materialize(ties))
+    members = circles.toDF("player_id", "community_id", "community_size")
 
-    visits = frequency(bookings.join(members, "player_id"), "community_id", "stadium_id", name="n")
+    theirs = join_skewed(bookings, members, "player_id", "inner")
+    visits = frequency(theirs, "community_id", "stadium_id", name="n")
     choice = F.when(F.col("stadium_id").isNotNull(), F.struct(F.negate("n"), "stadium_id", "n"))
     homes = visits.groupBy("community_id").agg(
         F.min(choice)["stadium_id"].alias("home_stadium_id"),
         (F.min(choice)["n"] / F.sum("n")).alias("home_share"),
     )
-    return join_summary(members, homes, "community_id").select(
+    return join_skewed(members, homes, "community_id").select(
         *members.columns, "home_stadium_id", "home_share"
     )

@@ -1,23 +1,27 @@
 """Reports of what breaks the declared keys, limits and foreign keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import frequency, union_all
+from kickabout.operators.graph import connected_components
 from kickabout.operators.integrity import (
     VIOLATIONS,
     blocked_parents,
     domain_checks,
     duplicates,
+    first_holders,
     flag,
     flag_orphans,
     foreign_keys_among,
     is_valid,
 )
+from kickabout.operators.skew import join_skewed
 from kickabout.sources import catalog
 from kickabout.sources.schema import Action, Table
+from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
 UNIQUE_KEYS = (
@@ -113,7 +117,7 @@ def restrict_delete(
 ) -> DataFrame:
     """Find the rows that cannot be deleted, because rows that would not go with them name them."""
     db = Warehouse(spark, source)
-    children: Mapping[Table, list[DataFrame]] = {table: [] for table in tables}
+    children: dict[Table, list[DataFrame]] = {table: [] for table in tables}
     for child, key, parent in foreign_keys_among(tables):
         if key.on_delete is Action.RESTRICT:
             children[parent].append(db.read(child.name).select(key.column))
@@ -126,3 +130,19 @@ def restrict_delete(
         for parent, child_keys in children.items()
         if child_keys
     )
+
+
+def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Group the sign-ups that a chain of shared phones or emails links, as likely one person.
+
+    Each sign-up is linked only to the first one with the same value, so a value shared by millions
+    costs as many edges as it has rows. A group is named after its lowest id.
+    """
+    players = Warehouse(spark, source).read("players")
+    links = union_all(
+        join_skewed(players, first_holders(players, column, "id", "first"), column, "inner")
+        .where(F.col("id") != F.col("first"))
+        .select("id", "first")
+        for column in catalog.PLAYERS.unique
+    )
+    return connected_components(materialize(links)).toDF("player_id", "group_id", "group_size")

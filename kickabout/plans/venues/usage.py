@@ -9,12 +9,11 @@ from kickabout.functions.clock import day_part, instant, month_start, seconds_be
 from kickabout.operators.bookings import (
     BOOK,
     as_matches,
-    bookings_where,
     distinct_requests,
     occupancy,
     with_booked,
+    with_match,
 )
-from kickabout.operators.joins import in_all
 from kickabout.settings import AS_OF
 from kickabout.sources.warehouse import Warehouse
 
@@ -55,7 +54,7 @@ def stadium_daily_calendar(spark: SparkSession, source: str) -> DataFrame:
     next_busy_day = F.lead("busy_day").over(Window.partitionBy("stadium_id").orderBy("busy_day"))
     matched = (F.col("day") == F.col("busy_day")).cast("int")
     return (
-        in_all(busy_days, "stadium_id", [db.read("stadiums").select("id")])
+        busy_days.join(db.read("stadiums"), F.col("stadium_id") == F.col("id"), "left_semi")
         .withColumn("last_day", F.coalesce(F.date_sub(next_busy_day, 1), "busy_day"))
         .withColumn("day", F.explode(F.sequence("busy_day", "last_day")))
         .select(
@@ -79,7 +78,7 @@ def approx_distinct_players(
     db = Warehouse(spark, source)
     at_stadium = F.col("stadium_id").isNotNull()
     monthly = (
-        bookings_where(db.read("matches_players"), db.read("match_offer"), at_stadium)
+        with_match(db.read("matches_players"), db.read("match_offer"), at_stadium)
         .groupBy("stadium_id", month_start("start_time").alias("month"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("player_id", sketch_bits).alias("sketch"))
     )
@@ -102,8 +101,7 @@ def approx_booking_lead_quantiles(
     lead = seconds_between("requested_at", "start_time")
     quantiles = F.percentile_approx(lead, list(LEAD_QUANTILES.values()), int(1 / rank_error))
     return (
-        distinct_requests(timed, [BOOK], keep=["requested_at"])
-        .join(as_matches(db.read("match_offer")), "match_id")
+        with_match(distinct_requests(timed, [BOOK], keep=["requested_at"]), db.read("match_offer"))
         .groupBy("stadium_id")
         .agg(
             F.count("*").alias("requests"),

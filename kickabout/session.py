@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these; they make hot keys and long plans cheaper.
+# Results never depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
+    # Split the partitions of hot join keys, even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write accepted and refused rows side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Make the many short plans of iterative and streaming jobs cheaper to build and compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

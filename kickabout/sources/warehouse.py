@@ -66,7 +66,14 @@ class Stored:
         return cls(StructType.fromJson(entry["schema"]), pieces, tuple(entry["key"]))
 
 
-Rows = DataFrame | Stored
+class Upsert(NamedTuple):
+    """Rows that, when appended, replace the table's earlier rows of the same key."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
+
+Rows = DataFrame | Upsert | Stored
 
 
 class Warehouse:
@@ -125,12 +132,20 @@ class Warehouse:
     def new_folder(self) -> str:
         return f"{self.root}/data/{uuid4().hex}"
 
-    def write(self, df: DataFrame, key: Sequence[str] = ()) -> Stored:
-        """Write rows for a later commit. Appending rows written with a ``key`` upserts them."""
+    def write(self, rows: Rows) -> Stored:
+        """Write rows for a later commit, unless they are on disk already."""
+        if isinstance(rows, Stored):
+            return rows
+        df, key = rows if isinstance(rows, Upsert) else (rows, ())
         path = self.new_folder()
         df.write.parquet(path)
         return Stored(df.schema, (Piece(path),), tuple(key))
 
+    def write_all(self, tables: Mapping[str, Rows]) -> dict[str, Stored]:
+        """Write several tables side by side."""
+        writes = [partial(self.write, rows) for rows in tables.values()]
+        return dict(zip(tables, concurrently(self.spark, *writes)))
+
     def write_split(self, df: DataFrame, passes: Column) -> tuple[Stored, Stored]:
         """Write the rows that pass a test and all the others apart, in one pass over ``df``."""
         path = self.new_folder()
@@ -152,13 +167,8 @@ class Warehouse:
     ) -> None:
         """Publish changes to any number of tables at once. Appending creates an absent table."""
         append = append or {}
-        changes = {**(replace or {}), **append}
-        frames = {name: rows for name, rows in changes.items() if isinstance(rows, DataFrame)}
-        writes = [partial(self.write, df) for df in frames.values()]
-        changes.update(zip(frames, concurrently(self.spark, *writes)))
-
         tables = {**self._state["tables"], **dict.fromkeys(drop)}
-        for name, rows in changes.items():
+        for name, rows in self.write_all({**(replace or {}), **append}).items():
             earlier = self._find(name) if name in append else None
             tables[name] = (earlier.followed_by(rows) if earlier else rows).to_json()
         state = {**self._state, "tables": tables, "marks": self._state["marks"] | dict(marks or {})}

@@ -2,7 +2,7 @@
 
 These jobs need to know who holds what. That is as large as the bookings table and has hot keys, so
 it is not kept as one state value per player or match. It is a ledger table of signed ``places``
-per pair: seeded once from the bookings, sorted by the day of play, and from then on only appended
+per pair: seeded once from the bookings, grouped by the day of play, and from then on only appended
 to. A micro-batch reads the days that it touches and decides with the batch operators.
 
 A row whose seq is not above all those of earlier batches is a redelivery, or out of order. It is
@@ -18,21 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kickabout.operators.admission import Replay
-from kickabout.operators.aggregates import frequency
 from kickabout.operators.bookings import (
     PAIR,
-    as_matches,
-    bookings_where,
     distinct_requests,
     touched_counts,
     trace_changes,
     with_capacity,
+    with_match,
 )
 from kickabout.operators.joins import in_all
 from kickabout.operators.leases import Rules
 from kickabout.settings import CLASH_GAP
 from kickabout.sources.scratch import materialize_measured
-from kickabout.sources.warehouse import Rows, Warehouse
+from kickabout.sources.warehouse import Rows, Upsert, Warehouse
 from kickabout.streaming.runner import Changes, Trigger, start
 
 LEDGER = "booking_ledger"
@@ -53,12 +51,13 @@ def track_capacity(feed: DataFrame, db: Warehouse, trigger: Trigger = None) -> S
         counts = (
             touched_counts(trace, places)
             .join(requests.select("match_id", "capacity").distinct(), "match_id")
-            .select("match_id", "booked", (F.col("capacity") - F.col("booked")).alias("places_left"))
+            .withColumn("places_left", F.col("capacity") - F.col("booked"))
+            .drop("capacity")
         )
         entries = trace.where(F.col("added") != F.col("removed")).withColumn(
             "places", F.when(F.col("added"), places).otherwise(-places)
         )
-        return {"live_capacity": db.write(counts, ["match_id"])}, entries
+        return {"live_capacity": Upsert(counts, ["match_id"])}, entries
 
     return _follow_feed(feed, db, "live_capacity", "match_id", timedelta(0), decide, trigger)
 
@@ -98,9 +97,9 @@ def _follow_feed(
     """Hand ``decide`` each batch's new requests, and the ledger rows of their keys within reach."""
     ledger, last_seq = f"{name}_{LEDGER}", f"{name}.last_seq"
     if not db.has(ledger):
-        pairs = frequency(db.read("matches_players"), *PAIR, name="places")
-        opening = _dated(bookings_where(pairs, db.read("match_offer")))
-        db.commit(replace={ledger: opening.orderBy("day", *PAIR)})
+        bookings = with_match(db.read("matches_players"), db.read("match_offer"))
+        opening = _dated(bookings.withColumn("places", F.lit(1).cast("long")))
+        db.commit(replace={ledger: opening.hint("rebalance", "day").sortWithinPartitions("day")})
     margin = math.ceil(reach / timedelta(days=1))
 
     def handle(batch: DataFrame) -> Changes:
@@ -108,7 +107,7 @@ def _follow_feed(
         if applied is not None:
             stale = {"stale_requests": batch.where(F.col("seq") <= applied)}
             batch = batch.where(F.col("seq") > applied)
-        known = distinct_requests(batch).join(as_matches(db.read("match_offer")), "match_id")
+        known = with_match(distinct_requests(batch), db.read("match_offer"))
         requests, seen = materialize_measured(
             with_capacity(known, db.read("stadiums")).drop("stadium_id"),
             last=F.max("seq"),

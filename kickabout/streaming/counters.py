@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kickabout.operators.bookings import BOOK, CANCEL, as_matches, is_book, is_cancel
 from kickabout.operators.friends import FRIENDS, as_user_pairs, friendships
 from kickabout.sources.scratch import materialize
-from kickabout.sources.warehouse import Warehouse
+from kickabout.sources.warehouse import Upsert, Warehouse
 from kickabout.streaming.runner import Changes, Trigger, start
 
 
@@ -29,7 +29,7 @@ def count_friend_messages(
     )
 
     def handle(changed: DataFrame) -> Changes:
-        return Changes({"friend_message_counts": db.write(changed.join(friends, FRIENDS), FRIENDS)})
+        return Changes({"friend_message_counts": Upsert(changed.join(friends, FRIENDS), FRIENDS)})
 
     return start(totals, db, "friend_message_counts", handle, trigger, stateful=True)
 
@@ -60,6 +60,6 @@ def count_daily_demand(
             same_key = [stored[name].eqNullSafe(added[name]) for name in key]
             added = added.union(stored.join(added, same_key, "left_semi"))
         totals = added.groupBy(*key).agg(*(F.sum(op).alias(op) for op in ("books", "cancels")))
-        return Changes({"daily_demand": db.write(totals, key)})
+        return Changes({"daily_demand": Upsert(totals, key)})
 
     return start(first_deliveries, db, "daily_demand", handle, trigger, stateful=True)

@@ -42,7 +42,7 @@ def take_in_media(media: DataFrame, db: Warehouse, trigger: Trigger = None) -> S
         named_offers = in_all(db.read("match_offer").select("id"), "id", [batch.select("match_id")])
         judged = flag(batch, [all_missing("filename", "body")])
         judged = flag_orphans(judged, "match_id", named_offers).withColumn("outcome", outcome)
-        stored, refused = db.write_split(judged, is_valid())
-        return Changes({"stored_media": stored.select(*batch.columns), "quarantined_media": refused})
+        good, refused = db.write_split(judged, is_valid())
+        return Changes({"stored_media": good.select(*batch.columns), "quarantined_media": refused})
 
     return start(media, db, "media_intake", handle, trigger)

@@ -35,6 +35,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

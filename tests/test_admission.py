@@ -1,7 +1,6 @@
 """The clash and capacity rules, against handling one request at a time."""
 
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F

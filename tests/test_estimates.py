@@ -42,7 +42,8 @@ def test_lead_quantiles_are_real_leads_of_nearly_the_right_rank(spark, folder):
         WHERE op = 'book' AND requested_at IS NOT NULL GROUP BY stadium_id
         """,
     )
-    estimates = {row[0]: row[1:] for row in rows_of(usage.approx_booking_lead_quantiles(spark, folder))}
+    result = usage.approx_booking_lead_quantiles(spark, folder)
+    estimates = {row[0]: row[1:] for row in rows_of(result)}
     assert estimates.keys() == dict(exact).keys()
     for stadium, leads in exact:
         requests, *quantiles = estimates[stadium]

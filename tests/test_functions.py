@@ -36,7 +36,7 @@ def test_a_time_that_daylight_saving_skips_is_not_shifted(spark):
 def test_slots_and_differences_agree_with_python(spark, times):
     epoch, width = datetime(1970, 1, 1), timedelta(hours=4)
     slots = evaluate(spark, clock.time_slot("x", width), "timestamp_ntz", times)
-    assert slots == [(time - epoch) // width for time in times]
+    assert slots == [(time - datetime.min) // width for time in times]
     gaps = evaluate(spark, clock.seconds_between(clock.instant(epoch), "x"), "timestamp_ntz", times)
     assert gaps == [int((time - epoch) / timedelta(seconds=1)) for time in times]
 

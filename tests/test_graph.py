@@ -5,7 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from kickabout.operators.graph import connected_components, hop_distances, propagate_labels
+from kickabout.operators.graph import (
+    connected_components,
+    hop_distances,
+    page_rank,
+    propagate_labels,
+)
 from kickabout.plans.social.messages import message_influence_rank
 from tests.support.tables import bag, frame, read_tables, rows_of
 
@@ -27,14 +32,15 @@ def solved_page_rank(messages):
     return dict(zip(index, np.linalg.solve(system, np.full(len(index), 0.15))))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("finish_edges", [20_000, 0])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, finish_edges):
     edges = [*chain(0, 1500), *((9000, leaf) for leaf in range(2000, 2500)), (-1, 2**40)]
     expected = [
         *((node, 0, 1501) for node in range(1501)),
         *((node, 2000, 501) for node in (9000, *range(2000, 2500))),
         *((node, -1, 2) for node in (-1, 2**40)),
     ]
-    assert bag(connected_components(frame(spark, edges, EDGE))) == bag(expected)
+    assert bag(connected_components(frame(spark, edges, EDGE), finish_edges)) == bag(expected)
 
 
 @pytest.mark.parametrize(("nodes", "finish_edges"), [(2001, 20_000), (29, 0)])
@@ -50,11 +56,11 @@ def test_influence_is_within_one_percent_of_the_solved_equations(spark, any_fold
     assert sum(scores.values()) == pytest.approx(len(scores))
 
 
-def test_influence_reaches_the_end_of_a_long_chain_behind_a_hub(spark, make_source):
-    edges = [*((fan, 0) for fan in range(100, 900)), *chain(0, 60), (70, 71), (71, 70), (72, 70)]
-    messages = [(n, *edge) for n, edge in enumerate(edges)]
-    scores = dict(rows_of(message_influence_rank(spark, make_source(messages=messages))))
-    assert scores == pytest.approx(solved_page_rank(messages), rel=0.01)
+def test_influence_reaches_the_end_of_a_long_chain_behind_a_hub(spark):
+    edges = [*((fan, 0) for fan in range(100, 900)), *chain(0, 60), (70, 71), (71, 70), (0, 70)]
+    weighted = frame(spark, [(*edge, 1) for edge in edges], f"{EDGE}, weight bigint")
+    expected = solved_page_rank((None, *edge) for edge in edges)
+    assert dict(rows_of(page_rank(weighted, hub_edges=1))) == pytest.approx(expected, rel=0.01)
 
 
 def test_labels_stop_at_a_weak_bridge_whatever_the_row_order(spark):

@@ -10,9 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kickabout.operators import joins, ordering, rewrite
+from kickabout.operators.cascades import Family
 from kickabout.operators.integrity import duplicates
 from kickabout.operators.sketches import heavy_hitters
 from kickabout.operators.tariffs import coverage, join_bands, summarize_bands
+from kickabout.sources import catalog
+from kickabout.sources.warehouse import Warehouse
 from tests.support.tables import bag, frame, hours, rows_of
 
 KEYS = st.sampled_from([None, 1, 1, 2])
@@ -24,15 +27,8 @@ TIMES = st.builds(
 SECONDS = st.sampled_from([0, 1799, 1800, 1801, 43_200, 86_399]) | st.integers(0, 86_399)
 
 
-@pytest.fixture
-def many_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
-def test_numbers_run_on_across_partitions(spark, many_partitions):
+def test_numbers_run_on_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = spark.range(5000).repartition(7)
     numbered = ordering.number_rows(shuffled, [F.desc("id")], "n", start=2**40)
     assert len(numbered.inputFiles()) > 1
@@ -42,7 +38,7 @@ def test_numbers_run_on_across_partitions(spark, many_partitions):
 @pytest.mark.parametrize("n", [0, 3, 1500, 9000])
 @pytest.mark.parametrize("per", [[], ["key"]])
 def test_the_latest_rows_are_kept_for_small_and_large_limits(spark, n, per):
-    rows = spark.range(4000).select("id", F.lit(1).alias("key"), F.lit(None).cast("int").alias("at"))
+    rows = spark.range(4000).selectExpr("id", "1 AS key", "int(NULL) AS at")
     kept = rewrite.keep_latest(rows, "at", "id", n, per=per).select("id")
     assert bag(kept) == bag((value,) for value in range(max(0, 4000 - n), 4000))
 
@@ -135,3 +131,23 @@ def test_heavy_hitters_survive_a_long_tail_of_single_values(spark):
     value = F.when(F.col("id") < 1000, -1).when(F.col("id") < 1999, -2).otherwise(F.col("id"))
     values = spark.range(100_000, numPartitions=5).select(value.alias("value"))
     assert rows_of(heavy_hitters(values, "value", 0.01)) == [(-1, 1000, 100_000)]
+
+
+def test_deletes_and_new_keys_follow_the_declared_actions(spark, make_source):
+    source = make_source(
+        players=[(1,), (2,), (3,)],
+        player_profiles=[(1,)],
+        comments=[(9, 2, 9)],
+        likes=[(1, 9), (3, 9), (None, 9)],
+    )
+    tables = (catalog.PLAYERS, catalog.PLAYER_PROFILES, catalog.COMMENTS, catalog.LIKES)
+    players = Family(catalog.PLAYERS, {t: Warehouse(spark, source).read(t.name) for t in tables})
+
+    remaining, blocked = players.delete(F.lit(True))
+    assert bag(remaining["players"].select("id")) == bag(blocked.select("id")) == bag([(1,), (2,)])
+    assert bag(remaining["likes"]) == bag([(1, 9), (None, 9)])
+
+    assert players.movable().count() == 3
+    swapped = players.renumber(frame(spark, [(1, 2), (2, 1)], "old bigint, new bigint"))
+    assert rows_of(swapped["player_profiles"].select("player_id")) == [(2,)]
+    assert rows_of(swapped["comments"].select("player_id")) == [(1,)]

@@ -1,7 +1,6 @@
 """Continuous jobs give their batch result however the input is cut, and wherever they stop."""
 
 from collections import Counter
-from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
@@ -39,14 +38,17 @@ def run(spark, tables, make_source, tmp_path, target):
     def catch_up(job, names):
         streams = {name: read_stream(spark, str(tmp_path / name), TABLES[name]) for name in names}
         rows = streams if len(streams) > 1 else next(iter(streams.values()))
-        job(rows, Warehouse(spark, source).branch(target), {"availableNow": True}).awaitTermination()
+        db = Warehouse(spark, source).branch(target)
+        job(rows, db, {"availableNow": True}).awaitTermination()
 
     def deliver(job, **deliveries):
         for number, fate in enumerate(FATES):
             for name, parts in deliveries.items():
                 write_rows(tmp_path / name / f"{number}.parquet", name, parts[number])
-            failure = pytest.raises(StreamingQueryException, match="Stopped")
-            with stop_at_commit(**fate) if fate else nullcontext(), failure if fate else nullcontext():
+            if fate is None:
+                catch_up(job, deliveries)
+                continue
+            with stop_at_commit(**fate), pytest.raises(StreamingQueryException, match="Stopped"):
                 catch_up(job, deliveries)
         return Warehouse(spark, target)
 
@@ -88,7 +90,7 @@ def test_uploads_go_to_the_table_or_to_quarantine(tables, run):
 
 def test_messages_between_friends_are_counted(tables, run):
     db = run(counters.count_friend_messages, messages=in_any_order(tables["messages"]))
-    approved = [{a, b} - {None} for a, b, status in tables["friend_requests"] if status == "approved"]
+    approved = [set(row[:2]) - {None} for row in tables["friend_requests"] if row[2] == "approved"]
     expected = set()
     for pair in approved:
         times = [row[3] for row in tables["messages"] if set(row[1:3]) == pair]

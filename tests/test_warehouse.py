@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kickabout.errors import ConcurrentCommit
 from kickabout.session import concurrently
 from kickabout.sources.scratch import discard, materialize, scratch_scope, shared_folder
-from kickabout.sources.warehouse import Warehouse
+from kickabout.sources.warehouse import Upsert, Warehouse
 from tests.support.faults import Stopped, stop_at_commit
 from tests.support.tables import bag, frame, rows_of
 
@@ -87,7 +87,7 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, target):
     for number, key in enumerate([1, None, 2, 1, None, 3, 1]):
         expected[key] = None if number == 6 else number
         rows = frame(spark, [(key, expected[key])], "key int, value int")
-        db.commit(append={"state": db.write(rows, ["key"])})
+        db.commit(append={"state": Upsert(rows, ["key"])})
         db.compact("state", fan_in=2)
         assert bag(db.read("state")) == bag(expected.items())
     assert [piece.writes for piece in db.stored("state").pieces] == [4, 2, 1]
