@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kickabout.functions import is_true
 from kickabout.functions.clock import time_slot
 from kickabout.operators.aggregates import frequency, union_all
-from kickabout.operators.bookings import PAIR, is_cancel
+from kickabout.operators.bookings import PAIR, is_cancel, touched_counts
 from kickabout.operators.joins import flag_members
 from kickabout.operators.leases import (
     Rules,
