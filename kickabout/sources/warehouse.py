@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickabout.errors import ConcurrentCommit
+from kickabout.functions import is_true
 from kickabout.session import concurrently
 from kickabout.sources.catalog import TABLES
 from kickabout.sources.files import Location
@@ -149,9 +150,8 @@ class Warehouse:
     def write_split(self, df: DataFrame, passes: Column) -> tuple[Stored, Stored]:
         """Write the rows that pass a test and all the others apart, in one pass over ``df``."""
         path = self.new_folder()
-        side = F.when(passes, "passed").otherwise("failed")
-        df.withColumn("_side", side).write.partitionBy("_side").parquet(path)
-        halves = [f"{path}/_side={name}" for name in ("passed", "failed")]
+        df.withColumn("_passed", is_true(passes)).write.partitionBy("_passed").parquet(path)
+        halves = [f"{path}/_passed=true", f"{path}/_passed=false"]
         for half in halves:
             Location(self.spark, half).make_folder()
         passed, failed = (Stored(df.schema, (Piece(half),)) for half in halves)
