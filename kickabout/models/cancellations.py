@@ -22,7 +22,7 @@ from kickabout.models.features import (
     with_neutral_examples,
 )
 from kickabout.operators.aggregates import total
-from kickabout.operators.bookings import BOOK, PAIR, distinct_requests, is_cancel, with_match
+from kickabout.operators.bookings import PAIR, distinct_books, is_cancel, with_match
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
@@ -104,7 +104,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 def _labelled(feed: DataFrame, offers: DataFrame) -> DataFrame:
     last_cancels = feed.where(is_cancel()).groupBy(*PAIR).agg(F.max("seq").alias("last_cancel"))
-    books = distinct_requests(feed.dropna(subset="requested_at"), [BOOK], keep=["requested_at"])
+    books = distinct_books(feed.dropna(subset="requested_at"), "requested_at")
     cancelled = is_true(F.col("last_cancel") > F.col("seq")).alias("cancelled")
     return with_match(join_skewed(books, last_cancels, PAIR), offers).select(
         "seq", *PAIR, "requested_at", "start_time", cancelled

@@ -29,21 +29,25 @@ from kickabout.sources.scratch import materialize
 _BEFORE_ALL_REQUESTS = -(1 << 63)
 
 
-def admit_without_clash(books: DataFrame, held: DataFrame, gap: timedelta) -> DataFrame:
+def admit_without_clash(
+    books: DataFrame, held: DataFrame, gap: timedelta, group_rows: int = Rules.group_rows
+) -> DataFrame:
     """Add ``accepted``: in seq order, a request passes unless the player holds a time in ``gap``.
 
     A refused request blocks nothing. Without cancels, only a player's first request for a start
     time can pass, so a flood of requests shrinks to one per start time before anything is ordered.
     """
-    never = F.lit(None).cast("long")
-    firsts = (
-        books.groupBy("player_id", "start_time")
-        .agg(F.min("seq").alias("seq"), F.min_by("match_id", "seq").alias("match_id"))
-        .withColumn("until", never)
+    rules = Rules(gap, capacity=False, group_rows=group_rows)
+    never = F.lit(None).cast("long").alias("until")
+    standing = held.select(*PAIR, "start_time", F.lit(1).alias("places"), never)
+    if not rules.has_hot_key(books):
+        decided = decide_leases(books.select("*", never), standing, rules, hot_keys=False)
+        return decided.select(*books.columns, is_accepted().alias("accepted"))
+
+    firsts = books.groupBy("player_id", "start_time").agg(
+        F.min("seq").alias("seq"), F.min_by("match_id", "seq").alias("match_id"), never
     )
-    standing = held.select(*PAIR, "start_time", F.lit(1).alias("places"), never.alias("until"))
-    rules = Rules(gap, capacity=False)
-    passed = decide_leases(firsts, standing, rules, rules.has_hot_key(books)).where(is_accepted())
+    passed = decide_leases(firsts, standing, rules, hot_keys=True).where(is_accepted())
     verdicts = passed.select("seq", F.lit(True).alias("accepted"))
     return books.join(verdicts, "seq", "left").fillna({"accepted": False})
 

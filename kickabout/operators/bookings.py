@@ -4,8 +4,6 @@ A booking is a row (match_id, player_id), and repeated rows each take a place. A
 ``seq``, its arrival order, and an ``op``: 'book' adds a row, 'cancel' removes all of a pair's.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +25,14 @@ def is_cancel() -> Column:
     return F.col("op") == CANCEL
 
 
-def distinct_requests(
-    feed: DataFrame, ops: Sequence[str] = (BOOK, CANCEL), *, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Keep one copy of each request with one of ``ops``. Rows with equal seq are equal."""
-    return feed.where(F.col("op").isin(*ops)).select("seq", "op", *PAIR, *keep).distinct()
+def distinct_requests(feed: DataFrame) -> DataFrame:
+    """Keep one copy of each request to book or to cancel. Rows with equal seq are equal."""
+    return feed.where(is_book() | is_cancel()).select("seq", "op", *PAIR).distinct()
+
+
+def distinct_books(feed: DataFrame, *more_columns: str) -> DataFrame:
+    """Keep (seq, match_id, player_id) once for each request to book."""
+    return feed.where(is_book()).select("seq", *PAIR, *more_columns).distinct()
 
 
 def as_matches(offers: DataFrame) -> DataFrame:

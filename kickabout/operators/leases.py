@@ -70,7 +70,7 @@ def standing_leases(held: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def decide_leases(
-    requested: DataFrame, standing: DataFrame, rules: Rules, hot_keys: bool = True
+    requested: DataFrame, standing: DataFrame, rules: Rules, hot_keys: bool
 ) -> DataFrame:
     """Return the requested leases with their ``clash`` and ``full`` flags.
 
@@ -124,7 +124,6 @@ def _screen(
     else:
         rows = rows.withColumn("clash", F.lit(False))
     rows = union_all([rows, standing.where(ends).withColumn("clash", F.lit(False))])
-    rows = rows.select("seq", "until", *PAIR, "start_time", "places", "clash")
     if not rules.capacity:
         return rows.withColumns({"room": F.lit(None).cast("long"), "full": F.lit(False)})
 

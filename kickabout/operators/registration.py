@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import union_all
-from kickabout.operators.integrity import flag_repeats, is_valid
-from kickabout.operators.joins import not_in
+from kickabout.operators.integrity import first_holders
+from kickabout.operators.joins import enrich, not_in
 from kickabout.operators.scans import claim_values
 from kickabout.sources.scratch import materialize, materialize_counted
 
@@ -22,33 +22,45 @@ def without_taken_values(rows: DataFrame, owners: DataFrame, columns: Sequence[s
     return rows
 
 
-def first_claimants(
+def late_claimants(
     rows: DataFrame, order: str, columns: Sequence[str], scan_rows: int = SCAN_ROWS
 ) -> DataFrame:
-    """Return the ``order`` values of the rows that are accepted when rows come one at a time.
+    """Return the ``order`` values of the rows that are refused when rows come one at a time.
 
     A row is refused if an earlier accepted row has its non-null value in one of ``columns``. A
     refused row blocks nothing, so verdicts can depend on each other in chains.
 
-    Each pass accepts all rows that come first for every one of their values, and removes the rows
-    that these block. That clears even a value shared by millions with one aggregation and one
-    join. What is left are the ends of chains, which one task finishes once they number no more
-    than ``scan_rows``. If a pass gains less than that, the task takes the earliest ones.
+    Only rows with a repeated value take part. Each pass accepts those that come first for all of
+    their values and removes the rows that they block, which clears even a value shared by millions
+    with one aggregation and one join. What is left are the ends of chains. One task walks up to
+    ``scan_rows`` of them when that finishes the job, or gains more than the last pass did.
     """
-    pending, size, accepted = rows.select(order, *columns), None, []
-    scan_next = False
-    while size != 0:
-        if scan_next:
-            earliest = pending.orderBy(order).limit(scan_rows).withColumn("accepted", F.lit(False))
-            judged = earliest.mapInArrow(partial(claim_values, columns=columns), earliest.schema)
+    contested = materialize(_contested(rows.select(order, *columns), order, columns))
+    accepted = [contested.where("accepted")]
+    pending, size_before_pass = contested.drop("accepted"), None
+    while True:
+        pending, size = materialize_counted(without_taken_values(pending, accepted[-1], columns))
+        if not size:
+            return not_in(contested.select(order), order, union_all(accepted).select(order))
+        stalled = size_before_pass is not None and size_before_pass - size < scan_rows
+        if size <= scan_rows or stalled:
+            winners, size_before_pass = _walk(pending, order, columns, scan_rows), None
         else:
-            judged = flag_repeats(pending, columns, order).withColumn("accepted", is_valid())
-        winners = materialize(judged.where("accepted").select(order, *columns))
-        accepted.append(winners.select(order))
-        before = size
-        pending, size = materialize_counted(
-            without_taken_values(pending, winners, [order, *columns])
-        )
-        stalled = not scan_next and before is not None and before - size < scan_rows
-        scan_next = size <= scan_rows or stalled
-    return union_all(accepted)
+            behind = _contested(pending, order, columns).where(~F.col("accepted"))
+            winners, size_before_pass = not_in(pending, order, behind.select(order)), size
+        accepted.append(materialize(winners))
+
+
+def _contested(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows that have a repeated value; ``accepted`` if they come first for each."""
+    firsts = {name: first_holders(rows, name, order, f"_first_{name}") for name in columns}
+    earliest = F.array_min(F.array(*(f"_first_{name}" for name in columns)))
+    judged = enrich(rows, firsts).withColumn("accepted", earliest == F.col(order))
+    return judged.select(*rows.columns, "accepted").dropna(subset="accepted")
+
+
+def _walk(rows: DataFrame, order: str, columns: Sequence[str], limit: int) -> DataFrame:
+    """Return the accepted ones among the earliest ``limit`` rows."""
+    earliest = rows.orderBy(order).limit(limit).withColumn("accepted", F.lit(False))
+    judged = earliest.mapInArrow(partial(claim_values, columns=columns), earliest.schema)
+    return judged.where("accepted")

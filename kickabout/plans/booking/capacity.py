@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickabout.functions.routines import define_free_places
 from kickabout.operators.bookings import (
     apply_changes,
+    distinct_requests,
     occupancy,
     recount_places,
     touched_counts,
     trace_changes,
+    with_booked,
+    with_capacity,
 )
-from kickabout.plans.booking.feed import pending_requests
-from kickabout.sources.views import define_view
+from kickabout.plans.booking.feed import unseen_requests
 from kickabout.sources.warehouse import Warehouse
 
 
@@ -24,28 +25,22 @@ def remaining_capacity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_free_places(spark: SparkSession, source: str) -> DataFrame:
-    """Find the offers whose stored places differ from what the SQL function ``free_places`` counts.
-
-    The schedule shows the stored figure, which is only recounted when a booking changes.
-    """
+    """Find the offers whose stored places, which the schedule shows, differ from a recount."""
     db = Warehouse(spark, source)
-    for name in ("stadiums", "matches_players"):
-        define_view(db.read(name), name)
-    define_free_places(spark)
-    counted = db.read("match_offer").selectExpr(
-        "id AS match_id",
-        "bigint(places) AS stored_places",
-        "free_places(stadium_id, id) AS counted_places",
+    offers = db.read("match_offer").withColumnRenamed("id", "match_id")
+    matches = with_booked(with_capacity(offers, db.read("stadiums")), db.read("matches_players"))
+    stored, counted = F.col("places").cast("long"), F.col("capacity") - F.col("booked")
+    return matches.where(stored != counted).select(
+        "match_id", stored.alias("stored_places"), counted.alias("counted_places")
     )
-    return counted.where("stored_places <> counted_places")
 
 
 def apply_booking_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the feed's bookings and cancellations into the bookings table, and return it."""
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    requests, progress = pending_requests(inputs.read("booking_requests"), db)
-    bookings = apply_changes(db.read("matches_players"), requests)
+    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    bookings = apply_changes(db.read("matches_players"), distinct_requests(feed))
     db.commit(replace={"matches_players": bookings}, marks=progress)
     return db.read("matches_players")
 
@@ -57,7 +52,8 @@ def refresh_capacity(spark: SparkSession, source: str, target: str | None = None
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    requests, progress = pending_requests(inputs.read("booking_requests"), db)
+    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    requests = distinct_requests(feed)
     bookings, offers = db.read("matches_players"), db.read("match_offer")
     counts = touched_counts(trace_changes(bookings, requests))
     written = db.write_all(

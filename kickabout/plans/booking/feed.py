@@ -4,20 +4,12 @@
 how far a warehouse has got. Running a job again, or on a longer feed, takes only what is new.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickabout.operators.bookings import (
-    BOOK,
-    CANCEL,
-    as_matches,
-    distinct_requests,
-    with_capacity,
-    with_match,
-)
+from kickabout.operators.bookings import as_matches, with_capacity, with_match
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize_measured
 from kickabout.sources.warehouse import Warehouse
@@ -25,14 +17,12 @@ from kickabout.sources.warehouse import Warehouse
 LAST_APPLIED = "last_applied_seq"
 
 
-def pending_requests(
-    feed: DataFrame, db: Warehouse, ops: Sequence[str] = (BOOK, CANCEL)
-) -> tuple[DataFrame, dict[str, int]]:
-    """Return the distinct requests that ``db`` has not seen, and the mark to commit with them."""
+def unseen_requests(feed: DataFrame, db: Warehouse) -> tuple[DataFrame, dict[str, int]]:
+    """Return the part of the feed that ``db`` has not seen, and the mark to commit with it."""
     if (applied := db.mark(LAST_APPLIED)) is not None:
         feed = feed.where(F.col("seq") > applied)
     (last,) = feed.agg(F.max("seq")).first()
-    return distinct_requests(feed, ops), {} if last is None else {LAST_APPLIED: last}
+    return feed, {} if last is None else {LAST_APPLIED: last}
 
 
 def with_context(requests: DataFrame, db: Warehouse, gap: timedelta) -> tuple[DataFrame, DataFrame]:

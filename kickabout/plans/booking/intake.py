@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kickabout.operators import admission
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.bookings import (
-    BOOK,
     PAIR,
     as_matches,
+    distinct_books,
     distinct_requests,
     recount_places,
     with_capacity,
@@ -19,7 +19,7 @@ from kickabout.operators.bookings import (
 from kickabout.operators.leases import Rules
 from kickabout.operators.rewrite import update_from
 from kickabout.operators.skew import join_skewed
-from kickabout.plans.booking.feed import pending_requests, with_context
+from kickabout.plans.booking.feed import unseen_requests, with_context
 from kickabout.settings import CLASH_GAP
 from kickabout.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def admit_without_conflict(
     Covers the requests to book a known match, in seq order. Cancels and capacity play no part.
     """
     db = Warehouse(spark, source)
-    books, held = with_context(distinct_requests(db.read("booking_requests"), [BOOK]), db, gap)
+    books, held = with_context(distinct_books(db.read("booking_requests")), db, gap)
     decided = admission.admit_without_clash(_known(books), held, gap)
     return decided.select("seq", "player_id", "match_id", "accepted")
 
@@ -46,7 +46,7 @@ def admit_within_capacity(spark: SparkSession, source: str) -> DataFrame:
     """
     db = Warehouse(spark, source)
     matches = with_capacity(as_matches(db.read("match_offer")), db.read("stadiums"))
-    books = distinct_requests(db.read("booking_requests"), [BOOK]).drop("op")
+    books = distinct_books(db.read("booking_requests"))
     books = join_skewed(books, matches.select("match_id", "capacity"), "match_id", "inner")
     decided = admission.admit_within_capacity(books, db.read("matches_players"))
     return decided.select("seq", *PAIR, "accepted")
@@ -63,8 +63,8 @@ def booking_intake(
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    books, progress = pending_requests(inputs.read("booking_requests"), db, [BOOK])
-    books, held = with_context(books, db, gap)
+    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    books, held = with_context(distinct_books(feed), db, gap)
 
     timed = admission.admit_without_clash(_known(books), held, gap)
     timed, in_time = timed.withColumnRenamed("accepted", "in_time"), F.col("in_time")
@@ -98,8 +98,8 @@ def booking_serial_replay(
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    requests, progress = pending_requests(inputs.read("booking_requests"), db)
-    requests, held = with_context(requests, db, gap)
+    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    requests, held = with_context(distinct_requests(feed), db, gap)
     held = held.withColumn("places", F.lit(1))
     replay = admission.Replay(_known(requests), held, Rules(gap, capacity=True))
 
@@ -148,7 +148,7 @@ def booking_batch_all_or_nothing(
     Each attempt works on its own copy of the tables, under ``target``. Returns a line for each.
     """
     inputs = Warehouse(spark, source)
-    batch, lines = distinct_requests(inputs.read("booking_requests"), [BOOK]), []
+    batch, lines = distinct_books(inputs.read("booking_requests")), []
     for attempt in (1, 2):
         db = inputs.branch(target and f"{target}/attempt-{attempt}")
         batch, offenders, committed = insert_batch(db, batch, gap)

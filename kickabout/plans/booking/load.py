@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant
@@ -23,7 +23,8 @@ from kickabout.operators.integrity import (
     foreign_keys_among,
     is_valid,
 )
-from kickabout.operators.registration import first_claimants, without_taken_values
+from kickabout.operators.joins import flag_members, not_in
+from kickabout.operators.registration import late_claimants, without_taken_values
 from kickabout.operators.rewrite import with_defaults
 from kickabout.session import concurrently
 from kickabout.settings import AS_OF
@@ -84,21 +85,22 @@ def booking_database_load(
         order.done(*ready)
     log = player_log_entries(db.read(written["players"]), instant(now))
     db.commit(replace={**written, "player_log": log})
-    return _load_report(raw, db, [table.name for table in tables])
+    return _load_report(db, [table.name for table in tables])
 
 
-def _load_report(raw: Warehouse, db: Warehouse, names: Sequence[str]) -> DataFrame:
-    frames, lines = {}, []
-    for name in names:
-        stages = {
-            "rows_in": raw.read(name),
-            "rows_loaded": db.read(name),
-            "rows_rejected": db.read(f"{name}_rejected"),
-        }
-        frames |= {f"{name}_{stage}": rows for stage, rows in stages.items()}
-        counts = [F.col(f"{name}_{stage}").alias(stage) for stage in stages]
-        lines.append(F.struct(F.lit(name).alias("table_name"), *counts))
-    return row_counts(frames).select(F.inline(F.array(*lines)))
+def _load_report(db: Warehouse, names: Sequence[str]) -> DataFrame:
+    def line(name: str) -> Column:
+        loaded, rejected = F.col(name), F.col(f"{name}_rejected")
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            (loaded + rejected).alias("rows_in"),
+            loaded.alias("rows_loaded"),
+            rejected.alias("rows_rejected"),
+        )
+
+    stored = [*names, *(f"{name}_rejected" for name in names)]
+    sizes = row_counts({name: db.read(name) for name in stored})
+    return sizes.select(F.inline(F.array(*map(line, names))))
 
 
 def register_players(
@@ -115,15 +117,17 @@ def register_players(
     signups = flag(raw.read("players"), domain_checks(PLAYERS))
     if db.has("registered_players"):
         registered = db.read("registered_players")
-        decided = union_all([registered, db.read("refused_signups")]).select("id")
-        signups = signups.join(decided, "id", "left_anti")
-        candidates = without_taken_values(signups.where(is_valid()), registered, PLAYERS.unique)
+        decided = union_all([registered, db.read("refused_signups")])
+        signups = not_in(signups, "id", decided.select("id"))
+        candidates = without_taken_values(signups, registered, PLAYERS.unique)
+        late = [not_in(signups.select("id"), "id", candidates.select("id"))]
     else:
-        candidates = signups.where(is_valid())
+        candidates, late = signups, []
+    late.append(late_claimants(candidates.where(is_valid()), "id", PLAYERS.unique))
 
-    winners = first_claimants(candidates, "id", PLAYERS.unique).withColumn("won", F.lit(True))
-    status = F.when(~is_valid(), "invalid").when(F.col("won"), "accepted").otherwise("duplicate")
-    judged = signups.join(winners, "id", "left").select(*signups.columns, status.alias("status"))
+    status = F.when(~is_valid(), "invalid").when(F.col("late"), "duplicate").otherwise("accepted")
+    judged = flag_members(signups, "id", union_all(late), "late")
+    judged = judged.withColumn("status", status).drop("late")
     accepted, refused = db.write_split(judged, F.col("status") == "accepted")
     db.commit(
         append={

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import day_part, instant, month_start, seconds_between
 from kickabout.operators.bookings import (
-    BOOK,
     as_matches,
-    distinct_requests,
+    distinct_books,
     occupancy,
     with_booked,
     with_match,
@@ -101,7 +100,7 @@ def approx_booking_lead_quantiles(
     lead = seconds_between("requested_at", "start_time")
     quantiles = F.percentile_approx(lead, list(LEAD_QUANTILES.values()), int(1 / rank_error))
     return (
-        with_match(distinct_requests(timed, [BOOK], keep=["requested_at"]), db.read("match_offer"))
+        with_match(distinct_books(timed, "requested_at"), db.read("match_offer"))
         .groupBy("stadium_id")
         .agg(
             F.count("*").alias("requests"),

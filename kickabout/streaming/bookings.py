@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,9 +111,9 @@ def _follow_feed(
         requests, seen = materialize_measured(
             with_capacity(known, db.read("stadiums")).drop("stadium_id"),
             last=F.max("seq"),
-            days=F.collect_set(F.col("start_time").cast("date")),
+            days=F.collect_set(_day()),
         )
-        days = {day + timedelta(n) for day in seen["days"] for n in range(-margin, margin + 1)}
+        days = {day + n for day in seen["days"] for n in range(-margin, margin + 1)}
         at_stake = db.read(ledger).where(F.col("day").isin(sorted(days))).select(*_ENTRY)
         tables, entries = decide(requests, in_all(at_stake, key, [requests.select(key)]))
         progress = {} if seen["last"] is None else {last_seq: seen["last"]}
@@ -122,5 +122,9 @@ def _follow_feed(
     return start(feed, db, name, handle, trigger)
 
 
+def _day() -> Column:
+    return F.unix_date(F.col("start_time").cast("date"))
+
+
 def _dated(entries: DataFrame) -> DataFrame:
-    return entries.select(*_ENTRY, F.col("start_time").cast("date").alias("day"))
+    return entries.select(*_ENTRY, _day().alias("day"))

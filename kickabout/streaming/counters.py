@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickabout.operators.bookings import BOOK, CANCEL, as_matches, is_book, is_cancel
+from kickabout.operators.bookings import as_matches, is_book, is_cancel
 from kickabout.operators.friends import FRIENDS, as_user_pairs, friendships
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Upsert, Warehouse
@@ -43,7 +43,7 @@ def count_daily_demand(
     """
     key = ["stadium_id", "day"]
     first_deliveries = (
-        requests.where(F.col("op").isin(BOOK, CANCEL))
+        requests.where(is_book() | is_cancel())
         .select("seq", "op", "match_id", F.col("requested_at").cast("date").alias("day"))
         .dropDuplicates(["seq"])
     )

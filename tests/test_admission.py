@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickabout.operators import leases
-from kickabout.operators.admission import Replay
+from kickabout.operators.admission import Replay, admit_without_clash
 from kickabout.operators.bookings import distinct_requests
 from kickabout.operators.leases import Rules
 from kickabout.plans.booking import intake
@@ -175,3 +175,16 @@ def test_one_offender_keeps_the_whole_batch_out(spark, make_source, target):
 
     assert intake.insert_batch(db, verdict.clean).committed
     assert bag(db.read("matches_players")) == bag([(1, 8)])
+
+
+@pytest.mark.parametrize("group_rows", [20, 200_000])
+def test_a_hot_player_gets_the_same_verdicts_as_any_other(spark, make_source, group_rows):
+    tables = odd_tables(seed=3)
+    tables["booking_requests"] = [row for row in tables["booking_requests"] if row[1] == "book"]
+    db = Warehouse(spark, make_source(**tables))
+    books, held = with_context(distinct_requests(db.read("booking_requests")), db, CLASH_GAP)
+    decided = admit_without_clash(books.dropna(subset="start_time"), held, CLASH_GAP, group_rows)
+    expected = row_by_row.decided_books(row_by_row.replay(tables, capacity=False)[0])
+    assert bag(decided.select("seq", "accepted")) == bag(
+        (verdict.seq, verdict.outcome == "accepted") for verdict in expected
+    )

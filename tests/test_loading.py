@@ -9,7 +9,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from kickabout.errors import RuleViolation
-from kickabout.operators.registration import first_claimants
+from kickabout.operators.registration import late_claimants
 from kickabout.plans.booking import load
 from kickabout.plans.social.media import require_name_or_description
 from kickabout.settings import AS_OF
@@ -77,7 +77,7 @@ def test_later_sign_ups_are_checked_against_the_registered(spark, make_source, t
     assert dict(rows_of(statuses)) == {1: "accepted", 2: "duplicate", 3: "accepted"}
 
 
-@pytest.mark.parametrize("scan_rows", [150, 20_000])
+@pytest.mark.parametrize("scan_rows", [100, 20_000])
 def test_chains_and_a_hot_value_resolve_as_if_one_by_one(spark, scan_rows):
     rng = random.Random(scan_rows)
     values = [(f"e{(n + 1) // 2}", n // 2) for n in range(400)]
@@ -85,8 +85,8 @@ def test_chains_and_a_hot_value_resolve_as_if_one_by_one(spark, scan_rows):
     signups = [(n, None, None, *pair) for n, pair in enumerate(values)]
     rows = frame(spark, signups, "id bigint, f string, l string, email string, phone bigint")
     statuses = row_by_row.register(signups)
-    assert bag(first_claimants(rows, "id", ["email", "phone"], scan_rows)) == bag(
-        (player,) for player, status in statuses.items() if status == "accepted"
+    assert bag(late_claimants(rows, "id", ["email", "phone"], scan_rows)) == bag(
+        (player,) for player, status in statuses.items() if status == "duplicate"
     )
 
 

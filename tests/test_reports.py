@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickabout.errors import RuleViolation
+from kickabout.functions.routines import define_free_places
 from kickabout.plans.booking import capacity, offers, reports
 from kickabout.plans.players.profiles import calendar_presence
 from kickabout.plans.quality.checks import check_foreign_keys
 from kickabout.plans.shop import customers, products
 from kickabout.plans.social import friends
 from kickabout.plans.venues import pricing
+from kickabout.sources.views import define_table_views
 from kickabout.sources.warehouse import Warehouse
 from tests.support.tables import bag, hours, rows_of
 
@@ -130,3 +132,11 @@ def test_orphans_are_stored_once_with_every_key_they_break(spark, make_source, t
     assert rows_of(orphans.select("user_id", "violations.column_name")) == [
         (5, ["user_id", "media_id"])
     ]
+
+
+def test_the_sql_function_counts_free_places_like_the_job(spark, odd_folder):
+    define_table_views(Warehouse(spark, odd_folder))
+    define_free_places(spark)
+    expected = capacity.remaining_capacity(spark, odd_folder).select("match_id", "places_left")
+    counted = spark.sql("SELECT id, free_places(stadium_id, id) FROM match_offer")
+    assert bag(counted) == bag(expected)
