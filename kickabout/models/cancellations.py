@@ -104,7 +104,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 def _labelled(feed: DataFrame, offers: DataFrame) -> DataFrame:
     last_cancels = feed.where(is_cancel()).groupBy(*PAIR).agg(F.max("seq").alias("last_cancel"))
-    books = distinct_books(feed.dropna(subset="requested_at"), "requested_at")
+    books = distinct_books(feed.where(F.isnotnull("requested_at")), "requested_at")
     cancelled = is_true(F.col("last_cancel") > F.col("seq")).alias("cancelled")
     return with_match(join_skewed(books, last_cancels, PAIR), offers).select(
         "seq", *PAIR, "requested_at", "start_time", cancelled

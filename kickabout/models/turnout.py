@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _MODEL = "turnout_model"
 _SLOT_SECONDS = 900
+_TYPICAL_SHARE = 0.99
 _LEVELS = {
     "turnout_by_size": ["capacity"],
     "turnout_by_hour": ["weekend", "hour"],
@@ -59,11 +60,12 @@ def match_turnout_forecast(
 
     forecast = predict_turnout(db, matches.where(~is_older))
     forecast = db.write(forecast.select("match_id", F.col("booked").alias("actual"), "predicted"))
+    (usual,) = matches.where(is_older).agg(F.avg("booked")).first()
     actual = F.col("actual")
     quality = db.read(forecast).agg(
         F.count("*").alias("matches"),
         F.avg(F.abs(actual - F.col("predicted"))).alias("model_error"),
-        F.avg(F.abs(actual - db.mark(_MODEL)["mean"])).alias("baseline_error"),
+        F.avg(F.abs(actual - F.lit(usual))).alias("baseline_error"),
     )
     db.commit(replace={"turnout_forecast": forecast, "turnout_quality": quality})
     log.info("turnout forecast: %s", db.read("turnout_quality").first())
@@ -72,7 +74,9 @@ def match_turnout_forecast(
 
 def train_turnout(db: Warehouse, matches: DataFrame) -> None:
     """Fit the model to matches with ``capacity`` and ``booked``, and save it in the warehouse."""
-    examples = _with_calendar(matches).withColumn("label", F.col("booked"))
+    # A single freak match must not drag up every average that it is part of.
+    (ceiling,) = matches.agg(F.ceil(F.percentile("booked", _TYPICAL_SHARE))).first()
+    examples = _with_calendar(matches).withColumn("label", F.least("booked", F.lit(ceiling)))
     mean = examples.agg(F.avg("label")).first()[0] or 0.0
     levels = db.write_all({name: label_sums(examples, keys) for name, keys in _LEVELS.items()})
     described = _describe(db, examples, levels, mean, training=True)

@@ -27,7 +27,7 @@ def earliest_bookable(
     players times matches at a popular stadium.
     """
     whole_span = F.array(F.struct(instant(first).alias("since"), instant(last).alias("until")))
-    familiar = held.dropna(subset="stadium_id").select("player_id", "stadium_id").distinct()
+    familiar = held.where(F.isnotnull("stadium_id")).select("player_id", "stadium_id").distinct()
     probes = join_skewed(familiar, _free_spells(held, first, last, gap), "player_id").select(
         "player_id", "stadium_id", F.inline(F.coalesce("spells", whole_span))
     )

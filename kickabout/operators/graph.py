@@ -165,25 +165,23 @@ def page_rank(
 
 
 def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01) -> DataFrame:
-    """Return (node, group, size): densely linked groups in an undirected, weighted graph.
+    """Return (node, group, size): the densely linked groups of an undirected graph.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007). Each node adopts the label with
-    the most weight among its neighbours, until no more than the share ``calm`` of nodes change.
-    Weights are integers, so their sums, and with them the result, are the same in every run.
+    This is label propagation (Raghavan, Albert and Kumara, 2007). Each node adopts the commonest
+    label among itself and its neighbours, until no more than the share ``calm`` of nodes change.
+    Ties go by a hash of the label, so the result is the same in every run.
     """
-    links = in_both_directions(edges.toDF("a", "b", "weight"))
-    # A node backs its own label as strongly as its best neighbour does, so pairs cannot swap.
-    loops = links.groupBy("source").agg(F.col("source").alias("target"), F.max("weight"))
-    links = materialize(links.union(loops))
+    links = in_both_directions(edges)
+    links = materialize(links.union(links.select("source", "source").distinct()))
     own = F.col("source") == F.col("target")
-    labels = links.where(own).select("source", F.col("source").alias("label"))
+    labels = links.where(own).toDF("source", "label")
     for _ in range(max_passes):
         votes = (
             links.join(labels.select("source", "label"), "source")
             .groupBy("target", "label")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(own).alias("kept"))
+            .agg(F.count("*").alias("votes"), F.bool_or(own).alias("kept"))
         )
-        best = F.max(F.struct("weight", F.xxhash64("label"), "label", "kept")).alias("best")
+        best = F.max(F.struct("votes", F.xxhash64("label"), "label", "kept")).alias("best")
         chosen = votes.groupBy(F.col("target").alias("source")).agg(best)
         chosen, outcome = materialize_measured(
             chosen.select("source", "best.label", "best.kept"),

@@ -108,7 +108,7 @@ def duplicates(df: DataFrame, columns: Sequence[str], *, primary: bool = False)
 def first_holders(df: DataFrame, column: str, order: str, name: str) -> DataFrame:
     """Return each repeated non-null value of a column, with its lowest ``order`` as ``name``."""
     return (
-        df.dropna(subset=column)
+        df.where(F.isnotnull(column))
         .groupBy(column)
         .agg(F.min(order).alias(name), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)

@@ -89,7 +89,7 @@ def _ranges(tariffs: DataFrame, wrap: bool) -> DataFrame:
     small_hours = (F.lit(0), F.when(wraps, ends).otherwise(-1))
     halves = F.stack(F.lit(2), *evening, *small_hours).alias("_first", "_last")
     return (
-        tariffs.dropna(subset="stadium_id")
+        tariffs.where(F.isnotnull("stadium_id"))
         .select("stadium_id", "price", halves)
         .withColumn("_first", F.greatest("_first", F.lit(0)))
         .withColumn("_last", F.least("_last", F.lit(_LAST_SECOND)))

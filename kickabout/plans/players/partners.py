@@ -18,8 +18,6 @@ from kickabout.settings import AS_OF, PARTNER_WINDOW
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
-_WEIGHT_SCALE = 1_000_000
-
 
 def co_participants_for_all(
     spark: SparkSession,
@@ -67,24 +65,31 @@ def regular_partners(
 
 
 def playing_communities(
-    spark: SparkSession, source: str, *, min_shared: int = 3, min_similarity: float = 0.1
+    spark: SparkSession,
+    source: str,
+    *,
+    min_shared: int = 3,
+    min_similarity: float = 0.05,
+    min_lift: float = 2.0,
 ) -> DataFrame:
     """Discover the circles of regulars who play together; one row per member.
 
-    Two players are tied if they share ``min_shared`` matches and these are a fair part of all that
-    they play. That leaves out chance meetings, and accounts that turn up everywhere. Circles are
-    the densely tied groups. Each is named after its lowest player id, and comes with the stadium
-    where its members book most and the share of their bookings made there.
+    Two players are tied if they share ``min_shared`` matches, these are a fair part of all that
+    they play, and chance alone would give ``min_lift`` times fewer. That leaves out accounts that
+    turn up everywhere. Circles are the densely tied groups. Each is named after its lowest player
+    id, and comes with the stadium where its members book most and their share of bookings there.
     """
     db = Warehouse(spark, source)
-    bookings = with_match(db.read("matches_players"), db.read("match_offer"))
-    similarity = F.col("similarity")
+    offers = db.read("match_offer")
+    bookings = with_match(db.read("matches_players"), offers)
+    by_chance = F.col("matches_a") / max(offers.count(), 1) * F.col("matches_b")
     ties = (
         with_similarity(shared_matches(bookings.select(*PAIR), min_shared), bookings)
-        .where(similarity >= min_similarity)
-        .select("player_a", "player_b", (similarity * _WEIGHT_SCALE).cast("long").alias("weight"))
+        .where(F.col("similarity") >= min_similarity)
+        .where(F.col("shared_matches") >= min_lift * by_chance)
+        .select("player_a", "player_b")
     )
-    circles = propagate_labels(materialize(ties))
+    circles = propagate_labels(materialize(ties)).where(F.col("size") > 1)
     members = circles.toDF("player_id", "community_id", "community_size")
 
     theirs = join_skewed(bookings, members, "player_id", "inner")

@@ -41,7 +41,7 @@ def rebuild_message_totals(
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     sent, received = (
-        frequency(inputs.read("messages").dropna(subset=end), end, name="messages")
+        frequency(inputs.read("messages").where(F.isnotnull(end)), end, name="messages")
         for end in ("from_user_id", "to_user_id")
     )
     staged = db.save("message_counts", sent.toDF("user_id", "total_messages"))

@@ -96,7 +96,7 @@ def approx_booking_lead_quantiles(
     Mergeable quantile summaries stand in for sorting a busy stadium's requests in one place.
     """
     db = Warehouse(spark, source)
-    timed = db.read("booking_requests").dropna(subset="requested_at")
+    timed = db.read("booking_requests").where(F.isnotnull("requested_at"))
     lead = seconds_between("requested_at", "start_time")
     quantiles = F.percentile_approx(lead, list(LEAD_QUANTILES.values()), int(1 / rank_error))
     return (

@@ -63,9 +63,9 @@ def test_influence_reaches_the_end_of_a_long_chain_behind_a_hub(spark):
     assert dict(rows_of(page_rank(weighted, hub_edges=1))) == pytest.approx(expected, rel=0.01)
 
 
-def test_labels_stop_at_a_weak_bridge_whatever_the_row_order(spark):
-    cliques = [(a + k, b + k, 10) for k in (0, 10) for a in range(5) for b in range(a)]
-    edges = [*cliques, (4, 10, 1), (20, 21, 3)]
+def test_labels_stop_at_a_single_bridge_whatever_the_row_order(spark):
+    cliques = [(a + k, b + k) for k in (0, 10) for a in range(5) for b in range(a)]
+    edges = [*cliques, (4, 10), (20, 21)]
     random.Random(0).shuffle(edges)
-    groups = propagate_labels(frame(spark, edges, f"{EDGE}, weight bigint"))
+    groups = propagate_labels(frame(spark, edges, EDGE))
     assert bag(groups.select("group", "size").distinct()) == bag([(0, 5), (10, 5), (20, 2)])

@@ -161,3 +161,13 @@ def test_models_answer_even_without_history(spark, make_source):
     assert rows_of(match_turnout_forecast(spark, source)) == [(1, 2, 0.0)]
     assert rows_of(cancellation_risk(spark, source)) == [(1, False, 0.5)]
     assert bag(player_habit_segments(spark, source).select("segment")) == bag([(0,), (0,)])
+
+
+def test_one_freak_match_does_not_spoil_the_forecast(spark, make_source):
+    weeks = range(200)
+    source = make_source(
+        match_offer=[(week, 1, hours(-24 * 7 * week)) for week in weeks],
+        matches_players=[(week, n) for week in weeks for n in range(9000 if week == 50 else 10)],
+    )
+    predicted = [row[2] for row in rows_of(match_turnout_forecast(spark, source))]
+    assert predicted == pytest.approx([10] * 5, abs=0.5)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickabout.operators.teammates import shared_matches, top_partners
 from kickabout.plans.players.partners import playing_communities
-from tests.support.tables import bag, frame, hours, rows_of
+from tests.support.tables import bag, frame, hours, read_tables, rows_of
 
 COLUMNS = "match_id bigint, player_id bigint"
 
@@ -79,3 +79,17 @@ def test_planted_circles_are_found_despite_guests_and_a_walk_in_account(spark, m
 
 def test_no_bookings_give_no_circles(spark, empty_folder):
     assert playing_communities(spark, empty_folder).isEmpty()
+
+
+def test_circles_predict_who_plays_together_later(spark, medium_folder, make_source):
+    tables = read_tables(medium_folder)
+    earlier = {row[0] for row in tables["match_offer"] if row[2] < hours(-24 * 28)}
+    known = [row for row in tables["matches_players"] if row[0] in earlier]
+    source = make_source(match_offer=tables["match_offer"], matches_players=known)
+    circle = {row[0]: row[1] for row in rows_of(playing_communities(spark, source))}
+
+    later = all_pairs(row for row in tables["matches_players"] if row[0] not in earlier)
+    inside = sum(n for (a, b), n in later.items() if a in circle and circle[a] == circle.get(b))
+    by_chance = sum((size / len(circle)) ** 2 for size in Counter(circle.values()).values())
+    assert by_chance < 0.05
+    assert inside / later.total() > 0.5
