@@ -82,38 +82,56 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 def _candidates(visits: DataFrame, k: int) -> DataFrame:
     """Score a few stadiums per player, among them the first ``k`` new ones of each of their charts.
 
-    Every chart is headed by a nameless stadium that everybody has visited. A chart's first ``k``
-    new entries then each lie at most ``k`` lines below a visited one. Looking only there keeps the
-    work linear in the visits, even for a player who has been almost everywhere.
+    Each of those lies at most ``k`` lines below a visited entry, and no deeper in the chart than
+    the player has stadiums plus ``k``. Looking only there keeps the work linear in the visits, even
+    for a player who has been almost everywhere.
     """
-    totals = visits.groupBy("player_id").agg(F.sum("visits").alias("all_visits"))
-    homes = top_per_key(visits, ["player_id"], [F.desc("visits"), "stadium_id"], HOME_GROUNDS)
-    homes = homes.join(totals, "player_id").select(
-        "player_id",
-        F.col("stadium_id").alias("ground"),
-        (F.col("visits") / F.col("all_visits")).alias("weight"),
+    votes = materialize(_votes(visits))
+    charts = _charts(votes)
+    ground, line = F.col("entry.ground"), F.col("line")
+    lookups = (
+        join_skewed(votes, charts, "entry", "inner")
+        .where(F.col("depth") < F.col("stadiums") + k)
+        .withColumn("line", F.explode(F.sequence(line + 1, line + k)))
+        .select("player_id", "weight", ground.alias("own_ground"), line)
+    )
+    return (
+        join_skewed(lookups, charts, "line", "inner")
+        .where(ground.eqNullSafe(F.col("own_ground")))
+        .select("player_id", "entry.*", (F.col("weight") * F.col("share")).alias("score"))
+        .join(visits, _VISIT, "left_anti")
     )
-    nameless = totals.select("player_id", F.lit(POPULARITY_WEIGHT).alias("weight"))
-    grounds = union_all([homes, nameless])
-    been_to = union_all([visits.select(*_VISIT), totals.select("player_id")])
-    entry = F.struct("ground", "stadium_id").alias("entry")
-    votes = join_skewed(been_to, grounds, "player_id", "inner").select("player_id", "weight", entry)
-    votes = materialize(votes)
 
-    order = ["entry.ground", F.desc("votes"), "entry.stadium_id"]
-    charts = number_rows(frequency(votes, "entry", name="votes"), order, "line")
-    heads = charts.where(F.col("entry.stadium_id").isNull())
-    heads = heads.select(F.col("entry.ground").alias("head"), F.col("votes").alias("regulars"))
-    lines = charts.join(heads, F.col("entry.ground").eqNullSafe(F.col("head"))).select(
-        "line", "entry.*", (F.col("votes") / F.col("regulars")).alias("share")
+
+def _votes(visits: DataFrame) -> DataFrame:
+    """Give each player one vote per visited stadium in the chart of each of their grounds.
+
+    Everybody also votes for a nameless stadium, which therefore heads every chart.
+    """
+    totals = visits.groupBy("player_id").agg(
+        F.sum("visits").alias("all_visits"), F.count("*").alias("stadiums")
+    )
+    homes = (
+        top_per_key(visits, ["player_id"], [F.desc("visits"), "stadium_id"], HOME_GROUNDS)
+        .join(totals, "player_id")
+        .withColumn("weight", F.col("visits") / F.col("all_visits"))
+        .withColumnRenamed("stadium_id", "ground")
+    )
+    grounds = union_all([homes, totals.withColumn("weight", F.lit(POPULARITY_WEIGHT))])
+    been_to = union_all([visits.select(*_VISIT), totals.select("player_id")])
+    return join_skewed(been_to, grounds, "player_id", "inner").select(
+        "player_id", "stadiums", "weight", F.struct("ground", "stadium_id").alias("entry")
     )
 
-    below = F.explode(F.sequence(F.col("line") + 1, F.col("line") + k)).alias("line")
-    return (
-        votes.join(charts, "entry")
-        .select("player_id", "weight", F.col("entry.ground").alias("own_ground"), below)
-        .join(lines, "line")
-        .where(F.col("ground").eqNullSafe(F.col("own_ground")))
-        .join(visits, _VISIT, "left_anti")
-        .select(*_VISIT, "ground", (F.col("weight") * F.col("share")).alias("score"))
+
+def _charts(votes: DataFrame) -> DataFrame:
+    """Number the lines of all charts, one after another, and add each line's depth and share."""
+    order = ["entry.ground", F.desc("votes"), "entry.stadium_id"]
+    lines = number_rows(frequency(votes, "entry", name="votes"), order, "line")
+    heads = lines.where(F.isnull("entry.stadium_id")).select(F.struct("*").alias("head"))
+    return lines.join(heads, F.col("entry.ground").eqNullSafe(F.col("head.entry.ground"))).select(
+        "entry",
+        "line",
+        (F.col("line") - F.col("head.line")).alias("depth"),
+        (F.col("votes") / F.col("head.votes")).alias("share"),
     )

@@ -9,6 +9,7 @@ from kickabout.functions.clock import instant, time_slot
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.ordering import running
 from kickabout.operators.skew import join_skewed
+from kickabout.sources.scratch import materialize
 
 _TICK = timedelta(microseconds=1)
 _STRETCH = timedelta(hours=6)
@@ -28,9 +29,8 @@ def earliest_bookable(
     """
     whole_span = F.array(F.struct(instant(first).alias("since"), instant(last).alias("until")))
     familiar = held.where(F.isnotnull("stadium_id")).select("player_id", "stadium_id").distinct()
-    probes = join_skewed(familiar, _free_spells(held, first, last, gap), "player_id").select(
-        "player_id", "stadium_id", F.inline(F.coalesce("spells", whole_span))
-    )
+    free = join_skewed(familiar, _free_spells(held, first, last, gap), "player_id")
+    probes = materialize(free.select(*familiar.columns, F.inline(F.coalesce("spells", whole_span))))
 
     asked = ["stadium_id", "since"]
     offered = open_matches.select("stadium_id", F.col("start_time").alias("since"), "match_id")

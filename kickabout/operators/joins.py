@@ -114,15 +114,18 @@ def near_pairs(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFram
     """Pair each row with the rows of its key from its own time to ``gap`` later, itself included.
 
     The result has the key and both rows as the structs ``first`` and ``second``. Rows meet only
-    within neighbouring slots of time, so the work stays proportional to the output.
+    within slots of a few gaps, so a hot key spreads and the work stays proportional to the output.
     """
-    slot = time_slot(time, gap)
-    row = F.struct(*rows.columns)
-    first = rows.select(key, F.explode(F.array(slot, slot + 1)).alias("_slot"), row.alias("first"))
-    second = rows.select(key, slot.alias("_slot"), row.alias("second"))
+
+    def in_slots(name: str, reach: timedelta) -> DataFrame:
+        ends = (time_slot(F.col(time) + shift, 3 * gap) for shift in (timedelta(0), reach))
+        slot = F.explode(F.sequence(*ends)).alias("_slot")
+        return rows.select(key, slot, F.struct(*rows.columns).alias(name))
+
     begin = F.col("first")[time]
     return (
-        first.join(second, [key, "_slot"])
+        in_slots("first", gap)
+        .join(in_slots("second", timedelta(0)), [key, "_slot"])
         .where(F.col("second")[time].between(begin, begin + gap))
         .drop("_slot")
     )
