@@ -40,23 +40,43 @@ def top_partners(bookings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     pairs, crowded = _split(bookings.select(*PAIR), crowd)
     if crowded is not None:
         pairs = _add_crowded(pairs, _best_in_crowds(crowded, k), crowded)
-    partners = both_ways(pairs.drop("last_shared"))
+    partners = _both_ways(pairs.drop("last_shared"))
     return top_per_key(partners, ["player_id"], [F.desc("shared_matches"), "partner_id"], k)
 
 
-def with_similarity(pairs: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Add each player's number of matches, and ``similarity``: shared over all of their matches."""
+def similar_players(
+    bookings: DataFrame, at_least: int, min_similarity: float, crowd: int = CROWD
+) -> DataFrame:
+    """Return the pairs that share enough matches, and whose ``similarity`` is high enough.
+
+    Similarity is the number of matches that both play over the number that either plays. Each
+    player's own number of matches comes as ``matches_a`` and ``matches_b``.
+    """
     sizes = frequency(bookings.select(*PAIR).distinct(), "player_id", name="matches")
-    for side in "ab":
-        pairs = join_skewed(
-            pairs, sizes.toDF(f"player_{side}", f"matches_{side}"), f"player_{side}", "inner"
-        )
+    pairs, crowded = _split(bookings.select(*PAIR), crowd)
+    if crowded is not None:
+        # To be similar through crowded matches alone, a player must spend that share in crowds.
+        loads = frequency(crowded, "player_id", name="load").join(sizes, "player_id")
+        keen = loads.where(F.col("load") / F.col("matches") >= min_similarity).select("player_id")
+        candidates = _often_in_crowds(materialize(in_all(crowded, "player_id", [keen])), at_least)
+        pairs = _add_crowded(pairs, candidates, crowded)
     shared = F.col("shared_matches")
-    either = F.col("matches_a") + F.col("matches_b") - shared
-    return pairs.withColumn("similarity", shared / either)
+    return (
+        _with_both(pairs.where(shared >= at_least).drop("last_shared"), sizes)
+        .withColumn("similarity", shared / (F.col("matches_a") + F.col("matches_b") - shared))
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
+def _with_both(pairs: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add a (player_id, figure) table's figure for both players of the pairs that have both."""
+    for side in "ab":
+        named = figures.toDF(f"player_{side}", f"{figures.columns[1]}_{side}")
+        pairs = join_skewed(pairs, named, f"player_{side}", "inner")
+    return pairs
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
     """Turn each (player_a, player_b) row into a (player_id, partner_id) row for either player."""
     ends = F.stack(F.lit(2), *_PLAYERS, *reversed(_PLAYERS)).alias("player_id", "partner_id")
     return pairs.select(ends, *pairs.drop(*_PLAYERS).columns)
@@ -133,7 +153,7 @@ def _best_in_crowds(crowded: DataFrame, k: int) -> DataFrame:
     itself = frequency(attended, "player_id", name="shared_matches").withColumn(
         "partner_id", F.col("player_id")
     )
-    others = both_ways(_count_in_crowds(_often_in_crowds(attended, 2), attended))
+    others = _both_ways(_count_in_crowds(_often_in_crowds(attended, 2), attended))
     first_leaders = leaders.where(F.col("position") == 1).drop("position")
     favourites = top_per_key(
         union_all([itself, others]).join(first_leaders, "player_id"),
@@ -148,11 +168,7 @@ def _best_in_crowds(crowded: DataFrame, k: int) -> DataFrame:
 
 def _count_in_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Count the crowded matches of distinct pairs, going through those of the less busy player."""
-    loads = frequency(crowded, "player_id", name="load")
-    for side in "ab":
-        pairs = join_skewed(
-            pairs, loads.toDF(f"player_{side}", f"load_{side}"), f"player_{side}", "inner"
-        )
+    pairs = _with_both(pairs, frequency(crowded, "player_id", name="load"))
     a, b, a_is_quieter = F.col("player_a"), F.col("player_b"), F.col("load_a") <= F.col("load_b")
     probes = pairs.select(
         *_PLAYERS,

@@ -59,7 +59,8 @@ def booking_intake(
 
     Three stages each see what the one before let through: the match must exist, it must not clash,
     and it must have room. A request that ends as 'full' has therefore already blocked its time;
-    ``booking_serial_replay`` is the slower job in which it has not. Returns all outcomes so far.
+    ``booking_serial_replay`` is the slower job in which it has not, and the one to use on a feed
+    whose cancels matter: this job passes over them. Returns all outcomes so far.
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)

@@ -26,6 +26,7 @@ from kickabout.operators.integrity import (
 from kickabout.operators.joins import flag_members, not_in
 from kickabout.operators.registration import late_claimants, without_taken_values
 from kickabout.operators.rewrite import with_defaults
+from kickabout.plans.booking.feed import LAST_APPLIED
 from kickabout.session import concurrently
 from kickabout.settings import AS_OF
 from kickabout.sources import catalog
@@ -58,7 +59,8 @@ def booking_database_load(
     Parents are loaded before their children, so a rejected row also rejects the rows that refer
     to it. Of rows that share a unique value, only the one with the lowest id can load. Rejected
     rows go to ``<table>_rejected`` with their violations. Offers without places get their
-    stadium's capacity, and loaded players are logged. One commit replaces all of these tables.
+    stadium's capacity, and loaded players are logged. One commit replaces all of these tables,
+    and winds the request feed back to where the raw tables stand.
     """
     raw = Warehouse(spark, source)
     db = raw.branch(target)
@@ -84,7 +86,7 @@ def booking_database_load(
             written.update(halves)
         order.done(*ready)
     log = player_log_entries(db.read(written["players"]), instant(now))
-    db.commit(replace={**written, "player_log": log})
+    db.commit(replace={**written, "player_log": log}, marks={LAST_APPLIED: raw.mark(LAST_APPLIED)})
     return _load_report(db, [table.name for table in tables])
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant, within
 from kickabout.operators.aggregates import frequency
-from kickabout.operators.bookings import PAIR, with_match
+from kickabout.operators.bookings import with_match
 from kickabout.operators.friends import requested_pairs
 from kickabout.operators.graph import propagate_labels
 from kickabout.operators.skew import join_skewed
-from kickabout.operators.teammates import shared_matches, top_partners, with_similarity
+from kickabout.operators.teammates import shared_matches, similar_players, top_partners
 from kickabout.settings import AS_OF, PARTNER_WINDOW
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
@@ -57,9 +57,8 @@ def regular_partners(
     share = Fraction(str(min_similarity))
     fewest_shared = max(1, math.ceil(2 * min_matches * share / (1 + share)))
     return (
-        with_similarity(shared_matches(bookings, fewest_shared), bookings)
+        similar_players(bookings, fewest_shared, min_similarity)
         .where(F.least("matches_a", "matches_b") >= min_matches)
-        .where(F.col("similarity") >= min_similarity)
         .select("player_a", "player_b", "shared_matches", "similarity")
     )
 
@@ -84,8 +83,7 @@ def playing_communities(
     bookings = with_match(db.read("matches_players"), offers)
     by_chance = F.col("matches_a") / max(offers.count(), 1) * F.col("matches_b")
     ties = (
-        with_similarity(shared_matches(bookings.select(*PAIR), min_shared), bookings)
-        .where(F.col("similarity") >= min_similarity)
+        similar_players(bookings, min_shared, min_similarity)
         .where(F.col("shared_matches") >= min_lift * by_chance)
         .select("player_a", "player_b")
     )

@@ -8,9 +8,10 @@ from kickabout.sources.warehouse import Warehouse
 
 
 def define_view(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Define or replace a session view, renaming its columns by position, and read from it."""
-    (df.toDF(*columns) if columns else df).createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    """Define or replace a session view, renaming its columns by position, and return its rows."""
+    view = df.toDF(*columns) if columns else df
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def define_table_views(warehouse: Warehouse) -> None:

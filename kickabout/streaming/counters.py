@@ -39,13 +39,17 @@ def count_daily_demand(
 ) -> StreamingQuery:
     """Upsert the requests to book and to cancel, per stadium and day sent, into ``daily_demand``.
 
-    The stream's state remembers every seq, so a request counts once however late it is resent.
+    The stream's state remembers every request, so it counts once however late it is resent. That
+    state is an aggregation, of the first and last batch that brought the request. Unlike
+    ``dropDuplicates``, it combines a flood of copies before the shuffle.
     """
     key = ["stadium_id", "day"]
     first_deliveries = (
         requests.where(is_book() | is_cancel())
-        .select("seq", "op", "match_id", F.col("requested_at").cast("date").alias("day"))
-        .dropDuplicates(["seq"])
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("seq", "op", "match_id", F.col("requested_at").cast("date").alias("day"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
 
     def handle(batch: DataFrame) -> Changes:

@@ -1 +1,5 @@
 """Input builders, comparisons and row-by-row versions of the jobs."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.tables")

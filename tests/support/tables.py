@@ -73,7 +73,7 @@ def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> None:
     columns, expected = query(folder, equivalent_sql(job))
     result = job(spark, folder)
     assert result.columns == columns
-    assert bag(result) == bag(expected)
+    assert bag(result) == bag(expected), folder
 
 
 def _table_files(folder: str) -> list[Path]:

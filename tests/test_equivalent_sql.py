@@ -1,14 +1,18 @@
 """Every job that has a DuckDB query beside it returns exactly that query's rows."""
 
+from functools import partial
+
 import pytest
 
 from kickabout.jobs import batch_jobs
 from kickabout.plans import equivalent_sql
+from kickabout.session import concurrently
 from tests.support.tables import assert_matches_sql
 
 STATED_JOBS = {name: job for name, job in batch_jobs().items() if equivalent_sql(job)}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, name, any_folder):
-    assert_matches_sql(spark, STATED_JOBS[name], any_folder)
+def test_job_returns_what_its_sql_states(spark, name, small_folder, odd_folder, empty_folder):
+    job, folders = STATED_JOBS[name], (small_folder, odd_folder, empty_folder)
+    concurrently(spark, *(partial(assert_matches_sql, spark, job, folder) for folder in folders))

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kickabout.operators.teammates import shared_matches, top_partners
+from kickabout.operators.teammates import shared_matches, similar_players, top_partners
 from kickabout.plans.players.partners import playing_communities
 from tests.support.tables import bag, frame, hours, read_tables, rows_of
 
@@ -49,6 +49,19 @@ def test_top_partners_are_exact_wherever_the_crowd_limit_lies(spark, crowd, k):
     assert bag(top_partners(frame(spark, bookings, COLUMNS), k, crowd)) == bag(expected)
 
 
+@pytest.mark.parametrize(("crowd", "threshold"), [(20, 0.4), (4, 0.5)])
+def test_similar_players_are_exact_with_crowded_matches(spark, crowd, threshold):
+    bookings = random_bookings(crowd)
+    played = Counter(player for _, player in set(bookings))
+    expected = [
+        (a, b, similarity)
+        for (a, b), n in all_pairs(bookings).items()
+        if n >= 2 and (similarity := n / (played[a] + played[b] - n)) >= threshold
+    ]
+    found = similar_players(frame(spark, bookings, COLUMNS), 2, threshold, crowd)
+    assert expected and bag(found.select("player_a", "player_b", "similarity")) == bag(expected)
+
+
 def test_two_matches_with_ten_billion_pairs_are_not_expanded(spark):
     players = 100_000
     bookings = spark.range(2 * players).select(
