@@ -9,12 +9,13 @@ from datetime import date, datetime, timedelta
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from kickabout.functions.routines import define_free_places, define_hello
 from kickabout.jobs import STREAM_INPUTS, batch_jobs
 from kickabout.plans.booking.load import load_text_files
+from kickabout.plans.interactive import define_sql_names
 from kickabout.session import build_session
+from kickabout.settings import AS_OF
 from kickabout.sources.catalog import TABLES
-from kickabout.sources.views import define_table_views
+from kickabout.sources.scratch import scratch_scope
 from kickabout.sources.warehouse import Warehouse
 from kickabout.streaming.runner import read_stream
 
@@ -42,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("kickabout").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    spark = build_session()
+    with scratch_scope(spark):
+        options.pop("command")(spark, **options)
 
 
 def _run(spark: SparkSession, job: Callable, output: str | None, **options) -> None:
@@ -72,12 +75,8 @@ def _load_text(spark: SparkSession, table: str, files: str, target: str, delimit
     load_text_files(Warehouse(spark, target), files, TABLES[table], delimiter)
 
 
-def _sql(spark: SparkSession, query: str, source: str, output: str | None) -> None:
-    db = Warehouse(spark, source)
-    define_table_views(db)
-    define_hello(spark)
-    if db.has("stadiums") and db.has("matches_players"):
-        define_free_places(spark)
+def _sql(spark: SparkSession, query: str, source: str, now: datetime, output: str | None) -> None:
+    define_sql_names(Warehouse(spark, source), now)
     _deliver(spark.sql(query), output)
 
 
@@ -120,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", help="query the tables with Spark SQL", parents=[showing])
     sql.add_argument("query")
+    sql.add_argument("--now", type=moment, default=AS_OF, help="default: %(default)s")
     sql.set_defaults(command=_sql)
     return parser
 

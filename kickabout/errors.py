@@ -7,3 +7,7 @@ class RuleViolation(ValueError):
 
 class ConcurrentCommit(RuntimeError):
     """Another writer changed the warehouse after this one opened it."""
+
+
+class MissingTable(LookupError):
+    """A warehouse has no table of the requested name."""

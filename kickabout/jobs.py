@@ -19,6 +19,7 @@ STREAM_INPUTS = {
     inserts.take_in_media: ("media",),
     counters.count_friend_messages: ("messages",),
     counters.count_daily_demand: ("booking_requests",),
+    bookings.admit_bookings: ("booking_requests",),
     bookings.track_capacity: ("booking_requests",),
     bookings.guard_against_clashes: ("booking_requests",),
     bookings.guard_capacity: ("booking_requests",),

@@ -29,6 +29,16 @@ from kickabout.sources.scratch import materialize
 _BEFORE_ALL_REQUESTS = -(1 << 63)
 
 
+def for_known_matches(requests: DataFrame) -> DataFrame:
+    return requests.where(F.isnotnull("start_time"))
+
+
+def unknown_matches(requests: DataFrame) -> DataFrame:
+    """Return (seq, match_id, player_id, outcome) for the requests whose match does not exist."""
+    missing = requests.where(F.isnull("start_time"))
+    return missing.select("seq", *PAIR, F.lit("unknown_match").alias("outcome"))
+
+
 def admit_without_clash(
     books: DataFrame, held: DataFrame, gap: timedelta, group_rows: int = Rules.group_rows
 ) -> DataFrame:

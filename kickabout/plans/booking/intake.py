@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.operators import admission
+from kickabout.operators.admission import for_known_matches, unknown_matches
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.bookings import (
     PAIR,
@@ -35,7 +36,7 @@ def admit_without_conflict(
     """
     db = Warehouse(spark, source)
     books, held = with_context(distinct_books(db.read("booking_requests")), db, gap)
-    decided = admission.admit_without_clash(_known(books), held, gap)
+    decided = admission.admit_without_clash(for_known_matches(books), held, gap)
     return decided.select("seq", "player_id", "match_id", "accepted")
 
 
@@ -67,13 +68,12 @@ def booking_intake(
     feed, progress = unseen_requests(inputs.read("booking_requests"), db)
     books, held = with_context(distinct_books(feed), db, gap)
 
-    timed = admission.admit_without_clash(_known(books), held, gap)
+    timed = admission.admit_without_clash(for_known_matches(books), held, gap)
     timed, in_time = timed.withColumnRenamed("accepted", "in_time"), F.col("in_time")
     seated = admission.admit_within_capacity(timed, db.read("matches_players"), eligible=in_time)
     outcome = F.when(~in_time, "clash").when(F.col("accepted"), "accepted").otherwise("full")
-    outcomes = union_all(
-        [seated.select("seq", *PAIR, outcome.alias("outcome"), "places_left"), _unknown(books)]
-    )
+    decided = seated.select("seq", *PAIR, outcome.alias("outcome"), "places_left")
+    outcomes = union_all([decided, unknown_matches(books)])
 
     accepted, refused = db.write_split(outcomes, F.col("outcome") == "accepted")
     places = db.read(accepted).groupBy("match_id").agg(F.min("places_left")).toDF("id", "places")
@@ -102,7 +102,7 @@ def booking_serial_replay(
     feed, progress = unseen_requests(inputs.read("booking_requests"), db)
     requests, held = with_context(distinct_requests(feed), db, gap)
     held = held.withColumn("places", F.lit(1))
-    replay = admission.Replay(_known(requests), held, Rules(gap, capacity=True))
+    replay = admission.Replay(for_known_matches(requests), held, Rules(gap, capacity=True))
 
     changes, places = replay.net_changes(), F.col("places")
     kept = join_skewed(db.read("matches_players"), changes.where(places < 0), PAIR, "left_anti")
@@ -112,7 +112,7 @@ def booking_serial_replay(
             "matches_players": kept.union(changes.where(places > 0).select(*PAIR)),
             "match_offer": offers.drop("touched"),
         },
-        append={"request_outcomes": replay.outcomes().union(_unknown(requests))},
+        append={"request_outcomes": replay.outcomes().union(unknown_matches(requests))},
         marks=progress,
     )
     return db.read("request_outcomes")
@@ -164,12 +164,3 @@ def booking_batch_all_or_nothing(
             )
         )
     return union_all(lines)
-
-
-def _known(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("start_time").isNotNull())
-
-
-def _unknown(requests: DataFrame) -> DataFrame:
-    missing = requests.where(F.col("start_time").isNull())
-    return missing.select("seq", *PAIR, F.lit("unknown_match").alias("outcome"))

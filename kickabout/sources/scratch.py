@@ -36,14 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder under this application's part of the shared folder."""
+    """Name an unused folder in the current scope, or in this application's shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/kickabout-{application}/{label}-{uuid4().hex}"
+    parent = _scope.get() or f"{shared_folder(spark)}/kickabout-{application}"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized inside the block in a new folder, and remove that at the end."""
+    """Put the scratch results of a block into a new folder, and remove that folder at the end."""
     folder = fresh_folder(spark, "steps")
     token = _scope.set(folder)
     try:
@@ -56,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, store it, and return the stored rows, in ``spark`` if that is given."""
     spark = spark or df.sparkSession
-    path = f"{_scope.get()}/{uuid4().hex}" if _scope.get() else fresh_folder(spark, "step")
+    path = fresh_folder(spark, "step")
     df.write.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _made_here[stored] = path

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kickabout.errors import ConcurrentCommit
+from kickabout.errors import ConcurrentCommit, MissingTable
 from kickabout.functions import is_true
 from kickabout.session import concurrently
 from kickabout.sources.catalog import TABLES
@@ -109,7 +109,7 @@ class Warehouse:
     def stored(self, name: str) -> Stored:
         found = self._find(name)
         if found is None:
-            raise LookupError(f"no table {name!r} in {self.root}")
+            raise MissingTable(f"no table {name!r} in {self.root}")
         return found
 
     def mark(self, name: str) -> Any:

@@ -1,65 +1,54 @@
-"""The booking rules, applied to the request feed as it arrives in seq order.
+"""The booking rules, applied with the batch operators to the request feed as it arrives."""
 
-These jobs need to know who holds what. That is as large as the bookings table and has hot keys, so
-it is not kept as one state value per player or match. It is a ledger table of signed ``places``
-per pair: seeded once from the bookings, grouped by the day of play, and from then on only appended
-to. A micro-batch reads the days that it touches and decides with the batch operators.
-
-A row whose seq is not above all those of earlier batches is a redelivery, or out of order. It is
-not applied, but kept in ``stale_requests``.
-"""
-
-import math
-from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kickabout.operators.admission import Replay
-from kickabout.operators.bookings import (
-    PAIR,
-    distinct_requests,
-    touched_counts,
-    trace_changes,
-    with_capacity,
-    with_match,
-)
-from kickabout.operators.joins import in_all
+from kickabout.operators.bookings import PAIR, touched_counts, trace_changes
 from kickabout.operators.leases import Rules
 from kickabout.settings import CLASH_GAP
-from kickabout.sources.scratch import materialize_measured
-from kickabout.sources.warehouse import Rows, Upsert, Warehouse
-from kickabout.streaming.runner import Changes, Trigger, start
+from kickabout.sources.warehouse import Upsert, Warehouse
+from kickabout.streaming.feed import Arrivals, Effects, follow_feed
+from kickabout.streaming.runner import Trigger
+
+
+def admit_bookings(
+    feed: DataFrame, db: Warehouse, trigger: Trigger = None, gap: timedelta = CLASH_GAP
+) -> StreamingQuery:
+    """Apply both rules: append to ``admission_outcomes`` and upsert into ``admitted_capacity``.
 
-LEDGER = "booking_ledger"
+    This is the continuous form of ``booking_serial_replay``, with the same outcomes.
+    """
 
-_ENTRY = [*PAIR, "start_time", "places"]
+    def decide(new: Arrivals) -> Effects:
+        replay = Replay(new.requests, new.held_by(*PAIR), Rules(gap, capacity=True))
+        tables = {
+            "admission_outcomes": replay.outcomes().union(new.unknown),
+            "admitted_capacity": _free_places(replay.touched_counts(), new),
+        }
+        return Effects(tables, replay.net_changes())
 
-# From a batch's requests and the ledger rows at stake to its output tables and new ledger rows.
-_Decide = Callable[[DataFrame, DataFrame], tuple[Mapping[str, Rows], DataFrame]]
+    return follow_feed(feed, db, "admission", decide, trigger, reach=gap)
 
 
 def track_capacity(feed: DataFrame, db: Warehouse, trigger: Trigger = None) -> StreamingQuery:
     """Apply every request, and upsert the matches that it changed into ``live_capacity``."""
-
-    def decide(requests: DataFrame, ledger: DataFrame):
-        held = ledger.groupBy(*PAIR, "start_time").agg(F.sum("places").alias("places"))
-        places = F.col("places")
-        trace = trace_changes(held.where(places > 0), requests.withColumn("places", F.lit(1)))
-        counts = (
-            touched_counts(trace, places)
-            .join(requests.select("match_id", "capacity").distinct(), "match_id")
-            .withColumn("places_left", F.col("capacity") - F.col("booked"))
-            .drop("capacity")
-        )
-        entries = trace.where(F.col("added") != F.col("removed")).withColumn(
-            "places", F.when(F.col("added"), places).otherwise(-places)
+    places, added = F.col("places"), F.col("added")
+
+    def decide(new: Arrivals) -> Effects:
+        pairs = new.held_by("match_id").groupBy(*PAIR, "start_time")
+        held = pairs.agg(F.sum(places).alias("places")).where(places > 0)
+        trace = trace_changes(held, new.requests.withColumn("places", F.lit(1)))
+        lasting = trace.where(added != F.col("removed"))
+        return Effects(
+            {"live_capacity": _free_places(touched_counts(trace, places), new)},
+            lasting.withColumn("places", F.when(added, places).otherwise(-places)),
         )
-        return {"live_capacity": Upsert(counts, ["match_id"])}, entries
 
-    return _follow_feed(feed, db, "live_capacity", "match_id", timedelta(0), decide, trigger)
+    return follow_feed(feed, db, "live_capacity", decide, trigger)
 
 
 def guard_against_clashes(
@@ -67,64 +56,25 @@ def guard_against_clashes(
 ) -> StreamingQuery:
     """Append to ``clash_decisions`` whether each booking is clear of the player's other matches."""
 
-    def decide(requests: DataFrame, ledger: DataFrame):
-        replay = Replay(requests, ledger, Rules(gap, capacity=False))
+    def decide(new: Arrivals) -> Effects:
+        replay = Replay(new.requests, new.held_by("player_id"), Rules(gap, capacity=False))
         decisions = replay.decisions().select("seq", "player_id", "match_id", "accepted")
-        return {"clash_decisions": decisions}, replay.net_changes()
+        return Effects({"clash_decisions": decisions}, replay.net_changes())
 
-    return _follow_feed(feed, db, "clash_decisions", "player_id", gap, decide, trigger)
+    return follow_feed(feed, db, "clash_guard", decide, trigger, reach=gap)
 
 
 def guard_capacity(feed: DataFrame, db: Warehouse, trigger: Trigger = None) -> StreamingQuery:
     """Append to ``capacity_decisions`` whether each booking found room, and the places taken."""
 
-    def decide(requests: DataFrame, ledger: DataFrame):
-        replay = Replay(requests, ledger, Rules(gap=None, capacity=True))
-        return {"capacity_decisions": replay.decisions_with_taken()}, replay.net_changes()
-
-    return _follow_feed(feed, db, "capacity_decisions", "match_id", timedelta(0), decide, trigger)
-
-
-def _follow_feed(
-    feed: DataFrame,
-    db: Warehouse,
-    name: str,
-    key: str,
-    reach: timedelta,
-    decide: _Decide,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Hand ``decide`` each batch's new requests, and the ledger rows of their keys within reach."""
-    ledger, last_seq = f"{name}_{LEDGER}", f"{name}.last_seq"
-    if not db.has(ledger):
-        bookings = with_match(db.read("matches_players"), db.read("match_offer"))
-        opening = _dated(bookings.withColumn("places", F.lit(1).cast("long")))
-        db.commit(replace={ledger: opening.hint("rebalance", "day").sortWithinPartitions("day")})
-    margin = math.ceil(reach / timedelta(days=1))
-
-    def handle(batch: DataFrame) -> Changes:
-        applied, stale = db.mark(last_seq), {}
-        if applied is not None:
-            stale = {"stale_requests": batch.where(F.col("seq") <= applied)}
-            batch = batch.where(F.col("seq") > applied)
-        known = with_match(distinct_requests(batch), db.read("match_offer"))
-        requests, seen = materialize_measured(
-            with_capacity(known, db.read("stadiums")).drop("stadium_id"),
-            last=F.max("seq"),
-            days=F.collect_set(_day()),
-        )
-        days = {day + n for day in seen["days"] for n in range(-margin, margin + 1)}
-        at_stake = db.read(ledger).where(F.col("day").isin(sorted(days))).select(*_ENTRY)
-        tables, entries = decide(requests, in_all(at_stake, key, [requests.select(key)]))
-        progress = {} if seen["last"] is None else {last_seq: seen["last"]}
-        return Changes({**tables, **stale, ledger: _dated(entries)}, progress)
-
-    return start(feed, db, name, handle, trigger)
-
+    def decide(new: Arrivals) -> Effects:
+        replay = Replay(new.requests, new.held_by("match_id"), Rules(gap=None, capacity=True))
+        return Effects({"capacity_decisions": replay.decisions_with_taken()}, replay.net_changes())
 
-def _day() -> Column:
-    return F.unix_date(F.col("start_time").cast("date"))
+    return follow_feed(feed, db, "capacity_guard", decide, trigger)
 
 
-def _dated(entries: DataFrame) -> DataFrame:
-    return entries.select(*_ENTRY, _day().alias("day"))
+def _free_places(counts: DataFrame, new: Arrivals) -> Upsert:
+    matches = counts.join(new.requests.select("match_id", "capacity").distinct(), "match_id")
+    left = (F.col("capacity") - F.col("booked")).alias("places_left")
+    return Upsert(matches.select("match_id", "booked", left), ["match_id"])

@@ -37,6 +37,12 @@ def test_a_stream_catches_up_and_text_files_load(spark, empty_folder, target, tm
     assert rows_of(db.read("likes")) == [(1, 2)]
 
 
+def test_sql_sees_the_views_whose_tables_exist(spark, tmp_path, capsys):
+    write_rows(tmp_path / "player_profiles.parquet", "player_profiles", [])
+    main(["sql", "SELECT count(*) AS days FROM overview", "--source", str(tmp_path)])
+    assert "31" in capsys.readouterr().out
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

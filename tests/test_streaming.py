@@ -112,18 +112,29 @@ def test_demand_counts_each_request_once_in_any_order(tables, run):
     )
 
 
-def test_live_capacity_follows_bookings_and_cancels(tables, run):
-    db = run(bookings.track_capacity, booking_requests=in_seq_order(tables["booking_requests"]))
-    verdicts, _ = row_by_row.replay(tables, clashes=False, capacity=False)
+def free_places(tables, verdicts):
     booked = {v.match: v.taken for v in verdicts if v.outcome in ("accepted", "cancelled")}
     sizes = {row[0]: row[3] for row in tables["stadiums"]}
-    assert bag(db.read("live_capacity")) == bag(
+    return bag(
         (match, booked[match], sizes[stadium] - booked[match] if stadium in sizes else None)
         for match, stadium, *_ in tables["match_offer"]
         if match in booked
     )
 
 
+def test_live_capacity_follows_bookings_and_cancels(tables, run):
+    db = run(bookings.track_capacity, booking_requests=in_seq_order(tables["booking_requests"]))
+    verdicts, _ = row_by_row.replay(tables, clashes=False, capacity=False)
+    assert bag(db.read("live_capacity")) == free_places(tables, verdicts)
+
+
+def test_both_rules_together_decide_like_one_request_at_a_time(tables, run):
+    db = run(bookings.admit_bookings, booking_requests=in_seq_order(tables["booking_requests"]))
+    verdicts, _ = row_by_row.replay(tables)
+    assert bag(db.read("admission_outcomes")) == bag(verdict[:4] for verdict in verdicts)
+    assert bag(db.read("admitted_capacity")) == free_places(tables, verdicts)
+
+
 def test_the_clash_guard_decides_like_one_request_at_a_time(tables, run):
     deliveries = in_seq_order(tables["booking_requests"])
     db = run(bookings.guard_against_clashes, booking_requests=deliveries)

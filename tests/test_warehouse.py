@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from kickabout.errors import ConcurrentCommit
+from kickabout.errors import ConcurrentCommit, MissingTable
 from kickabout.session import concurrently
 from kickabout.sources.scratch import discard, materialize, scratch_scope, shared_folder
 from kickabout.sources.warehouse import Upsert, Warehouse
@@ -28,7 +28,7 @@ def test_tables_are_created_appended_to_emptied_and_dropped(spark, target):
     assert db.save("numbers", db.read("numbers").limit(0)).isEmpty()
     db.commit(drop=["numbers"])
     assert Warehouse(spark, target).table_names() == []
-    with pytest.raises(LookupError):
+    with pytest.raises(MissingTable):
         db.read("numbers")
 
 
