@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import total, union_all
+from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.scans import merge_linked, walk_outwards
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import (
@@ -27,21 +28,10 @@ FINISH_EDGES = 20_000
 HUB_EDGES = 200_000
 
 _HOPS_BETWEEN_PRUNING = 6
+_UNUSUAL_DEPTH = 3 * _HOPS_BETWEEN_PRUNING
 _STEPS_BETWEEN_CHECKS = 9
 
 
-def in_both_directions(edges: DataFrame) -> DataFrame:
-    """Return (source, target) and any further columns, once for either direction of an edge."""
-    one, other, *rest = edges.columns
-    return edges.select(F.stack(F.lit(2), one, other, other, one).alias("source", "target"), *rest)
-
-
-def name_groups(members: DataFrame) -> DataFrame:
-    """Turn (node, label) into (node, group, size), naming each group after its lowest node."""
-    groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return join_skewed(members, groups, "label", "inner").select("node", "group", "size")
-
-
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Return (node, group, size) for the nodes of an undirected graph.
 
@@ -54,7 +44,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         source, target = F.col("source"), F.col("target")
         own, theirs = F.xxhash64(F.lit(level), source), F.xxhash64(F.lit(level), target)
         choice = F.when(F.min(theirs) < own, F.min_by(target, theirs)).otherwise(source)
-        merge = in_both_directions(edges).groupBy(source).agg(choice).toDF("node", "label")
+        merge = _in_both_directions(edges).groupBy(source).agg(choice).toDF("node", "label")
         merges.append(materialize(merge))
         between = (
             edges.join(merges[-1].toDF("a", "new_a"), "a")
@@ -72,7 +62,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     for merge in reversed(merges):
         onwards = merge.join(labels.toDF("label", "final"), "label", "left")
         labels = onwards.select("node", F.coalesce("final", "label").alias("label"))
-    return name_groups(materialize(labels))
+    return _name_groups(materialize(labels))
 
 
 def hop_distances(edges: DataFrame, origin: int, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -80,10 +70,10 @@ def hop_distances(edges: DataFrame, origin: int, finish_edges: int = FINISH_EDGE
 
     The search advances one hop per join. The neighbours of a ring lie in it or in the rings next
     to it, so only two rings are ever excluded. Every few hops the edges behind the search are
-    dropped. Once at most ``finish_edges`` are left, one task walks them, which spares a long thin
-    tail a Spark job per hop.
+    dropped, and in an unusually deep search also those that it can never reach. Once at most
+    ``finish_edges`` are left, one task walks them, which spares a long thin tail a job per hop.
     """
-    links = materialize(in_both_directions(edges))
+    links = materialize(_in_both_directions(edges))
     ring = edges.sparkSession.range(origin, origin + 1, numPartitions=1).toDF("node")
     inner, found = ring, [ring.withColumn("hops", F.lit(0))]
     for hops in count(1):
@@ -99,8 +89,11 @@ def hop_distances(edges: DataFrame, origin: int, finish_edges: int = FINISH_EDGE
         found.append(ring.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_BETWEEN_PRUNING:
             continue
-        reached = union_all(found[-_HOPS_BETWEEN_PRUNING - 1 :]).select("node").toDF("target")
-        ahead, remaining = materialize_counted(links.join(reached, "target", "left_anti"))
+        reached = union_all(found[-_HOPS_BETWEEN_PRUNING - 1 :]).select("node")
+        ahead = not_in(links, "target", reached)
+        if hops == _UNUSUAL_DEPTH:
+            ahead = _linked_to(ring, materialize(ahead), finish_edges)
+        ahead, remaining = materialize_counted(ahead)
         discard(links)
         links = ahead
         if remaining <= finish_edges:
@@ -110,6 +103,12 @@ def hop_distances(edges: DataFrame, origin: int, finish_edges: int = FINISH_EDGE
     return union_all(found)
 
 
+def _linked_to(ring: DataFrame, links: DataFrame, finish_edges: int) -> DataFrame:
+    groups = connected_components(links, finish_edges)
+    touching = groups.join(ring, "node", "left_semi").select("group").distinct()
+    return in_all(links, "source", [in_all(groups, "group", [touching]).select("node")])
+
+
 def _walk_from(ring: DataFrame, links: DataFrame) -> DataFrame:
     marked = links.join(ring, F.col("source") == F.col("node"), "left")
     source = F.when(F.col("node").isNull(), F.col("source")).alias("source")
@@ -129,23 +128,12 @@ def page_rank(
     1 - high / (1 - damping) to 1 - low / (1 - damping) of the solution. The iteration stops when
     this proves every normalised score to be within ``tolerance``, whatever the graph.
     """
-    edges = edges.toDF("source", "target", "weight")
-    ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(0).cast("long"))
-    sent = edges.select(ends.alias("source", "weight")).groupBy("source")
-    sent, hubs = materialize_counted(
-        sent.agg(F.sum("weight").alias("sent"), F.count_if(F.col("weight") > 0).alias("edges")),
-        F.col("edges") > hub_edges,
-    )
-    flows = edges.join(sent, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
-    # A loop without a share keeps every node in the result and carries its previous score along.
-    flows = materialize(union_all([flows, sent.select("source", F.col("source").alias("target"))]))
-
+    nodes, flows = _flows(edges.toDF("source", "target", "weight"), damping)
+    hubs = not nodes.where(F.col("edges") > hub_edges).isEmpty()
     base, score = 1 - damping, F.col("score")
     inflow = (base + total(F.col("share") * score)).alias("score")
     previous = F.max(F.when(F.col("share").isNull(), score)).alias("previous")
-    scores = sent.select("source", F.lit(1.0).alias("score"))
+    scores = nodes.select("source", F.lit(1.0).alias("score"))
     while True:
         stepped = scores
         for _ in range(_STEPS_BETWEEN_CHECKS):
@@ -164,6 +152,21 @@ def page_rank(
             return scores.select("source", score / (step["mean"] or 1)).toDF("node", "score")
 
 
+def _flows(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Return every node with its number of ``edges``, and the ``share`` of a score along each."""
+    weight = F.col("weight")
+    nodes = materialize(
+        union_all([edges, edges.select(F.col("target").alias("source"))])
+        .groupBy("source")
+        .agg(F.sum(weight).alias("sent"), F.count(weight).alias("edges"))
+    )
+    share = (damping * weight / F.col("sent")).alias("share")
+    flows = edges.join(nodes, "source").select("source", "target", share)
+    # A loop without a share keeps every node in the result and carries its previous score along.
+    loops = nodes.select("source", F.col("source").alias("target"))
+    return nodes, materialize(union_all([flows, loops]))
+
+
 def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01) -> DataFrame:
     """Return (node, group, size): the densely linked groups of an undirected graph.
 
@@ -171,7 +174,7 @@ def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01)
     label among itself and its neighbours, until no more than the share ``calm`` of nodes change.
     Ties go by a hash of the label, so the result is the same in every run.
     """
-    links = in_both_directions(edges)
+    links = _in_both_directions(edges)
     links = materialize(links.union(links.select("source", "source").distinct()))
     own = F.col("source") == F.col("target")
     labels = links.where(own).toDF("source", "label")
@@ -191,4 +194,15 @@ def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01)
         labels = chosen
         if (outcome["changed"] or 0) <= calm:
             break
-    return name_groups(labels.select(F.col("source").alias("node"), "label"))
+    return _name_groups(labels.select(F.col("source").alias("node"), "label"))
+
+
+def _in_both_directions(edges: DataFrame) -> DataFrame:
+    one, other = edges.columns
+    return edges.select(F.stack(F.lit(2), one, other, other, one).alias("source", "target"))
+
+
+def _name_groups(members: DataFrame) -> DataFrame:
+    """Turn (node, label) into (node, group, size), naming each group after its lowest node."""
+    groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    return join_skewed(members, groups, "label", "inner").select("node", "group", "size")

@@ -50,6 +50,13 @@ def test_distances_around_a_ring_take_the_shorter_way(spark, nodes, finish_edges
     assert bag(distances) == bag((node, min(node, nodes - node)) for node in range(nodes))
 
 
+def test_a_long_tail_is_finished_quickly_beside_a_large_unreachable_part(spark):
+    edges = [*chain(0, 400), *((-node, -node - 1) for node in range(1, 6000, 2))]
+    distances = hop_distances(frame(spark, edges, EDGE), 0, finish_edges=1000)
+    assert bag(distances) == bag((node, node) for node in range(401))
+    assert len(distances.inputFiles()) < 100
+
+
 def test_influence_is_within_one_percent_of_the_solved_equations(spark, any_folder):
     scores = dict(rows_of(message_influence_rank(spark, any_folder)))
     assert scores == pytest.approx(solved_page_rank(read_tables(any_folder)["messages"]), rel=0.01)
