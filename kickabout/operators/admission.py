@@ -1,7 +1,8 @@
 """The rules that admit or refuse a booking: no clash in time, and no more players than places.
 
 Requests are distinct, and they and the bookings in ``held`` carry their match's ``start_time``.
-Where capacity matters, requests also carry ``capacity``, null for no limit.
+Where capacity matters, requests also carry ``capacity``, null for no limit. A request for an
+unknown match has a null ``start_time``.
 """
 
 from datetime import timedelta
@@ -22,10 +23,12 @@ from kickabout.operators.leases import (
     standing_leases,
 )
 from kickabout.operators.ordering import rank_up_to, running
-from kickabout.operators.skew import join_skewed
+from kickabout.operators.skew import has_hot_key, join_skewed
 from kickabout.session import concurrently
 from kickabout.sources.scratch import materialize
 
+FLOOD = 20_000
+
 _BEFORE_ALL_REQUESTS = -(1 << 63)
 
 
@@ -40,17 +43,17 @@ def unknown_matches(requests: DataFrame) -> DataFrame:
 
 
 def admit_without_clash(
-    books: DataFrame, held: DataFrame, gap: timedelta, group_rows: int = Rules.group_rows
+    books: DataFrame, held: DataFrame, gap: timedelta, flood: int = FLOOD
 ) -> DataFrame:
     """Add ``accepted``: in seq order, a request passes unless the player holds a time in ``gap``.
 
     A refused request blocks nothing. Without cancels, only a player's first request for a start
-    time can pass, so a flood of requests shrinks to one per start time before anything is ordered.
+    time can pass. If anyone has sent ``flood`` requests, only those first ones are put in order.
     """
-    rules = Rules(gap, capacity=False, group_rows=group_rows)
+    rules = Rules(gap, capacity=False)
     never = F.lit(None).cast("long").alias("until")
     standing = held.select(*PAIR, "start_time", F.lit(1).alias("places"), never)
-    if not rules.has_hot_key(books):
+    if not has_hot_key(books, ["player_id"], flood):
         decided = decide_leases(books.select("*", never), standing, rules, hot_keys=False)
         return decided.select(*books.columns, is_accepted().alias("accepted"))
 
@@ -79,26 +82,35 @@ def admit_within_capacity(
     )
 
 
-def flag_batch_offences(batch: DataFrame, held: DataFrame, gap: timedelta) -> DataFrame:
+def flag_batch_offences(
+    batch: DataFrame, held: DataFrame, bookings: DataFrame, gap: timedelta
+) -> DataFrame:
     """Add ``unknown_match``, ``clashing`` and ``over_capacity``, as if the whole batch were in.
 
-    Order plays no part: two requests that clash with each other both offend. Requests for an
-    unknown match have no ``start_time``.
+    Order plays no part: two requests that clash with each other both offend.
     """
-    known = F.col("start_time").isNotNull()
-    everything = held.select(*PAIR, "start_time").union(batch.select(*PAIR, "start_time"))
-    everything = everything.where(known)
+    sizes = frequency(union_all([bookings, batch]), "match_id", name="_rows")
+    judged = join_skewed(_flag_any_clash(batch, held, gap), sizes, "match_id")
+    return judged.select(
+        *batch.columns,
+        F.isnull("start_time").alias("unknown_match"),
+        "clashing",
+        is_true(F.col("_rows") > F.col("capacity")).alias("over_capacity"),
+    )
 
-    # Any two times in one slot clash; across a border, only the slots' outermost times matter.
+
+def _flag_any_clash(batch: DataFrame, held: DataFrame, gap: timedelta) -> DataFrame:
+    """Any two times in one slot clash; across a border, only the slots' outermost times matter."""
     start, slot = F.col("start_time"), time_slot("start_time", gap)
-    side = F.col("pos") - 1
+    shift = F.col("pos") - 1
     around = (
-        everything.select("player_id", start, F.posexplode(F.array(slot - 1, slot, slot + 1)))
+        union_all([held, for_known_matches(batch)])
+        .select("player_id", start, F.posexplode(F.array(slot - 1, slot, slot + 1)))
         .groupBy("player_id", F.col("col").alias("_slot"))
         .agg(
-            F.min(F.when(side < 0, start)).alias("_next"),
-            F.count_if(side == 0).alias("_in_slot"),
-            F.max(F.when(side > 0, start)).alias("_previous"),
+            F.min(F.when(shift < 0, start)).alias("_next"),
+            F.count_if(shift == 0).alias("_in_slot"),
+            F.max(F.when(shift > 0, start)).alias("_previous"),
         )
     )
     clashing = (
@@ -107,13 +119,7 @@ def flag_batch_offences(batch: DataFrame, held: DataFrame, gap: timedelta) -> Da
         | (F.col("_next") <= start + gap)
     )
     judged = join_skewed(batch.withColumn("_slot", slot), around, ["player_id", "_slot"])
-    judged = join_skewed(judged, frequency(everything, "match_id", name="_rows"), "match_id")
-    return judged.select(
-        *batch.columns,
-        (~known).alias("unknown_match"),
-        is_true(clashing).alias("clashing"),
-        is_true(F.col("_rows") > F.col("capacity")).alias("over_capacity"),
-    )
+    return judged.select(*batch.columns, is_true(clashing).alias("clashing"))
 
 
 class Replay:

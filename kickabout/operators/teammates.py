@@ -4,6 +4,9 @@ An ordinary match has a roster of at most ``crowd`` bookings, so listing its pai
 per booking. A crowded match may hold any share of all bookings, and its pairs are never listed.
 Instead, a few candidate pairs are derived that provably include every pair the result needs, and
 the crowded matches are then counted for these candidates alone.
+
+Repeated bookings count once, and ``player_a`` is always the lower id. Where ``matches`` is given,
+as (match_id, start_time), only those matches count.
 """
 
 from pyspark.sql import DataFrame
@@ -22,22 +25,25 @@ _BLOCK_ROWS = 1_000
 _PLAYERS = ["player_a", "player_b"]
 
 
-def shared_matches(bookings: DataFrame, at_least: int, crowd: int = CROWD) -> DataFrame:
+def shared_matches(
+    bookings: DataFrame, at_least: int, *, matches: DataFrame | None = None, crowd: int = CROWD
+) -> DataFrame:
     """Return (player_a, player_b, shared_matches) for the pairs that share enough matches.
 
-    ``player_a`` is the lower id, and repeated bookings count once. If the bookings carry a
-    ``start_time``, the latest shared one is added as ``last_shared``.
+    With ``matches``, the latest shared start time is added as ``last_shared``.
     """
-    pairs, crowded = _split(bookings, crowd)
+    pairs, crowded = _split(bookings, matches, crowd)
     if crowded is not None:
         pairs = _add_crowded(pairs, _often_in_crowds(crowded, at_least), crowded)
     pairs = pairs.where(F.col("shared_matches") >= at_least)
-    return pairs if "start_time" in bookings.columns else pairs.drop("last_shared")
+    return pairs.drop("last_shared") if matches is None else pairs
 
 
-def top_partners(bookings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+def top_partners(
+    bookings: DataFrame, k: int, *, matches: DataFrame | None = None, crowd: int = CROWD
+) -> DataFrame:
     """Return each player's ``k`` partners with the most shared matches, ties to the lower id."""
-    pairs, crowded = _split(bookings.select(*PAIR), crowd)
+    pairs, crowded = _split(bookings, matches, crowd)
     if crowded is not None:
         pairs = _add_crowded(pairs, _best_in_crowds(crowded, k), crowded)
     partners = _both_ways(pairs.drop("last_shared"))
@@ -45,15 +51,21 @@ def top_partners(bookings: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
 
 
 def similar_players(
-    bookings: DataFrame, at_least: int, min_similarity: float, crowd: int = CROWD
+    bookings: DataFrame,
+    at_least: int,
+    min_similarity: float,
+    *,
+    matches: DataFrame | None = None,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Return the pairs that share enough matches, and whose ``similarity`` is high enough.
 
     Similarity is the number of matches that both play over the number that either plays. Each
     player's own number of matches comes as ``matches_a`` and ``matches_b``.
     """
-    sizes = frequency(bookings.select(*PAIR).distinct(), "player_id", name="matches")
-    pairs, crowded = _split(bookings.select(*PAIR), crowd)
+    played = _within(bookings, matches).select(*PAIR).distinct()
+    sizes = frequency(played, "player_id", name="matches")
+    pairs, crowded = _split(bookings, matches, crowd)
     if crowded is not None:
         # To be similar through crowded matches alone, a player must spend that share in crowds.
         loads = frequency(crowded, "player_id", name="load").join(sizes, "player_id")
@@ -82,14 +94,19 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(ends, *pairs.drop(*_PLAYERS).columns)
 
 
-def _split(bookings: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+def _within(rows: DataFrame, matches: DataFrame | None) -> DataFrame:
+    if matches is None:
+        return rows.withColumn("start_time", F.lit(None).cast("timestamp_ntz"))
+    return join_skewed(rows, matches.select("match_id", "start_time"), "match_id", "inner")
+
+
+def _split(
+    bookings: DataFrame, matches: DataFrame | None, crowd: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Count the pairs of ordinary matches, and return the bookings of crowded ones, if any."""
-    if "start_time" not in bookings.columns:
-        bookings = bookings.withColumn("start_time", F.lit(None).cast("timestamp_ntz"))
-    bookings = bookings.select(*PAIR, "start_time")
-    crowds, found = materialize_counted(
-        frequency(bookings, "match_id", name="size").where(F.col("size") > crowd)
-    )
+    large = frequency(bookings, "match_id", name="size").where(F.col("size") > crowd)
+    crowds, found = materialize_counted(_within(large, matches).drop("start_time"))
+    bookings = _within(bookings.select(*PAIR), matches)
     ordinary = not_in(bookings, "match_id", crowds.select("match_id")) if found else bookings
     later_players = F.slice("roster", F.col("seat") + 2, crowd)
     pairs = (

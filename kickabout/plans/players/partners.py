@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant, within
 from kickabout.operators.aggregates import frequency
-from kickabout.operators.bookings import with_match
+from kickabout.operators.bookings import as_matches, with_match
 from kickabout.operators.friends import requested_pairs
 from kickabout.operators.graph import propagate_labels
 from kickabout.operators.skew import join_skewed
@@ -29,9 +29,8 @@ def co_participants_for_all(
 ) -> DataFrame:
     """Give every player the ``k`` others with whom they shared the most recent matches."""
     db = Warehouse(spark, source)
-    recent = within("start_time", now, before=window)
-    bookings = with_match(db.read("matches_players"), db.read("match_offer"), recent)
-    return top_partners(bookings, k)
+    recent = as_matches(db.read("match_offer")).where(within("start_time", now, before=window))
+    return top_partners(db.read("matches_players"), k, matches=recent)
 
 
 def teammate_friend_suggestions(
@@ -39,10 +38,10 @@ def teammate_friend_suggestions(
 ) -> DataFrame:
     """Suggest as friends those who often played together and never sent each other a request."""
     db = Warehouse(spark, source)
-    played = F.col("start_time") <= instant(now)
-    bookings = with_match(db.read("matches_players"), db.read("match_offer"), played)
+    played = as_matches(db.read("match_offer")).where(F.col("start_time") <= instant(now))
+    teammates = shared_matches(db.read("matches_players"), min_shared, matches=played)
     asked = requested_pairs(db.read("friend_requests")).toDF("player_a", "player_b")
-    return shared_matches(bookings, min_shared).join(asked, asked.columns, "left_anti")
+    return teammates.join(asked, asked.columns, "left_anti")
 
 
 def regular_partners(
@@ -79,18 +78,17 @@ def playing_communities(
     id, and comes with the stadium where its members book most and their share of bookings there.
     """
     db = Warehouse(spark, source)
-    offers = db.read("match_offer")
-    bookings = with_match(db.read("matches_players"), offers)
+    offers, bookings = db.read("match_offer"), db.read("matches_players")
     by_chance = F.col("matches_a") / max(offers.count(), 1) * F.col("matches_b")
     ties = (
-        similar_players(bookings, min_shared, min_similarity)
+        similar_players(bookings, min_shared, min_similarity, matches=as_matches(offers))
         .where(F.col("shared_matches") >= min_lift * by_chance)
         .select("player_a", "player_b")
     )
     circles = propagate_labels(materialize(ties)).where(F.col("size") > 1)
     members = circles.toDF("player_id", "community_id", "community_size")
 
-    theirs = join_skewed(bookings, members, "player_id", "inner")
+    theirs = join_skewed(with_match(bookings, offers), members, "player_id", "inner")
     visits = frequency(theirs, "community_id", "stadium_id", name="n")
     choice = F.when(F.col("stadium_id").isNotNull(), F.struct(F.negate("n"), "stadium_id", "n"))
     homes = visits.groupBy("community_id").agg(

@@ -177,13 +177,13 @@ def test_one_offender_keeps_the_whole_batch_out(spark, make_source, target):
     assert bag(db.read("matches_players")) == bag([(1, 8)])
 
 
-@pytest.mark.parametrize("group_rows", [20, 200_000])
-def test_a_hot_player_gets_the_same_verdicts_as_any_other(spark, make_source, group_rows):
+@pytest.mark.parametrize("flood", [20, 200_000])
+def test_a_hot_player_gets_the_same_verdicts_as_any_other(spark, make_source, flood):
     tables = odd_tables(seed=3)
     tables["booking_requests"] = [row for row in tables["booking_requests"] if row[1] == "book"]
     db = Warehouse(spark, make_source(**tables))
     books, held = with_context(distinct_requests(db.read("booking_requests")), db, CLASH_GAP)
-    decided = admit_without_clash(books.dropna(subset="start_time"), held, CLASH_GAP, group_rows)
+    decided = admit_without_clash(books.dropna(subset="start_time"), held, CLASH_GAP, flood)
     expected = row_by_row.decided_books(row_by_row.replay(tables, capacity=False)[0])
     assert bag(decided.select("seq", "accepted")) == bag(
         (verdict.seq, verdict.outcome == "accepted") for verdict in expected

@@ -31,7 +31,8 @@ def all_pairs(bookings):
 def test_shared_matches_are_exact_wherever_the_crowd_limit_lies(spark, crowd, at_least):
     bookings = random_bookings(crowd)
     expected = [(*pair, n) for pair, n in all_pairs(bookings).items() if n >= at_least]
-    assert bag(shared_matches(frame(spark, bookings, COLUMNS), at_least, crowd)) == bag(expected)
+    found = shared_matches(frame(spark, bookings, COLUMNS), at_least, crowd=crowd)
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize(("crowd", "k"), [(100, 3), (70, 2), (35, 3), (20, 1), (4, 4)])
@@ -46,7 +47,7 @@ def test_top_partners_are_exact_wherever_the_crowd_limit_lies(spark, crowd, k):
         for player, scored in partners.items()
         for position, (score, partner) in enumerate(sorted(scored)[:k], start=1)
     ]
-    assert bag(top_partners(frame(spark, bookings, COLUMNS), k, crowd)) == bag(expected)
+    assert bag(top_partners(frame(spark, bookings, COLUMNS), k, crowd=crowd)) == bag(expected)
 
 
 @pytest.mark.parametrize(("crowd", "threshold"), [(20, 0.4), (4, 0.5)])
@@ -58,7 +59,7 @@ def test_similar_players_are_exact_with_crowded_matches(spark, crowd, threshold)
         for (a, b), n in all_pairs(bookings).items()
         if n >= 2 and (similarity := n / (played[a] + played[b] - n)) >= threshold
     ]
-    found = similar_players(frame(spark, bookings, COLUMNS), 2, threshold, crowd)
+    found = similar_players(frame(spark, bookings, COLUMNS), 2, threshold, crowd=crowd)
     assert expected and bag(found.select("player_a", "player_b", "similarity")) == bag(expected)
 
 
