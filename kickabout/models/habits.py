@@ -13,6 +13,7 @@ from kickabout.sources.warehouse import Warehouse
 
 SHARES = [f"{part}_share" for part in (*DAY_PARTS, "weekend")]
 
+_FEW_PATTERNS = 100
 _PATTERNS_PER_TASK = 500_000
 
 
@@ -49,6 +50,14 @@ def _segment(players: DataFrame, segments: int) -> DataFrame:
         return players.withColumn("segment", F.lit(0))
     laid_out = patterns.repartition(size // _PATTERNS_PER_TASK + 1, *SHARES)
     training = laid_out.sortWithinPartitions(*SHARES).select(as_vector(*SHARES), "players")
-    k_means = KMeans(k=segments, weightCol="players", predictionCol="segment", seed=1, maxIter=50)
-    model = k_means.setTol(1e-3).fit(training)
+    # Spark's k-means fails if seeding finds fewer than k points, so few patterns get more steps.
+    model = KMeans(
+        k=min(segments, size),
+        initSteps=segments if size < _FEW_PATTERNS else 2,
+        maxIter=50,
+        tol=1e-3,
+        seed=1,
+        weightCol="players",
+        predictionCol="segment",
+    ).fit(training)
     return model.transform(players.select("*", as_vector(*SHARES))).drop("features")

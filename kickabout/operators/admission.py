@@ -90,8 +90,8 @@ def flag_batch_offences(
     Order plays no part: two requests that clash with each other both offend.
     """
     sizes = frequency(union_all([bookings, batch]), "match_id", name="_rows")
-    judged = join_skewed(_flag_any_clash(batch, held, gap), sizes, "match_id")
-    return judged.select(
+    checked = join_skewed(_flag_any_clash(batch, held, gap), sizes, "match_id")
+    return checked.select(
         *batch.columns,
         F.isnull("start_time").alias("unknown_match"),
         "clashing",
@@ -118,8 +118,8 @@ def _flag_any_clash(batch: DataFrame, held: DataFrame, gap: timedelta) -> DataFr
         | (F.col("_previous") >= start - gap)
         | (F.col("_next") <= start + gap)
     )
-    judged = join_skewed(batch.withColumn("_slot", slot), around, ["player_id", "_slot"])
-    return judged.select(*batch.columns, is_true(clashing).alias("clashing"))
+    checked = join_skewed(batch.withColumn("_slot", slot), around, ["player_id", "_slot"])
+    return checked.select(*batch.columns, is_true(clashing).alias("clashing"))
 
 
 class Replay:

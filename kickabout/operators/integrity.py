@@ -1,6 +1,6 @@
 """A database's constraints as bulk checks over whole tables.
 
-Checks that judge rows append to an array column, ``violations``, of (column_name, rule). They can
+Checks on single rows append to an array column, ``violations``, of (column_name, rule). They can
 be chained, and a row is valid if the array is still empty at the end.
 """
 
@@ -70,7 +70,7 @@ def all_missing(*columns: str) -> Check:
 
 
 def conform(text: DataFrame, table: Table) -> DataFrame:
-    """Convert text columns to their declared types and judge the result.
+    """Convert text columns to their declared types and check the result.
 
     A value that does not convert breaks the rule 'type'. Invalid rows keep their text in ``raw``.
     """
@@ -91,8 +91,8 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
     checks = [(n, "type", F.col(n).isNull() & raw[n].isNotNull()) for n in table.columns]
     if MALFORMED_LINE in text.columns:
         checks.append(("*", "layout", raw[MALFORMED_LINE].isNotNull()))
-    judged = flag(typed, [*checks, *domain_checks(table)])
-    return judged.withColumn("raw", F.when(~is_valid(), raw))
+    checked = flag(typed, [*checks, *domain_checks(table)])
+    return checked.withColumn("raw", F.when(~is_valid(), raw))
 
 
 def duplicates(df: DataFrame, columns: Sequence[str], *, primary: bool = False) -> DataFrame:
@@ -118,11 +118,11 @@ def first_holders(df: DataFrame, column: str, order: str, name: str) -> DataFram
 
 def flag_repeats(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Record 'unique' wherever a row earlier in ``order`` has the same non-null value."""
-    judged = df
+    checked = df
     for name in columns:
-        judged = join_skewed(judged, first_holders(df, name, order, f"_first_{name}"), name)
-    judged = flag(judged, [(n, "unique", F.col(order) > F.col(f"_first_{n}")) for n in columns])
-    return judged.select(*df.drop(VIOLATIONS).columns, VIOLATIONS)
+        checked = join_skewed(checked, first_holders(df, name, order, f"_first_{name}"), name)
+    checked = flag(checked, [(n, "unique", F.col(order) > F.col(f"_first_{n}")) for n in columns])
+    return checked.select(*df.drop(VIOLATIONS).columns, VIOLATIONS)
 
 
 def flag_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:

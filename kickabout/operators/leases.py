@@ -24,7 +24,7 @@ from kickabout.operators.aggregates import total, union_all
 from kickabout.operators.bookings import PAIR, is_book, is_cancel
 from kickabout.operators.joins import flag_near, in_any
 from kickabout.operators.ordering import running
-from kickabout.operators.scans import judge_leases
+from kickabout.operators.scans import resolve_flags
 from kickabout.operators.skew import first_overflow, has_hot_key, join_skewed
 from kickabout.sources.scratch import discard, materialize, materialize_counted
 
@@ -164,15 +164,15 @@ def _portion_end(rows: DataFrame, rules: Rules) -> int | None:
 
 
 def _scan(rows: DataFrame, rules: Rules, key: str | None) -> DataFrame:
-    """Judge by the rule that belongs to ``key``, or with no key by both rules in one task."""
+    """Decide by the rule that belongs to ``key``, or with no key by both rules in one task."""
     if key:
         bystander = F.when(~_scan_keys(rules)[key], F.coalesce("seq", "until"))
         ordered = rows.repartition(key, bystander).sortWithinPartitions(key, "seq")
     else:
         ordered = rows.repartition(1).sortWithinPartitions("seq")
     gap = None if key == "match_id" else rules.gap // timedelta(microseconds=1)
-    judge = partial(judge_leases, gap=gap, capacity=key != "player_id", key=key)
-    return ordered.mapInArrow(judge, rows.schema)
+    resolve = partial(resolve_flags, gap=gap, capacity=key != "player_id", key=key)
+    return ordered.mapInArrow(resolve, rows.schema)
 
 
 def _settle(rows: DataFrame, rules: Rules) -> DataFrame:

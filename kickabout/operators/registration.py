@@ -55,12 +55,12 @@ def _contested(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame
     """Keep the rows that have a repeated value; ``accepted`` if they come first for each."""
     firsts = {name: first_holders(rows, name, order, f"_first_{name}") for name in columns}
     earliest = F.array_min(F.array(*(f"_first_{name}" for name in columns)))
-    judged = enrich(rows, firsts).withColumn("accepted", earliest == F.col(order))
-    return judged.select(*rows.columns, "accepted").dropna(subset="accepted")
+    checked = enrich(rows, firsts).withColumn("accepted", earliest == F.col(order))
+    return checked.select(*rows.columns, "accepted").dropna(subset="accepted")
 
 
 def _walk(rows: DataFrame, order: str, columns: Sequence[str], limit: int) -> DataFrame:
     """Return the accepted ones among the earliest ``limit`` rows."""
     earliest = rows.orderBy(order).limit(limit).withColumn("accepted", F.lit(False))
-    judged = earliest.mapInArrow(partial(claim_values, columns=columns), earliest.schema)
-    return judged.where("accepted")
+    checked = earliest.mapInArrow(partial(claim_values, columns=columns), earliest.schema)
+    return checked.where("accepted")

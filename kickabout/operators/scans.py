@@ -68,10 +68,10 @@ class _Roster:
         return False if self._most < room else None
 
 
-def judge_leases(batches: Batches, *, gap: int | None, capacity: bool, key: str | None) -> Batches:
+def resolve_flags(batches: Batches, *, gap: int | None, capacity: bool, key: str | None) -> Batches:
     """Fill in the unknown ``clash`` and ``full`` flags of leases sorted by ``key`` and seq.
 
-    Clashes are judged if ``gap`` is given, in microseconds, and room if ``capacity`` is set. A
+    Clashes are decided if ``gap`` is given, in microseconds, and room if ``capacity`` is set. A
     lease with an unknown flag is perhaps held, and a flag that hinges on one stays unknown.
     """
     diaries, rosters, current = defaultdict(lambda: _Diary(gap)), defaultdict(_Roster), None

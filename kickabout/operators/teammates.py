@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.bookings import PAIR
-from kickabout.operators.joins import in_all, not_in
+from kickabout.operators.joins import flag_members, in_all, not_in
 from kickabout.operators.ordering import top_per_key
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize, materialize_counted
@@ -198,13 +198,16 @@ def _count_in_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _add_crowded(pairs: DataFrame, candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     """Complete the counts of ordinary pairs and of further candidates with the crowded matches."""
-    pairs = materialize(pairs)
-    everyone = pairs.select(*_PLAYERS).union(candidates).distinct()
-    return (
-        pairs.union(_count_in_crowds(everyone, crowded))
+    flagged = pairs
+    for player in _PLAYERS:
+        flagged = flag_members(flagged, player, crowded.select("player_id"), f"{player}_in_crowd")
+    flagged = materialize(flagged)
+    both_in_crowds = F.col("player_a_in_crowd") & F.col("player_b_in_crowd")
+    incomplete = flagged.where(both_in_crowds).select(*pairs.columns)
+    to_count = incomplete.select(*_PLAYERS).union(candidates).distinct()
+    completed = (
+        incomplete.union(_count_in_crowds(to_count, crowded))
         .groupBy(*_PLAYERS)
-        .agg(
-            F.sum("shared_matches").alias("shared_matches"),
-            F.max("last_shared").alias("last_shared"),
-        )
+        .agg(F.sum("shared_matches"), F.max("last_shared"))
     )
+    return flagged.where(~both_in_crowds).select(*pairs.columns).union(completed)

@@ -10,7 +10,7 @@ everything AS (
     SELECT match_id, player_id, start_time FROM matches_players JOIN match_offer ON id = match_id
 ),
 times AS (SELECT player_id, start_time, count(*) AS n FROM everything GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT start_time IS NULL AS is_unknown,
         coalesce((SELECT sum(n) FROM times e WHERE e.player_id = b.player_id AND e.start_time
             BETWEEN b.start_time - INTERVAL 4 HOUR AND b.start_time + INTERVAL 4 HOUR) > 1,
@@ -24,7 +24,7 @@ totals AS (
         count(*) FILTER (clashes) AS clashing, count(*) FILTER (is_over) AS over_capacity,
         count(*) FILTER (NOT (is_unknown OR clashes OR is_over)) AS clean,
         (SELECT count(*) FROM matches_players) AS stored
-    FROM judged
+    FROM checked
 )
 SELECT 1 AS attempt, batch_rows, unknown_match, clashing, over_capacity,
     clean = batch_rows AS committed, stored + if(clean = batch_rows, clean, 0) AS table_rows

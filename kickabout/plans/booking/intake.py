@@ -132,8 +132,8 @@ def insert_batch(db: Warehouse, batch: DataFrame, gap: timedelta = CLASH_GAP) ->
     Either way, ``batch_offenders`` is replaced with the offending rows.
     """
     batch, held = with_context(batch.select("seq", *PAIR), db, gap)
-    judged = admission.flag_batch_offences(batch, held, db.read("matches_players"), gap)
-    clean, offenders = db.write_split(judged, ~F.greatest(*OFFENCES))
+    checked = admission.flag_batch_offences(batch, held, db.read("matches_players"), gap)
+    clean, offenders = db.write_split(checked, ~F.greatest(*OFFENCES))
     committed = db.read(offenders).isEmpty()
     db.commit(
         replace={"batch_offenders": offenders},

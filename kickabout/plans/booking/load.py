@@ -128,9 +128,9 @@ def register_players(
     late.append(late_claimants(candidates.where(is_valid()), "id", PLAYERS.unique))
 
     status = F.when(~is_valid(), "invalid").when(F.col("late"), "duplicate").otherwise("accepted")
-    judged = flag_members(signups, "id", union_all(late), "late")
-    judged = judged.withColumn("status", status).drop("late")
-    accepted, refused = db.write_split(judged, F.col("status") == "accepted")
+    checked = flag_members(signups, "id", union_all(late), "late")
+    checked = checked.withColumn("status", status).drop("late")
+    accepted, refused = db.write_split(checked, F.col("status") == "accepted")
     db.commit(
         append={
             "registered_players": accepted.select(*PLAYERS.columns),

@@ -92,12 +92,12 @@ def check_foreign_keys(
     """Count the rows that name each missing parent, and store them in ``<table>_orphans``."""
     inputs = Warehouse(spark, source)
     links = list(foreign_keys_among(tables))
-    judged = {child.name: inputs.read(child.name) for child, _, _ in links}
+    checked = {child.name: inputs.read(child.name) for child, _, _ in links}
     for child, key, parent in links:
         parent_keys = inputs.read(parent.name).select(parent.key)
-        judged[child.name] = flag_orphans(judged[child.name], key.column, parent_keys)
+        checked[child.name] = flag_orphans(checked[child.name], key.column, parent_keys)
     db = inputs.branch(target)
-    db.commit(replace={f"{name}_orphans": rows.where(~is_valid()) for name, rows in judged.items()})
+    db.commit(replace={f"{name}_orphans": df.where(~is_valid()) for name, df in checked.items()})
 
     broken = union_all(
         db.read(f"{child.name}_orphans")

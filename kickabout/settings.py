@@ -19,7 +19,7 @@ PARTNER_WINDOW = timedelta(weeks=3)
 # Matches older than this move to the history.
 RETENTION = timedelta(weeks=4)
 
-# Models learn from matches before this last stretch of the past, and are judged on the stretch.
+# Models learn from matches before this last stretch of the past, and are tested on the stretch.
 HOLDOUT = timedelta(weeks=4)
 
 # Ages, in years, at which a person stops being a child and a minor.

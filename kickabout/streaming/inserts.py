@@ -40,9 +40,9 @@ def take_in_media(media: DataFrame, db: Warehouse, trigger: Trigger = None) -> S
 
     def handle(batch: DataFrame) -> Changes:
         named_offers = in_all(db.read("match_offer").select("id"), "id", [batch.select("match_id")])
-        judged = flag(batch, [all_missing("filename", "body")])
-        judged = flag_orphans(judged, "match_id", named_offers).withColumn("outcome", outcome)
-        good, refused = db.write_split(judged, is_valid())
+        checked = flag(batch, [all_missing("filename", "body")])
+        checked = flag_orphans(checked, "match_id", named_offers).withColumn("outcome", outcome)
+        good, refused = db.write_split(checked, is_valid())
         return Changes({"stored_media": good.select(*batch.columns), "quarantined_media": refused})
 
     return start(media, db, "media_intake", handle, trigger)

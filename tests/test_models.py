@@ -171,3 +171,12 @@ def test_one_freak_match_does_not_spoil_the_forecast(spark, make_source):
     )
     predicted = [row[2] for row in rows_of(match_turnout_forecast(spark, source))]
     assert predicted == pytest.approx([10] * 5, abs=0.5)
+
+
+def test_fewer_patterns_than_segments_each_get_their_own(spark, make_source):
+    source = make_source(
+        match_offer=[(match, None, hours(6 * match)) for match in range(3)],
+        matches_players=[(player % 3, player) for player in range(9)],
+    )
+    sizes = player_habit_segments(spark, source).groupBy("segment").count()
+    assert bag(sizes) == bag((segment, 3) for segment in range(3))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from kickabout.operators.audit import AUDITED
 from kickabout.plans.shop.products import audit_many_tables
 from kickabout.sources.catalog import TABLES
-from kickabout.sources.warehouse import Warehouse
+from kickabout.sources.warehouse import COMPACTION_FAN_IN, Warehouse
 from kickabout.streaming import bookings, counters, inserts
 from kickabout.streaming.runner import read_stream
 from tests.support import row_by_row
@@ -164,3 +164,14 @@ def test_holdings_reach_across_midnight_and_across_empty_batches(tables, run):
     deliveries = [[(1, "book", 2, 7)], [], [(2, "cancel", 1, 7)], [(3, "book", 2, 7)]]
     db = run(bookings.guard_against_clashes, booking_requests=deliveries)
     assert sorted(rows_of(db.read("clash_decisions"))) == [(1, 7, 2, False), (3, 7, 2, True)]
+
+
+def test_a_long_run_of_small_batches_is_compacted_and_loses_nothing(spark, tmp_path, target):
+    batches = COMPACTION_FAN_IN + 2
+    for number in range(batches):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "players", [(number,)])
+    one_file_each = read_stream(spark, str(tmp_path / "inbox"), TABLES["players"], 1)
+    db = Warehouse(spark, target)
+    inserts.log_new_players(one_file_each, db, {"availableNow": True}).awaitTermination()
+    assert bag(db.read("arrival_log").select("player_id")) == bag((n,) for n in range(batches))
+    assert len(db.stored("arrival_log").pieces) == 3
