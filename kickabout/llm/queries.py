@@ -4,17 +4,36 @@ Every query takes ``(spark, source)``. Where one statement can say what a query
 leading columns of that, a DuckDB query of its name lies beside this module.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickabout.llm import mixing, packing, simhash, token_files
+from kickabout.llm import (
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    quotations,
+    sanitisation,
+    simhash,
+    token_files,
+    toxicity,
+)
 from kickabout.llm.corpus import read_table
+from kickabout.llm.identifiers import IDENTIFIERS
 from kickabout.llm.tokens import default_tokenizer_file, id_count
 from kickabout.sources.scratch import fresh_folder
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# Every so many vectors, one is a query for so many neighbours.
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+# Documents fall into so many folds, of which the first is held out when a classifier is measured.
+FOLDS = 5
+
 
 def stored_token_ids(
     spark: SparkSession, source: str, target: str | None = None, tokenizer_file: str | None = None
@@ -31,6 +50,32 @@ def stored_token_ids(
     )
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's identifiers, and list their spans with those of revealing terms."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    kinds = [kind.name for kind in IDENTIFIERS]
+    return sanitisation.find_personal_data(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Index all embeddings, and find the largest inner products for the queries among them."""
+    embeddings = read_table(spark, source, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(embeddings), asked, NEIGHBOURS)
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its SimHash, in hexadecimal, and the lowest id of its group."""
     groups = simhash.near_duplicate_groups(read_table(spark, source, "documents"))
@@ -38,6 +83,47 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def reply_ordered_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Put every conversation's messages in reply order, without their quotes."""
+    return quotations.thread_conversations(read_table(spark, source, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document, having learnt and calibrated without the held-out fold's labels."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    return toxicity.judge_toxicity(docs, labels.where(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Measure every document, and judge it by cutoffs that are certified for its language."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = quality.judge_quality(docs, labels)
+    return verdicts.select("doc_id", *signals, "base_failed", "kept", "failed_rule")
+
+
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Name each document's licenses, and list the matches as license:first_word:end_word."""
+    found = licenses.find_licenses(read_table(spark, source, "documents"))
+    places = F.transform(
+        "matches", lambda m: F.concat_ws(":", m["license"], m["first_word"], m["end_word"])
+    )
+    return found.select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_max("matches.containment").alias("containment"),
+        F.array_join(places, ",").alias("matches"),
+    )
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Say for every piece of every document where it lies in which training sequence."""
     docs = read_table(spark, source, "documents")
