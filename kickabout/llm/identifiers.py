@@ -75,8 +75,8 @@ def span(start: Column, end: Column, rank: int, kind: str, replacement: Column)
 def mentions(text: Column, kinds: Sequence[Kind] = IDENTIFIERS, reach: int = 0) -> Column:
     """List (span, entity, context) for the valid ones among each kind's leftmost matches.
 
-    ``entity`` is a hash of the canonical value. ``context`` has up to ``reach`` terms from either
-    side, and stops early at another match of the same pattern.
+    ``entity`` is a hash of the canonical value. With a ``reach``, ``context`` has the mention's own
+    terms and up to that many from either side, stopping early at another match of the pattern.
     """
     return F.concat(*(_mentions_of(text, kind, rank, reach) for rank, kind in enumerate(kinds)))
 
@@ -115,7 +115,7 @@ def _mentions_of(text: Column, kind: Kind, rank: int, reach: int) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         def mention(i: Column, end: Column) -> Column:
             sides = (F.reverse(terms(gaps[i])), terms(gaps[i + 1]))
-            near = F.concat(*(F.slice(side, 1, reach) for side in sides))
+            near = F.concat(terms(values[i]), *(F.slice(side, 1, reach) for side in sides))
             label = F.lit(f"[{kind.name.upper()}]")
             return F.struct(
                 span(end - F.length(values[i]), end, rank, kind.name, label).alias("span"),

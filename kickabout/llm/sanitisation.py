@@ -2,7 +2,7 @@
 
 Masking an address is not enough if a word beside it gives the person away. So the corpus says how
 much a term t reveals about a protected entity c. Take a random position in the corpus, and let c
-be the event that it lies near a mention of the entity. Then
+be the event that it lies in or near a mention of the entity. Then
 
     disclosure(t, c) = PMI(t; c) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
