@@ -41,6 +41,16 @@ class _Pass(NamedTuple):
     probability: float
 
 
+class Gradients(NamedTuple):
+    """Of the log loss. ``rows`` says which embedding each line of ``embeddings`` belongs to."""
+
+    rows: np.ndarray
+    embeddings: np.ndarray
+    filters: np.ndarray
+    biases: np.ndarray
+    output: np.ndarray
+
+
 class ConvNet(NamedTuple):
     """The weights. ``rows`` maps buckets to ``embeddings``, whose row 0 is zero and stays so."""
 
@@ -49,17 +59,17 @@ class ConvNet(NamedTuple):
     filters: np.ndarray
     biases: np.ndarray
     output: np.ndarray
+    usual_length: float
 
     def probability(self, document: np.ndarray) -> float:
         return self._forward(document).probability
 
-    def gradients(self, document: np.ndarray, label: int) -> "ConvNet":
-        """Differentiate the log loss. The result's ``rows`` say which embeddings are meant."""
+    def gradients(self, document: np.ndarray, label: int) -> Gradients:
         rows, windows, winners, features, probability = self._forward(document)
         error, pooled = probability - label, winners.size
         at_winners = (error * self.output[:pooled] * (features[:pooled] > 0)).reshape(winners.shape)
         at_words = (at_winners[:, :, None] * self.filters).reshape(-1, DIMENSIONS)
-        return ConvNet(
+        return Gradients(
             rows=rows[winners[:, :, None] + np.arange(_SPAN)].ravel(),
             embeddings=at_words.repeat(rows.shape[1], axis=0),
             filters=np.einsum("kf,kfd->fd", at_winners, windows[winners]) * _TAPS,
@@ -82,7 +92,7 @@ class ConvNet(NamedTuple):
             strongest.append(responses[each, winners[-1]])
             responses[each, winners[-1]] = -np.inf
         pooled = np.maximum(np.array(strongest) + self.biases, 0)
-        features = np.append(pooled, [np.log1p(len(document)) / 10, 1])
+        features = np.append(pooled, [np.log10((len(document) + 1) / self.usual_length), 1])
         probability = (1 + np.tanh(features @ self.output / 2)) / 2
         return _Pass(rows, windows, np.array(winners), features, float(probability))
 
@@ -126,7 +136,9 @@ def _untrained(
     filters[:, 0] = random.uniform(0.5, 1.5, len(filters))
     output = np.zeros(POOLED * len(filters) + 2)
     output[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
-    return ConvNet(rows, embeddings, filters.astype(np.float32), np.zeros(len(filters)), output)
+    usual_length = 1 + np.median([len(document) for document in documents] or [0])
+    biases = np.zeros(len(filters))
+    return ConvNet(rows, embeddings, filters.astype(np.float32), biases, output, usual_length)
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
