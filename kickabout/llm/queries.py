@@ -1,7 +1,8 @@
 """Each operator applied, with its production settings, to a whole table of a folder.
 
-Every query takes ``(spark, source)``. Where one statement can say what a query returns, or the
-leading columns of that, a DuckDB query of its name lies beside this module.
+Every query takes ``(spark, source)``. Two DuckDB queries lie beside this module:
+``quality_signals`` states the leading columns of ``quality_verdicts``, and ``exact_neighbours``
+what ``nearest_neighbours`` aims at.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
