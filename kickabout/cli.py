@@ -13,7 +13,6 @@ from kickabout.jobs import STREAM_INPUTS, batch_jobs
 from kickabout.plans.booking.load import load_text_files
 from kickabout.plans.interactive import define_sql_names
 from kickabout.session import build_session
-from kickabout.settings import AS_OF
 from kickabout.sources.catalog import TABLES
 from kickabout.sources.scratch import scratch_scope
 from kickabout.sources.warehouse import Warehouse
@@ -21,8 +20,8 @@ from kickabout.streaming.runner import read_stream
 
 
 def moment(text: str) -> datetime:
-    """Read a time like ``2024-06-15T18:00``, or the word ``now``."""
-    return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    """Read a time like ``2024-06-15T18:00``."""
+    return datetime.fromisoformat(text)
 
 
 def duration(text: str) -> timedelta:
@@ -75,7 +74,9 @@ def _load_text(spark: SparkSession, table: str, files: str, target: str, delimit
     load_text_files(Warehouse(spark, target), files, TABLES[table], delimiter)
 
 
-def _sql(spark: SparkSession, query: str, source: str, now: datetime, output: str | None) -> None:
+def _sql(
+    spark: SparkSession, query: str, source: str, now: datetime | None, output: str | None
+) -> None:
     define_sql_names(Warehouse(spark, source), now)
     _deliver(spark.sql(query), output)
 
@@ -119,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", help="query the tables with Spark SQL", parents=[showing])
     sql.add_argument("query")
-    sql.add_argument("--now", type=moment, default=AS_OF, help="default: %(default)s")
+    sql.add_argument("--now", type=moment, help="default: the current time")
     sql.set_defaults(command=_sql)
     return parser
 
@@ -139,6 +140,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "target":
             parser.add_argument(flag, help="folder of tables to write; without it, a dry run")
+        elif name == "now":
+            parser.add_argument(flag, type=moment, help="default: the current time")
         elif default is False:
             parser.add_argument(flag, action="store_true")
         elif read := _OPTION_TYPES.get(type(default)):

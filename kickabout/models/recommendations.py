@@ -20,7 +20,7 @@ from kickabout.operators.bookings import with_match
 from kickabout.operators.joins import in_all
 from kickabout.operators.ordering import number_rows, top_per_key
 from kickabout.operators.skew import join_skewed
-from kickabout.settings import AS_OF, HOLDOUT
+from kickabout.settings import HOLDOUT, current_time
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def stadium_recommendations(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     holdout: timedelta = HOLDOUT,
     k: int = 3,
 ) -> DataFrame:
@@ -46,6 +46,7 @@ def stadium_recommendations(
     ``recommendation_quality`` gets the number of players who tried a new stadium during the
     holdout, and for how many of them the model, and plain popularity, had named one.
     """
+    now = now or current_time()
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     start = F.col("start_time")

@@ -21,7 +21,7 @@ from kickabout.models.features import (
     with_neutral_examples,
 )
 from kickabout.operators.bookings import occupancy
-from kickabout.settings import AS_OF, HOLDOUT
+from kickabout.settings import HOLDOUT, current_time
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Stored, Warehouse
 
@@ -44,13 +44,14 @@ def match_turnout_forecast(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     holdout: timedelta = HOLDOUT,
 ) -> DataFrame:
     """Learn from older matches, and forecast those of the last ``holdout`` beside their turnout.
 
     ``turnout_quality`` gets the mean absolute error, and that of always predicting the mean.
     """
+    now = now or current_time()
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     past = inputs.read("match_offer").where(F.col("start_time") <= instant(now))

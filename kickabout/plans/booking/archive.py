@@ -15,7 +15,7 @@ from kickabout.operators.aggregates import row_counts, union_all
 from kickabout.operators.bookings import as_matches
 from kickabout.operators.joins import enrich, flag_members, not_in
 from kickabout.operators.skew import join_skewed
-from kickabout.settings import AS_OF, RETENTION
+from kickabout.settings import RETENTION, current_time
 from kickabout.sources.warehouse import Warehouse
 
 HISTORY = "match_history"
@@ -30,7 +30,7 @@ def archive_and_purge(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     retention: timedelta = RETENTION,
 ) -> DataFrame:
     """Archive and delete the matches that are older than ``retention``; return the history.
@@ -38,6 +38,7 @@ def archive_and_purge(
     An offer that media refer to cannot be deleted. It is not archived either, but listed in
     ``blocked_offers``. To work on a folder in place, name it as both source and target.
     """
+    now = now or current_time()
     db = Warehouse(spark, source).branch(target)
     store_history(db, now - retention)
     _purge(db)
@@ -49,7 +50,7 @@ def archive_weekly_with_restart(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     weeks: int = 4,
     interrupted_run: int = 2,
 ) -> DataFrame:
@@ -58,6 +59,7 @@ def archive_weekly_with_restart(
     Run number ``interrupted_run`` is abandoned after its first step and then started afresh, with
     nothing but the folder to go by.
     """
+    now = now or current_time()
     target = str(Warehouse(spark, source).branch(target).root)
     lines = []
     for run in range(1, weeks + 1):

@@ -28,7 +28,7 @@ from kickabout.operators.registration import late_claimants, without_taken_value
 from kickabout.operators.rewrite import with_defaults
 from kickabout.plans.booking.feed import LAST_APPLIED
 from kickabout.session import concurrently
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources import catalog
 from kickabout.sources.catalog import MATCH_OFFER, PLAYERS
 from kickabout.sources.delimited import read_delimited
@@ -51,7 +51,7 @@ def booking_database_load(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     tables: Sequence[Table] = BOOKING_TABLES,
 ) -> DataFrame:
     """Load the raw booking tables under their declarations, and count what went where.
@@ -62,6 +62,7 @@ def booking_database_load(
     stadium's capacity, and loaded players are logged. One commit replaces all of these tables,
     and winds the request feed back to where the raw tables stand.
     """
+    now = now or current_time()
     raw = Warehouse(spark, source)
     db = raw.branch(target)
     links = list(foreign_keys_among(tables))
@@ -106,7 +107,7 @@ def _load_report(db: Warehouse, names: Sequence[str]) -> DataFrame:
 
 
 def register_players(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Register sign-ups in id order, keeping phones and emails unique, and log the accepted ones.
 
@@ -114,6 +115,7 @@ def register_players(
     its phone or email. A refused sign-up blocks nobody. Sign-ups that an earlier run on the same
     target decided are skipped. Returns every sign-up's status and its log entry, if it has one.
     """
+    now = now or current_time()
     raw = Warehouse(spark, source)
     db = raw.branch(target)
     signups = flag(raw.read("players"), domain_checks(PLAYERS))
@@ -196,7 +198,10 @@ def load_text_files(db: Warehouse, path: str, table: Table, delimiter: str = ","
     return db.read(table.name)
 
 
-def insert_rows(db: Warehouse, rows: DataFrame, table: Table, now: datetime = AS_OF) -> DataFrame:
+def insert_rows(
+    db: Warehouse, rows: DataFrame, table: Table, now: datetime | None = None
+) -> DataFrame:
     """Append rows to a table, giving the columns that they leave out their declared defaults."""
+    now = now or current_time()
     db.commit(append={table.name: with_defaults(rows, table, now)})
     return db.read(table.name)

@@ -13,11 +13,11 @@ from kickabout.operators.ordering import rank_by_count, top
 from kickabout.operators.skew import join_skewed
 from kickabout.operators.tariffs import join_bands
 from kickabout.settings import (
-    AS_OF,
     PARTICIPATION_WINDOW,
     PARTNER_WINDOW,
     SCHEDULE_HORIZON,
     WALK_IN_PLAYER,
+    current_time,
 )
 from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Warehouse
@@ -26,18 +26,24 @@ TOP_PLAYERS = 10
 
 
 def priced_schedule(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF, ahead: timedelta = SCHEDULE_HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    now: datetime | None = None,
+    ahead: timedelta = SCHEDULE_HORIZON,
 ) -> DataFrame:
     """List the coming matches with address, start, price and places, as the view ``schedule``.
 
     A match appears once for each tariff band that covers its start, and once with no price if
     none does.
     """
+    now = now or current_time()
     return define_view(_schedule(Warehouse(spark, source), now, ahead), "schedule")
 
 
-def upcoming_rosters(spark: SparkSession, source: str, *, now: datetime = AS_OF) -> DataFrame:
+def upcoming_rosters(spark: SparkSession, source: str, *, now: datetime | None = None) -> DataFrame:
     """List each booking of a match still to come, with time, address and name, as ``squads``."""
+    now = now or current_time()
     return define_view(_rosters(Warehouse(spark, source), now), "squads")
 
 
@@ -50,10 +56,11 @@ def participation_frequency(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     window: timedelta = PARTICIPATION_WINDOW,
 ) -> DataFrame:
     """Rank the players by their bookings for recent matches."""
+    now = now or current_time()
     return _participation(Warehouse(spark, source), now, window)
 
 
@@ -62,11 +69,12 @@ def co_participants(
     source: str,
     *,
     player: int = WALK_IN_PLAYER,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     window: timedelta = PARTNER_WINDOW,
     k: int = TOP_PLAYERS,
 ) -> DataFrame:
     """Find who is booked most often in one player's recent matches, that player included."""
+    now = now or current_time()
     return _company(Warehouse(spark, source), player, now, window, k)
 
 
@@ -75,13 +83,14 @@ def publish_booking_reports(
     source: str,
     target: str | None = None,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     player: int = WALK_IN_PLAYER,
 ) -> DataFrame:
     """Write all five reports from one state of the tables, and return their sizes.
 
     They replace the earlier reports in one commit, so readers never see a mix of old and new.
     """
+    now = now or current_time()
     tables = Warehouse(spark, source)
     reports = {
         "schedule": _schedule(tables, now, SCHEDULE_HORIZON),

@@ -9,17 +9,18 @@ from kickabout.functions.routines import define_free_places, define_hello
 from kickabout.plans.booking.reports import priced_schedule, upcoming_rosters
 from kickabout.plans.players.profiles import calendar_presence
 from kickabout.plans.shop.products import product_catalog_view
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.views import define_table_views
 from kickabout.sources.warehouse import Warehouse
 
 
-def define_sql_names(db: Warehouse, now: datetime = AS_OF) -> None:
+def define_sql_names(db: Warehouse, now: datetime | None = None) -> None:
     """Define every table, and each view and function whose tables the warehouse has.
 
     The views are ``schedule``, ``squads``, ``overview`` and ``prod``. The functions are ``hello``
     and ``free_places``.
     """
+    now = now or current_time()
     define_table_views(db)
     define_hello(db.spark)
     if db.has("stadiums") and db.has("matches_players"):

@@ -10,7 +10,7 @@ from kickabout.operators.aggregates import frequency
 from kickabout.operators.availability import earliest_bookable
 from kickabout.operators.bookings import occupancy, with_match
 from kickabout.operators.joins import near_pairs
-from kickabout.settings import AS_OF, CLASH_GAP, SCHEDULE_HORIZON
+from kickabout.settings import CLASH_GAP, SCHEDULE_HORIZON, current_time
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
@@ -58,11 +58,12 @@ def next_bookable_offer(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     ahead: timedelta = SCHEDULE_HORIZON,
     gap: timedelta = CLASH_GAP,
 ) -> DataFrame:
     """Find each player's next match with a free place, at a familiar stadium, without a clash."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     offers, bookings = db.read("match_offer"), db.read("matches_players")
     coming = offers.where(within("start_time", now, after=ahead))

@@ -14,7 +14,7 @@ from kickabout.operators.friends import requested_pairs
 from kickabout.operators.graph import propagate_labels
 from kickabout.operators.skew import join_skewed
 from kickabout.operators.teammates import shared_matches, similar_players, top_partners
-from kickabout.settings import AS_OF, PARTNER_WINDOW
+from kickabout.settings import PARTNER_WINDOW, current_time
 from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
@@ -23,20 +23,22 @@ def co_participants_for_all(
     spark: SparkSession,
     source: str,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     window: timedelta = PARTNER_WINDOW,
     k: int = 10,
 ) -> DataFrame:
     """Give every player the ``k`` others with whom they shared the most recent matches."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     recent = as_matches(db.read("match_offer")).where(within("start_time", now, before=window))
     return top_partners(db.read("matches_players"), k, matches=recent)
 
 
 def teammate_friend_suggestions(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF, min_shared: int = 3
+    spark: SparkSession, source: str, *, now: datetime | None = None, min_shared: int = 3
 ) -> DataFrame:
     """Suggest as friends those who often played together and never sent each other a request."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     played = as_matches(db.read("match_offer")).where(F.col("start_time") <= instant(now))
     teammates = shared_matches(db.read("matches_players"), min_shared, matches=played)

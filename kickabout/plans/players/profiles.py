@@ -11,7 +11,7 @@ from kickabout.functions.text import fold_case_and_accents
 from kickabout.operators.aggregates import calendar, frequency, union_all
 from kickabout.operators.ordering import number_rows
 from kickabout.operators.rewrite import keep_latest, update
-from kickabout.settings import ADULT_AGE, AS_OF
+from kickabout.settings import ADULT_AGE, current_time
 from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Warehouse
 
@@ -61,9 +61,10 @@ def calendar_presence(
 
 
 def flag_minors(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Set ``is_active`` on the profiles of everyone under 18, and return the table."""
+    now = now or current_time()
     db = Warehouse(spark, source).branch(target)
     minor = younger_than("birthday", ADULT_AGE, now.date())
     flagged = update(db.read("player_profiles"), {"is_active": F.lit(1)}, where=minor)

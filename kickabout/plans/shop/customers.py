@@ -10,13 +10,14 @@ from kickabout.functions.clock import age_in_years, anniversary_weekday, parse_d
 from kickabout.operators import rewrite
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.joins import in_all
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.catalog import SHOP_USERS, TEXT
 from kickabout.sources.warehouse import Warehouse
 
 
-def average_age(spark: SparkSession, source: str, *, now: datetime = AS_OF) -> DataFrame:
+def average_age(spark: SparkSession, source: str, *, now: datetime | None = None) -> DataFrame:
     """Give the customers' mean age in completed years, to four decimal places."""
+    now = now or current_time()
     age = age_in_years("birthday_at", now.date())
     mean = F.try_divide(F.sum(age).cast("decimal(19,0)"), F.count(age))
     customers = Warehouse(spark, source).read("shop_users")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import instant
 from kickabout.operators.audit import AUDITED, shop_log_entries
 from kickabout.operators.joins import decode
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Warehouse
 
@@ -34,9 +34,10 @@ def product_catalog_view(spark: SparkSession, source: str, *, strict: bool = Fal
 
 
 def audit_many_tables(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Log the users, catalogs and products that ``shop_log`` does not have yet, and return it."""
+    now = now or current_time()
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     entries = shop_log_entries({name: inputs.read(name) for name in AUDITED}, instant(now))

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import younger_than
 from kickabout.operators.aggregates import frequency, segment_counts, total
 from kickabout.operators.joins import in_all, reachable
-from kickabout.settings import ADULT_AGE, AS_OF, CHILD_AGE
+from kickabout.settings import ADULT_AGE, CHILD_AGE, current_time
 from kickabout.sources.warehouse import Warehouse
 
 FEMALE, MALE = "f", "m"
 
 
 def likes_on_children_media(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Count the likes on media whose owners are under ten."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     children = db.read("player_profiles").where(younger_than("birthday", CHILD_AGE, now.date()))
     theirs = reachable(children.select("player_id"), [db.read("media").select("user_id", "id")])
@@ -33,9 +34,10 @@ def likes_by_gender(spark: SparkSession, source: str) -> DataFrame:
 
 
 def likes_by_owner_age_and_liker_gender(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Break all likes down by the age group of the media's owner and the gender of the liker."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     age_group = (
         F.when(younger_than("birthday", CHILD_AGE, now.date()), f"under_{CHILD_AGE}")

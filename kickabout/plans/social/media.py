@@ -8,24 +8,26 @@ from kickabout.functions.clock import instant
 from kickabout.functions.text import tidy_filename
 from kickabout.operators.integrity import all_missing, flag, is_valid, require_valid
 from kickabout.operators.rewrite import backfill, stamps_of, update
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.catalog import MEDIA
 from kickabout.sources.warehouse import Warehouse
 
 
 def backfill_timestamps(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Set missing creation and update times to ``now``, and return both for every item."""
+    now = now or current_time()
     db = Warehouse(spark, source).branch(target)
     times = ["created_at", "updated_at"]
     return db.save("media", backfill(db.read("media"), times, instant(now))).select("id", *times)
 
 
 def touch_updated_at(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Tidy all file names, stamping ``updated_at`` only where the name really changed."""
+    now = now or current_time()
     db = Warehouse(spark, source).branch(target)
     tidied = update(
         db.read("media"), {"filename": tidy_filename("filename")}, stamps=stamps_of(MEDIA, now)

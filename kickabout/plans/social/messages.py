@@ -12,14 +12,15 @@ from kickabout.operators.graph import page_rank
 from kickabout.operators.joins import decode
 from kickabout.operators.rewrite import by_position, delete_where, keep_latest
 from kickabout.operators.sketches import heavy_hitters
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.warehouse import Warehouse
 
 
 def purge_future_messages(
-    spark: SparkSession, source: str, target: str | None = None, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Delete the messages dated after the midnight that began today, and return the table."""
+    now = now or current_time()
     db = Warehouse(spark, source).branch(target)
     too_late = F.col("created_at") > instant(datetime.combine(now.date(), time.min))
     return db.save("messages", delete_where(db.read("messages"), too_late))

@@ -10,7 +10,7 @@ from kickabout.functions.clock import SECONDS_PER_DAY, month_start, within
 from kickabout.operators.aggregates import frequency, total
 from kickabout.operators.bookings import as_matches, with_booked
 from kickabout.operators.tariffs import coverage, join_bands, summarize_bands
-from kickabout.settings import AS_OF, SCHEDULE_HORIZON
+from kickabout.settings import SCHEDULE_HORIZON, current_time
 from kickabout.sources.warehouse import Warehouse
 
 
@@ -30,13 +30,18 @@ def single_price_lookup(spark: SparkSession, source: str, *, strict: bool = Fals
 
 
 def schedule_price_as_written(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF, ahead: timedelta = SCHEDULE_HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    now: datetime | None = None,
+    ahead: timedelta = SCHEDULE_HORIZON,
 ) -> DataFrame:
     """Price the schedule by the legacy rule, to reconcile old figures with ``priced_schedule``.
 
     That rule reads a start's seconds in place of its minutes, so 18:30 is priced as 18:00, and it
     never matches a band that runs past midnight.
     """
+    now = now or current_time()
     db = Warehouse(spark, source)
     coming = as_matches(db.read("match_offer")).where(within("start_time", now, after=ahead))
     seconds = F.second("start_time")

@@ -13,16 +13,17 @@ from kickabout.operators.bookings import (
     with_booked,
     with_match,
 )
-from kickabout.settings import AS_OF
+from kickabout.settings import current_time
 from kickabout.sources.warehouse import Warehouse
 
 LEAD_QUANTILES = {"lead_p50": 0.5, "lead_p90": 0.9, "lead_p99": 0.99}
 
 
 def occupancy_by_weekday_and_day_part(
-    spark: SparkSession, source: str, *, now: datetime = AS_OF
+    spark: SparkSession, source: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Show how full past matches were, by weekday (Monday is 0) and part of the day."""
+    now = now or current_time()
     db = Warehouse(spark, source)
     past = db.read("match_offer").where(F.col("start_time") <= instant(now))
     return (

@@ -2,10 +2,6 @@
 
 from datetime import datetime, timedelta
 
-# No job reads the wall clock, so every run can be repeated. This is the instant that jobs take
-# for "now" unless the caller names another.
-AS_OF = datetime(2024, 6, 15, 18, 0, 0)
-
 # A player cannot hold two matches that start this close together, the limit included.
 CLASH_GAP = timedelta(hours=4)
 
@@ -29,3 +25,16 @@ ADULT_AGE = 18
 # Whom the single-person reports are about.
 WALK_IN_PLAYER = 17
 CHIEF_ORGANISER = 1
+
+_pinned_time: datetime | None = None
+
+
+def current_time() -> datetime:
+    """Return what a job takes for "now" if it is not told: the wall clock, unless it is pinned."""
+    return _pinned_time or datetime.now().replace(microsecond=0)
+
+
+def pin_clock(moment: datetime | None) -> None:
+    """Make this process's jobs run as of ``moment``, as a backfill needs; None frees the clock."""
+    global _pinned_time
+    _pinned_time = moment

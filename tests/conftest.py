@@ -5,8 +5,11 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from kickabout.session import build_session
+from kickabout.settings import pin_clock
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import write_tables
+from tests.support.tables import AS_OF, write_tables
+
+pin_clock(AS_OF)
 
 settings.register_profile(
     "spark",

@@ -8,8 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from kickabout.settings import AS_OF
-from tests.support.tables import Tables
+from tests.support.tables import AS_OF, Tables
 
 TEXTS = [
     *(None, "", " ", "NULL", r"\N", "a", "A", "ab", " Mixed.JPG ", "Юля", "ｚ", "🥅"),

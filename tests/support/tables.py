@@ -13,14 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kickabout.plans import equivalent_sql
-from kickabout.settings import AS_OF
 from kickabout.sources.catalog import TABLES
 
 Tables = dict[str, list[tuple]]
 
+# The "now" of the sample tables and of the DuckDB queries, to which the tests pin the clock.
+AS_OF = datetime(2024, 6, 15, 18)
+
 
 def hours(offset: float) -> datetime:
-    """Return the time so many hours after the jobs' default "now"."""
+    """Return the time so many hours after ``AS_OF``."""
     return AS_OF + timedelta(hours=offset)
 
 

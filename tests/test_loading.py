@@ -12,14 +12,13 @@ from kickabout.errors import RuleViolation
 from kickabout.operators.registration import late_claimants
 from kickabout.plans.booking import load
 from kickabout.plans.social.media import require_name_or_description
-from kickabout.settings import AS_OF
 from kickabout.sources import catalog
 from kickabout.sources.delimited import write_delimited
 from kickabout.sources.schema import Field, Table
 from kickabout.sources.warehouse import Warehouse
 from tests.support import row_by_row
 from tests.support.odd_tables import TEXTS
-from tests.support.tables import bag, frame, hours, read_tables, rows_of
+from tests.support.tables import AS_OF, bag, frame, hours, read_tables, rows_of
 
 # The people in these tests, with their emails and phones, are made up.
 ANN = (1, "Ann", "Lee", "ann@example.test", 100)

@@ -12,9 +12,9 @@ from kickabout.models.cancellations import SCORED_FROM, cancellation_risk
 from kickabout.models.habits import player_habit_segments
 from kickabout.models.recommendations import stadium_recommendations
 from kickabout.models.turnout import match_turnout_forecast
-from kickabout.settings import AS_OF, HOLDOUT
+from kickabout.settings import HOLDOUT
 from kickabout.sources.warehouse import Warehouse
-from tests.support.tables import bag, hours, query, read_tables, rows_of
+from tests.support.tables import AS_OF, bag, hours, query, read_tables, rows_of
 
 SPLIT = AS_OF - HOLDOUT
 

@@ -7,11 +7,11 @@ import pytest
 from kickabout.jobs import batch_jobs
 from kickabout.plans.booking import archive, capacity
 from kickabout.plans.social import media
-from kickabout.settings import AS_OF, RETENTION
+from kickabout.settings import RETENTION
 from kickabout.sources.warehouse import Warehouse
 from tests.support.faults import Stopped, stop_at_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import bag, frame, hours, rows_of
+from tests.support.tables import AS_OF, bag, frame, hours, rows_of
 
 CHANGED_TABLES = {
     "apply_booking_changes": ["matches_players"],
