@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kickabout.functions import ColumnOrName
+from kickabout.functions import ColumnOrName, column
 
 # Unicode's blocks of combining diacritical marks.
 _ACCENTS = "[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]"
@@ -19,6 +19,11 @@ def tidy_filename(name: ColumnOrName) -> Column:
     return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def blank_as_null(text: ColumnOrName) -> Column:
+    """Turn a text that is empty or only spaces into null."""
+    return F.when(F.trim(text) != "", column(text))
+
+
 def fold_case_and_accents(text: ColumnOrName) -> Column:
     """Return a key that is equal for texts that differ only in letter case or accents.
 

@@ -76,8 +76,7 @@ def default_places(offers: DataFrame, stadiums: DataFrame) -> DataFrame:
 def recount_places(offers: DataFrame, stadiums: DataFrame, counts: DataFrame) -> DataFrame:
     """Set ``places`` to capacity minus bookings for the matches in ``counts`` (match_id, booked).
 
-    These offers are flagged as ``touched``. ``places`` becomes a bigint, since a match can be
-    overbooked by any amount.
+    These offers are flagged as ``touched``. An overbooked match gets a negative number.
     """
     recounted = with_capacity(as_matches(offers).join(counts, "match_id"), stadiums).select(
         F.col("match_id").alias("id"), (F.col("capacity") - F.col("booked")).alias("places")

@@ -25,13 +25,16 @@ def remaining_capacity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_free_places(spark: SparkSession, source: str) -> DataFrame:
-    """Find the offers whose stored places, which the schedule shows, differ from a recount."""
+    """Find the offers whose stored places differ from capacity minus bookings.
+
+    An offer that states no places promises its stadium's capacity, so one booking makes it stale.
+    """
     db = Warehouse(spark, source)
     offers = db.read("match_offer").withColumnRenamed("id", "match_id")
     matches = with_booked(with_capacity(offers, db.read("stadiums")), db.read("matches_players"))
-    stored, counted = F.col("places").cast("long"), F.col("capacity") - F.col("booked")
-    return matches.where(stored != counted).select(
-        "match_id", stored.alias("stored_places"), counted.alias("counted_places")
+    counted = F.col("capacity") - F.col("booked")
+    return matches.where(F.coalesce("places", "capacity") != counted).select(
+        "match_id", F.col("places").alias("stored_places"), counted.alias("counted_places")
     )
 
 

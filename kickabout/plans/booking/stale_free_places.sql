@@ -4,4 +4,4 @@ FROM match_offer o
 JOIN stadiums s ON s.id = stadium_id
 LEFT JOIN matches_players b ON b.match_id = o.id
 GROUP BY o.id, places, max_players
-HAVING stored_places <> counted_places
+HAVING coalesce(stored_places, max_players) <> counted_places

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickabout.functions.text import blank_as_null
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.graph import connected_components
 from kickabout.operators.integrity import (
@@ -136,9 +137,10 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Group the sign-ups that a chain of shared phones or emails links, as likely one person.
 
     Each sign-up is linked only to the first one with the same value, so a value shared by millions
-    costs as many edges as it has rows. A group is named after its lowest id.
+    costs as many edges as it has rows. A group is named after its lowest id. A blank email, like a
+    missing one, links nobody.
     """
-    players = Warehouse(spark, source).read("players")
+    players = Warehouse(spark, source).read("players").withColumn("email", blank_as_null("email"))
     links = union_all(
         join_skewed(players, first_holders(players, column, "id", "first"), column, "inner")
         .where(F.col("id") != F.col("first"))

@@ -1,7 +1,7 @@
 WITH RECURSIVE alike AS (
     SELECT a.id, b.id AS other FROM players a JOIN players b ON a.phone = b.phone
     UNION
-    SELECT a.id, b.id FROM players a JOIN players b ON a.email = b.email
+    SELECT a.id, b.id FROM players a JOIN players b ON a.email = b.email AND trim(a.email, ' ') <> ''
 ),
 linked AS (
     SELECT id, other FROM alike

@@ -102,17 +102,22 @@ def copy_customers(
 ) -> DataFrame:
     """Copy id and name of the chosen customers to ``sample_users``, and return that table.
 
-    By default all who have a name are chosen. Ids that are there already are skipped. With
-    ``move``, the same commit removes the chosen rows from ``shop_users``.
+    By default all who have a name are chosen. Ids that are there already are skipped; if they are
+    there under another name, they are listed in ``copy_conflicts``. With ``move``, the same commit
+    removes the chosen rows from ``shop_users``, but never a conflicting one.
     """
     db = Warehouse(spark, source).branch(target)
     customers = db.read("shop_users")
-    chosen = F.col("full_name").isNotNull() if where is None else where
-    copies = customers.where(chosen).select("id", F.col("full_name").alias("name"))
-    if db.has("sample_users"):
-        copies = copies.join(db.read("sample_users"), "id", "left_anti")
+    chosen = customers.where(F.col("full_name").isNotNull() if where is None else where)
+    chosen = chosen.select("id", F.col("full_name").alias("name"))
+    present = db.read("sample_users") if db.has("sample_users") else chosen.limit(0)
+    conflicts = chosen.join(present.toDF("id", "taken_by"), "id").where(
+        ~F.col("name").eqNullSafe(F.col("taken_by"))
+    )
+    moved = chosen.join(conflicts, "id", "left_anti")
+    remaining = {"shop_users": customers.join(moved, "id", "left_anti")} if move else {}
     db.commit(
-        append={"sample_users": copies},
-        replace={"shop_users": rewrite.delete_where(customers, chosen)} if move else None,
+        append={"sample_users": chosen.join(present, "id", "left_anti")},
+        replace={"copy_conflicts": conflicts, **remaining},
     )
     return db.read("sample_users")

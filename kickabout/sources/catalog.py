@@ -72,7 +72,8 @@ MATCH_OFFER = Table(
         _ID,
         Field("stadium_id", BIGINT),
         Field("start_time", DATETIME, required=True),
-        Field("places", SMALLINT, minimum=0, maximum=255, comment="Places still open to booking"),
+        # A recount can fall any distance below zero, so this is stored wider than it is entered.
+        Field("places", BIGINT, minimum=0, maximum=255, comment="Places still open to booking"),
     ),
     key="id",
     foreign_keys=(ForeignKey("stadium_id", "stadiums"),),
