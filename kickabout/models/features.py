@@ -21,7 +21,7 @@ DECIMALS = 6
 
 
 def label_sums(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the examples and sum their integer ``label`` per key, in all and per fold."""
+    """Count the examples and sum their ``label``, of an exact type, per key and per fold."""
 
     def sums(member: Column) -> Column:
         labels = total(F.when(member, F.col("label")))

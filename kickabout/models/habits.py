@@ -13,7 +13,6 @@ from kickabout.sources.warehouse import Warehouse
 
 SHARES = [f"{part}_share" for part in (*DAY_PARTS, "weekend")]
 
-_FEW_PATTERNS = 100
 _PATTERNS_PER_TASK = 500_000
 
 
@@ -50,10 +49,10 @@ def _segment(players: DataFrame, segments: int) -> DataFrame:
         return players.withColumn("segment", F.lit(0))
     laid_out = patterns.repartition(size // _PATTERNS_PER_TASK + 1, *SHARES)
     training = laid_out.sortWithinPartitions(*SHARES).select(as_vector(*SHARES), "players")
-    # Spark's k-means fails if seeding finds fewer than k points, so few patterns get more steps.
+    # Spark's k-means fails if seeding finds fewer than k points, so seeding takes a step for each.
     model = KMeans(
         k=min(segments, size),
-        initSteps=segments if size < _FEW_PATTERNS else 2,
+        initSteps=segments,
         maxIter=50,
         tol=1e-3,
         seed=1,

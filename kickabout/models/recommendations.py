@@ -1,21 +1,25 @@
-"""Recommending stadiums: "those who share your home ground also play at ...".
+"""Recommending stadiums: "those who play where you do also play at ...".
 
-A player's home grounds are the stadiums that they visit most. Each home ground has a chart, which
-ranks all stadiums by the share of its regulars who have been there. A stadium's score for a player
-is the best, over their home grounds, of that share times the ground's share of their visits.
+Every stadium that a player visits is paired, both ways round, with the one that they visit most.
+That takes in all visits at a cost in proportion to them. A pair counts by the stadium's share of
+the player's visits, so a busy account weighs no more than anyone else.
 
-Everyone is also a regular of a nameless ground, with a very small weight. Its chart is plain
-popularity, which fills up the recommendations of players whose own charts run out.
+Each stadium, as a ground, so gets a chart of its partners. All the stadiums that a player has been
+to make suggestions: a stadium's score is the best, over those grounds, of its share of the ground's
+chart times the ground's share of the player's visits.
+
+Everyone also has a nameless ground, with a very small weight. Its chart is plain popularity, which
+fills up the recommendations of players whose own charts run out.
 """
 
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.functions.clock import instant
-from kickabout.operators.aggregates import frequency, row_counts, union_all
+from kickabout.operators.aggregates import row_counts, union_all
 from kickabout.operators.bookings import with_match
 from kickabout.operators.joins import in_all
 from kickabout.operators.ordering import number_rows, top_per_key
@@ -26,9 +30,11 @@ from kickabout.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-HOME_GROUNDS = 2
 POPULARITY_WEIGHT = 0.001
 
+# Votes are whole numbers, so that their sums do not depend on the order of the rows.
+_VOTES_PER_PLAYER = 1_000_000
+
 _VISIT = ["player_id", "stadium_id"]
 
 
@@ -81,58 +87,60 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _candidates(visits: DataFrame, k: int) -> DataFrame:
-    """Score a few stadiums per player, among them the first ``k`` new ones of each of their charts.
+    """Score the stadiums among which are the first ``k`` new ones of each of a player's charts.
 
-    Each of those lies at most ``k`` lines below a visited entry, and no deeper in the chart than
-    the player has stadiums plus ``k``. Looking only there keeps the work linear in the visits, even
-    for a player who has been almost everywhere.
+    Those lie no deeper in a chart than ``k`` plus the number of stadiums that the player knows.
     """
-    votes = materialize(_votes(visits))
-    charts = _charts(votes)
-    ground, line = F.col("entry.ground"), F.col("line")
-    lookups = (
-        join_skewed(votes, charts, "entry", "inner")
-        .where(F.col("depth") < F.col("stadiums") + k)
-        .withColumn("line", F.explode(F.sequence(line + 1, line + k)))
-        .select("player_id", "weight", ground.alias("own_ground"), line)
+    players = visits.groupBy("player_id").agg(
+        F.sum("visits").alias("all_visits"),
+        F.count("*").alias("stadiums"),
+        F.min(F.struct(F.negate("visits"), "stadium_id"))["stadium_id"].alias("favourite"),
+    )
+    habits = materialize(
+        join_skewed(visits, players, "player_id", "inner").withColumn(
+            "weight", F.col("visits") / F.col("all_visits")
+        )
     )
+    lines, charts = _charts(habits)
+    nameless = habits.where(F.col("stadium_id") == F.col("favourite")).drop("stadium_id")
+    grounds = union_all([habits, nameless.withColumn("weight", F.lit(POPULARITY_WEIGHT))])
+    grounds = grounds.select("player_id", "stadiums", "weight", _chart_of(F.col("stadium_id")))
+    deepest = F.least("last_line", F.col("first_line") + F.col("stadiums") + k - 1)
+    lookups = join_skewed(grounds, charts, "chart", "inner").select(
+        "player_id",
+        (F.col("weight") / F.col("all_votes")).alias("per_vote"),
+        F.explode(F.sequence("first_line", deepest)).alias("line"),
+    )
+    score = (F.col("per_vote") * F.col("votes")).alias("score")
     return (
-        join_skewed(lookups, charts, "line", "inner")
-        .where(ground.eqNullSafe(F.col("own_ground")))
-        .select("player_id", "entry.*", (F.col("weight") * F.col("share")).alias("score"))
+        join_skewed(lookups, lines, "line", "inner")
+        .select("player_id", "chart.ground", "stadium_id", score)
         .join(visits, _VISIT, "left_anti")
     )
 
 
-def _votes(visits: DataFrame) -> DataFrame:
-    """Give each player one vote per visited stadium in the chart of each of their grounds.
-
-    Everybody also votes for a nameless stadium, which therefore heads every chart.
-    """
-    totals = visits.groupBy("player_id").agg(
-        F.sum("visits").alias("all_visits"), F.count("*").alias("stadiums")
-    )
-    homes = (
-        top_per_key(visits, ["player_id"], [F.desc("visits"), "stadium_id"], HOME_GROUNDS)
-        .join(totals, "player_id")
-        .withColumn("weight", F.col("visits") / F.col("all_visits"))
-        .withColumnRenamed("stadium_id", "ground")
-    )
-    grounds = union_all([homes, totals.withColumn("weight", F.lit(POPULARITY_WEIGHT))])
-    been_to = union_all([visits.select(*_VISIT), totals.select("player_id")])
-    return join_skewed(been_to, grounds, "player_id", "inner").select(
-        "player_id", "stadiums", "weight", F.struct("ground", "stadium_id").alias("entry")
-    )
+def _chart_of(ground: Column) -> Column:
+    """Key a chart by its ground in a way that lets the nameless one join like any other."""
+    return F.struct(ground.cast("long").alias("ground")).alias("chart")
 
 
-def _charts(votes: DataFrame) -> DataFrame:
-    """Number the lines of all charts, one after another, and add each line's depth and share."""
-    order = ["entry.ground", F.desc("votes"), "entry.stadium_id"]
-    lines = number_rows(frequency(votes, "entry", name="votes"), order, "line")
-    heads = lines.where(F.isnull("entry.stadium_id")).select(F.struct("*").alias("head"))
-    return lines.join(heads, F.col("entry.ground").eqNullSafe(F.col("head.entry.ground"))).select(
-        "entry",
-        "line",
-        (F.col("line") - F.col("head.line")).alias("depth"),
-        (F.col("votes") / F.col("head.votes")).alias("share"),
+def _charts(habits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the lines of all charts, numbered one after another, and each chart's range."""
+    stadium, favourite = F.col("stadium_id"), F.col("favourite")
+    away = habits.where(stadium != favourite)
+    share = F.ceil(F.col("weight") * _VOTES_PER_PLAYER)
+    votes = union_all(
+        rows.select(_chart_of(ground), partner.alias("stadium_id"), count.alias("votes"))
+        for rows, ground, partner, count in [
+            (away, favourite, stadium, share),
+            (away, stadium, favourite, share),
+            (habits, F.lit(None), stadium, F.lit(1)),
+        ]
+    )
+    counted = votes.groupBy("chart", "stadium_id").agg(F.sum("votes").alias("votes"))
+    lines = number_rows(counted, ["chart", F.desc("votes"), "stadium_id"], "line")
+    return lines, lines.groupBy("chart").agg(
+        F.min("line").alias("first_line"),
+        F.max("line").alias("last_line"),
+        F.sum("votes").alias("all_votes"),
     )

@@ -2,7 +2,8 @@
 
 Turnout is estimated at ever finer levels: stadiums of one size, the stadium, and the weekly slot
 at that stadium. Each level falls back on the one above where it has little history. A linear
-regression then weighs the levels against each other.
+regression then weighs the levels against each other. All this happens on a logarithmic scale, where
+a freak match barely moves the averages that it is part of.
 """
 
 import logging
@@ -29,7 +30,10 @@ log = logging.getLogger(__name__)
 
 _MODEL = "turnout_model"
 _SLOT_SECONDS = 900
-_TYPICAL_SHARE = 0.99
+
+# The scale is about linear up to this turnout, so that empty matches are no outliers either.
+_USUAL_TURNOUT = 5
+
 _LEVELS = {
     "turnout_by_size": ["capacity"],
     "turnout_by_hour": ["weekend", "hour"],
@@ -75,13 +79,12 @@ def match_turnout_forecast(
 
 def train_turnout(db: Warehouse, matches: DataFrame) -> None:
     """Fit the model to matches with ``capacity`` and ``booked``, and save it in the warehouse."""
-    # A single freak match must not drag up every average that it is part of.
-    (ceiling,) = matches.agg(F.ceil(F.percentile("booked", _TYPICAL_SHARE))).first()
-    examples = _with_calendar(matches).withColumn("label", F.least("booked", F.lit(ceiling)))
-    mean = examples.agg(F.avg("label")).first()[0] or 0.0
+    label = F.log1p(F.col("booked") / _USUAL_TURNOUT).cast("decimal(10,8)")
+    examples = _with_calendar(matches).withColumn("label", label)
+    mean = float(examples.agg(F.avg("label")).first()[0] or 0)
     levels = db.write_all({name: label_sums(examples, keys) for name, keys in _LEVELS.items()})
     described = _describe(db, examples, levels, mean, training=True)
-    regression = LinearRegression(solver="normal", regParam=0.01)
+    regression = LinearRegression(solver="normal", regParam=0.001)
     model = regression.fit(materialize(with_neutral_examples(described, len(_FEATURES), labels=1)))
     path = db.new_folder()
     model.save(path)
@@ -93,7 +96,7 @@ def predict_turnout(db: Warehouse, matches: DataFrame) -> DataFrame:
     saved = db.mark(_MODEL)
     levels = {name: db.stored(name) for name in _LEVELS}
     described = _describe(db, _with_calendar(matches), levels, saved["mean"], training=False)
-    predicted = F.round(F.greatest("prediction", F.lit(0.0)), DECIMALS)
+    predicted = F.round(_USUAL_TURNOUT * F.expm1(F.greatest("prediction", F.lit(0.0))), DECIMALS)
     scored = LinearRegressionModel.load(saved["path"]).transform(described)
     return scored.select(*matches.columns, predicted.alias("predicted"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import total, union_all
-from kickabout.operators.joins import in_all, not_in
+from kickabout.operators.joins import flag_members, in_all, not_in
 from kickabout.operators.scans import merge_linked, walk_outwards
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import (
@@ -167,34 +167,48 @@ def _flows(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(union_all([flows, loops]))
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 12, calm: float = 0.01) -> DataFrame:
-    """Return (node, group, size): the densely linked groups of an undirected graph.
+def propagate_labels(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Return (node, group, size) for an undirected graph's dense groups, and the passes taken.
 
-    This is label propagation (Raghavan, Albert and Kumara, 2007). Each node adopts the commonest
-    label among itself and its neighbours, until no more than the share ``calm`` of nodes change.
-    Ties go by a hash of the label, so the result is the same in every run.
+    This is label propagation (Raghavan, Albert and Kumara, 2007): each node adopts the commonest
+    label among itself and its neighbours, until none would change. Ties go by a hash of the label.
+
+    All nodes move together for as long as that raises the number of edges inside groups. Once it
+    does not, they may be swapping labels, and from then on no two neighbours move in one pass. Each
+    such move raises that number, so the passes must end.
     """
     links = _in_both_directions(edges)
     links = materialize(links.union(links.select("source", "source").distinct()))
-    own = F.col("source") == F.col("target")
-    labels = links.where(own).toDF("source", "label")
-    for _ in range(max_passes):
-        votes = (
-            links.join(labels.select("source", "label"), "source")
-            .groupBy("target", "label")
-            .agg(F.count("*").alias("votes"), F.bool_or(own).alias("kept"))
-        )
-        best = F.max(F.struct("votes", F.xxhash64("label"), "label", "kept")).alias("best")
-        chosen = votes.groupBy(F.col("target").alias("source")).agg(best)
-        chosen, outcome = materialize_measured(
-            chosen.select("source", "best.label", "best.kept"),
-            changed=F.avg((~F.col("kept")).cast("int")),
+    labels = links.where(F.col("source") == F.col("target")).toDF("source", "label")
+    restless = F.col("wish") != F.col("label")
+    most_agreement, take_turns, earlier = -1, False, labels
+    for passes in count(1):
+        wishes, outcome = materialize_measured(
+            _wishes(links, labels), restless=F.count_if(restless), agreement=total("agreeing")
         )
-        discard(labels)
-        labels = chosen
-        if (outcome["changed"] or 0) <= calm:
-            break
-    return _name_groups(labels.select(F.col("source").alias("node"), "label"))
+        discard(earlier)
+        if not outcome["restless"]:
+            return _name_groups(wishes.select(F.col("source").alias("node"), "label")), passes
+        take_turns |= outcome["agreement"] <= most_agreement
+        most_agreement, earlier, label = outcome["agreement"], wishes, F.col("wish")
+        if take_turns:
+            first, second = (F.xxhash64(F.lit(passes), end) for end in ("source", "target"))
+            movers = wishes.where(restless).select("source")
+            behind_a_mover = in_all(links.where(first < second), "source", [movers]).select("target")
+            wishes = flag_members(wishes, "source", behind_a_mover, "waits")
+            label = F.when(F.col("waits"), F.col("label")).otherwise(label)
+        labels = wishes.select("source", label.alias("label"))
+
+
+def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return each node's ``label``, the votes ``agreeing`` with it, and the ``wish`` of the most."""
+    own = F.bool_or(F.col("source") == F.col("target")).alias("own")
+    votes = links.join(labels, "source").groupBy("target", "label").agg(F.count("*").alias("n"), own)
+    return votes.groupBy(F.col("target").alias("source")).agg(
+        F.max(F.when(F.col("own"), F.col("label"))).alias("label"),
+        F.max(F.when(F.col("own"), F.col("n"))).alias("agreeing"),
+        F.max(F.struct("n", F.xxhash64("label"), "label"))["label"].alias("wish"),
+    )
 
 
 def _in_both_directions(edges: DataFrame) -> DataFrame:

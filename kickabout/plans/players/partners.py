@@ -67,17 +67,20 @@ def regular_partners(
 def playing_communities(
     spark: SparkSession,
     source: str,
+    target: str | None = None,
     *,
     min_shared: int = 3,
     min_similarity: float = 0.05,
     min_lift: float = 2.0,
 ) -> DataFrame:
-    """Discover the circles of regulars who play together; one row per member.
+    """Discover the circles of regulars who play together; one row per player with a booking.
 
     Two players are tied if they share ``min_shared`` matches, these are a fair part of all that
     they play, and chance alone would give ``min_lift`` times fewer. That leaves out accounts that
     turn up everywhere. Circles are the densely tied groups. Each is named after its lowest player
     id, and comes with the stadium where its members book most and their share of bookings there.
+    A player without ties is a circle of one. ``community_summary`` gets the number of circles, of
+    players, and of the passes that it took until nobody changed circles.
     """
     db = Warehouse(spark, source)
     offers, bookings = db.read("match_offer"), db.read("matches_players")
@@ -87,8 +90,13 @@ def playing_communities(
         .where(F.col("shared_matches") >= min_lift * by_chance)
         .select("player_a", "player_b")
     )
-    circles = propagate_labels(materialize(ties)).where(F.col("size") > 1)
-    members = circles.toDF("player_id", "community_id", "community_size")
+    circles, passes = propagate_labels(materialize(ties))
+    everyone = bookings.select(F.col("player_id").alias("node")).distinct()
+    members = materialize(
+        everyone.join(circles, "node", "left")
+        .select("node", F.coalesce("group", "node"), F.coalesce("size", F.lit(1)))
+        .toDF("player_id", "community_id", "community_size")
+    )
 
     theirs = join_skewed(with_match(bookings, offers), members, "player_id", "inner")
     visits = frequency(theirs, "community_id", "stadium_id", name="n")
@@ -97,6 +105,14 @@ def playing_communities(
         F.min(choice)["stadium_id"].alias("home_stadium_id"),
         (F.min(choice)["n"] / F.sum("n")).alias("home_share"),
     )
-    return join_skewed(members, homes, "community_id").select(
+    described = join_skewed(members, homes, "community_id").select(
         *members.columns, "home_stadium_id", "home_share"
     )
+    summary = members.agg(
+        F.count_if(F.col("player_id") == F.col("community_id")).alias("communities"),
+        F.count("*").alias("players"),
+        F.lit(passes).alias("passes"),
+    )
+    results = db.branch(target)
+    results.commit(replace={"playing_communities": described, "community_summary": summary})
+    return results.read("playing_communities")
