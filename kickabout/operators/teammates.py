@@ -1,27 +1,33 @@
 """Who plays with whom: exact counts of the matches that two players share.
 
 An ordinary match has a roster of at most ``crowd`` bookings, so listing its pairs costs a constant
-per booking. A crowded match may hold any share of all bookings, and its pairs are never listed.
-Instead, a few candidate pairs are derived that provably include every pair the result needs, and
-the crowded matches are then counted for these candidates alone.
+per booking. A crowded match may hold any share of all bookings. There, players meet only if they
+have several crowded matches in common, which yields candidates that provably include every pair
+the result needs; the crowded matches are then counted for these candidates alone. Only a player
+with more than ``_LISTED`` crowded matches is compared with whole rosters.
 
 Repeated bookings count once, and ``player_a`` is always the lower id. Where ``matches`` is given,
 as (match_id, start_time), only those matches count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.bookings import PAIR
 from kickabout.operators.joins import flag_members, in_all, not_in
-from kickabout.operators.ordering import top_per_key
+from kickabout.operators.ordering import rank_up_to, top_per_key
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize, materialize_counted
 
 CROWD = 100
 
+# Up to so many crowded matches of a player are kept as a list, and combined so many at a time.
+_LISTED = 16
+_COMBINED = 4
+
 _BLOCK_ROWS = 1_000
+_ROUNDING = 1e-9
 _PLAYERS = ["player_a", "player_b"]
 
 
@@ -32,9 +38,9 @@ def shared_matches(
 
     With ``matches``, the latest shared start time is added as ``last_shared``.
     """
-    pairs, crowded = _split(bookings, matches, crowd)
-    if crowded is not None:
-        pairs = _add_crowded(pairs, _often_in_crowds(crowded, at_least), crowded)
+    pairs, crowds = _split(bookings, matches, crowd)
+    if crowds:
+        pairs = _add_crowded(pairs, crowds.often_together(at_least), crowds)
     pairs = pairs.where(F.col("shared_matches") >= at_least)
     return pairs.drop("last_shared") if matches is None else pairs
 
@@ -43,9 +49,9 @@ def top_partners(
     bookings: DataFrame, k: int, *, matches: DataFrame | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Return each player's ``k`` partners with the most shared matches, ties to the lower id."""
-    pairs, crowded = _split(bookings, matches, crowd)
-    if crowded is not None:
-        pairs = _add_crowded(pairs, _best_in_crowds(crowded, k), crowded)
+    pairs, crowds = _split(bookings, matches, crowd)
+    if crowds:
+        pairs = _add_crowded(pairs, _best_in_crowds(crowds, k), crowds)
     partners = _both_ways(pairs.drop("last_shared"))
     return top_per_key(partners, ["player_id"], [F.desc("shared_matches"), "partner_id"], k)
 
@@ -65,13 +71,9 @@ def similar_players(
     """
     played = _within(bookings, matches).select(*PAIR).distinct()
     sizes = frequency(played, "player_id", name="matches")
-    pairs, crowded = _split(bookings, matches, crowd)
-    if crowded is not None:
-        # To be similar through crowded matches alone, a player must spend that share in crowds.
-        loads = frequency(crowded, "player_id", name="load").join(sizes, "player_id")
-        keen = loads.where(F.col("load") / F.col("matches") >= min_similarity).select("player_id")
-        candidates = _often_in_crowds(materialize(in_all(crowded, "player_id", [keen])), at_least)
-        pairs = _add_crowded(pairs, candidates, crowded)
+    pairs, crowds = _split(bookings, matches, crowd)
+    if crowds:
+        pairs = _add_crowded(pairs, crowds.often_together(at_least, min_similarity, sizes), crowds)
     shared = F.col("shared_matches")
     return (
         _with_both(pairs.where(shared >= at_least).drop("last_shared"), sizes)
@@ -102,7 +104,7 @@ def _within(rows: DataFrame, matches: DataFrame | None) -> DataFrame:
 
 def _split(
     bookings: DataFrame, matches: DataFrame | None, crowd: int
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, "_Crowds | None"]:
     """Count the pairs of ordinary matches, and return the bookings of crowded ones, if any."""
     large = frequency(bookings, "match_id", name="size").where(F.col("size") > crowd)
     crowds, found = materialize_counted(_within(large, matches).drop("start_time"))
@@ -116,7 +118,7 @@ def _split(
         .select("start_time", "player_a", F.explode(later_players).alias("player_b"))
     )
     crowded = join_skewed(bookings, crowds, "match_id", "inner").distinct()
-    return _count(pairs), materialize(crowded) if found else None
+    return _count(pairs), _Crowds(materialize(crowded)) if found else None
 
 
 def _count(meetings: DataFrame) -> DataFrame:
@@ -130,83 +132,183 @@ def _as_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.where(F.col(one) != F.col(other)).select(*ordered).distinct()
 
 
-def _often_in_crowds(crowded: DataFrame, at_least: int) -> DataFrame:
-    """Return pairs among which are all that share ``at_least`` crowded matches.
-
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): such a pair still shares a
-    match after each player's ``at_least - 1`` largest matches are left out. The remaining join is
-    cut into blocks, so that no match is left to one task.
-    """
-    by_size = [F.desc("size"), "match_id"]
-    largest = top_per_key(crowded, ["player_id"], by_size, at_least - 1).select(*PAIR)
-    rest = crowded.join(largest, PAIR, "left_anti")
-    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+class _Crowds:
+    """The bookings of crowded matches, with each match's ``size`` and each player's ``load``."""
+
+    def __init__(self, bookings: DataFrame):
+        self.loads = materialize(frequency(bookings, "player_id", name="load"))
+        self.bookings = materialize(join_skewed(bookings, self.loads, "player_id", "inner"))
+        in_time_order = F.sort_array(F.collect_list(F.struct("start_time", "match_id")))
+        self._lists = materialize(
+            self.bookings.where(~_is_busy())
+            .groupBy("player_id")
+            .agg(in_time_order["match_id"].alias("list"), in_time_order["start_time"].alias("starts"))
+        )
+
+    def often_together(
+        self, at_least: int, similarity: float = 0.0, totals: DataFrame | None = None
+    ) -> DataFrame:
+        """Return pairs among which are all that share ``at_least`` crowded matches.
+
+        Given the ``totals`` of everybody's matches, only those pairs are needed whose crowded
+        matches alone make up the ``similarity``.
+        """
+        totals = (self.loads if totals is None else totals).toDF("player_id", "total")
+        share = F.ceil(F.col("total") * similarity - _ROUNDING)
+        needs = totals.withColumn("needed", F.greatest(F.lit(at_least), share).cast("int"))
+        listed = self._listed_pairs(needs, min(at_least, _COMBINED), similarity).select(*_PLAYERS)
+        return listed.union(self._busy_pairs(needs, similarity))
+
+    def closest(self, k: int) -> DataFrame:
+        """Return pairs among which are each player's ``k`` best partners who were met repeatedly.
+
+        Whoever has ``k`` partners with ``_COMBINED`` shared matches needs to look no further. For
+        the others, a partner with fewer is among the k + 1 lowest ids that play all of those.
+        """
+        needs = self.loads.toDF("player_id", "total")
+        close = self._listed_pairs(needs.withColumn("needed", F.lit(_COMBINED)), _COMBINED, 0.0)
+        order = [F.desc("shared_matches"), "partner_id"]
+        best = materialize(top_per_key(_both_ways(close), ["player_id"], order, k))
+        content = best.where(F.col("position") == k).select("player_id")
+        found = [best]
+        for size in range(2, _COMBINED):
+            members = _combinations(self._lists, F.col("list"), size).select("player_id", "common")
+            lowest = top_per_key(members, ["common"], ["player_id"], k + 1)
+            lowest = lowest.withColumnRenamed("player_id", "partner_id")
+            found.append(join_skewed(not_in(members, "player_id", content), lowest, "common", "inner"))
+        busy = self._busy_pairs(needs.withColumn("needed", F.lit(2)), 0.0)
+        return _as_pairs(union_all(found), "player_id", "partner_id").union(busy)
+
+    def count(self, pairs: DataFrame) -> DataFrame:
+        """Count the crowded matches of distinct pairs, from their lists where both have one."""
+        pairs = materialize(_with_both(pairs, self.loads))
+        either_busy = F.greatest("load_a", "load_b") > _LISTED
+        lists = self._lists.select("player_id", F.struct("list", "starts").alias("of"))
+        common = F.col("common")
+        last = F.array_position("of_a.list", F.element_at(common, -1)).cast("int")
+        from_lists = (
+            _with_both(pairs.where(~either_busy), lists)
+            .withColumn("common", F.array_intersect("of_a.list", "of_b.list"))
+            .where(F.size(common) > 0)
+            .select(*_PLAYERS, F.size(common), F.element_at("of_a.starts", last))
+        )
+        a, b, a_is_quieter = F.col("player_a"), F.col("player_b"), F.col("load_a") <= F.col("load_b")
+        probes = pairs.where(either_busy).select(
+            *_PLAYERS,
+            F.when(a_is_quieter, a).otherwise(b).alias("player_id"),
+            F.when(a_is_quieter, b).otherwise(a).alias("busier"),
+        )
+        attendance = self.bookings.select("match_id", F.col("player_id").alias("busier"))
+        met = probes.join(self.bookings, "player_id").join(attendance, ["match_id", "busier"])
+        return _count(met).union(from_lists)
+
+    def _listed_pairs(self, needs: DataFrame, size: int, similarity: float) -> DataFrame:
+        """Return, once each and with their count, the pairs of listed players who share enough.
+
+        This is adaptive prefix filtering (Wang, Li and Feng, 2012): two players who share n matches
+        have their first ``size`` shared ones outside the last n - ``size`` of either's list.
+        """
+        reach = F.size("list") - F.col("needed") + size
+        able = self._lists.drop("starts").join(needs, "player_id").where(reach >= size)
+        members = materialize(_combinations(able, F.slice("list", 1, reach), size))
+        sizes = frequency(members, "common", name="size").where(F.col("size") > 1)
+        members = join_skewed(members, sizes, "common", "inner")
+        both = F.array_intersect("one.list", "other.list")
+        shared, (a, b) = F.size(both), (F.col(f"{side}.player_id") for side in ("one", "other"))
+        return (
+            _meet(members, members, "common")
+            .where((a < b) & (F.slice(both, 1, size) == F.col("common")))
+            .where(_is_enough(shared, similarity))
+            .select(a, b, shared.cast("long"))
+            .toDF(*_PLAYERS, "shared_matches")
+        )
+
+    def _busy_pairs(self, needs: DataFrame, similarity: float) -> DataFrame:
+        """Pair busy players with all whom they meet outside either's ``needed`` - 1 largest matches."""
+        able = join_skewed(self.bookings, needs, "player_id", "inner")
+        by_size, spared = [F.desc("size"), "match_id"], F.col("needed") - 1
+        ranked = rank_up_to(able, ["player_id"], by_size, spared, "largest")
+        prefixes = materialize(ranked.where(F.isnull("largest")))
+        met = _meet(prefixes.where(_is_busy()), prefixes, "match_id")
+        possible = met.where(_is_enough(F.least("one.load", "other.load"), similarity))
+        return _as_pairs(possible, "one.player_id", "other.player_id")
+
+
+def _is_busy() -> Column:
+    return F.col("load") > _LISTED
+
+
+def _is_enough(shared: Column, similarity: float) -> Column:
+    either = F.col("one.total") + F.col("other.total") - shared
+    needed = F.greatest("one.needed", "other.needed")
+    return (shared >= needed) & (shared >= either * similarity - _ROUNDING)
+
+
+def _combinations(rows: DataFrame, items: Column, size: int) -> DataFrame:
+    """Repeat each row for every choice of ``size`` of its ``items``, kept in order as ``common``."""
+    chosen = rows.withColumn("_rest", items)
+    for n in range(size):
+        chosen = chosen.select("*", F.posexplode("_rest").alias("_at", f"_item{n}"))
+        chosen = chosen.withColumn("_rest", F.slice("_rest", F.col("_at") + 2, _LISTED)).drop("_at")
+    return chosen.select(*rows.columns, F.array(*(f"_item{n}" for n in range(size))).alias("common"))
+
+
+def _meet(ones: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Join rows as the structs ``one`` and ``other``, cutting a key of large ``size`` into blocks."""
+    tasks = int(ones.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = F.least(F.ceil(F.col("size") / _BLOCK_ROWS), F.lit(tasks))
-    left = rest.select(*PAIR, F.pmod(F.xxhash64("player_id"), blocks).alias("block"))
-    right = rest.select(
-        "match_id",
-        F.col("player_id").alias("other"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-    )
-    met = left.repartition(tasks, "match_id", "block").join(right, ["match_id", "block"])
-    return _as_pairs(met.where(F.col("player_id") < F.col("other")), "player_id", "other")
+    own_block = F.pmod(F.xxhash64("player_id"), blocks).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    left = ones.select(key, own_block, F.struct(*ones.drop(key).columns).alias("one"))
+    right = others.select(key, every_block, F.struct(*others.drop(key).columns).alias("other"))
+    return left.repartition(tasks, key, "block").join(right, [key, "block"])
 
 
-def _best_in_crowds(crowded: DataFrame, k: int) -> DataFrame:
+def _best_in_crowds(crowds: _Crowds, k: int) -> DataFrame:
     """Return pairs among which are each player's ``k`` best partners by crowded matches alone.
 
     Ties go to the lower id, so a partner met once must be among the k + 1 lowest ids of that
     match. For partners met more often, players with the same set of crowded matches are
     interchangeable, and only the k + 1 lowest of each such class need comparing.
     """
-    lowest = top_per_key(crowded, ["match_id"], ["player_id"], k + 1)
-    lowest = lowest.select("match_id", F.col("player_id").alias("partner_id"))
-    met_once = join_skewed(crowded, lowest, "match_id", "inner")
-
+    crowded = crowds.bookings.drop("load")
     digests = [F.bit_xor(F.xxhash64(F.lit(salt), "match_id")).alias(salt) for salt in "xy"]
     classes = materialize(crowded.groupBy("player_id").agg(*digests))
     leaders = top_per_key(classes, ["x", "y"], ["player_id"], k + 1)
-    attended = materialize(in_all(crowded, "player_id", [leaders.select("player_id")]))
-    itself = frequency(attended, "player_id", name="shared_matches").withColumn(
-        "partner_id", F.col("player_id")
-    )
-    others = _both_ways(_count_in_crowds(_often_in_crowds(attended, 2), attended))
+    attended = _Crowds(materialize(in_all(crowded, "player_id", [leaders.select("player_id")])))
+    itself = attended.loads.selectExpr("*", "player_id AS partner_id", "load AS shared_matches")
+    others = _both_ways(attended.count(attended.closest(k + 1)))
     first_leaders = leaders.where(F.col("position") == 1).drop("position")
-    favourites = top_per_key(
-        union_all([itself, others]).join(first_leaders, "player_id"),
-        ["x", "y"],
-        [F.desc("shared_matches"), "partner_id"],
-        k + 1,
+    favourites = materialize(
+        top_per_key(
+            union_all([itself, others]).join(first_leaders, "player_id"),
+            ["x", "y"],
+            [F.desc("shared_matches"), "partner_id"],
+            k + 1,
+        )
     )
-    favourites = favourites.select("x", "y", "partner_id")
-    met_often = join_skewed(classes, favourites, ["x", "y"], "inner")
-    return _as_pairs(union_all([met_once, met_often]), "player_id", "partner_id")
+    met_often = join_skewed(classes, favourites.select("x", "y", "partner_id"), ["x", "y"], "inner")
 
-
-def _count_in_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Count the crowded matches of distinct pairs, going through those of the less busy player."""
-    pairs = _with_both(pairs, frequency(crowded, "player_id", name="load"))
-    a, b, a_is_quieter = F.col("player_a"), F.col("player_b"), F.col("load_a") <= F.col("load_b")
-    probes = pairs.select(
-        *_PLAYERS,
-        F.when(a_is_quieter, a).otherwise(b).alias("player_id"),
-        F.when(a_is_quieter, b).otherwise(a).alias("busier"),
-    )
-    attendance = crowded.select("match_id", F.col("player_id").alias("busier"))
-    return _count(probes.join(crowded, "player_id").join(attendance, ["match_id", "busier"]))
+    complete = favourites.where((F.col("position") == k + 1) & (F.col("shared_matches") > 1))
+    searching = join_skewed(classes, complete.select("x", "y"), ["x", "y"], "left_anti")
+    lowest = top_per_key(crowded, ["match_id"], ["player_id"], k + 1)
+    lowest = lowest.select("match_id", F.col("player_id").alias("partner_id"))
+    theirs = in_all(crowded, "player_id", [searching.select("player_id")])
+    met_once = join_skewed(theirs, lowest, "match_id", "inner")
+    return _as_pairs(union_all([met_once, met_often]), "player_id", "partner_id")
 
 
-def _add_crowded(pairs: DataFrame, candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+def _add_crowded(pairs: DataFrame, candidates: DataFrame, crowds: _Crowds) -> DataFrame:
     """Complete the counts of ordinary pairs and of further candidates with the crowded matches."""
     flagged = pairs
     for player in _PLAYERS:
-        flagged = flag_members(flagged, player, crowded.select("player_id"), f"{player}_in_crowd")
+        flagged = flag_members(flagged, player, crowds.loads.select("player_id"), f"{player}_in")
     flagged = materialize(flagged)
-    both_in_crowds = F.col("player_a_in_crowd") & F.col("player_b_in_crowd")
+    both_in_crowds = F.col("player_a_in") & F.col("player_b_in")
     incomplete = flagged.where(both_in_crowds).select(*pairs.columns)
     to_count = incomplete.select(*_PLAYERS).union(candidates).distinct()
     completed = (
-        incomplete.union(_count_in_crowds(to_count, crowded))
+        incomplete.union(crowds.count(to_count))
         .groupBy(*_PLAYERS)
         .agg(F.sum("shared_matches"), F.max("last_shared"))
     )

@@ -1,6 +1,7 @@
 """Graph algorithms on the shapes that are hardest for them."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,5 +75,18 @@ def test_labels_stop_at_a_single_bridge_whatever_the_row_order(spark):
     cliques = [(a + k, b + k) for k in (0, 10) for a in range(5) for b in range(a)]
     edges = [*cliques, (4, 10), (20, 21)]
     random.Random(0).shuffle(edges)
-    groups = propagate_labels(frame(spark, edges, EDGE))
+    groups, _ = propagate_labels(frame(spark, edges, EDGE))
     assert bag(groups.select("group", "size").distinct()) == bag([(0, 5), (10, 5), (20, 2)])
+
+
+def test_labels_settle_even_where_moving_together_would_swap_them_for_ever(spark):
+    rng = random.Random(1)
+    edges = {(a, b) for a in range(6) for b in range(10, 16)}
+    edges |= {tuple(sorted(rng.sample(range(100, 160), 2))) for _ in range(150)}
+    groups, passes = propagate_labels(frame(spark, edges, EDGE))
+    group = {node: name for node, name, _ in rows_of(groups)}
+    votes = defaultdict(Counter)
+    for a, b in [*edges, *(edge[::-1] for edge in edges), *zip(group, group)]:
+        votes[a][group[b]] += 1
+    assert all(votes[node][group[node]] == max(votes[node].values()) for node in group)
+    assert passes > 2

@@ -180,3 +180,28 @@ def test_fewer_patterns_than_segments_each_get_their_own(spark, make_source):
     )
     sizes = player_habit_segments(spark, source).groupBy("segment").count()
     assert bag(sizes) == bag((segment, 3) for segment in range(3))
+
+
+def test_a_players_third_stadium_also_suggests(spark, make_source):
+    def first_pick(third):
+        visits = {1: [1, 1, 1, 2, 2, third], 2: [3, 3, 5], 3: [4, 4, 6]}
+        source = make_source(
+            stadiums=[(n, None, "photo", 10) for n in range(1, 7)],
+            match_offer=[(n, n, hours(-24 * 60)) for n in range(1, 7)],
+            matches_players=[(match, player) for player in visits for match in visits[player]],
+        )
+        picks = stadium_recommendations(spark, source, k=1)
+        return picks.where("player_id = 1").first()["stadium_id"]
+
+    assert (first_pick(3), first_pick(4)) == (5, 6)
+
+
+def test_the_largest_turnouts_are_learnt_in_full(spark, make_source):
+    offers = [(n, 2 if n % 150 == 0 else 1, hours(-n)) for n in range(4000)]
+    source = make_source(
+        stadiums=[(1, None, "photo", 4), (2, None, "photo", 40)],
+        match_offer=offers,
+        matches_players=[(n, p) for n, stadium, _ in offers for p in range(3 if stadium == 1 else 30)],
+    )
+    large = [row[2] for row in rows_of(match_turnout_forecast(spark, source)) if row[1] == 30]
+    assert large == pytest.approx([30] * 5, rel=0.2)

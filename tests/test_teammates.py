@@ -7,8 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from kickabout.operators import teammates
 from kickabout.operators.teammates import shared_matches, similar_players, top_partners
 from kickabout.plans.players.partners import playing_communities
+from kickabout.sources.warehouse import Warehouse
 from tests.support.tables import bag, frame, hours, read_tables, rows_of
 
 COLUMNS = "match_id bigint, player_id bigint"
@@ -73,7 +75,20 @@ def test_two_matches_with_ten_billion_pairs_are_not_expanded(spark):
     assert bag(favourites) == bag([(0, 2, players - 1), (1, 2, 1)])
 
 
-def test_planted_circles_are_found_despite_guests_and_a_walk_in_account(spark, make_source):
+def test_forty_crowds_bring_together_few_of_their_pairs(spark, monkeypatch):
+    rng, meetings, meet = random.Random(0), [], teammates._meet
+    bookings = [(match, player) for match in range(40) for player in rng.sample(range(20_000), 3000)]
+
+    def counting_meet(*arguments):
+        meetings.append(meet(*arguments).where("one.player_id < other.player_id").count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(teammates, "_meet", counting_meet)
+    assert not similar_players(frame(spark, bookings, COLUMNS), 4, 0.5).isEmpty()
+    assert sum(meetings) < 0.02 * 40 * 3000 * 2999 / 2
+
+
+def test_planted_circles_are_found_despite_guests_and_a_walk_in_account(spark, make_source, target):
     rng = random.Random(3)
     circles = [range(first, first + 12) for first in range(100, 1300, 100)]
     offers, bookings = [], []
@@ -84,7 +99,11 @@ def test_planted_circles_are_found_despite_guests_and_a_walk_in_account(spark, m
         bookings += [(match, player) for player in (*rng.sample(circles[home], 8), guest, 17)]
     source = make_source(match_offer=offers, matches_players=bookings)
 
-    found = rows_of(playing_communities(spark, source))
+    found = rows_of(playing_communities(spark, source, target))
+    ((communities, players, passes),) = rows_of(Warehouse(spark, target).read("community_summary"))
+    assert (communities, players) == (13, 145) and passes > 1
+    assert [row[:3] for row in found if row[0] == 17] == [(17, 17, 1)]
+    found = [row for row in found if row[0] != 17]
     assert bag(row[:4] for row in found) == bag(
         (player, circle[0], 12, home) for home, circle in enumerate(circles) for player in circle
     )
