@@ -1,7 +1,8 @@
 """Lookups, membership tests and joins on nearness in time.
 
 No join here is forced to broadcast. Spark broadcasts a side whose size it has measured, and
-otherwise splits the partitions of hot keys at run time.
+otherwise splits the partitions of hot keys at run time. It cannot split the member side of a semi
+or anti join, so members are made distinct before they are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,13 +54,13 @@ def in_all(rows: DataFrame, key: str, sets: Sequence[DataFrame]) -> DataFrame:
     """Keep the rows whose key is in every one of some one-column tables, without repeating any."""
     kept = rows
     for members in sets:
-        kept = join_skewed(kept, members.toDF(key), key, "left_semi")
+        kept = join_skewed(kept, members.toDF(key).distinct(), key, "left_semi")
     return kept.select(*rows.columns)
 
 
 def not_in(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """Remove the rows whose key is in a one-column table. A null key is in no table."""
-    return join_skewed(rows, members.toDF(key), key, "left_anti").select(*rows.columns)
+    return join_skewed(rows, members.toDF(key).distinct(), key, "left_anti").select(*rows.columns)
 
 
 def flag_members(rows: DataFrame, key: str, members: DataFrame, name: str) -> DataFrame:

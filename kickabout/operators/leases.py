@@ -9,7 +9,8 @@ is to find two flags for each request: ``clash`` and ``full``. Null means "not k
 2. The rest is scanned in seq order, once grouped by player and once by match. Each scan learns
    from the other, so they alternate on the shrinking set of open requests.
 3. If a player or match has too many open requests for one task, the feed is taken in portions.
-   What one portion accepts lets step 1 refuse most of that key's later requests.
+   What one portion accepts lets step 1 refuse most of that key's later requests. Under a single
+   rule keys do not affect each other, so only the hot ones go in portions.
 """
 
 from dataclasses import dataclass
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from kickabout.functions import is_true
 from kickabout.operators.aggregates import total, union_all
 from kickabout.operators.bookings import PAIR, is_book, is_cancel
-from kickabout.operators.joins import flag_near, in_any
+from kickabout.operators.joins import flag_near, in_all, in_any, not_in
 from kickabout.operators.ordering import running
 from kickabout.operators.scans import resolve_flags
-from kickabout.operators.skew import first_overflow, has_hot_key, join_skewed
-from kickabout.sources.scratch import discard, materialize, materialize_counted
+from kickabout.operators.skew import has_hot_key, hot_values, join_skewed, overflow_points
+from kickabout.sources.scratch import discard, materialize, materialize_counted, read_together
 
 
 @dataclass(frozen=True)
@@ -79,20 +80,48 @@ def decide_leases(
     nothing on a request that clashes. Without ``hot_keys``, the requests are one portion.
     """
     if not hot_keys:
-        return _settle(_screen(requested, standing, rules), rules)
-    decided = []
-    while True:
-        rows = materialize(_screen(requested, standing, rules))
-        horizon = _portion_end(rows, rules)
-        if horizon is None:
-            return union_all([*decided, _settle(rows, rules)])
+        return _settle(materialize(_screen(requested, standing, rules)), rules)
+    key, *more_keys = _scan_keys(rules)
+    if more_keys:
+        return _in_portions(requested, standing, rules)
+    hot = materialize(hot_values(_events(requested, standing, key), key, rules.group_rows))
+    others = decide_leases(not_in(requested, key, hot), not_in(standing, key, hot), rules, False)
+    theirs = in_all(requested, key, [hot]), materialize(in_all(standing, key, [hot]))
+    return union_all([others, _in_portions(*theirs, rules)])
+
+
+def _in_portions(requested: DataFrame, standing: DataFrame, rules: Rules) -> DataFrame:
+    """Decide one stretch of seq after another, at a cost in proportion to the requests.
+
+    The stretches are fixed in advance so that no key could overfill a task in one. A portion is as
+    many of them as still fit after screening: twice as many are tried after each success, and half
+    as many after each failure. Accepted leases are read where their portion was stored.
+    """
+    requested, seq = materialize(requested.orderBy("seq")), F.col("seq")
+    keys = list(_scan_keys(rules))
+    events = union_all(_events(requested, standing, key) for key in keys)
+    ends = [*overflow_points(events, keys, "seq", rules.group_rows), None]
+    decided, held, stretches = [], standing, 1
+    while ends:
+        stretches = min(stretches, len(ends))
+        horizon = ends[stretches - 1]
+        due = requested if horizon is None else requested.where(seq <= horizon)
+        rows = materialize(_screen(due, held, rules, horizon))
+        if stretches > 1 and _overfills_a_task(rows, rules):
+            stretches //= 2
+        else:
+            decided.append(materialize(_settle(rows, rules)))
+            gained = read_together(decided).where(is_accepted()).select(*standing.columns)
+            held = standing.union(gained).where(F.isnull("until") | (F.col("until") > horizon))
+            requested, ends = requested.where(seq > horizon), ends[stretches:]
+            stretches *= 2
         discard(rows)
-        due = F.col("seq") <= horizon
-        rows = materialize(_screen(requested.where(due), standing, rules, horizon))
-        decided.append(materialize(_settle(rows, rules)))
-        gained = decided[-1].where(is_accepted()).select(*standing.columns)
-        standing = materialize(standing.union(gained).where(~_ends_by(horizon)))
-        requested = requested.where(~due)
+    return read_together(decided)
+
+
+def _events(requested: DataFrame, standing: DataFrame, key: str) -> DataFrame:
+    """Return (key, seq) for all that a scan may have to see: requests, and ends of older leases."""
+    return requested.select(key, "seq").union(standing.select(key, "until").dropna())
 
 
 def _ends_by(horizon: int | None) -> Column:
@@ -153,21 +182,17 @@ def _scan_keys(rules: Rules) -> dict[str, Column]:
     return by_player | ({"match_id": _contested()} if rules.capacity else {})
 
 
-def _portion_end(rows: DataFrame, rules: Rules) -> int | None:
-    """Return the seq by which the first player or match has filled a task, if any does."""
-    keys = _scan_keys(rules)
-    events = union_all(
-        rows.where(needed).select(key, F.coalesce("seq", "until").alias("at"))
-        for key, needed in keys.items()
+def _overfills_a_task(rows: DataFrame, rules: Rules) -> bool:
+    return any(
+        has_hot_key(rows.where(needed), [key], rules.group_rows)
+        for key, needed in _scan_keys(rules).items()
     )
-    return first_overflow(events, list(keys), "at", rules.group_rows)
 
 
 def _scan(rows: DataFrame, rules: Rules, key: str | None) -> DataFrame:
     """Decide by the rule that belongs to ``key``, or with no key by both rules in one task."""
     if key:
-        bystander = F.when(~_scan_keys(rules)[key], F.coalesce("seq", "until"))
-        ordered = rows.repartition(key, bystander).sortWithinPartitions(key, "seq")
+        ordered = rows.repartition(key).sortWithinPartitions(key, "seq")
     else:
         ordered = rows.repartition(1).sortWithinPartitions("seq")
     gap = None if key == "match_id" else rules.gap // timedelta(microseconds=1)
@@ -175,18 +200,25 @@ def _scan(rows: DataFrame, rules: Rules, key: str | None) -> DataFrame:
     return ordered.mapInArrow(resolve, rows.schema)
 
 
+def _scan_needed(rows: DataFrame, rules: Rules, key: str) -> DataFrame:
+    """Scan those of some stored rows that the rule of ``key`` needs; the rest stay in the JVM."""
+    needed = _scan_keys(rules)[key]
+    return _scan(rows.where(needed), rules, key).union(rows.where(~needed))
+
+
 def _settle(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Scan until no flag is open. Every sweep closes at least the earliest open request."""
+    """Scan stored rows until no flag is open. A sweep closes at least the earliest open request."""
     if not (rules.gap and rules.capacity):
-        return _scan(rows, rules, *_scan_keys(rules)).where(F.col("seq").isNotNull())
+        return _scan_needed(rows, rules, *_scan_keys(rules)).where(F.col("seq").isNotNull())
 
     clash_open = F.col("clash").isNull()
     full_open = F.col("full").isNull() & _in_play()
     is_open, wanted = clash_open | full_open, F.col("_wanted")
     rows, settled = rows.withColumn("_wanted", F.col("seq").isNotNull()), []
     while True:
-        swept = _scan(_scan(rows, rules, "player_id"), rules, "match_id")
-        rows, still_open = materialize_counted(swept, is_open)
+        timed = materialize(_scan_needed(rows, rules, "player_id"))
+        rows, still_open = materialize_counted(_scan_needed(timed, rules, "match_id"), is_open)
+        discard(timed)
         settled.append(rows.where(wanted & ~is_open))
         if not still_open:
             break

@@ -34,12 +34,21 @@ def has_hot_key(df: DataFrame, keys: Sequence[str], rows: int) -> bool:
     return not sizes.where(F.col("count") >= quota).isEmpty()
 
 
-def first_overflow(df: DataFrame, keys: Sequence[str], order: str, rows: int) -> int | None:
-    """Estimate the point in ``order`` by which some group has first had ``rows`` rows, if any."""
+def hot_values(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Return the values of ``key`` that a sample shows to have about ``rows`` rows or more."""
+    sample, quota = _sample(df, rows)
+    return sample.groupBy(key).count().where(F.col("count") >= quota).select(key)
+
+
+def overflow_points(df: DataFrame, keys: Sequence[str], order: str, rows: int) -> list[int]:
+    """Estimate the points in ``order`` at which some group has had another ``rows`` rows.
+
+    The list has at most one point for every ``rows`` rows of ``df``.
+    """
     sample, quota = _sample(df, rows)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    overflows = sample.withColumn("_position", position).where(F.col("_position") == quota)
-    return overflows.agg(F.min(order)).first()[0]
+    overflows = sample.withColumn("_position", position).where(F.col("_position") % quota == 0)
+    return sorted({point for (point,) in overflows.select(order).collect()})
 
 
 def _sample(df: DataFrame, rows: int) -> tuple[DataFrame, int]:

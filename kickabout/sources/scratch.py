@@ -5,7 +5,7 @@ optimizer its true size for the joins that follow.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -78,6 +78,12 @@ def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[Dat
     return stored, measures["rows"]
 
 
+def read_together(steps: Sequence[DataFrame]) -> DataFrame:
+    """Read results of ``materialize`` with equal columns in one scan, however many they are."""
+    reader = steps[0].sparkSession.read.schema(steps[0].schema)
+    return reader.parquet(*(_made_here[step] for step in steps))
+
+
 def discard(df: DataFrame) -> None:
     """Free the files of a superseded result of ``materialize``; leave any other frame alone."""
     path = _made_here.pop(df, None)

@@ -71,11 +71,12 @@ def query(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> None:
+def assert_matches_sql(spark: SparkSession, job: Callable, folder: str) -> DataFrame:
     columns, expected = query(folder, equivalent_sql(job))
     result = job(spark, folder)
     assert result.columns == columns
     assert bag(result) == bag(expected), folder
+    return result
 
 
 def _table_files(folder: str) -> list[Path]:

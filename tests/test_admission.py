@@ -127,6 +127,47 @@ def test_a_flood_from_one_player_is_mostly_refused_without_being_scanned(
     assert sum(scanned) < 1_000
 
 
+def test_twice_the_flood_of_books_and_cancels_stores_about_twice_the_rows(
+    spark, make_source, monkeypatch
+):
+    stored, store = [], leases.materialize
+
+    def counting_store(rows):
+        result = store(rows)
+        stored[-1] += result.count()
+        return result
+
+    monkeypatch.setattr(leases, "materialize", counting_store)
+    for size in (400, 800):
+        tables = {
+            "stadiums": [],
+            "match_offer": [(1, None, hours(1))],
+            "matches_players": [],
+            "booking_requests": feed(*[("book", 1, 23), ("cancel", 1, 23)] * size),
+        }
+        stored.append(0)
+        replay = replay_of(spark, make_source(**tables), Rules(CLASH_GAP, False, group_rows=100))
+        assert bag(replay.outcomes()) == expected_outcomes(tables)
+    assert stored[1] <= 2.2 * stored[0]
+
+
+def test_only_contested_matches_are_scanned_in_python(spark, make_source, monkeypatch):
+    source = make_source(
+        stadiums=[(1, None, "photo", 2)],
+        match_offer=[(match, 1, hours(9 * match)) for match in range(20)],
+        booking_requests=feed(*(("book", max(player - 4, 0), player) for player in range(24))),
+    )
+    scanned, scan = {}, leases._scan
+
+    def counting_scan(rows, rules, key):
+        scanned[key] = rows.count()
+        return scan(rows, rules, key)
+
+    monkeypatch.setattr(leases, "_scan", counting_scan)
+    replay_of(spark, source, Rules(CLASH_GAP, capacity=True))
+    assert scanned == {"player_id": 24, "match_id": 5}
+
+
 def test_a_full_request_blocks_its_time_in_intake_but_not_in_serial_replay(spark, make_source):
     source = make_source(
         stadiums=[(1, None, "photo", 0), (2, None, "photo", 5)],

@@ -1,5 +1,9 @@
-"""Every job that has a DuckDB query beside it returns exactly that query's rows."""
+"""Every job that has a DuckDB query beside it returns exactly that query's rows.
 
+The same runs check the plans of the results, and of all that the jobs store on their way.
+"""
+
+import re
 from functools import partial
 
 import pytest
@@ -7,12 +11,27 @@ import pytest
 from kickabout.jobs import batch_jobs
 from kickabout.plans import equivalent_sql
 from kickabout.session import concurrently
+from tests.support.plans import plan_of, written_plans
 from tests.support.tables import assert_matches_sql
 
 STATED_JOBS = {name: job for name, job in batch_jobs().items() if equivalent_sql(job)}
 
+# The jobs with a step that depends on the order of rows, which Arrow scans in Python.
+ORDERED_IN_PYTHON = {
+    "admit_without_conflict",
+    "booking_intake",
+    "friend_components",
+    "friend_distance",
+    "linked_accounts",
+}
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_returns_what_its_sql_states(spark, name, small_folder, odd_folder, empty_folder):
     job, folders = STATED_JOBS[name], (small_folder, odd_folder, empty_folder)
-    concurrently(spark, *(partial(assert_matches_sql, spark, job, folder) for folder in folders))
+    with written_plans() as plans:
+        runs = (partial(assert_matches_sql, spark, job, folder) for folder in folders)
+        results = concurrently(spark, *runs)
+    steps = "".join([*plans, *map(plan_of, results)])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", steps)
+    assert name in ORDERED_IN_PYTHON or "MapInArrow" not in steps

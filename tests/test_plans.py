@@ -1,20 +1,15 @@
 """The shape of the physical plans: what decides whether a job still works on a large cluster."""
 
-import inspect
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from kickabout.jobs import batch_jobs
+from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.ordering import rank_up_to, top_per_key
-from kickabout.operators.skew import first_overflow, has_hot_key, join_skewed
+from kickabout.operators.skew import has_hot_key, hot_values, join_skewed, overflow_points
 from kickabout.plans.booking import reports
-
-READ_ONLY_JOBS = [
-    name for name, job in batch_jobs().items() if "target" not in inspect.signature(job).parameters
-]
-ORDERED_IN_PYTHON = {"admit_without_conflict", "friend_distance"}
+from tests.support.plans import plan_of
 
 # No side is small enough to broadcast, and a partition of a few kilobytes already counts as large.
 LARGE_TABLE_SETTINGS = {
@@ -26,10 +21,6 @@ LARGE_TABLE_SETTINGS = {
 }
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def hot_rows(spark, configure):
     """Rows of which a third have key 0, in a session that treats them as a large table."""
@@ -38,13 +29,6 @@ def hot_rows(spark, configure):
     return spark.range(150_000, numPartitions=8).select(key.alias("key"), "id")
 
 
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_reports_use_equi_joins_and_stay_in_the_jvm(spark, small_folder, name):
-    plan = plan_of(batch_jobs()[name](spark, small_folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert name in ORDERED_IN_PYTHON or "MapInArrow" not in plan
-
-
 def test_filters_and_column_choices_reach_the_scan(spark, small_folder):
     plan = plan_of(reports.co_participants(spark, small_folder))
     assert "EqualTo(player_id,17)" in plan
@@ -76,5 +60,13 @@ def test_top_rows_are_cut_before_the_shuffle(hot_rows):
 def test_a_sample_finds_a_hot_key_and_where_it_overflows(hot_rows):
     assert has_hot_key(hot_rows, ["id", "key"], 40_000)
     assert not has_hot_key(hot_rows, ["id", "key"], 60_000)
-    assert first_overflow(hot_rows, ["key"], "id", 10_000) == pytest.approx(30_000, rel=0.2)
-    assert first_overflow(hot_rows, ["key"], "id", 60_000) is None
+    assert hot_values(hot_rows, "key", 40_000).collect() == [(0,)]
+    points = overflow_points(hot_rows, ["key"], "id", 15_000)
+    assert points == pytest.approx([45_000, 90_000, 135_000], rel=0.2)
+    assert overflow_points(hot_rows, ["key"], "id", 60_000) == []
+
+
+def test_members_are_made_distinct_before_they_are_shuffled(spark, hot_rows):
+    rows, members = spark.range(10).toDF("key"), hot_rows.select("key")
+    for result in (in_all(rows, "key", [members]), not_in(rows, "key", members)):
+        assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan_of(result))
