@@ -11,3 +11,7 @@ class ConcurrentCommit(RuntimeError):
 
 class MissingTable(LookupError):
     """A warehouse has no table of the requested name."""
+
+
+class SkippedCancels(RuntimeError):
+    """A job that honours cancels was run on tables for which an earlier job passed over some."""

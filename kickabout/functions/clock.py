@@ -56,6 +56,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("long")
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Count the days since 1970; a null time gets a number below that of every day."""
+    return F.coalesce(F.unix_date(column(time).cast("date")), F.lit(-(2**31)))
+
+
 def month_start(time: ColumnOrName) -> Column:
     """Return the first day of a time's month."""
     return F.trunc(column(time).cast("date"), "month")
@@ -128,3 +133,10 @@ def parse_time_of_day(text: ColumnOrName) -> Column:
     parts = F.split(text, ":").try_cast("array<int>")
     hour, minute, second = (F.get(parts, position) for position in range(3))
     return F.when(column(text).rlike(_TIME_OF_DAY), hour * 3600 + minute * 60 + second)
+
+
+def parse_dotted_time(text: ColumnOrName) -> Column:
+    """Read a time like ``2018.08.01 18:29:59``, or give null."""
+    day, clock = (F.regexp_extract(text, r"\A(\S+) (\S+)\z", group) for group in (1, 2))
+    since_midnight = F.make_dt_interval(secs=parse_time_of_day(clock))
+    return parse_dotted_date(day).cast("timestamp_ntz") + since_midnight

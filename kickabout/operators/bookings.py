@@ -99,9 +99,17 @@ def trace_changes(bookings: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(bookings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Return the bookings after distinct requests are applied in order, without any rule."""
-    return trace_changes(bookings, requests).where(~F.col("removed")).select(*bookings.columns)
+def net_changes(trace: DataFrame) -> DataFrame:
+    """Return the rows that a trace gained for good, with ``places`` 1, and those it lost, with -1."""
+    lasting = trace.where(F.col("added") != F.col("removed"))
+    return lasting.withColumn("places", F.when(F.col("added"), 1).otherwise(-1))
+
+
+def after_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Remove all rows of the pairs that lost ``places``, and add the rows that were gained."""
+    lost = changes.where(F.col("places") < 0).select(*PAIR).distinct()
+    kept = join_skewed(bookings, lost, PAIR, "left_anti").select(*bookings.columns)
+    return kept.union(changes.where(F.col("places") > 0).select(*bookings.columns))
 
 
 def touched_counts(trace: DataFrame, places: Column | None = None) -> DataFrame:

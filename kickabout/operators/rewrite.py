@@ -97,7 +97,7 @@ def with_defaults(df: DataFrame, table: Table, now: datetime) -> DataFrame:
 
     def value(field: Field) -> Column:
         if field.name in df.columns:
-            return F.col(field.name)
+            return F.col(field.name).cast(field.type)
         default = instant(now) if field.default is Default.LOAD_TIME else F.lit(field.default)
         return default.cast(field.type).alias(field.name)
 

@@ -111,11 +111,12 @@ def store_history(db: Warehouse, cutoff: datetime) -> None:
 
 def _purge(db: Warehouse) -> None:
     gone = db.read(ARCHIVED).select("match_id")
+    remaining = {
+        "match_offer": not_in(db.read("match_offer"), "id", gone),
+        "matches_players": not_in(db.read("matches_players"), "match_id", gone),
+    }
     db.commit(
         append={HISTORY: db.stored(_UNATTACHED)},
         drop=[_UNATTACHED],
-        replace={
-            "match_offer": not_in(db.read("match_offer"), "id", gone),
-            "matches_players": not_in(db.read("matches_players"), "match_id", gone),
-        },
+        replace=None if gone.isEmpty() else remaining,
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.operators.bookings import (
-    apply_changes,
+    after_changes,
     distinct_requests,
+    net_changes,
     occupancy,
     recount_places,
     touched_counts,
@@ -13,9 +14,13 @@ from kickabout.operators.bookings import (
     with_booked,
     with_capacity,
 )
+from kickabout.operators.joins import in_all, not_in
 from kickabout.plans.booking.feed import unseen_requests
+from kickabout.sources.scratch import materialize
 from kickabout.sources.warehouse import Warehouse
 
+UNCOUNTED = "uncounted_matches"
+
 
 def remaining_capacity(spark: SparkSession, source: str) -> DataFrame:
     """Count every match's free places: negative if overbooked, null without a known stadium."""
@@ -39,32 +44,51 @@ def stale_free_places(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_booking_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the feed's bookings and cancellations into the bookings table, and return it."""
+    """Merge the feed's bookings and cancellations into the bookings table, and return it.
+
+    The matches that changed are noted in ``uncounted_matches`` for ``refresh_capacity``.
+    """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     feed, progress = unseen_requests(inputs.read("booking_requests"), db)
-    bookings = apply_changes(db.read("matches_players"), distinct_requests(feed))
-    db.commit(replace={"matches_players": bookings}, marks=progress)
+    if progress:
+        trace = _trace(db, distinct_requests(feed))
+        db.commit(
+            replace={"matches_players": after_changes(db.read("matches_players"), net_changes(trace))},
+            append={UNCOUNTED: touched_counts(trace).select("match_id")},
+            marks=progress,
+        )
     return db.read("matches_players")
 
 
 def refresh_capacity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the feed and recount the stored places of the offers that it touched.
 
-    A recount replaces any value typed in by hand. A cancel that finds nothing touches nothing.
+    That includes those which ``apply_booking_changes`` has touched since the last recount. A
+    recount replaces any value typed in by hand. A cancel that finds nothing touches nothing.
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
     feed, progress = unseen_requests(inputs.read("booking_requests"), db)
-    requests = distinct_requests(feed)
     bookings, offers = db.read("matches_players"), db.read("match_offer")
-    counts = touched_counts(trace_changes(bookings, requests))
-    written = db.write_all(
-        {
-            "matches_players": apply_changes(bookings, requests),
-            "match_offer": recount_places(offers, db.read("stadiums"), counts),
-        }
-    )
-    flagged = written["match_offer"]
-    db.commit(replace={**written, "match_offer": flagged.select(*offers.columns)}, marks=progress)
-    return db.read(flagged).select(F.col("id").alias("match_id"), "touched", "places")
+    flagged = offers.withColumn("touched", F.lit(False))
+    if progress or db.has(UNCOUNTED):
+        trace = _trace(db, distinct_requests(feed))
+        counts = touched_counts(trace)
+        if db.has(UNCOUNTED):
+            earlier = not_in(db.read(UNCOUNTED).distinct(), "match_id", counts.select("match_id"))
+            counts = counts.union(with_booked(earlier, bookings))
+        changed = {"matches_players": after_changes(bookings, net_changes(trace))} if progress else {}
+        written = db.write_all(
+            changed | {"match_offer": recount_places(offers, db.read("stadiums"), counts)}
+        )
+        flagged = db.read(written["match_offer"])
+        written["match_offer"] = written["match_offer"].select(*offers.columns)
+        db.commit(replace=written, drop=[UNCOUNTED], marks=progress)
+    return flagged.select(F.col("id").alias("match_id"), "touched", "places")
+
+
+def _trace(db: Warehouse, requests: DataFrame) -> DataFrame:
+    """Trace the requests once, through the bookings of just the matches that they name."""
+    named = in_all(db.read("matches_players"), "match_id", [requests.select("match_id")])
+    return materialize(trace_changes(named, requests))

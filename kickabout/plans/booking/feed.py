@@ -5,24 +5,53 @@ how far a warehouse has got. Running a job again, or on a longer feed, takes onl
 """
 
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickabout.operators.bookings import as_matches, with_capacity, with_match
+from kickabout.errors import SkippedCancels
+from kickabout.operators.bookings import as_matches, is_cancel, with_capacity, with_match
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize_measured
 from kickabout.sources.warehouse import Warehouse
 
 LAST_APPLIED = "last_applied_seq"
 
+# Up to this seq, a batch job has seen the whole feed, so no request can turn up late.
+COMPLETE_THROUGH = "feed_complete_through"
 
-def unseen_requests(feed: DataFrame, db: Warehouse) -> tuple[DataFrame, dict[str, int]]:
-    """Return the part of the feed that ``db`` has not seen, and the mark to commit with it."""
+_CANCELS_SKIPPED = "cancels_skipped"
+
+FEED_MARKS = (LAST_APPLIED, COMPLETE_THROUGH, _CANCELS_SKIPPED)
+
+# The commit that last loaded the tables. Streams follow the feed from its start after each load.
+LOADED_AT = "loaded_at_commit"
+
+
+def unseen_requests(
+    feed: DataFrame, db: Warehouse, *, skips_cancels: bool = False
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Return the part of the feed that ``db`` has not seen, and the marks to commit with it.
+
+    There are no marks if nothing is new.
+    """
+    if not skips_cancels:
+        require_all_cancels_applied(db)
     if (applied := db.mark(LAST_APPLIED)) is not None:
         feed = feed.where(F.col("seq") > applied)
-    (last,) = feed.agg(F.max("seq")).first()
-    return feed, {} if last is None else {LAST_APPLIED: last}
+    last, has_cancels = feed.agg(F.max("seq"), F.bool_or(is_cancel())).first()
+    progress = {} if last is None else {LAST_APPLIED: last, COMPLETE_THROUGH: last}
+    return feed, progress | ({_CANCELS_SKIPPED: True} if skips_cancels and has_cancels else {})
+
+
+def require_all_cancels_applied(db: Warehouse) -> None:
+    """Refuse to go on from tables that lack cancels, which cannot be applied out of their order."""
+    if db.mark(_CANCELS_SKIPPED):
+        raise SkippedCancels(
+            f"booking_intake has passed over cancels in {db.root}; load the tables again, or use "
+            "another target, for a job that applies them"
+        )
 
 
 def with_context(requests: DataFrame, db: Warehouse, gap: timedelta) -> tuple[DataFrame, DataFrame]:

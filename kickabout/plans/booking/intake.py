@@ -11,6 +11,7 @@ from kickabout.operators.admission import for_known_matches, unknown_matches
 from kickabout.operators.aggregates import union_all
 from kickabout.operators.bookings import (
     PAIR,
+    after_changes,
     as_matches,
     distinct_books,
     distinct_requests,
@@ -61,11 +62,12 @@ def booking_intake(
     Three stages each see what the one before let through: the match must exist, it must not clash,
     and it must have room. A request that ends as 'full' has therefore already blocked its time;
     ``booking_serial_replay`` is the slower job in which it has not, and the one to use on a feed
-    whose cancels matter: this job passes over them. Returns all outcomes so far.
+    whose cancels matter: this job passes over them, and jobs that honour cancels then refuse to
+    work on its target. Returns all outcomes so far.
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    feed, progress = unseen_requests(inputs.read("booking_requests"), db, skips_cancels=True)
     books, held = with_context(distinct_books(feed), db, gap)
 
     timed = admission.admit_without_clash(for_known_matches(books), held, gap)
@@ -99,23 +101,27 @@ def booking_serial_replay(
     """
     inputs = Warehouse(spark, source)
     db = inputs.branch(target)
-    feed, progress = unseen_requests(inputs.read("booking_requests"), db)
+    replay_requests(db, inputs.read("booking_requests"), gap)
+    return db.read("request_outcomes")
+
+
+def replay_requests(db: Warehouse, feed: DataFrame, gap: timedelta = CLASH_GAP) -> None:
+    """Decide the requests that ``db`` has not seen, and commit bookings, places and outcomes."""
+    feed, progress = unseen_requests(feed, db)
+    if not progress and db.has("request_outcomes"):
+        return
     requests, held = with_context(distinct_requests(feed), db, gap)
     held = held.withColumn("places", F.lit(1))
     replay = admission.Replay(for_known_matches(requests), held, Rules(gap, capacity=True))
-
-    changes, places = replay.net_changes(), F.col("places")
-    kept = join_skewed(db.read("matches_players"), changes.where(places < 0), PAIR, "left_anti")
     offers = recount_places(db.read("match_offer"), db.read("stadiums"), replay.touched_counts())
     db.commit(
         replace={
-            "matches_players": kept.union(changes.where(places > 0).select(*PAIR)),
+            "matches_players": after_changes(db.read("matches_players"), replay.net_changes()),
             "match_offer": offers.drop("touched"),
         },
         append={"request_outcomes": replay.outcomes().union(unknown_matches(requests))},
         marks=progress,
     )
-    return db.read("request_outcomes")
 
 
 class BatchVerdict(NamedTuple):
@@ -147,12 +153,12 @@ def booking_batch_all_or_nothing(
 ) -> DataFrame:
     """Submit all requests to book as one batch, then again without the first attempt's offenders.
 
-    Each attempt works on its own copy of the tables, under ``target``. Returns a line for each.
+    Each attempt works on a new copy of the tables, under ``target``. Returns a line for each.
     """
     inputs = Warehouse(spark, source)
     batch, lines = distinct_books(inputs.read("booking_requests")), []
     for attempt in (1, 2):
-        db = inputs.branch(target and f"{target}/attempt-{attempt}")
+        db = inputs.branch(target and f"{target}/attempt-{attempt}", afresh=True)
         batch, offenders, committed = insert_batch(db, batch, gap)
         stored = db.read("matches_players").select(F.lit(True).alias("stored"))
         lines.append(

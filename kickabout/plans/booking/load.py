@@ -26,7 +26,7 @@ from kickabout.operators.integrity import (
 from kickabout.operators.joins import flag_members, not_in
 from kickabout.operators.registration import late_claimants, without_taken_values
 from kickabout.operators.rewrite import with_defaults
-from kickabout.plans.booking.feed import LAST_APPLIED
+from kickabout.plans.booking.feed import FEED_MARKS, LOADED_AT
 from kickabout.session import concurrently
 from kickabout.settings import current_time
 from kickabout.sources import catalog
@@ -45,6 +45,17 @@ BOOKING_TABLES = (
     catalog.MEDIA,
 )
 
+# What jobs have recorded about their changes to the booking tables. A load undoes those changes.
+RECORDS_OF_CHANGES = (
+    *("accepted_requests", "refused_requests", "request_outcomes", "batch_offenders"),
+    *("uncounted_matches", "renumbered_bookings", "refused_changes"),
+    *("match_history", "unattached_history", "last_archived_offers", "blocked_offers"),
+    *("deleted_players", "blocked_players", "player_id_map", "renumbered_rows"),
+    *("seen_requests", "redelivered_requests", "late_requests"),
+    *("admission_outcomes", "admitted_capacity", "live_capacity"),
+    *("clash_decisions", "capacity_decisions"),
+)
+
 
 def booking_database_load(
     spark: SparkSession,
@@ -60,7 +71,8 @@ def booking_database_load(
     to it. Of rows that share a unique value, only the one with the lowest id can load. Rejected
     rows go to ``<table>_rejected`` with their violations. Offers without places get their
     stadium's capacity, and loaded players are logged. One commit replaces all of these tables,
-    and winds the request feed back to where the raw tables stand.
+    and winds the request feed, the history and the other ``RECORDS_OF_CHANGES`` back to where the
+    source stands.
     """
     now = now or current_time()
     raw = Warehouse(spark, source)
@@ -87,22 +99,27 @@ def booking_database_load(
             written.update(halves)
         order.done(*ready)
     log = player_log_entries(db.read(written["players"]), instant(now))
-    db.commit(replace={**written, "player_log": log}, marks={LAST_APPLIED: raw.mark(LAST_APPLIED)})
-    return _load_report(db, [table.name for table in tables])
+    records = {name: raw.stored(name) for name in RECORDS_OF_CHANGES if raw.has(name)}
+    db.commit(
+        replace={**written, **records, "player_log": log},
+        drop=filter(db.has, RECORDS_OF_CHANGES),
+        marks={name: raw.mark(name) for name in FEED_MARKS} | {LOADED_AT: db.version + 1},
+    )
+    return _load_report(raw, db, [table.name for table in tables])
 
 
-def _load_report(db: Warehouse, names: Sequence[str]) -> DataFrame:
+def _load_report(raw: Warehouse, db: Warehouse, names: Sequence[str]) -> DataFrame:
     def line(name: str) -> Column:
-        loaded, rejected = F.col(name), F.col(f"{name}_rejected")
         return F.struct(
             F.lit(name).alias("table_name"),
-            (loaded + rejected).alias("rows_in"),
-            loaded.alias("rows_loaded"),
-            rejected.alias("rows_rejected"),
+            F.col(f"{name}_raw").alias("rows_in"),
+            F.col(name).alias("rows_loaded"),
+            F.col(f"{name}_rejected").alias("rows_rejected"),
         )
 
     stored = [*names, *(f"{name}_rejected" for name in names)]
-    sizes = row_counts({name: db.read(name) for name in stored})
+    inputs = {f"{name}_raw": raw.read(name) for name in names}
+    sizes = row_counts(inputs | {name: db.read(name) for name in stored})
     return sizes.select(F.inline(F.array(*map(line, names))))
 
 

@@ -13,9 +13,9 @@ A job that stops before publishing has changed nothing.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -30,51 +30,52 @@ from kickabout.sources.catalog import TABLES
 from kickabout.sources.files import Location
 from kickabout.sources.scratch import fresh_folder
 
-COMPACTION_FAN_IN = 16
-
-
-class Piece(NamedTuple):
-    """A folder of Parquet files, and how many writes were merged to make it."""
-
-    path: str
-    writes: int = 1
+# The integer column by which ``Partitions`` are written. It is not part of the table.
+PART = "_part"
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that are on disk. With a ``key``, a row of a later piece replaces earlier ones."""
+    """Rows that are on disk, in folders of Parquet files."""
 
     schema: StructType
-    pieces: tuple[Piece, ...]
-    key: tuple[str, ...] = ()
+    folders: tuple[str, ...]
 
     def select(self, *columns: str) -> "Stored":
         """Expose only some of the columns, without writing anything."""
-        return Stored(StructType([self.schema[name] for name in columns]), self.pieces, self.key)
+        return Stored(StructType([self.schema[name] for name in columns]), self.folders)
 
     def followed_by(self, later: "Stored") -> "Stored":
         ours, theirs = self.schema.simpleString(), later.schema.simpleString()
         if ours != theirs:
             raise ValueError(f"cannot append rows of {theirs} to a table of {ours}")
-        return Stored(self.schema, self.pieces + later.pieces, self.key)
+        return Stored(self.schema, self.folders + later.folders)
+
+    def is_partitioned(self) -> bool:
+        return all(f"/{PART}=" in folder for folder in self.folders)
+
+    def partitions(self, parts: Collection[int], chosen: bool = True) -> "Stored":
+        """Keep the folders of some partitions, or with ``chosen=False`` all the others."""
+        names = {f"{PART}={part}" for part in parts}
+        kept = (each for each in self.folders if (each.rpartition("/")[2] in names) == chosen)
+        return Stored(self.schema, tuple(kept))
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "pieces": self.pieces, "key": self.key}
+        return {"schema": self.schema.jsonValue(), "folders": self.folders}
 
     @classmethod
     def from_json(cls, entry: dict) -> "Stored":
-        pieces = tuple(Piece(*piece) for piece in entry["pieces"])
-        return cls(StructType.fromJson(entry["schema"]), pieces, tuple(entry["key"]))
+        return cls(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
 
 
-class Upsert(NamedTuple):
-    """Rows that, when appended, replace the table's earlier rows of the same key."""
+class Partitions(NamedTuple):
+    """Rows with a column ``PART``. They replace only the partitions ``parts``, if that is given."""
 
     rows: DataFrame
-    key: Sequence[str]
+    parts: Collection[int] | None = None
 
 
-Rows = DataFrame | Upsert | Stored
+Rows = DataFrame | Partitions | Stored
 
 
 class Warehouse:
@@ -89,14 +90,14 @@ class Warehouse:
         else:
             self._state = {"raw": str(self.root), "tables": {}, "marks": {}}
 
-    def branch(self, target: str | None = None) -> "Warehouse":
+    def branch(self, target: str | None = None, *, afresh: bool = False) -> "Warehouse":
         """Open ``target`` for writing, or a new folder in the shared scratch space.
 
-        A target without commits starts as a copy of this warehouse. The copy points at this
-        warehouse's files instead of duplicating them, so those must stay where they are.
+        A target without commits, or one that is opened ``afresh``, starts as a copy of this
+        warehouse. The copy points at this one's files, so those must stay where they are.
         """
         other = Warehouse(self.spark, target or fresh_folder(self.spark, "warehouse"))
-        if not other.version:
+        if afresh or not other.version:
             other._state = self._state
         return other
 
@@ -119,16 +120,10 @@ class Warehouse:
     def read(self, table: str | Stored) -> DataFrame:
         """Read a table by name, or rows that are written but not yet committed."""
         stored = self.stored(table) if isinstance(table, str) else table
-        reader = self.spark.read.schema(stored.schema)
-        if not stored.key or len(stored.pieces) == 1:
-            return reader.parquet(*(piece.path for piece in stored.pieces))
-        versions = [
-            reader.parquet(piece.path).withColumn("_piece", F.lit(number))
-            for number, piece in enumerate(stored.pieces)
-        ]
-        names = stored.schema.names
-        latest = [F.max_by(name, "_piece").alias(name) for name in names if name not in stored.key]
-        return reduce(DataFrame.union, versions).groupBy(*stored.key).agg(*latest).select(*names)
+        if not stored.folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored.schema)
+            return self.spark.range(0).select(*nulls)
+        return self.spark.read.schema(stored.schema).parquet(*stored.folders)
 
     def new_folder(self) -> str:
         return f"{self.root}/data/{uuid4().hex}"
@@ -137,10 +132,13 @@ class Warehouse:
         """Write rows for a later commit, unless they are on disk already."""
         if isinstance(rows, Stored):
             return rows
-        df, key = rows if isinstance(rows, Upsert) else (rows, ())
         path = self.new_folder()
-        df.write.parquet(path)
-        return Stored(df.schema, (Piece(path),), tuple(key))
+        if isinstance(rows, DataFrame):
+            rows.write.parquet(path)
+            return Stored(rows.schema, (path,))
+        rows.rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        folders = (each for each in Location(self.spark, path).children() if f"/{PART}=" in each)
+        return Stored(rows.rows.drop(PART).schema, tuple(folders))
 
     def write_all(self, tables: Mapping[str, Rows]) -> dict[str, Stored]:
         """Write several tables side by side."""
@@ -154,7 +152,7 @@ class Warehouse:
         halves = [f"{path}/_passed=true", f"{path}/_passed=false"]
         for half in halves:
             Location(self.spark, half).make_folder()
-        passed, failed = (Stored(df.schema, (Piece(half),)) for half in halves)
+        passed, failed = (Stored(df.schema, (half,)) for half in halves)
         return passed, failed
 
     def commit(
@@ -166,11 +164,11 @@ class Warehouse:
         marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish changes to any number of tables at once. Appending creates an absent table."""
-        append = append or {}
+        replace, append = replace or {}, append or {}
         tables = {**self._state["tables"], **dict.fromkeys(drop)}
-        for name, rows in self.write_all({**(replace or {}), **append}).items():
-            earlier = self._find(name) if name in append else None
-            tables[name] = (earlier.followed_by(rows) if earlier else rows).to_json()
+        for name, rows in self.write_all({**replace, **append}).items():
+            kept = self._find(name) if name in append else self._spared(name, replace[name])
+            tables[name] = (kept.followed_by(rows) if kept else rows).to_json()
         state = {**self._state, "tables": tables, "marks": self._state["marks"] | dict(marks or {})}
         try:
             self._commit_file(self.version + 1).create_text(json.dumps(state))
@@ -184,33 +182,24 @@ class Warehouse:
         self.commit(replace={name: df})
         return self.read(name)
 
-    def compact(self, name: str, fan_in: int = COMPACTION_FAN_IN) -> None:
-        """Merge a table's newest pieces once ``fan_in`` of one generation have piled up.
-
-        Older, larger pieces are left alone, so a row is rewritten only a few times in its life.
-        """
-        stored = self.stored(name)
-        older, newest = stored.pieces[:-fan_in], stored.pieces[-fan_in:]
-        if len(newest) < fan_in or newest[0].writes != newest[-1].writes:
-            return
-        rows = self.read(Stored(stored.schema, newest, stored.key)).hint("rebalance")
-        merged = Piece(self.write(rows).pieces[0].path, fan_in * newest[0].writes)
-        self.commit(replace={name: Stored(stored.schema, (*older, merged), stored.key)})
-        self.compact(name, fan_in)
-
     def unused_folders(self) -> list[str]:
         """List the written folders that the current state does not need, for housekeeping."""
         data, in_use = self.root / "data", json.dumps(self._state)
         folders = data.children() if data.exists() else []
         return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
 
+    def _spared(self, name: str, replacement: Rows) -> Stored | None:
+        if isinstance(replacement, Partitions) and replacement.parts is not None and self.has(name):
+            return self.stored(name).partitions(replacement.parts, chosen=False)
+        return None
+
     def _find(self, name: str) -> Stored | None:
         if name in self._state["tables"]:
             entry = self._state["tables"][name]
             return entry and Stored.from_json(entry)
         raw = f"{self._state['raw']}/{name}.parquet"
         if name in TABLES and Location(self.spark, raw).exists():
-            return Stored(TABLES[name].schema, (Piece(raw, writes=0),))
+            return Stored(TABLES[name].schema, (raw,))
         return None
 
     def _commit_file(self, version: int) -> Location:

@@ -1,16 +1,20 @@
-"""The booking rules, applied with the batch operators to the request feed as it arrives."""
+"""The booking rules, applied with the batch operators to the request feed as it arrives.
+
+Each job stores the bookings that it accepts in ``matches_players`` and recounts the places of their
+offers. They are alternatives: a request is applied once, by whichever job meets it first.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kickabout.operators.admission import Replay
-from kickabout.operators.bookings import PAIR, touched_counts, trace_changes
+from kickabout.operators.bookings import PAIR, net_changes, touched_counts, trace_changes
 from kickabout.operators.leases import Rules
 from kickabout.settings import CLASH_GAP
-from kickabout.sources.warehouse import Upsert, Warehouse
+from kickabout.sources.scratch import materialize
+from kickabout.sources.warehouse import Warehouse
 from kickabout.streaming.feed import Arrivals, Effects, follow_feed
 from kickabout.streaming.runner import Trigger
 
@@ -25,30 +29,21 @@ def admit_bookings(
 
     def decide(new: Arrivals) -> Effects:
         replay = Replay(new.requests, new.held_by(*PAIR), Rules(gap, capacity=True))
-        tables = {
-            "admission_outcomes": replay.outcomes().union(new.unknown),
-            "admitted_capacity": _free_places(replay.touched_counts(), new),
-        }
-        return Effects(tables, replay.net_changes())
+        return _effects(replay, admission_outcomes=replay.outcomes().union(new.unknown))
 
-    return follow_feed(feed, db, "admission", decide, trigger, reach=gap)
+    return follow_feed(
+        feed, db, "admission", decide, trigger, reach=gap, counts_table="admitted_capacity"
+    )
 
 
 def track_capacity(feed: DataFrame, db: Warehouse, trigger: Trigger = None) -> StreamingQuery:
     """Apply every request, and upsert the matches that it changed into ``live_capacity``."""
-    places, added = F.col("places"), F.col("added")
 
     def decide(new: Arrivals) -> Effects:
-        pairs = new.held_by("match_id").groupBy(*PAIR, "start_time")
-        held = pairs.agg(F.sum(places).alias("places")).where(places > 0)
-        trace = trace_changes(held, new.requests.withColumn("places", F.lit(1)))
-        lasting = trace.where(added != F.col("removed"))
-        return Effects(
-            {"live_capacity": _free_places(touched_counts(trace, places), new)},
-            lasting.withColumn("places", F.when(added, places).otherwise(-places)),
-        )
+        trace = materialize(trace_changes(new.held_by("match_id").drop("places"), new.requests))
+        return Effects(net_changes(trace), touched_counts(trace), {})
 
-    return follow_feed(feed, db, "live_capacity", decide, trigger)
+    return follow_feed(feed, db, "live_capacity", decide, trigger, counts_table="live_capacity")
 
 
 def guard_against_clashes(
@@ -59,7 +54,7 @@ def guard_against_clashes(
     def decide(new: Arrivals) -> Effects:
         replay = Replay(new.requests, new.held_by("player_id"), Rules(gap, capacity=False))
         decisions = replay.decisions().select("seq", "player_id", "match_id", "accepted")
-        return Effects({"clash_decisions": decisions}, replay.net_changes())
+        return _effects(replay, clash_decisions=decisions)
 
     return follow_feed(feed, db, "clash_guard", decide, trigger, reach=gap)
 
@@ -69,12 +64,10 @@ def guard_capacity(feed: DataFrame, db: Warehouse, trigger: Trigger = None) -> S
 
     def decide(new: Arrivals) -> Effects:
         replay = Replay(new.requests, new.held_by("match_id"), Rules(gap=None, capacity=True))
-        return Effects({"capacity_decisions": replay.decisions_with_taken()}, replay.net_changes())
+        return _effects(replay, capacity_decisions=replay.decisions_with_taken())
 
     return follow_feed(feed, db, "capacity_guard", decide, trigger)
 
 
-def _free_places(counts: DataFrame, new: Arrivals) -> Upsert:
-    matches = counts.join(new.requests.select("match_id", "capacity").distinct(), "match_id")
-    left = (F.col("capacity") - F.col("booked")).alias("places_left")
-    return Upsert(matches.select("match_id", "booked", left), ["match_id"])
+def _effects(replay: Replay, **decisions: DataFrame) -> Effects:
+    return Effects(replay.net_changes(), replay.touched_counts(), decisions)

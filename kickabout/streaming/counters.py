@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickabout.functions.clock import day_number
 from kickabout.operators.bookings import as_matches, is_book, is_cancel
 from kickabout.operators.friends import FRIENDS, as_user_pairs, friendships
-from kickabout.sources.scratch import materialize
-from kickabout.sources.warehouse import Upsert, Warehouse
-from kickabout.streaming.runner import Changes, Trigger, start
+from kickabout.sources.scratch import materialize, materialize_measured
+from kickabout.sources.warehouse import PART, Partitions, Warehouse
+from kickabout.streaming.runner import Changes, Trigger, start, upsert
+
+# The pairs of friends are stored in this many partitions, by a hash.
+_FRIEND_PARTITIONS = 16
 
 
 def count_friend_messages(
@@ -21,7 +25,7 @@ def count_friend_messages(
 
     Messages are counted before they meet the friendships, so a busy pair joins as a single row.
     """
-    friends = materialize(friendships(db.read("friend_requests")))
+    table, friends = "friend_message_counts", materialize(friendships(db.read("friend_requests")))
     totals = (
         as_user_pairs(messages, "from_user_id", "to_user_id")
         .groupBy(*FRIENDS)
@@ -29,9 +33,11 @@ def count_friend_messages(
     )
 
     def handle(changed: DataFrame) -> Changes:
-        return Changes({"friend_message_counts": Upsert(changed.join(friends, FRIENDS), FRIENDS)})
+        part = F.pmod(F.hash(*FRIENDS), F.lit(_FRIEND_PARTITIONS))
+        rows, seen = materialize_measured(changed.join(friends, FRIENDS), parts=F.collect_set(part))
+        return Changes(replace={table: upsert(db, table, rows, FRIENDS, part, seen["parts"])})
 
-    return start(totals, db, "friend_message_counts", handle, trigger, stateful=True)
+    return start(totals, db, table, handle, trigger, stateful=True)
 
 
 def count_daily_demand(
@@ -41,7 +47,8 @@ def count_daily_demand(
 
     The stream's state remembers every request, so it counts once however late it is resent. That
     state is an aggregation, of the first and last batch that brought the request. Unlike
-    ``dropDuplicates``, it combines a flood of copies before the shuffle.
+    ``dropDuplicates``, it combines a flood of copies before the shuffle. The table is partitioned
+    by day, and a micro-batch reads and replaces only the days that it names.
     """
     key = ["stadium_id", "day"]
     first_deliveries = (
@@ -53,17 +60,17 @@ def count_daily_demand(
     )
 
     def handle(batch: DataFrame) -> Changes:
-        added = (
+        added, seen = materialize_measured(
             batch.groupBy("match_id", "day")
             .agg(F.count_if(is_book()).alias("books"), F.count_if(is_cancel()).alias("cancels"))
             .join(as_matches(db.read("match_offer")), "match_id")
-            .select(*key, "books", "cancels")
+            .select(*key, "books", "cancels"),
+            days=F.collect_set(day_number("day")),
         )
         if db.has("daily_demand"):
-            stored = db.read("daily_demand")
-            same_key = [stored[name].eqNullSafe(added[name]) for name in key]
-            added = added.union(stored.join(added, same_key, "left_semi"))
+            added = added.union(db.read(db.stored("daily_demand").partitions(seen["days"])))
         totals = added.groupBy(*key).agg(*(F.sum(op).alias(op) for op in ("books", "cancels")))
-        return Changes({"daily_demand": Upsert(totals, key)})
+        days = Partitions(totals.withColumn(PART, day_number("day")), seen["days"])
+        return Changes(replace={"daily_demand": days})
 
     return start(first_deliveries, db, "daily_demand", handle, trigger, stateful=True)

@@ -1,14 +1,16 @@
-"""Following the request feed in seq order, with a ledger of who holds what.
+"""Following the request feed in seq order, on the live bookings and offers.
 
 Who holds what is as large as the bookings table and has hot keys, so it is not kept as one state
-value per player or match. It is a table of signed ``places`` per pair: seeded once from the
-bookings, grouped by the day of play, and from then on only appended to. A micro-batch reads just
-the days that it touches.
+value per player or match: the state is that table itself. A stream first partitions bookings and
+offers by the week of play. A micro-batch then reads and replaces only the weeks that it touches,
+however long the history is, and what it accepts shows in the schedule and the squads at once.
 
-A row whose seq is not above all those of earlier batches is a redelivery, or out of order. It is
-not applied, but kept in ``stale_requests``.
+A request whose seq is not above all those applied before cannot be applied. If it has been seen,
+it is a harmless copy and goes to ``redelivered_requests``. Otherwise the feed was out of order: the
+request goes to ``late_requests``, and a warning is logged.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from datetime import timedelta
@@ -18,42 +20,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickabout.functions.clock import day_number
 from kickabout.operators.admission import for_known_matches, unknown_matches
 from kickabout.operators.bookings import (
     PAIR,
+    after_changes,
     as_matches,
     distinct_requests,
+    recount_places,
     with_capacity,
     with_match,
 )
-from kickabout.operators.joins import in_all, in_any
+from kickabout.operators.joins import flag_members, in_all, in_any
 from kickabout.operators.skew import join_skewed
+from kickabout.plans.booking.feed import (
+    COMPLETE_THROUGH,
+    LAST_APPLIED,
+    LOADED_AT,
+    require_all_cancels_applied,
+)
 from kickabout.sources.scratch import materialize_measured
-from kickabout.sources.warehouse import Rows, Warehouse
-from kickabout.streaming.runner import Changes, Trigger, start
+from kickabout.sources.warehouse import PART, Partitions, Rows, Warehouse
+from kickabout.streaming.runner import Changes, Trigger, start, upsert
+
+log = logging.getLogger(__name__)
 
-_ENTRY = [*PAIR, "start_time", "places"]
+_SEEN = "seen_requests"
+_DAYS_PER_PARTITION = 7
 
 
 class Arrivals(NamedTuple):
-    """A micro-batch's new requests, for known and for unknown matches, and the ledger near them."""
+    """A micro-batch's new requests, for known and unknown matches, and the bookings near them."""
 
     requests: DataFrame
     unknown: DataFrame
-    ledger: DataFrame
+    bookings: DataFrame
 
     def held_by(self, *keys: str) -> DataFrame:
-        """Return the ledger rows that have one of ``keys`` in common with a request."""
+        """Return the bookings that have one of ``keys`` in common with a request."""
+        held = self.bookings.withColumn("places", F.lit(1))
         if len(keys) == 1:
-            return in_all(self.ledger, *keys, [self.requests.select(*keys)])
-        return in_any(self.ledger, {key: self.requests.select(key) for key in keys})
+            return in_all(held, *keys, [self.requests.select(*keys)])
+        return in_any(held, {key: self.requests.select(key) for key in keys})
 
 
 class Effects(NamedTuple):
-    """What a micro-batch appends to a job's own tables, and to the ledger."""
+    """The bookings gained and lost, the new (match_id, booked), and rows to append by table."""
 
-    tables: Mapping[str, Rows]
-    entries: DataFrame
+    changes: DataFrame
+    counts: DataFrame
+    decisions: Mapping[str, Rows]
 
 
 def follow_feed(
@@ -62,40 +78,94 @@ def follow_feed(
     name: str,
     decide: Callable[[Arrivals], Effects],
     trigger: Trigger = None,
+    *,
     reach: timedelta = timedelta(0),
+    counts_table: str | None = None,
 ) -> StreamingQuery:
-    """Commit what ``decide`` makes of each batch; it sees the ledger within ``reach`` of it."""
-    ledger, last_seq = f"{name}_ledger", f"{name}.last_seq"
-    if not db.has(ledger):
-        bookings = with_match(db.read("matches_players"), db.read("match_offer"))
-        opening = _dated(bookings.withColumn("places", F.lit(1).cast("long")))
-        db.commit(replace={ledger: opening.hint("rebalance", "day").sortWithinPartitions("day")})
+    """Commit what ``decide`` makes of each batch; it sees the bookings within ``reach`` of it.
+
+    The matches that changed are also upserted into ``counts_table``, if that is given.
+    """
+    require_all_cancels_applied(db)
+    _partition_by_week(db)
     margin = math.ceil(reach / timedelta(days=1))
 
     def handle(batch: DataFrame) -> Changes:
-        applied, stale = db.mark(last_seq), {}
-        if applied is not None:
-            stale = {"stale_requests": batch.where(F.col("seq") <= applied)}
-            batch = batch.where(F.col("seq") > applied)
-        offers = in_all(db.read("match_offer"), "id", [batch.select("match_id").distinct()])
+        applied, seq = db.mark(LAST_APPLIED), F.col("seq")
+        is_new = F.lit(True) if applied is None else seq > applied
+        offers = in_all(db.read("match_offer"), "id", [batch.select("match_id")])
         matches = with_capacity(as_matches(offers), db.read("stadiums")).drop("stadium_id")
-        requests, seen = materialize_measured(
+        arrived, seen = materialize_measured(
             join_skewed(distinct_requests(batch), matches, "match_id"),
-            last=F.max("seq"),
-            days=F.collect_set(_day()),
+            last=F.max(F.when(is_new, seq)),
+            oldest=F.min(F.when(~is_new, seq)),
+            days=F.collect_set(F.when(is_new & F.isnotnull("start_time"), day_number("start_time"))),
         )
-        days = {day + n for day in seen["days"] for n in range(-margin, margin + 1)}
-        nearby = db.read(ledger).where(F.col("day").isin(sorted(days))).select(*_ENTRY)
-        effects = decide(Arrivals(for_known_matches(requests), unknown_matches(requests), nearby))
-        progress = {} if seen["last"] is None else {last_seq: seen["last"]}
-        return Changes({**effects.tables, **stale, ledger: _dated(effects.entries)}, progress)
-
-    return start(feed, db, name, handle, trigger)
+        records = {_SEEN: arrived.select("seq")}
+        if seen["oldest"] is not None:
+            records |= _set_aside(db, arrived.where(~is_new), seen["oldest"])
 
-
-def _day() -> Column:
-    return F.unix_date(F.col("start_time").cast("date"))
-
-
-def _dated(entries: DataFrame) -> DataFrame:
-    return entries.select(*_ENTRY, _day().alias("day"))
+        requests, weeks = arrived.where(is_new), _weeks(seen["days"], 0)
+        nearby = _bookings_in(db, _weeks(seen["days"], margin))
+        effects = decide(Arrivals(for_known_matches(requests), unknown_matches(requests), nearby))
+        progress = {} if seen["last"] is None else {LAST_APPLIED: seen["last"]}
+        replaced = _new_weeks(db, weeks, effects, counts_table)
+        return Changes({**effects.decisions, **records}, replaced, progress)
+
+    return start(feed, db, f"{name}-{db.mark(LOADED_AT) or 0}", handle, trigger)
+
+
+def _partition_by_week(db: Warehouse) -> None:
+    if db.stored("matches_players").is_partitioned() and db.stored("match_offer").is_partitioned():
+        return
+    offers = db.read("match_offer")
+    bookings = join_skewed(db.read("matches_players"), as_matches(offers), "match_id")
+    db.commit(
+        replace={
+            "matches_players": Partitions(bookings.select(*PAIR, _week())),
+            "match_offer": Partitions(offers.select("*", _week())),
+        }
+    )
+
+
+def _new_weeks(
+    db: Warehouse, weeks: set[int], effects: Effects, counts_table: str | None
+) -> dict[str, Partitions]:
+    bookings = after_changes(_bookings_in(db, weeks), effects.changes)
+    offers = db.read(db.stored("match_offer").partitions(weeks))
+    recounted = recount_places(offers, db.read("stadiums"), effects.counts)
+    replaced = {
+        "matches_players": Partitions(bookings.select(*PAIR, _week()), weeks),
+        "match_offer": Partitions(recounted.select(*offers.columns, _week()), weeks),
+    }
+    if counts_table:
+        touched = as_matches(offers).join(effects.counts, "match_id")
+        left = (F.col("capacity") - F.col("booked")).alias("places_left")
+        rows = with_capacity(touched, db.read("stadiums"))
+        rows = rows.select("match_id", "booked", left, "start_time")
+        replaced[counts_table] = upsert(db, counts_table, rows, ["match_id"], _week(), weeks)
+    return replaced
+
+
+def _set_aside(db: Warehouse, stale: DataFrame, oldest: int) -> dict[str, Rows]:
+    """Tell the copies of requests that were seen before from the requests that come too late."""
+    seq = F.col("seq")
+    earlier = db.read(_SEEN).where(seq >= oldest) if db.has(_SEEN) else stale.select(seq).limit(0)
+    checked = flag_members(stale.select("seq", "op", *PAIR), "seq", earlier, "seen")
+    copies, late = db.write_split(checked, F.col("seen") | (seq <= db.mark(COMPLETE_THROUGH)))
+    if missed := db.read(late).count():
+        log.warning("%d requests came after later ones and were not applied", missed)
+    return {"redelivered_requests": copies, "late_requests": late}
+
+
+def _bookings_in(db: Warehouse, weeks: set[int]) -> DataFrame:
+    tables = (db.stored(name).partitions(weeks) for name in ("matches_players", "match_offer"))
+    return with_match(*map(db.read, tables)).drop("stadium_id")
+
+
+def _week() -> Column:
+    return F.floor(day_number("start_time") / _DAYS_PER_PARTITION).alias(PART)
+
+
+def _weeks(days: list[int], margin: int) -> set[int]:
+    return {(day + n) // _DAYS_PER_PARTITION for day in days for n in range(-margin, margin + 1)}

@@ -1,15 +1,15 @@
 """The file source and the exactly-once sink that all continuous jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kickabout.sources.schema import Table
 from kickabout.sources.scratch import materialize, scratch_scope
-from kickabout.sources.warehouse import Rows, Warehouse
+from kickabout.sources.warehouse import PART, Partitions, Rows, Warehouse
 
 Trigger = Mapping[str, Any] | None
 
@@ -23,12 +23,23 @@ _STATE_SETTINGS = {
 
 
 class Changes(NamedTuple):
-    """What a micro-batch appends to which table, and any progress marks that go with it."""
+    """What a micro-batch appends and replaces, by table, and any progress marks that go with it."""
 
-    append: Mapping[str, Rows]
+    append: Mapping[str, Rows] | None = None
+    replace: Mapping[str, Rows] | None = None
     marks: Mapping[str, Any] | None = None
 
 
+def upsert(
+    db: Warehouse, table: str, rows: DataFrame, key: list[str], part: Column, parts: Collection[int]
+) -> Partitions:
+    """Put ``rows`` in place of those with their ``key``, touching only the partitions ``parts``."""
+    if db.has(table):
+        stored = db.read(db.stored(table).partitions(parts))
+        rows = rows.unionByName(stored.join(rows, key, "left_anti"))
+    return Partitions(rows.withColumn(PART, part), parts)
+
+
 def read_stream(
     spark: SparkSession, path: str, table: Table, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
@@ -66,9 +77,7 @@ def start(
                 return
             changes = handle(batch)
             marks = {**(changes.marks or {}), last_batch: [str(db.root), number]}
-            db.commit(append=changes.append, marks=marks)
-        for table in changes.append:
-            db.compact(table)
+            db.commit(append=changes.append, replace=changes.replace, marks=marks)
 
     writer = (
         stream.writeStream.outputMode("update" if stateful else "append")

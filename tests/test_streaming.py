@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kickabout.operators.audit import AUDITED
+from kickabout.plans.booking.intake import booking_serial_replay
+from kickabout.plans.booking.reports import priced_schedule, upcoming_rosters
 from kickabout.plans.shop.products import audit_many_tables
 from kickabout.sources.catalog import TABLES
-from kickabout.sources.warehouse import COMPACTION_FAN_IN, Warehouse
+from kickabout.sources.warehouse import Warehouse
 from kickabout.streaming import bookings, counters, inserts
 from kickabout.streaming.runner import read_stream
 from tests.support import row_by_row
@@ -124,15 +126,21 @@ def free_places(tables, verdicts):
 
 def test_live_capacity_follows_bookings_and_cancels(tables, run):
     db = run(bookings.track_capacity, booking_requests=in_seq_order(tables["booking_requests"]))
-    verdicts, _ = row_by_row.replay(tables, clashes=False, capacity=False)
-    assert bag(db.read("live_capacity")) == free_places(tables, verdicts)
+    verdicts, final = row_by_row.replay(tables, clashes=False, capacity=False)
+    assert bag(db.read("live_capacity").drop("start_time")) == free_places(tables, verdicts)
+    assert bag(db.read("matches_players")) == final
 
 
-def test_both_rules_together_decide_like_one_request_at_a_time(tables, run):
+def test_both_rules_together_decide_like_one_request_at_a_time(tables, run, make_source, tmp_path):
     db = run(bookings.admit_bookings, booking_requests=in_seq_order(tables["booking_requests"]))
     verdicts, _ = row_by_row.replay(tables)
     assert bag(db.read("admission_outcomes")) == bag(verdict[:4] for verdict in verdicts)
-    assert bag(db.read("admitted_capacity")) == free_places(tables, verdicts)
+    assert bag(db.read("admitted_capacity").drop("start_time")) == free_places(tables, verdicts)
+
+    batch = str(tmp_path / "batch")
+    booking_serial_replay(db.spark, make_source(**tables), batch)
+    for report in (priced_schedule, upcoming_rosters):
+        assert bag(report(db.spark, str(db.root))) == bag(report(db.spark, batch))
 
 
 def test_the_clash_guard_decides_like_one_request_at_a_time(tables, run):
@@ -142,7 +150,9 @@ def test_the_clash_guard_decides_like_one_request_at_a_time(tables, run):
     assert bag(db.read("clash_decisions")) == bag(
         (v.seq, v.player, v.match, v.outcome == "accepted") for v in books
     )
-    assert db.read("stale_requests").count() >= 40
+    resent = {row[0] for row in deliveries[-1][:40] if row[1] in ("book", "cancel")}
+    assert resent <= {row[0] for row in rows_of(db.read("redelivered_requests"))}
+    assert db.read("late_requests").isEmpty()
 
 
 def test_the_capacity_guard_decides_like_one_request_at_a_time(tables, run):
@@ -166,12 +176,47 @@ def test_holdings_reach_across_midnight_and_across_empty_batches(tables, run):
     assert sorted(rows_of(db.read("clash_decisions"))) == [(1, 7, 2, False), (3, 7, 2, True)]
 
 
-def test_a_long_run_of_small_batches_is_compacted_and_loses_nothing(spark, tmp_path, target):
-    batches = COMPACTION_FAN_IN + 2
-    for number in range(batches):
+@pytest.mark.parametrize("tables", [ACROSS_MIDNIGHT])
+def test_a_request_that_comes_too_late_is_reported_apart_from_copies(tables, run, caplog):
+    first, second, third = ((seq, "book", 1, seq) for seq in (1, 2, 3))
+    db = run(bookings.track_capacity, booking_requests=[[first, third], [], [], [first, second]])
+    assert [row[:4] for row in rows_of(db.read("redelivered_requests"))] == [first]
+    assert [row[:4] for row in rows_of(db.read("late_requests"))] == [second]
+    assert "1 requests came after later ones" in caplog.text
+
+
+WEEKLY = {
+    "match_offer": [(week, 1, hours(24 * 7 * week)) for week in range(4)],
+    "matches_players": [(week, 7) for week in range(4)],
+}
+
+
+@pytest.mark.parametrize("tables", [WEEKLY])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(bookings.track_capacity, "matches_players"), (counters.count_daily_demand, "daily_demand")],
+)
+def test_a_batch_reads_and_replaces_only_the_partitions_that_it_names(
+    tables, run, monkeypatch, job, table
+):
+    widths, read = [], Warehouse.read
+
+    def noting_read(db, rows):
+        stored = db.stored(rows) if isinstance(rows, str) else rows
+        if db.has(table) and stored.schema.names == db.stored(table).schema.names:
+            widths.append(len(stored.folders))
+        return read(db, rows)
+
+    monkeypatch.setattr(Warehouse, "read", noting_read)
+    db = run(job, booking_requests=[[(week, "book", week, 8, hours(24 * week))] for week in range(4)])
+    assert widths and max(widths) <= 1
+    assert len({folder.rpartition("/")[0] for folder in db.stored(table).folders}) == 4
+
+
+def test_a_long_run_of_small_batches_loses_nothing(spark, tmp_path, target):
+    for number in range(18):
         write_rows(tmp_path / "inbox" / f"{number}.parquet", "players", [(number,)])
     one_file_each = read_stream(spark, str(tmp_path / "inbox"), TABLES["players"], 1)
     db = Warehouse(spark, target)
     inserts.log_new_players(one_file_each, db, {"availableNow": True}).awaitTermination()
-    assert bag(db.read("arrival_log").select("player_id")) == bag((n,) for n in range(batches))
-    assert len(db.stored("arrival_log").pieces) == 3
+    assert bag(db.read("arrival_log").select("player_id")) == bag((n,) for n in range(18))

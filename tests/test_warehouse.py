@@ -1,4 +1,4 @@
-"""Commits, branches, upserts and scratch space."""
+"""Commits, branches, partitions and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kickabout.errors import ConcurrentCommit, MissingTable
 from kickabout.session import concurrently
 from kickabout.sources.scratch import discard, materialize, scratch_scope, shared_folder
-from kickabout.sources.warehouse import Upsert, Warehouse
+from kickabout.sources.warehouse import PART, Partitions, Warehouse
 from tests.support.faults import Stopped, stop_at_commit
 from tests.support.tables import bag, frame, rows_of
 
@@ -82,15 +82,18 @@ def test_a_split_puts_unknown_verdicts_with_the_failed_rows(spark, target):
     assert bag(db.read(failed)) == bag([(0,), (None,)])
 
 
-def test_upserts_keep_the_latest_row_through_compaction(spark, target):
-    db, expected = Warehouse(spark, target), {}
-    for number, key in enumerate([1, None, 2, 1, None, 3, 1]):
-        expected[key] = None if number == 6 else number
-        rows = frame(spark, [(key, expected[key])], "key int, value int")
-        db.commit(append={"state": Upsert(rows, ["key"])})
-        db.compact("state", fan_in=2)
-        assert bag(db.read("state")) == bag(expected.items())
-    assert [piece.writes for piece in db.stored("state").pieces] == [4, 2, 1]
+def test_only_the_named_partitions_are_read_or_replaced(spark, target):
+    def rows(*values):
+        return frame(spark, values, f"value int, {PART} int")
+
+    db = Warehouse(spark, target)
+    db.commit(replace={"state": Partitions(rows((1, -1), (2, 1), (3, 11), (4, 12)))})
+    spared = db.read(db.stored("state").partitions([-1, 11]))
+    db.commit(replace={"state": Partitions(rows((5, 1), (6, 7)), [1, 7, 12])})
+    assert bag(Warehouse(spark, target).read("state")) == bag([(1,), (3,), (5,), (6,)])
+    assert bag(spared) == bag([(1,), (3,)])
+    assert set(spared.inputFiles()) < set(db.read("state").inputFiles())
+    assert db.read(db.stored("state").partitions([12])).dtypes == [("value", "int")]
 
 
 def test_only_materialized_results_can_be_discarded(spark, make_source):
