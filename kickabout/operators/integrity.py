@@ -8,10 +8,10 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from kickabout.errors import RuleViolation
-from kickabout.functions.clock import parse_dotted_date, parse_time_of_day
+from kickabout.functions.clock import parse_dotted_date, parse_dotted_time, parse_time_of_day
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.skew import detach, join_skewed
 from kickabout.sources.delimited import MALFORMED_LINE
@@ -81,6 +81,8 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
             return F.coalesce(value, parse_time_of_day(field.name))
         if field.type == DateType():
             return F.coalesce(value, parse_dotted_date(field.name))
+        if field.type == TimestampNTZType():
+            return F.coalesce(value, parse_dotted_time(field.name))
         return value
 
     raw = F.col("raw")

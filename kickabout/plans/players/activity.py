@@ -2,10 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickabout.functions.clock import within
+from kickabout.functions.clock import instant, within
 from kickabout.operators.aggregates import frequency
 from kickabout.operators.availability import earliest_bookable
 from kickabout.operators.bookings import occupancy, with_match
@@ -76,3 +76,34 @@ def next_bookable_offer(
         .join(open_matches, "match_id")
         .select("player_id", "match_id", "stadium_id", "start_time", "places_left")
     )
+
+
+def player_retention_cohorts(
+    spark: SparkSession, source: str, *, now: datetime | None = None
+) -> DataFrame:
+    """Group players by the week of their first match, and count who plays in each later week.
+
+    Weeks start on Monday and run up to that of ``now``, also where nobody played. Bookings are cut
+    down to one row per player and week first, which bounds the busiest player's window.
+    """
+    now = now or current_time()
+    db = Warehouse(spark, source)
+    start = F.col("start_time")
+    played = with_match(db.read("matches_players"), db.read("match_offer"), start <= instant(now))
+    weeks = played.select("player_id", F.trunc(start.cast("date"), "week").alias("week")).distinct()
+
+    def weeks_until(day: Column) -> Column:
+        return (F.datediff(day, "cohort_week") / 7).cast("int")
+
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("player_id")))
+    since = weeks_until(F.col("week")).alias("weeks_since")
+    by_week = F.map_from_entries(F.collect_list(F.struct("weeks_since", "players")))
+    size, active = F.col("by_week")[0], F.zeroifnull(F.col("by_week")[F.col("weeks_since")])
+    return (
+        frequency(cohorts, "cohort_week", since, name="players")
+        .groupBy("cohort_week")
+        .agg(by_week.alias("by_week"))
+        .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), weeks_until(F.lit(now.date())))))
+        .select("cohort_week", "weeks_since", size, active, active / size)
+        .toDF("cohort_week", "weeks_since", "cohort_size", "active_players", "retention")
+    )

@@ -11,7 +11,9 @@ from kickabout.functions.text import fold_case_and_accents
 from kickabout.operators.aggregates import calendar, frequency, union_all
 from kickabout.operators.ordering import number_rows
 from kickabout.operators.rewrite import keep_latest, update
+from kickabout.operators.skew import join_skewed
 from kickabout.settings import ADULT_AGE, current_time
+from kickabout.sources.scratch import materialize
 from kickabout.sources.views import define_view
 from kickabout.sources.warehouse import Warehouse
 
@@ -24,6 +26,31 @@ def distinct_first_names(spark: SparkSession, source: str) -> DataFrame:
     return number_rows(names, [F.desc_nulls_last("firstname")], "position")
 
 
+def names_and_emails_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
+    """List the names and emails in use whatever their case, and flag the emails that then repeat.
+
+    Each column's values are numbered in descending code point order, with null last.
+    """
+    players = Warehouse(spark, source).read("players")
+    groups = (
+        players.unpivot("id", ["firstname", "lastname", "email"], "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .groupBy("column_name", F.lower("spelling").alias("value"))
+        .agg(F.sum("n"), F.min("id"), F.count("spelling"))
+        .toDF("column_name", "value", "n_players", "first_id", "spellings")
+    )
+    lines = number_rows(groups, ["column_name", F.desc_nulls_last("value")], "line")
+    before = lines.groupBy("column_name").agg((F.min("line") - 1).alias("before"))
+    is_email = (F.col("column_name") == "email") & F.isnotnull("value")
+    return join_skewed(lines, materialize(before), "column_name").select(
+        "column_name",
+        (F.col("line") - F.col("before")).alias("position"),
+        *groups.columns[1:],
+        (is_email & (F.col("n_players") > 1)).alias("breaks_unique"),
+    )
+
+
 def homelands_ignoring_case_and_accents(spark: SparkSession, source: str) -> DataFrame:
     """Count profiles per country whatever the case or accents, under its commonest spelling."""
     spellings = frequency(Warehouse(spark, source).read("player_profiles"), "homeland", name="n")

@@ -20,6 +20,8 @@ CHANGED_TABLES = {
     "archive_and_purge": ["match_offer", "matches_players", "match_history", "blocked_offers"],
     "cascade_delete": ["match_offer", "matches_players", "blocked_offers"],
     "cascade_key_update": ["match_offer", "matches_players"],
+    "delete_and_renumber_players": ["players", "player_profiles", "matches_players"],
+    "player_activity_mart": ["player_activity"],
     "publish_booking_reports": ["schedule", "squads", "co_participants"],
     "flag_minors": ["player_profiles"],
     "keep_latest_profiles": ["player_profiles"],
