@@ -30,10 +30,6 @@ log = logging.getLogger(__name__)
 
 _MODEL = "turnout_model"
 _SLOT_SECONDS = 900
-
-# The scale is about linear up to this turnout, so that empty matches are no outliers either.
-_USUAL_TURNOUT = 5
-
 _LEVELS = {
     "turnout_by_size": ["capacity"],
     "turnout_by_hour": ["weekend", "hour"],
@@ -79,7 +75,7 @@ def match_turnout_forecast(
 
 def train_turnout(db: Warehouse, matches: DataFrame) -> None:
     """Fit the model to matches with ``capacity`` and ``booked``, and save it in the warehouse."""
-    label = F.log1p(F.col("booked") / _USUAL_TURNOUT).cast("decimal(10,8)")
+    label = F.log1p("booked").cast("decimal(10,8)")
     examples = _with_calendar(matches).withColumn("label", label)
     mean = float(examples.agg(F.avg("label")).first()[0] or 0)
     levels = db.write_all({name: label_sums(examples, keys) for name, keys in _LEVELS.items()})
@@ -96,7 +92,7 @@ def predict_turnout(db: Warehouse, matches: DataFrame) -> DataFrame:
     saved = db.mark(_MODEL)
     levels = {name: db.stored(name) for name in _LEVELS}
     described = _describe(db, _with_calendar(matches), levels, saved["mean"], training=False)
-    predicted = F.round(_USUAL_TURNOUT * F.expm1(F.greatest("prediction", F.lit(0.0))), DECIMALS)
+    predicted = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), DECIMALS)
     scored = LinearRegressionModel.load(saved["path"]).transform(described)
     return scored.select(*matches.columns, predicted.alias("predicted"))
 

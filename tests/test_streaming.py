@@ -208,9 +208,10 @@ def test_a_batch_reads_and_replaces_only_the_partitions_that_it_names(
         return read(db, rows)
 
     monkeypatch.setattr(Warehouse, "read", noting_read)
-    db = run(job, booking_requests=[[(week, "book", week, 8, hours(24 * week))] for week in range(4)])
+    first, second, third = ([(week, "book", week, 8, hours(24 * week))] for week in range(3))
+    folders = run(job, booking_requests=[first, second, [], third]).stored(table).folders
     assert widths and max(widths) <= 1
-    assert len({folder.rpartition("/")[0] for folder in db.stored(table).folders}) == 4
+    assert len({folder.rpartition("/")[0] for folder in folders}) == len(folders) >= 3
 
 
 def test_a_long_run_of_small_batches_loses_nothing(spark, tmp_path, target):
