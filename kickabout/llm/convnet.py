@@ -142,7 +142,7 @@ def _untrained(
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Return how far each bucket's share of label 1 is above the usual, if chance cannot explain it."""
+    """Return how far each bucket's share of label 1 is above the usual, unless that is chance."""
     usual = (totals + 1) / (totals.sum() + 2)
     expected = usual[:, None] * counts.sum(axis=0)
     deviance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)

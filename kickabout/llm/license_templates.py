@@ -29,7 +29,12 @@ _NAMES = {
 _LEAD_INS = ("under", "under the", "under the terms of the")
 
 # The elements of the Creative Commons licenses, their combinations, and the versions in use.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 _CC_VERSIONS = ("3.0", "4.0")
 

@@ -229,7 +229,8 @@ def _signed_windows(docs: DataFrame, sizes: list[WindowSize]) -> DataFrame:
                 yield from _sign_run(batch[first:last], own, in_use)
 
     hashed = docs.select(document_key().alias("key"), _word_hashes())
-    return hashed.mapInArrow(sign, StructType([hashed.schema["key"], *StructType.fromDDL(_WINDOWS)]))
+    windows = StructType([hashed.schema["key"], *StructType.fromDDL(_WINDOWS)])
+    return hashed.mapInArrow(sign, windows)
 
 
 def _sign_run(

@@ -22,7 +22,7 @@ from kickabout.llm.corpus import (
 )
 from kickabout.operators.aggregates import total
 from kickabout.operators.ordering import number_rows, running
-from kickabout.sources.scratch import discard, materialize, materialize_counted, materialize_measured
+from kickabout.sources.scratch import discard, materialize_counted, materialize_measured
 
 BUDGET_SHARE = 1.5
 MAX_PASSES = 2
@@ -32,7 +32,7 @@ _STRETCHES_PER_PARTITION = 16
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Return (source, weight), giving out ``cycle`` over and over in code point order, null last."""
+    """Return (source, weight), repeating ``cycle`` over the sources by code point, null last."""
     sources = docs.select("source").distinct()
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "number", start=0)
     weight = F.lit([float(weight) for weight in cycle])[(F.col("number") % len(cycle)).cast("int")]

@@ -66,7 +66,8 @@ class InvertedFiles:
         the distance from its later place to the end. So only the query's own files are read.
         """
         sizes = self._sizes[permutation]
-        postings = np.arange(sizes.sum()) + np.repeat(self._ends[permutation] - sizes.cumsum(), sizes)
+        shifts = self._ends[permutation] - sizes.cumsum()
+        postings = np.arange(sizes.sum()) + shifts.repeat(sizes)
         later = np.maximum(self._places[postings], np.repeat(np.arange(self._length), sizes))
         saved = np.bincount(self._rows[postings], self._length - later, self._vectors)
         farthest = self._length * (self._length + 1)
@@ -210,7 +211,7 @@ def _rerank(
 def _without_surplus_copies(
     ids: np.ndarray, vectors: np.ndarray, permutations: np.ndarray, copies: int
 ) -> tuple[np.ndarray, ...]:
-    """Keep the first ``copies`` of equal vectors: later ones lose every tie, and would fill rounds."""
+    """Keep the first ``copies`` of equal vectors; later ones lose every tie and fill up rounds."""
     _, kind = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     by_kind = kind.argsort(kind="stable")
     earlier_copies = np.arange(len(kind)) - kind[by_kind].searchsorted(kind[by_kind])
@@ -223,7 +224,7 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, length: int) -> D
     def permutation(batch: pa.Array) -> pa.Array:
         nearness = _unit_rows(_matrix(batch, pivots.shape[1]))
         parts = np.array_split(nearness, ceil(len(batch) / BLOCK_QUERIES) or 1)
-        nearest = [(-part @ pivots.T).argsort(axis=1)[:, :length].astype(np.int32) for part in parts]
+        nearest = [(-part @ pivots.T).argsort()[:, :length].astype(np.int32) for part in parts]
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * length
         return pa.ListArray.from_arrays(offsets, np.concatenate(nearest).ravel())
 

@@ -103,7 +103,8 @@ def cut_into_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
         return F.substring("ids", number * step + 1, F.lit(step))
 
     numbers = indices(F.ceil(F.octet_length("ids") / step).cast("int"))
-    pieces = tokens.select("doc_id", F.posexplode(F.transform(numbers, piece)).alias("piece", "ids"))
+    each_piece = F.posexplode(F.transform(numbers, piece)).alias("piece", "ids")
+    pieces = tokens.select("doc_id", each_piece)
     return pieces.select(
         "doc_id",
         "piece",

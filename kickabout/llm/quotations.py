@@ -28,6 +28,7 @@ CODE_FENCE = r"^ {0,3}(?:```|~~~)"
 # A line that introduces a quote, in English, German, French or Spanish.
 ATTRIBUTION = r"(?md)^(?=.*\b(?:wrote|writes|schrieb|a écrit|escribió)).*:[ \t\r]*\n(?=\s*+>)"
 
+_BETWEEN_TERMS = f"[^{TERM_CHARACTERS}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t\r]*+\n"
 
 # Each pass over the reply trees multiplies the distance that a step can see by this.
@@ -79,7 +80,7 @@ def passages(body: Column) -> Column:
     """
     pieces = F.array_union(F.split(body, _SENTENCE_BREAK), F.split(body, "\n"))
     plain = F.transform(
-        pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), f"[^{TERM_CHARACTERS}]+", " "))
+        pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), _BETWEEN_TERMS, " "))
     )
     return F.array_remove(F.array_distinct(plain), "")
 

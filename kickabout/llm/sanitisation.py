@@ -35,7 +35,12 @@ from kickabout.llm.identifiers import (
 )
 from kickabout.operators.aggregates import total
 from kickabout.operators.skew import join_skewed
-from kickabout.sources.scratch import discard, materialize, materialize_counted, materialize_measured
+from kickabout.sources.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 _WILDCARD = "*"
 

@@ -46,7 +46,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 class Ring:
-    """The chains of segments: ``masks[start, n]`` has the bits of n + 1, ``budgets[n]`` their share."""
+    """``masks[start, n]`` has the bits of a chain of n + 1 segments, ``budgets[n]`` its share."""
 
     def __init__(self, max_distance: int):
         self.max_distance = max_distance
@@ -57,7 +57,7 @@ class Ring:
         self.budgets = [length * max_distance // n for length in range(1, n + 1)]
 
     def viable(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Return the indices of the pairs, equal in segment ``starts``, whose chains are in budget."""
+        """Index the pairs, each equal in its segment of ``starts``, whose chains are in budget."""
         alive = np.arange(len(differences))
         for n in range(1, self.segments - 1):
             differing = np.bitwise_count(differences[alive] & self.masks[starts[alive], n])

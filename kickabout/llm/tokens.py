@@ -83,7 +83,7 @@ class DocumentEncoder:
     def encode(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Yield runs of documents in order: their doc ids, all their ids, and offsets into those."""
+        """Yield runs of documents in order: their doc ids, their tokens, and offsets into those."""
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = TextEncoder(state["definition"])

@@ -72,7 +72,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: Sample = Sample())
 
 
 def fit_network(docs: DataFrame, drawn: DataFrame, sample: Sample = Sample()) -> ConvNet:
-    """Fit on the texts of ``training_rows``; copies count once, and too many words thin the rows."""
+    """Fit on the texts of ``training_rows``, copies once; too many words thin out the rows."""
     examples, size = materialize_measured(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn.limit(sample.max_rows)), "doc_id")
@@ -85,7 +85,8 @@ def fit_network(docs: DataFrame, drawn: DataFrame, sample: Sample = Sample()) ->
     excess = max(size["rows"] / sample.max_rows, size["words"] / sample.max_words, 1)
     table = examples.where(F.col("draw") < _DRAWS / excess).toArrow().sort_by("draw")
     discard(examples)
-    return train(_documents(table["words"].combine_chunks()), table["label"].to_numpy(), sample.seed)
+    documents = _documents(table["words"].combine_chunks())
+    return train(documents, table["label"].to_numpy(), sample.seed)
 
 
 def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterable
 from functools import cache
 from importlib.resources import files
+from itertools import count, cycle
 
 import duckdb
 import numpy as np
@@ -51,7 +52,7 @@ def odd_documents() -> list[tuple]:
         prose("copied", 60),
         prose("copied", 60),
     ]
-    rows = [(n * 7 - 20, text, ["en", None][n % 2], ["a", None, "é"][n % 3]) for n, text in enumerate(texts)]
+    rows = list(zip(count(-20, 7), texts, cycle(["en", None]), cycle(["a", None, "é"])))
     repeated = (2**40, prose("repeated", 30), "en", "a")
     same_id = (2**40, prose("same id", 30), "en", "a")
     return [*rows, repeated, repeated, same_id, (None, prose("no id", 30), "de", "b"), (None,) * 4]

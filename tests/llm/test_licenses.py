@@ -56,7 +56,7 @@ def test_edited_copies_are_found_exactly_if_enough_of_them_is_left(spark):
 
 def test_matches_say_where_they_are_and_do_not_cross_documents(spark):
     both = "Under the GNU General Public License, version 2, or under the MIT License."
-    rows = [(100, both), (101, "all"), (102, "rights reserved"), (103, "all rights reserved " * 3000)]
+    rows = list(enumerate([both, "all", "rights reserved", "all rights reserved " * 3000], 100))
     found = rows_of(find_licenses(documents(spark, rows + odd_documents()).coalesce(1)))
     assert len(found) == len(rows + odd_documents())
     assert {row[0]: [tuple(m.values()) for m in row[2]] for row in found if row[1]} == {
@@ -79,10 +79,11 @@ def test_bands_miss_no_more_often_than_promised_at_the_worst_similarity():
 def test_the_query_names_the_notices_in_the_sample_corpus(spark, medium_folder):
     def named(text):
         plain = " ".join(re.findall(r"\w+", text.lower()))
-        found = (name for line, name in NOTICES.items() if re.sub(r"\W+", " ", line.lower()) in plain)
+        found = (NOTICES[line] for line in NOTICES if re.sub(r"\W+", " ", line.lower()) in plain)
         return ",".join(sorted(found))
 
-    expected = [(n, named(text)) for n, text in read_rows(medium_folder, "documents", "doc_id", "text")]
+    docs = read_rows(medium_folder, "documents", "doc_id", "text")
+    expected = [(n, named(text)) for n, text in docs]
     assert len({names for _, names in expected}) > 5
     assert bag(license_findings(spark, medium_folder).select("doc_id", "licenses")) == bag(expected)
 

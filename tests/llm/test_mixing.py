@@ -48,7 +48,8 @@ def test_every_source_comes_near_its_target(spark, medium_folder, make_corpus, t
 
 
 def test_the_queue_is_in_order_of_finish_time_and_fair_all_along(spark, configure):
-    rows = [(n, "w " * (1 + n % 9), None, "hot" if n % 3 else "abc"[n % 9 // 3]) for n in range(900)]
+    sources = ["hot" if n % 3 else "abc"[n % 9 // 3] for n in range(900)]
+    rows = [(n, "w " * (1 + n % 9), None, source) for n, source in enumerate(sources)]
 
     def queue_of(docs):
         queue = fair_queue(docs, cyclic_weights(docs, (3, 1, 2)))
@@ -71,7 +72,8 @@ def test_the_queue_is_in_order_of_finish_time_and_fair_all_along(spark, configur
 
 
 def test_given_weights_decide_and_a_source_without_one_gets_nothing(spark):
-    docs = documents(spark, [(n, "one two", None, ["a", "b", "c", None][n % 4]) for n in range(400)])
+    sources = ["a", "b", "c", None] * 100
+    docs = documents(spark, [(n, "one two", None, source) for n, source in enumerate(sources)])
     weights = frame(spark, [("a", 1), (None, 3), ("b", 0), ("z", 9)], "source string, weight int")
     queue = fair_queue(docs, weights, budget_share=0.25, max_passes=1)
     taken = words_taken(queue).groupBy("source").sum("taken")

@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from kickabout.llm.packing import OpenSequences, assemble_sequences, pack_documents
 from kickabout.llm.queries import packed_pieces
 from kickabout.llm.tokens import default_tokenizer_file
-from tests.llm.support import as_bytes, checksum, documents, odd_documents, prose, read_rows, token_ids
+from tests.llm.support import (
+    as_bytes,
+    checksum,
+    documents,
+    odd_documents,
+    prose,
+    read_rows,
+    token_ids,
+)
 from tests.support.tables import bag, rows_of
 
 

@@ -26,7 +26,8 @@ def test_signals_equal_their_sql(spark, small_folder, make_corpus, tables):
     texts += ["".join(rng.choices(["a ", "b ", "a\n", "\r\n", "#|", "é"], k=n)) for n in range(300)]
     folder = make_corpus(documents=list(enumerate(texts))) if tables == "odd" else small_folder
     verdicts = rows_of(quality_verdicts(spark, folder))
-    assert bag(row[:7] for row in verdicts) == bag(stated_rows(folder, "documents", "quality_signals"))
+    stated = stated_rows(folder, "documents", "quality_signals")
+    assert bag(row[:7] for row in verdicts) == bag(stated)
     assert not any(base_failed and kept for *_, base_failed, kept, _ in verdicts)
 
 
@@ -34,7 +35,8 @@ def test_p_values_are_the_exact_binomial_tail(spark):
     cases = [(0, 1), (0, 59), (1, 21), (3, 100), (20, 500), (21, 500), (180, 4000), (249, 5000)]
     table = frame(spark, [*cases, (5, 100), (0, 0), (499_950_000, 10**10)], "k bigint, n bigint")
     found = rows_of(table.select(binomial_p_value(F.col("k"), F.col("n"), 0.05)))
-    exact = [Fraction(sum(comb(n, j) * 19 ** (n - j) for j in range(k + 1)), 20**n) for k, n in cases]
+    ways = [sum(comb(n, j) * 19 ** (n - j) for j in range(k + 1)) for k, n in cases]
+    exact = [Fraction(count, 20**n) for count, (_, n) in zip(ways, cases)]
     assert [p for (p,) in found[:-1]] == pytest.approx([*map(float, exact), 1, 1], rel=1e-9)
     assert found[-1][0] == pytest.approx(0.01089, rel=1e-3)
 
@@ -79,6 +81,7 @@ def test_unseen_good_documents_stay_and_most_bad_ones_go(spark, medium_folder, m
     docs = read_rows(medium_folder, "documents", "doc_id", "text")
     verdicts = quality_verdicts(spark, make_corpus(documents=docs, labels=labels[::2]))
     kept = dict(rows_of(verdicts.where("NOT base_failed").select("doc_id", "kept")))
-    bad, good = ([kept[n] for n, its in labels[1::2] if its == label and n in kept] for label in (0, 1))
+    unseen = [(label, kept[n]) for n, label in labels[1::2] if n in kept]
+    bad, good = ([stays for label, stays in unseen if label == wanted] for wanted in (0, 1))
     assert sum(good) >= 0.98 * len(good)
     assert sum(bad) <= 0.1 * len(bad)

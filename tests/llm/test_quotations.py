@@ -20,7 +20,8 @@ def quoted(text):
 
 
 def test_levels_are_counted_outside_code_and_attributions_go(spark):
-    text = "Yes.\nOn Monday, Ann wrote:\n\n> Bo a écrit :\n>> a\n > > b\n>c\n```\n>>> 1\n```\nShe wrote:\nno"
+    quote = "On Monday, Ann wrote:\n\n> Bo a écrit :\n>> a\n > > b\n>c"
+    text = f"Yes.\n{quote}\n```\n>>> 1\n```\nShe wrote:\nno"
     ((blocks,),) = rows_of(spark.range(1).select(quote_blocks(F.lit(text))))
     assert [tuple(block.values()) for block in blocks] == [
         (0, "Yes.\n"),
@@ -33,7 +34,7 @@ def test_levels_are_counted_outside_code_and_attributions_go(spark):
 def test_each_level_is_linked_to_its_own_original(spark):
     texts = ["Shall we play?", "> shall we\n> PLAY\nAt six.", ">> Shall we play?\n> At six.\n> Huh"]
     messages = frame(spark, list(enumerate(texts)), "message int, text string")
-    parsed = messages.select("message", F.lit(1).alias("conv_id"), quote_blocks(F.col("text")).alias("blocks"))
+    parsed = messages.withColumns({"conv_id": F.lit(1), "blocks": quote_blocks(F.col("text"))})
     links = {row[:3] for row in rows_of(link_quotes(parsed))}
     assert links == {(1, 1, 0), (1, 1, None), (2, 2, 0), (2, 1, 1), (2, 1, None)}
 
@@ -88,4 +89,5 @@ def test_odd_messages_all_get_a_place(spark):
 def test_conversations_without_quotes_stay_as_they_are(spark, small_folder):
     columns = ("conv_id", "turn", "role", "text")
     result = reply_ordered_conversations(spark, small_folder).orderBy("conv_id", "position")
-    assert rows_of(result.select(*columns)) == sorted(read_rows(small_folder, "conversations", *columns))
+    given = read_rows(small_folder, "conversations", *columns)
+    assert rows_of(result.select(*columns)) == sorted(given)

@@ -58,7 +58,8 @@ def filler(first_id=1000):
 
 
 def texts_after(spark, rows, policy=Policy()):
-    result = dict(rows_of(sanitise(documents(spark, rows + filler()), policy).select("doc_id", "text")))
+    sanitised = sanitise(documents(spark, rows + filler()), policy)
+    result = dict(rows_of(sanitised.select("doc_id", "text")))
     assert all(result[doc_id] == text for doc_id, text in filler())
     return [result[doc_id] for doc_id, _ in rows]
 
@@ -72,7 +73,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark, medium_folder, make_
     for doc_id, text in read_rows(folder, "documents", "doc_id", "text"):
         spans = plain_spans(text)
         counts = (sum(span.startswith(kind) for span in spans) for kind in KINDS)
-        expected.append((doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), *spans))
+        digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, *spans))
 
     found = rows_of(personal_data(spark, folder))
     base = (re.findall(r"(?:email|ip|card|phone)[:\d]+", row[6]) for row in found)

@@ -40,7 +40,8 @@ def near_pairs(fingerprints, distance):
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_the_query_equals_comparing_all_pairs(spark, medium_folder, make_corpus, tables):
     folder = make_corpus(documents=odd_documents()) if tables == "odd" else medium_folder
-    docs = [(n, plain_fingerprint(text)) for n, text in read_rows(folder, "documents", "doc_id", "text")]
+    texts = read_rows(folder, "documents", "doc_id", "text")
+    docs = [(n, plain_fingerprint(text)) for n, text in texts]
     distinct = {fingerprint for _, fingerprint in docs}
     groups = groups_of(distinct, near_pairs(distinct, 3))
 
@@ -52,7 +53,9 @@ def test_the_query_equals_comparing_all_pairs(spark, medium_folder, make_corpus,
     )
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(3, 2048), (3, 24), (5, 64), (1, 4), (0, 1)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_limit"), [(3, 2048), (3, 24), (5, 64), (1, 4), (0, 1)]
+)
 def test_splitting_crowded_buckets_loses_no_link(spark, distance, bucket_limit):
     rng = random.Random(distance)
     centres = [0, -1, *(rng.getrandbits(63) for _ in range(3))]

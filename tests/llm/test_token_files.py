@@ -15,7 +15,15 @@ from kickabout.llm import simple8b
 from kickabout.llm.queries import stored_token_ids
 from kickabout.llm.token_files import Shard, read_token_files, write_token_files
 from kickabout.llm.tokens import TextEncoder, default_tokenizer_file
-from tests.llm.support import as_bytes, checksum, documents, odd_documents, prose, read_rows, token_ids
+from tests.llm.support import (
+    as_bytes,
+    checksum,
+    documents,
+    odd_documents,
+    prose,
+    read_rows,
+    token_ids,
+)
 from tests.support.tables import bag, rows_of
 
 EDGES = [0, *(2**bits + step for bits in (1, 8, 15, 20, 30, 32) for step in (-2, -1)), 2**20]

@@ -19,10 +19,10 @@ def is_held_out(doc_id):
 
 
 def insulting_corpus():
-    texts = [f"{prose(n, 15)} {'Snarfwit, grumbletoad!' * (n % 5 == 0)} {prose(-n, 9)}" for n in range(300)]
-    return [(100 + n, text) for n, text in enumerate(texts)], [
-        (100 + n, None, int(n % 5 == 0)) for n in range(300)
-    ]
+    insults = ["Snarfwit, grumbletoad!" * (n % 5 == 0) for n in range(300)]
+    texts = [f"{prose(n, 15)} {insult} {prose(-n, 9)}" for n, insult in enumerate(insults)]
+    labels = [(n, None, int(bool(insult))) for n, insult in enumerate(insults, 100)]
+    return list(enumerate(texts, 100)), labels
 
 
 def test_gradients_equal_finite_differences():
@@ -81,7 +81,12 @@ def test_an_insult_at_the_very_end_rejects_a_text_and_odd_rows_stay(spark):
 @pytest.mark.parametrize("bound", [{"max_rows": 50}, {"max_words": 1200}])
 def test_the_training_sample_is_bounded_but_every_document_is_scored(spark, monkeypatch, bound):
     seen = []
-    monkeypatch.setattr(toxicity, "train", lambda *args: seen.extend(args[0]) or convnet.train(*args))
+
+    def noting_train(examples, *arguments):
+        seen.extend(examples)
+        return convnet.train(examples, *arguments)
+
+    monkeypatch.setattr(toxicity, "train", noting_train)
     docs, labels = insulting_corpus()
     labels = frame(spark, labels, SCHEMAS["labels"])
     verdicts = toxicity.judge_toxicity(documents(spark, docs), labels, toxicity.Sample(**bound))
