@@ -100,7 +100,7 @@ def trace_changes(bookings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def net_changes(trace: DataFrame) -> DataFrame:
-    """Return the rows that a trace gained for good, with ``places`` 1, and those it lost, with -1."""
+    """Return the rows that a trace gained for good, with ``places`` 1, and lost, with -1."""
     lasting = trace.where(F.col("added") != F.col("removed"))
     return lasting.withColumn("places", F.when(F.col("added"), 1).otherwise(-1))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import total, union_all
-from kickabout.operators.joins import flag_members, in_all, not_in
+from kickabout.operators.joins import flag_members, in_all, not_in, reachable
 from kickabout.operators.scans import merge_linked, walk_outwards
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import (
@@ -194,16 +194,17 @@ def propagate_labels(edges: DataFrame) -> tuple[DataFrame, int]:
         if take_turns:
             first, second = (F.xxhash64(F.lit(passes), end) for end in ("source", "target"))
             movers = wishes.where(restless).select("source")
-            behind_a_mover = in_all(links.where(first < second), "source", [movers]).select("target")
+            behind_a_mover = reachable(movers, [links.where(first < second)])
             wishes = flag_members(wishes, "source", behind_a_mover, "waits")
             label = F.when(F.col("waits"), F.col("label")).otherwise(label)
         labels = wishes.select("source", label.alias("label"))
 
 
 def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Return each node's ``label``, the votes ``agreeing`` with it, and the ``wish`` of the most."""
+    """Return each node's ``label``, the votes ``agreeing`` with it, and the commonest ``wish``."""
     own = F.bool_or(F.col("source") == F.col("target")).alias("own")
-    votes = links.join(labels, "source").groupBy("target", "label").agg(F.count("*").alias("n"), own)
+    ballots = links.join(labels, "source")
+    votes = ballots.groupBy("target", "label").agg(F.count("*").alias("n"), own)
     return votes.groupBy(F.col("target").alias("source")).agg(
         F.max(F.when(F.col("own"), F.col("label"))).alias("label"),
         F.max(F.when(F.col("own"), F.col("n"))).alias("agreeing"),

@@ -142,7 +142,8 @@ class _Crowds:
         self._lists = materialize(
             self.bookings.where(~_is_busy())
             .groupBy("player_id")
-            .agg(in_time_order["match_id"].alias("list"), in_time_order["start_time"].alias("starts"))
+            .agg(in_time_order["match_id"], in_time_order["start_time"])
+            .toDF("player_id", "list", "starts")
         )
 
     def often_together(
@@ -175,7 +176,8 @@ class _Crowds:
             members = _combinations(self._lists, F.col("list"), size).select("player_id", "common")
             lowest = top_per_key(members, ["common"], ["player_id"], k + 1)
             lowest = lowest.withColumnRenamed("player_id", "partner_id")
-            found.append(join_skewed(not_in(members, "player_id", content), lowest, "common", "inner"))
+            searching = not_in(members, "player_id", content)
+            found.append(join_skewed(searching, lowest, "common", "inner"))
         busy = self._busy_pairs(needs.withColumn("needed", F.lit(2)), 0.0)
         return _as_pairs(union_all(found), "player_id", "partner_id").union(busy)
 
@@ -192,7 +194,8 @@ class _Crowds:
             .where(F.size(common) > 0)
             .select(*_PLAYERS, F.size(common), F.element_at("of_a.starts", last))
         )
-        a, b, a_is_quieter = F.col("player_a"), F.col("player_b"), F.col("load_a") <= F.col("load_b")
+        a, b = map(F.col, _PLAYERS)
+        a_is_quieter = F.col("load_a") <= F.col("load_b")
         probes = pairs.where(either_busy).select(
             *_PLAYERS,
             F.when(a_is_quieter, a).otherwise(b).alias("player_id"),
@@ -224,7 +227,7 @@ class _Crowds:
         )
 
     def _busy_pairs(self, needs: DataFrame, similarity: float) -> DataFrame:
-        """Pair busy players with all whom they meet outside either's ``needed`` - 1 largest matches."""
+        """Pair busy players with all they meet outside either's ``needed`` - 1 largest matches."""
         able = join_skewed(self.bookings, needs, "player_id", "inner")
         by_size, spared = [F.desc("size"), "match_id"], F.col("needed") - 1
         ranked = rank_up_to(able, ["player_id"], by_size, spared, "largest")
@@ -245,16 +248,17 @@ def _is_enough(shared: Column, similarity: float) -> Column:
 
 
 def _combinations(rows: DataFrame, items: Column, size: int) -> DataFrame:
-    """Repeat each row for every choice of ``size`` of its ``items``, kept in order as ``common``."""
+    """Repeat each row for every choice of ``size`` of its ``items``, in order, as ``common``."""
     chosen = rows.withColumn("_rest", items)
     for n in range(size):
         chosen = chosen.select("*", F.posexplode("_rest").alias("_at", f"_item{n}"))
         chosen = chosen.withColumn("_rest", F.slice("_rest", F.col("_at") + 2, _LISTED)).drop("_at")
-    return chosen.select(*rows.columns, F.array(*(f"_item{n}" for n in range(size))).alias("common"))
+    common = F.array(*(f"_item{n}" for n in range(size)))
+    return chosen.select(*rows.columns, common.alias("common"))
 
 
 def _meet(ones: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Join rows as the structs ``one`` and ``other``, cutting a key of large ``size`` into blocks."""
+    """Join rows as the structs ``one`` and ``other``, in blocks if the key's ``size`` is large."""
     tasks = int(ones.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = F.least(F.ceil(F.col("size") / _BLOCK_ROWS), F.lit(tasks))
     own_block = F.pmod(F.xxhash64("player_id"), blocks).alias("block")

@@ -54,7 +54,7 @@ def apply_booking_changes(spark: SparkSession, source: str, target: str | None =
     if progress:
         trace = _trace(db, distinct_requests(feed))
         db.commit(
-            replace={"matches_players": after_changes(db.read("matches_players"), net_changes(trace))},
+            replace=_new_bookings(db, trace),
             append={UNCOUNTED: touched_counts(trace).select("match_id")},
             marks=progress,
         )
@@ -78,7 +78,7 @@ def refresh_capacity(spark: SparkSession, source: str, target: str | None = None
         if db.has(UNCOUNTED):
             earlier = not_in(db.read(UNCOUNTED).distinct(), "match_id", counts.select("match_id"))
             counts = counts.union(with_booked(earlier, bookings))
-        changed = {"matches_players": after_changes(bookings, net_changes(trace))} if progress else {}
+        changed = _new_bookings(db, trace) if progress else {}
         written = db.write_all(
             changed | {"match_offer": recount_places(offers, db.read("stadiums"), counts)}
         )
@@ -88,6 +88,10 @@ def refresh_capacity(spark: SparkSession, source: str, target: str | None = None
     return flagged.select(F.col("id").alias("match_id"), "touched", "places")
 
 
+def _new_bookings(db: Warehouse, trace: DataFrame) -> dict[str, DataFrame]:
+    return {"matches_players": after_changes(db.read("matches_players"), net_changes(trace))}
+
+
 def _trace(db: Warehouse, requests: DataFrame) -> DataFrame:
     """Trace the requests once, through the bookings of just the matches that they name."""
     named = in_all(db.read("matches_players"), "match_id", [requests.select("match_id")])

@@ -34,7 +34,7 @@ def live_booking_service(
     """Take sign-ups, offers and requests into live tables, and list the coming matches' players.
 
     A new ``target`` starts with the source's stadiums and tariffs and nobody signed up; later
-    sources add to it. Offers bring their bookings along unchecked, and the requests are then decided
+    sources add to it. Offers bring their bookings along unchecked, and requests are then decided
     as by ``booking_serial_replay``. The views ``schedule`` and ``squads`` show the live tables.
 
     Returns (match_id, player_id, lastname, places_left) for each booking of a match after ``now``,

@@ -47,6 +47,7 @@ def _playing(db: Warehouse, now: datetime) -> DataFrame:
     priced = summarize_bands(as_matches(db.read("match_offer")), db.read("tariffs"))
     is_past, played = F.col("start_time") <= instant(now), F.col("played")
     counts = F.isnotnull("stadium_id") & (played > 0)
+    most_played = F.min(F.when(counts, F.struct(-played, "stadium_id")))
     return (
         join_skewed(db.read("matches_players"), priced, "match_id", "inner")
         .groupBy("player_id", "stadium_id")
@@ -61,7 +62,7 @@ def _playing(db: Warehouse, now: datetime) -> DataFrame:
             F.sum(played).alias("played"),
             F.sum("upcoming").alias("upcoming"),
             F.max("last_played").alias("last_played"),
-            F.min(F.when(counts, F.struct(-played, "stadium_id")))["stadium_id"].alias("usual_stadium"),
+            most_played["stadium_id"].alias("usual_stadium"),
             F.sum("spent").cast("decimal(18,2)").alias("spent"),
         )
     )

@@ -131,7 +131,8 @@ def _propose(db: Warehouse, change: Update, now: datetime) -> DataFrame:
         new = _flag_taken(new, old, name, table.key)
     for link in table.foreign_keys:
         if link.column in values:
-            new = flag_orphans(new, link.column, db.read(link.parent).select(TABLES[link.parent].key))
+            parent_keys = db.read(link.parent).select(TABLES[link.parent].key)
+            new = flag_orphans(new, link.column, parent_keys)
     checked = flag(new, [*(check for check in domain_checks(table) if check[0] in values), *rules])
     return checked.withColumn("before", F.when(~is_valid(), F.col("before")))
 

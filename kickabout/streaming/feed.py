@@ -99,7 +99,7 @@ def follow_feed(
             join_skewed(distinct_requests(batch), matches, "match_id"),
             last=F.max(F.when(is_new, seq)),
             oldest=F.min(F.when(~is_new, seq)),
-            days=F.collect_set(F.when(is_new & F.isnotnull("start_time"), day_number("start_time"))),
+            days=F.collect_set(F.when(is_new, F.unix_date(F.col("start_time").cast("date")))),
         )
         records = {_SEEN: arrived.select("seq")}
         if seen["oldest"] is not None:

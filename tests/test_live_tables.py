@@ -22,7 +22,9 @@ def line_ups_one_row_at_a_time(tables):
     offers = {
         match: (match, stadium, start, places)
         for match, stadium, start, stated in tables["match_offer"]
-        if stadium in sizes and 0 <= ((places := sizes[stadium] if stated is None else stated) or 0) <= 255
+        if stadium in sizes
+        for places in [sizes[stadium] if stated is None else stated]
+        if places is None or 0 <= places <= 255
     }
     held = [row for row in tables["matches_players"] if row[0] in offers]
     verdicts, final = row_by_row.replay(
@@ -92,7 +94,8 @@ def test_each_change_is_made_or_refused_on_its_own(spark, to_update, target):
     ]
     db = Warehouse(spark, target)
     emails = [row[3] for row in sorted(rows_of(db.read("players")))]
-    assert emails[:3] + emails[5:] == ["a@mail.example", "a@club.test", "b@club.test", "é@club.test.x"]
+    assert emails[:3] == ["a@mail.example", "a@club.test", "b@club.test"]
+    assert emails[5] == "é@club.test.x"
     assert [row[-1] for row in sorted(rows_of(db.read("media")))] == [AS_OF, None, None, AS_OF]
     assert min(rows_of(db.read("refused_changes"))) == (
         ("match_offer", 1, "bad_places", '{"stadium_id":2,"places":-1}')
@@ -113,7 +116,8 @@ def test_idle_players_go_unless_blocked_and_new_ids_pass_every_orphan(spark, mak
     )
     delete_and_renumber_players(spark, source, target)
     db = Warehouse(spark, target)
-    assert {name: sorted(row[:2] for row in rows_of(db.read(name))) for name in db.table_names() if "player" in name} == {
+    names = [name for name in db.table_names() if "player" in name]
+    assert {name: sorted(row[:2] for row in rows_of(db.read(name))) for name in names} == {
         "players": [(31, "Profiled"), (32, "Booked")],
         "player_profiles": [(20, "Chad"), (31, "Peru")],
         "matches_players": [(99, 30), (99, 32), (99, 32)],

@@ -201,7 +201,7 @@ def test_the_largest_turnouts_are_learnt_in_full(spark, make_source):
     source = make_source(
         stadiums=[(1, None, "photo", 4), (2, None, "photo", 40)],
         match_offer=offers,
-        matches_players=[(n, p) for n, stadium, _ in offers for p in range(3 if stadium == 1 else 30)],
+        matches_players=[(n, p) for n, at, _ in offers for p in range(3 if at == 1 else 30)],
     )
     large = [row[2] for row in rows_of(match_turnout_forecast(spark, source)) if row[1] == 30]
     assert large == pytest.approx([30] * 5, rel=0.2)

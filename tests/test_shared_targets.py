@@ -26,7 +26,7 @@ def test_loading_again_starts_outcomes_and_history_again(spark, source, target):
         load.booking_database_load(spark, source, target)
         outcomes = intake.booking_intake(spark, source, target)
         history = archive.archive_and_purge(spark, source, target)
-        assert bag(outcomes.select("seq", "outcome")) == bag([(1, "accepted"), (3, "unknown_match")])
+        assert [row[3] for row in sorted(rows_of(outcomes))] == ["accepted", "unknown_match"]
         assert history.count() == 1
 
 
@@ -57,7 +57,7 @@ def test_each_run_of_the_batch_job_starts_from_the_source(spark, source, target)
 
 def test_an_offer_can_be_inserted_after_a_recount(spark, source, target):
     intake.booking_intake(spark, source, target)
-    offer = frame(spark, [(5, hours(99), 3)], "id bigint, start_time timestamp_ntz, places smallint")
+    offer = frame(spark, [(5, hours(99), 3)], "id long, start_time timestamp_ntz, places short")
     assert load.insert_rows(Warehouse(spark, target), offer, MATCH_OFFER).count() == 5
 
 

@@ -77,7 +77,7 @@ def test_two_matches_with_ten_billion_pairs_are_not_expanded(spark):
 
 def test_forty_crowds_bring_together_few_of_their_pairs(spark, monkeypatch):
     rng, meetings, meet = random.Random(0), [], teammates._meet
-    bookings = [(match, player) for match in range(40) for player in rng.sample(range(20_000), 3000)]
+    bookings = [(match, p) for match in range(40) for p in rng.sample(range(20_000), 3000)]
 
     def counting_meet(*arguments):
         meetings.append(meet(*arguments).where("one.player_id < other.player_id").count())

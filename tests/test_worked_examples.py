@@ -36,7 +36,8 @@ def test_unstated_places_are_stale_once_the_match_has_a_booking(result):
 
 
 def test_blank_and_missing_contacts_link_no_accounts(result):
-    contacts = [("", 1), ("", 2), (" ", None), (" ", None), (None, 5), ("a@x.test", 5), ("a@x.test", 6)]
+    contacts = [("", 1), ("", 2), (" ", None), (" ", None)]
+    contacts += [(None, 5), ("a@x.test", 5), ("a@x.test", 6)]
     players = [(n, None, None, *contact) for n, contact in enumerate(contacts)]
     assert result("linked_accounts", players=players) == bag([(4, 4, 3), (5, 4, 3), (6, 4, 3)])
 
@@ -66,7 +67,7 @@ def test_rolling_participation_reaches_thirteen_days_back(result):
         "rolling_participation",
         match_offer=[(n, None, start) for n, start in enumerate(starts)],
         matches_players=[(match, 7) for match in (0, 0, 1, 2, 99)],
-    ) == bag((7, date(2024, 6, day), *counts) for day, *counts in [(1, 2, 2), (14, 1, 3), (15, 1, 2)])
+    ) == bag((7, date(2024, 6, day), *sums) for day, *sums in [(1, 2, 2), (14, 1, 3), (15, 1, 2)])
 
 
 def test_revenue_takes_the_lowest_price_up_to_a_bands_last_second(result):
@@ -167,7 +168,7 @@ def test_homelands_are_counted_by_exact_spelling(result):
     )
 
 
-PEOPLE = [(date(2014, 6, 16), "f"), (date(2014, 6, 15), "m"), (date(2006, 6, 15), "F"), (None, None)]
+PEOPLE = [(date(2014, 6, 16), "f"), (date(2014, 6, 15), "m"), (date(2006, 6, 15), "F"), (None,)]
 LIKES = {
     "player_profiles": [(n, None, None, *person) for n, person in enumerate(PEOPLE)],
     "media": [(n, 1, 1, owner) for n, owner in enumerate([0, 1, 2, 3, None])],
