@@ -69,10 +69,11 @@ def all_missing(*columns: str) -> Check:
     return ",".join(columns), "any_required", F.coalesce(*columns).isNull()
 
 
-def conform(text: DataFrame, table: Table) -> DataFrame:
+def conform(text: DataFrame, table: Table, *, limits: bool = True) -> DataFrame:
     """Convert text columns to their declared types and check the result.
 
     A value that does not convert breaks the rule 'type'. Invalid rows keep their text in ``raw``.
+    Without ``limits``, ranges and lengths are not checked.
     """
 
     def converted(field: Field) -> Column:
@@ -93,7 +94,8 @@ def conform(text: DataFrame, table: Table) -> DataFrame:
     checks = [(n, "type", F.col(n).isNull() & raw[n].isNotNull()) for n in table.columns]
     if MALFORMED_LINE in text.columns:
         checks.append(("*", "layout", raw[MALFORMED_LINE].isNotNull()))
-    checked = flag(typed, [*checks, *domain_checks(table)])
+    checks += [check for check in domain_checks(table) if limits or check[1] == "required"]
+    checked = flag(typed, checks)
     return checked.withColumn("raw", F.when(~is_valid(), raw))
 
 

@@ -199,12 +199,15 @@ def publish_offers(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def load_text_files(db: Warehouse, path: str, table: Table, delimiter: str = ",") -> DataFrame:
+def load_text_files(
+    db: Warehouse, path: str, table: Table, delimiter: str = ",", *, limits: bool = True
+) -> DataFrame:
     """Replace a table with the rows of delimited text files that fit its declaration.
 
-    The other rows go to ``<table>_rejected`` as text, with their violations.
+    The other rows go to ``<table>_rejected`` as text, with their violations. Without ``limits``,
+    values of any size load, as raw tables need.
     """
-    typed = conform(read_delimited(db.spark, path, table, delimiter), table)
+    typed = conform(read_delimited(db.spark, path, table, delimiter), table, limits=limits)
     loaded, rejected = db.write_split(typed, is_valid())
     db.commit(
         replace={
