@@ -4,14 +4,14 @@ A vector is represented by its nearest pivots in order, and is posted in the inv
 with that pivot's place. A query reads the files of its own nearest pivots, which gives Spearman's
 footrule distance between the orderings, and reranks the vectors exactly, best footrule first.
 
-The index is cut into shards of bounded size, and queries visit them in blocks. A shard holds
-vectors of about one length (Yan et al., 2018), among which nearness is a matter of direction.
+Vectors are banded by length (Yan et al., 2018), so that within a band nearness is a matter of
+direction. A band is sorted by nearest pivot and cut into shards of bounded size, and a query visits
+the shards in the order of its own pivots. Both the visits and the reranking go in rounds that
+double, until a whole round brings no better neighbour; no number of candidates is fixed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import ceil, inf
 
 import numpy as np
@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.llm.corpus import indices, let
-from kickabout.operators.ordering import top_per_key
-from kickabout.sources.scratch import discard, materialize, materialize_counted
+from kickabout.operators.aggregates import total, union_all
+from kickabout.operators.ordering import number_rows, top_per_key
+from kickabout.operators.skew import join_skewed
+from kickabout.sources.scratch import discard, materialize, materialize_counted, read_together
 
 # The pivots are a sample of at most this many indexed vectors; nothing else is fitted.
 PIVOTS = 1024
@@ -33,21 +35,32 @@ BLOCK_QUERIES = 2048
 # The vectors of a shard differ in length by at most this factor.
 LENGTH_RATIO = 1.25
 
-# The first round reranks this many vectors per neighbour wanted.
-FIRST_ROUND = 4
+# The first rounds visit the shards of so many pivots, and rerank so many vectors per neighbour.
+FIRST_PIVOTS = 32
+FIRST_CANDIDATES = 4
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_SHARD = ["band", "shard"]
+_FOUND = "query_id bigint, vec_id bigint, score double, band int"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``entries`` has (shard, vec_id, vector, permutation); ``pivots`` has unit rows."""
+    """``entries`` has (band, shard, vec_id, vector, permutation), and ``pivots`` has unit rows.
+
+    ``directory`` has (band, pivot, shard) for each pivot that is the nearest of some vector in a
+    shard, and ``shards`` has the number of shards of each band.
+    """
 
     entries: DataFrame
-    shards: int
+    directory: DataFrame
+    shards: dict[int, int]
     pivots: np.ndarray
     nearest_pivots: int
 
+    def each_band(self) -> Column:
+        """Generate a row for each band, with its number of shards."""
+        return F.explode(F.map_from_arrays(F.lit([*self.shards]), F.lit([*self.shards.values()])))
+
 
 class InvertedFiles:
     """For each pivot, the vectors of a shard that have it in their permutation, and where."""
@@ -97,26 +110,31 @@ def build_index(
 ) -> PermutationIndex:
     """Index every usable row of (vec_id, embedding); shorter vectors are padded with zeros.
 
-    Rows are dealt to their length band's shards by a hash of the id, so copies of a vector spread
-    evenly. Doubles span only a few thousand bands, which bounds the counts that are collected.
+    Shards are cut by row number, so even copies of one vector spread over as many as they need.
+    Doubles span only a few thousand bands, which bounds the counts that are collected.
     """
     vectors = materialize(usable_vectors(embeddings).withColumn("band", _length_band("vector")))
-    bands = vectors.groupBy("band").agg(F.count("*"), F.max(F.size("vector"))).collect()
-    names, sizes, dimensions = zip(*sorted(bands) or [(0, 0, 1)])
+    counts = vectors.groupBy("band").agg(F.count("*"), F.max(F.size("vector"))).collect()
+    bands, sizes, dimensions = map(list, zip(*sorted(counts) or [(0, 0, 1)]))
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(pivots).toArrow()["vector"]
     directions = np.unique(_unit_rows(_matrix(drawn.combine_chunks(), max(dimensions))), axis=0)
     nearest_pivots = min(nearest_pivots, len(directions))
 
-    shards = [ceil(size / shard_vectors) for size in sizes]
-    band = F.array_position(F.lit(list(names)), F.col("band")).cast("int") - 1
-    first, count = F.lit([0, *accumulate(shards)])[band], F.lit(shards)[band]
-    entries = materialize(
-        _with_permutations(vectors, directions, nearest_pivots)
-        .withColumn("shard", first + F.pmod(F.hash("vec_id"), count))
-        .drop("band")
-    )
+    permutation, pivot = _pivots_in_order(directions, 0, nearest_pivots), F.col("permutation")[0]
+    permuted = materialize(vectors.withColumn("permutation", permutation))
+    numbered = number_rows(permuted, ["band", pivot, "vec_id"], "row", start=0)
     discard(vectors)
-    return PermutationIndex(entries, sum(shards), directions, nearest_pivots)
+    discard(permuted)
+
+    def of_band(values: list[int]) -> Column:
+        return F.lit(values)[F.array_position(F.lit(bands), F.col("band")).cast("int") - 1]
+
+    shards = [ceil(size / shard_vectors) for size in sizes]
+    place = (F.col("row") - of_band([0, *accumulate(sizes)])) / of_band(sizes)
+    entries = numbered.withColumn("shard", F.floor(place * of_band(shards))).drop("row")
+    directory = materialize(entries.select(*_SHARD, pivot.alias("pivot")).distinct())
+    shards_by_band = dict(zip(bands, shards))
+    return PermutationIndex(entries, directory, shards_by_band, directions, nearest_pivots)
 
 
 def search(
@@ -125,18 +143,47 @@ def search(
     """Return (query_id, rank, vec_id, score): the ``k`` nearest found for each usable query.
 
     ``queries`` has (vec_id, embedding), and none is a neighbour of its own id. Scores are exact,
-    and ties go to the smaller id. There is no fixed number of candidates: each round reranks as
-    many again as all before it, until a whole round brings no better neighbour.
+    and ties go to the smaller id. A query stops in a band once it has seen all its shards, or the
+    new shards of a round have brought nothing. So clustered vectors cost few visits, and vectors
+    without any structure cost them all.
     """
-    within_shard = partial(_search_shard, k=k, pivots=len(index.pivots))
-    return _visit_shards(index, queries, k, block_queries, within_shard)
+    asked = _asked(index, queries, k)
+    searching = asked.select("vec_id", index.each_band().alias("band", "unseen"))
+    doublings = (len(index.pivots) // FIRST_PIVOTS).bit_length()
+    visits, best = [], []
+    for first, last in pairwise([0, *(FIRST_PIVOTS << n for n in range(doublings + 1))]):
+        pivots = F.explode(_pivots_in_order(index.pivots, first, last)).alias("pivot")
+        probes = searching.join(asked, "vec_id").select("vec_id", "band", pivots)
+        due = join_skewed(probes, index.directory, ["band", "pivot"], "inner").drop("pivot")
+        visits.append(materialize(due.subtract(union_all(visits)) if visits else due.distinct()))
+        found = _visit(index, asked, visits[-1], k, block_queries).withColumn("round", F.lit(first))
+        best = [materialize(_nearest(union_all([*best, found]), k))]
+
+        gains = best[0].where(F.col("round") == first)
+        events = [
+            searching,
+            visits[-1].withColumn("visits", F.lit(1)),
+            gains.select(F.col("query_id").alias("vec_id"), "band", F.lit(1).alias("gains")),
+        ]
+        goes_on = (total("visits") == 0) | (total("gains") > 0)
+        unseen = F.when(goes_on, total("unseen") - total("visits")).alias("unseen")
+        searching, any_left = materialize_counted(
+            union_all(events).groupBy("vec_id", "band").agg(unseen).where(F.col("unseen") > 0)
+        )
+        if not any_left:
+            break
+    return best[0].select("query_id", "rank", "vec_id", "score")
 
 
 def exact_search(
     index: PermutationIndex, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """Return what ``search`` aims at, by brute force, to measure its ``recall``."""
-    return _visit_shards(index, queries, k, block_queries, partial(_search_shard, k=k, pivots=None))
+    asked = _asked(index, queries, k)
+    visits = asked.select("vec_id", index.each_band().alias("band", "shard"))
+    visits = visits.withColumn("shard", F.explode(indices(F.col("shard").cast("long"))))
+    found = _visit(index, asked, visits, k, block_queries, exact=True)
+    return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -146,50 +193,60 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return share.fillna(1).first()[0]
 
 
-def _visit_shards(
+def _asked(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
+    if k < 1:
+        raise ValueError("k must be positive")
+    permutation = _pivots_in_order(index.pivots, 0, index.nearest_pivots)
+    return materialize(usable_vectors(queries).withColumn("permutation", permutation))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+
+def _visit(
     index: PermutationIndex,
-    queries: DataFrame,
+    asked: DataFrame,
+    visits: DataFrame,
     k: int,
     block_queries: int,
-    within_shard: Callable[..., pa.Table],
+    exact: bool = False,
 ) -> DataFrame:
-    if k < 1:
-        raise ValueError("k must be positive")
-    asked, count = materialize_counted(
-        _with_permutations(usable_vectors(queries), index.pivots, index.nearest_pivots)
-    )
-    blocks, dimensions = F.lit(max(ceil(count / block_queries), 1)), index.pivots.shape[1]
-    asked = asked.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
-    asked = asked.withColumn("shard", F.explode(indices(F.lit(index.shards))))
-    entries = index.entries.withColumn("block", F.explode(indices(blocks)))
-    found = (
-        entries.groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
-        .applyInArrow(lambda shard, block: within_shard(shard, block, dimensions), _FOUND)
-    )
-    nearest = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    """Search each shard for the queries that ``visits`` sends there, a bounded block at a time."""
+    blocks = visits.groupBy(_SHARD).agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    blocks = materialize(blocks)
+    visitors = join_skewed(visits, blocks, _SHARD, "inner").join(asked, "vec_id")
+    visitors = visitors.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    # The two sides of a cogroup may not share a frame, so this one reads the blocks anew.
+    entries = join_skewed(index.entries, read_together([blocks]), _SHARD, "inner")
+    entries = entries.withColumn("block", F.explode(indices(F.col("blocks"))))
+    pivots, dimensions = index.pivots.shape
+
+    def within_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, dimensions, k, None if exact else pivots)
+
+    groups = [*_SHARD, "block"]
+    together = entries.groupBy(groups).cogroup(visitors.groupBy(groups))
+    return together.applyInArrow(within_shard, _FOUND)
 
 
 def _search_shard(
     shard: pa.Table, block: pa.Table, dimensions: int, k: int, pivots: int | None
 ) -> pa.Table:
     """Find each query's ``k`` best in one shard; without ``pivots``, by scoring everything."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(shard) and len(block):
-        ids, vectors, permutations = _without_surplus_copies(
-            *_columns(shard.sort_by("vec_id"), dimensions), copies=k + 1
-        )
-        files = pivots and InvertedFiles(permutations, pivots)
-        for query_id, query, permutation in zip(*_columns(block, dimensions)):
-            order = (files.footrule(permutation) if files else ids).argsort(kind="stable")
-            first_round = FIRST_ROUND * k if files else len(order)
-            best, scores = _rerank(vectors, query, order[ids[order] != query_id], k, first_round)
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += ids[best].tolist()
-            found["score"] += scores.tolist()
-    types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-    return pa.table(found, pa.schema(types))
+    ids, vectors, permutations = _without_surplus_copies(
+        *_columns(shard.sort_by("vec_id"), dimensions), copies=k + 1
+    )
+    files = pivots and InvertedFiles(permutations, pivots)
+    found = []
+    for query_id, query, permutation in zip(*_columns(block, dimensions)):
+        order = (files.footrule(permutation) if files else ids).argsort(kind="stable")
+        first_round = FIRST_CANDIDATES * k if files else len(order)
+        best, scores = _rerank(vectors, query, order[ids[order] != query_id], k, first_round)
+        found.append((np.full(len(best), query_id), ids[best], scores))
+    query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
+    band = pa.repeat(shard["band"][0], len(scores))
+    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores, "band": band})
 
 
 def _rerank(
@@ -219,16 +276,18 @@ def _without_surplus_copies(
     return ids[kept], vectors[kept], permutations[kept]
 
 
-def _with_permutations(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
+def _pivots_in_order(pivots: np.ndarray, first: int, last: int) -> Column:
+    """List the pivots that come from place ``first`` up to ``last`` by nearness to ``vector``."""
+
     @F.arrow_udf("array<int>")
-    def permutation(batch: pa.Array) -> pa.Array:
-        nearness = _unit_rows(_matrix(batch, pivots.shape[1]))
-        parts = np.array_split(nearness, ceil(len(batch) / BLOCK_QUERIES) or 1)
-        nearest = [(-part @ pivots.T).argsort()[:, :length].astype(np.int32) for part in parts]
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * length
+    def places(batch: pa.Array) -> pa.Array:
+        directions = _unit_rows(_matrix(batch, pivots.shape[1]))
+        parts = np.array_split(directions, ceil(len(batch) / BLOCK_QUERIES) or 1)
+        nearest = [(-part @ pivots.T).argsort()[:, first:last].astype(np.int32) for part in parts]
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * nearest[0].shape[1]
         return pa.ListArray.from_arrays(offsets, np.concatenate(nearest).ravel())
 
-    return vectors.withColumn("permutation", permutation("vector"))
+    return places("vector")
 
 
 def _length_band(vector: str) -> Column:

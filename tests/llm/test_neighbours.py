@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from kickabout.llm import neighbours
 from kickabout.llm.neighbours import InvertedFiles, build_index, exact_search, recall, search
 from kickabout.llm.queries import nearest_neighbours
 from tests.llm.support import SCHEMAS, stated_rows
@@ -63,6 +64,27 @@ def test_recall_holds_over_several_shards_and_blocks(spark, shape):
     assert recall(search(index, asked, 10, block_queries=25), exact) >= 0.95
 
 
+@pytest.mark.parametrize(("spread", "most_visited"), [(4, 0.2), (0, 1)])
+def test_queries_visit_only_as_many_shards_as_recall_needs(
+    spark, monkeypatch, spread, most_visited
+):
+    random, visited, visit = np.random.default_rng(0), [], neighbours._visit
+    centres = spread * random.normal(size=(200, 24))
+    vectors = random.normal(size=(8000, 24)) + centres[random.integers(200, size=8000)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, asked = build_index(table, shard_vectors=16), table.where("vec_id % 200 = 0")
+    exact = exact_search(index, asked, 10)
+
+    def counting_visit(index, asked, visits, *arguments):
+        visited.append(visits.count())
+        return visit(index, asked, visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "_visit", counting_visit)
+    assert recall(search(index, asked, 10), exact) >= 0.93
+    assert sum(visited) <= most_visited * 40 * 500
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]]
     rows = [(9, [1.0, 0.0]), (9, [1.0, 0.0]), (4, [1.0, 5.0]), (2, [1.0]), (7, [-3.0, 0.0, 1.0])]
