@@ -5,12 +5,15 @@ folder of input tables. All but the last return the columns of ``docs``. Awkward
 ``kickabout.llm`` and each operator describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickabout.llm import mixing, packing, sanitisation, simhash, toxicity
 from kickabout.llm.corpus import read_table
 from kickabout.llm.queries import SOURCE_WEIGHTS
 from kickabout.llm.tokens import default_tokenizer_file
+from kickabout.session import build_session
 from kickabout.sources.scratch import fresh_folder, scratch_scope
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="folder that receives each stage's table")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.source, options.target)
+
+
+if __name__ == "__main__":
+    main()
