@@ -93,10 +93,8 @@ def follow_feed(
     def handle(batch: DataFrame) -> Changes:
         applied, seq = db.mark(LAST_APPLIED), F.col("seq")
         is_new = F.lit(True) if applied is None else seq > applied
-        offers = in_all(db.read("match_offer"), "id", [batch.select("match_id")])
-        matches = with_capacity(as_matches(offers), db.read("stadiums")).drop("stadium_id")
         arrived, seen = materialize_measured(
-            join_skewed(distinct_requests(batch), matches, "match_id"),
+            join_skewed(distinct_requests(batch), _named_matches(db, batch), "match_id"),
             last=F.max(F.when(is_new, seq)),
             oldest=F.min(F.when(~is_new, seq)),
             days=F.collect_set(F.when(is_new, F.unix_date(F.col("start_time").cast("date")))),
@@ -128,6 +126,14 @@ def _partition_by_week(db: Warehouse) -> None:
     )
 
 
+def _named_matches(db: Warehouse, batch: DataFrame) -> DataFrame:
+    """Look up a batch's matches. Ids rise over time, so a bound lets Parquet skip older files."""
+    (lowest,) = batch.agg(F.min("match_id")).first()
+    recent = db.read("match_offer").where(F.col("id") >= lowest)
+    offers = in_all(recent, "id", [batch.select("match_id")])
+    return with_capacity(as_matches(offers), db.read("stadiums")).drop("stadium_id")
+
+
 def _new_weeks(
     db: Warehouse, weeks: set[int], effects: Effects, counts_table: str | None
 ) -> dict[str, Partitions]:
