@@ -43,12 +43,16 @@ _REFUSALS = {
 
 
 class Update(NamedTuple):
-    """New values for the rows of a table that meet ``where``, and any rules beyond its declared."""
+    """New values for the rows of a table that meet ``where``.
+
+    Unique keys and references on the columns set are always checked. ``rules`` are the checks on
+    single rows, by default those columns' declared limits.
+    """
 
     table: Table
     values: Mapping[str, Column]
     where: Column | None = None
-    rules: Sequence[Check] = ()
+    rules: Sequence[Check] | None = None
 
 
 def checked_update(
@@ -61,16 +65,16 @@ def checked_update(
 ) -> DataFrame:
     """Change emails, coming offers and media texts, refusing each change that breaks a rule.
 
-    Emails go to lower case and to the new domain. Offers after ``now`` move to the next stadium
-    and lose a place. Blank file names and captions become null. Returns every row's outcome, with
-    these values as they are stored afterwards.
+    Emails go to lower case and to the new domain, whatever their length. Offers after ``now`` move
+    to the next stadium and lose a place. Blank file names and captions become null. Returns every
+    row's outcome, with these values as they are stored afterwards.
     """
     now = now or current_time()
     moved = F.regexp_replace(F.lower("email"), rf"@\Q{OLD_DOMAIN}\E\z", f"@{NEW_DOMAIN}")
     relocated = {"stadium_id": F.col("stadium_id") + 1, "places": F.col("places") - 1}
     texts = {name: blank_as_null(name) for name in ("filename", "body")}
     updates = [
-        Update(PLAYERS, {"email": moved}),
+        Update(PLAYERS, {"email": moved}, rules=[]),
         Update(MATCH_OFFER, relocated, where=F.col("start_time") > instant(now)),
         Update(MEDIA, texts, rules=[all_missing(*texts)]),
     ]
@@ -133,7 +137,8 @@ def _propose(db: Warehouse, change: Update, now: datetime) -> DataFrame:
         if link.column in values:
             parent_keys = db.read(link.parent).select(TABLES[link.parent].key)
             new = flag_orphans(new, link.column, parent_keys)
-    checked = flag(new, [*(check for check in domain_checks(table) if check[0] in values), *rules])
+    declared = [check for check in domain_checks(table) if check[0] in values]
+    checked = flag(new, declared if rules is None else rules)
     return checked.withColumn("before", F.when(~is_valid(), F.col("before")))
 
 

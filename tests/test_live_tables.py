@@ -13,6 +13,8 @@ from tests.support import row_by_row
 from tests.support.faults import Stopped, stop_at_commit
 from tests.support.tables import AS_OF, bag, hours, read_tables, rows_of
 
+LONG_EMAIL = "É" * 120 + "@club.test.x"
+
 
 def line_ups_one_row_at_a_time(tables):
     signups = [(*row[:3], row[3] and row[3].lower(), row[4]) for row in tables["players"]]
@@ -74,7 +76,7 @@ def test_rows_enter_once_despite_a_stop_and_reach_the_views(spark, make_source,
 
 @pytest.fixture
 def to_update(make_source):
-    emails = ["A@Club.test", "a@club.test", "b@club.test", "b@mail.example", None, "É@club.test.x"]
+    emails = ["A@Club.test", "a@club.test", "b@club.test", "b@mail.example", None, LONG_EMAIL]
     places = [(1, 1), (1, 0), (2, 0), (None, None), (None, 256)]
     texts = [(" ", "name"), ("", None), (None, None), ("\t", "")]
     return make_source(
@@ -95,7 +97,7 @@ def test_each_change_is_made_or_refused_on_its_own(spark, to_update, target):
     db = Warehouse(spark, target)
     emails = [row[3] for row in sorted(rows_of(db.read("players")))]
     assert emails[:3] == ["a@mail.example", "a@club.test", "b@club.test"]
-    assert emails[5] == "é@club.test.x"
+    assert emails[5] == LONG_EMAIL.lower()
     assert [row[-1] for row in sorted(rows_of(db.read("media")))] == [AS_OF, None, None, AS_OF]
     assert min(rows_of(db.read("refused_changes"))) == (
         ("match_offer", 1, "bad_places", '{"stadium_id":2,"places":-1}')
