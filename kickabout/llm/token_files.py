@@ -78,12 +78,12 @@ def write_token_files(
     Documents are range-sorted, and each task encodes its range into its own shards. A shard gets
     its name only once it is whole, and a repeated task writes the same shards again. Null ids come
     last, rows with one id follow a hash of their text, and an empty text is ``end_id`` alone.
-    A ``folder`` that already has a manifest is refused.
+    A ``folder`` that is not empty is refused.
     """
     spark = docs.sparkSession
     location = Location(spark, folder)
-    if (location / "manifest").exists():
-        raise FileExistsError(f"{location} already holds token files")
+    if location.exists() and location.children():
+        raise FileExistsError(f"{location} is not empty")
     location.make_folder()
     folder, encoder = str(location), DocumentEncoder(spark, tokenizer_file, end_id)
 
