@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 END_ID = 1
 
 # A worker encodes about this much text at a time, and remembers the ids of at most so many words.
-_RUN_BYTES = 6 << 20
+_RUN_BYTES = 3 << 20
 _REMEMBERED_WORDS = 2_000_000
 
 # New words go to the library this many at a time, each followed by the divider.
@@ -93,6 +93,8 @@ class DocumentEncoder:
                 lists = state["encoder"].encode(batch["text"][first:last])
                 offsets = lists.offsets.to_numpy().astype(np.int64)
                 ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
+                # Arrow would keep what the run has freed, and a worker outlives its task.
+                pa.default_memory_pool().release_unused()
                 yield batch["doc_id"][first:last], ids, offsets + np.arange(len(offsets))
 
 
