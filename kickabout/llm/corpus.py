@@ -98,6 +98,8 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def repeat_documents(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """Return the row of each ``key`` as often as ``copies``, a table of (key, count), says."""
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # With exactly equal key types, the join reuses the shuffle that removes repeated rows.
+    key = key.cast(copies.schema[0].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     counted = rows.join(copies.toDF("key", "copies"), "key")
     return counted.select("row", F.explode(indices(F.col("copies")))).select("row.*")
