@@ -35,7 +35,7 @@ STEM_LETTERS = 5
 _STEPS = 100
 _MISTAKES_PER_UNIT = 10
 
-_DRAWS = 1 << 30
+_DRAWS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -83,10 +83,11 @@ def fit_network(docs: DataFrame, drawn: DataFrame, sample: Sample = Sample()) ->
         words=total(F.size("words")),
     )
     excess = max(size["rows"] / sample.max_rows, size["words"] / sample.max_words, 1)
-    table = examples.where(F.col("draw") < _DRAWS / excess).toArrow().sort_by("draw")
+    table = examples.where(F.col("draw") < _DRAWS / excess).toArrow()
     discard(examples)
-    documents = _documents(table["words"].combine_chunks())
-    return train(documents, table["label"].to_numpy(), sample.seed)
+    documents = [document for chunk in table["words"].chunks for document in _documents(chunk)]
+    order = table["draw"].to_numpy().argsort()
+    return train([documents[i] for i in order], table["label"].to_numpy()[order], sample.seed)
 
 
 def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:
