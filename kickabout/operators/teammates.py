@@ -211,7 +211,7 @@ class _Crowds:
         This is adaptive prefix filtering (Wang, Li and Feng, 2012): two players who share n matches
         have their first ``size`` shared ones outside the last n - ``size`` of either's list.
         """
-        reach = F.size("list") - F.col("needed") + size
+        reach = F.greatest(F.size("list") - F.col("needed") + size, F.lit(0))
         able = self._lists.drop("starts").join(needs, "player_id").where(reach >= size)
         members = materialize(_combinations(able, F.slice("list", 1, reach), size))
         sizes = frequency(members, "common", name="size").where(F.col("size") > 1)
