@@ -1,6 +1,6 @@
 """Recommending stadiums: "those who play where you do also play at ...".
 
-Every stadium that a player visits is paired, both ways round, with the one that they visit most.
+Every stadium that a player visits is paired, in both directions, with the one that they visit most.
 That takes in all visits at a cost in proportion to them. A pair counts by the stadium's share of
 the player's visits, so a busy account weighs no more than anyone else.
 

@@ -56,6 +56,8 @@ class Stored:
 
     def partitions(self, parts: Collection[int], chosen: bool = True) -> "Stored":
         """Keep the folders of some partitions, or with ``chosen=False`` all the others."""
+        if not self.is_partitioned():
+            raise ValueError("the table was not written in partitions")
         names = {f"{PART}={part}" for part in parts}
         kept = (each for each in self.folders if (each.rpartition("/")[2] in names) == chosen)
         return Stored(self.schema, tuple(kept))

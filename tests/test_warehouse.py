@@ -95,6 +95,10 @@ def test_only_the_named_partitions_are_read_or_replaced(spark, target):
     assert set(spared.inputFiles()) < set(db.read("state").inputFiles())
     assert db.read(db.stored("state").partitions([12])).dtypes == [("value", "int")]
 
+    db.save("state", db.read("state"))
+    with pytest.raises(ValueError, match="not written in partitions"):
+        db.commit(replace={"state": Partitions(rows((7, 1)), [1])})
+
 
 def test_only_materialized_results_can_be_discarded(spark, make_source):
     table = Warehouse(spark, make_source(likes=[(1, 2)])).read("likes")
