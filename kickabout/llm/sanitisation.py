@@ -105,7 +105,8 @@ def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy = Policy())
     distinct = contexts.groupBy("entity", "context").agg(F.count("*").alias("copies"))
     extents = distinct.groupBy("entity").agg(F.sum(F.size("context")).alias("extent"))
     near = (
-        distinct.withColumns({"passage": F.xxhash64("context"), "term": F.explode("context")})
+        distinct.withColumn("passage", F.xxhash64("context"))
+        .withColumn("term", F.explode("context"))
         .select("entity", "passage", "copies", forms)
         .groupBy("entity", "term")
         .agg(
