@@ -90,12 +90,6 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     )
 
 
-def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Remove the rows whose ``document_key`` is in the one-column table ``keys``."""
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return join_skewed(rows, keys.toDF("key").distinct(), "key", "left_anti").select("row.*")
-
-
 def repeat_documents(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """Return the row of each ``key`` as often as ``copies``, a table of (key, count), says."""
     # With exactly equal key types, the join reuses the shuffle that removes repeated rows.

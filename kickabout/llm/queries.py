@@ -93,7 +93,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document, having learnt and calibrated without the held-out fold's labels."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
-    return toxicity.judge_toxicity(docs, labels.where(~held_out)).select(
+    classifier = toxicity.train_classifier(docs, labels.where(~held_out))
+    return toxicity.judge_toxicity(docs, classifier).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -1,26 +1,21 @@
 """Toxicity scores from a convolutional classifier, with a rejection threshold for each language.
 
 Spark hashes the words, draws the training sample, scores every whole text and calibrates the
-thresholds. Only the bounded sample and the network's weights pass through one machine.
+thresholds. Only the bounded sample and the network's weights pass through one machine, and no text
+is shuffled.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickabout.llm.convnet import BUCKETS, ConvNet, train
-from kickabout.llm.corpus import (
-    document_key,
-    join_on_value,
-    known_labels,
-    terms,
-    whole_text,
-    without_documents,
-)
+from kickabout.llm.corpus import join_on_value, known_labels, terms, whole_text
 from kickabout.operators.aggregates import total
 from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.skew import join_skewed
@@ -37,6 +32,9 @@ _MISTAKES_PER_UNIT = 10
 
 _DRAWS = 1 << 52
 
+# Labelled documents are picked out by a broadcast set of at most this many slots of ids.
+_ID_SLOTS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -52,6 +50,13 @@ class Sample:
     seed: int = 0
 
 
+class Classifier(NamedTuple):
+    """A network, and the table (lang, threshold) that goes with it."""
+
+    network: ConvNet
+    thresholds: DataFrame
+
+
 def hashed_words(text: Column) -> Column:
     """List each term's two buckets, the stem's in the high half of a 64-bit integer."""
 
@@ -90,17 +95,17 @@ def fit_network(docs: DataFrame, drawn: DataFrame, sample: Sample = Sample()) ->
     return train([documents[i] for i in order], table["label"].to_numpy()[order], sample.seed)
 
 
-def score_documents(docs: DataFrame, network: ConvNet) -> DataFrame:
-    """Return (key, doc_id, lang, score) for each row. A score depends on the text alone."""
+def toxicity_score(spark: SparkSession, network: ConvNet) -> Column:
+    """Score the column ``text`` from 0 to 1; nothing else enters the score."""
     # The weights have a fixed upper size: a row number and an embedding per bucket.
-    weights = docs.sparkSession.sparkContext.broadcast(tuple(network))
+    weights = spark.sparkContext.broadcast(tuple(network))
 
     @F.arrow_udf("double")
     def score(words: pa.Array) -> pa.Array:
         return pa.array(map(ConvNet(*weights.value).probability, _documents(words)), pa.float64())
 
-    scores = score(hashed_words(whole_text())).alias("score")
-    return docs.select(document_key().alias("key"), "doc_id", "lang", scores)
+    # Unless told not to, Spark computes the score a second time for a filter on it.
+    return score.asNondeterministic()(hashed_words(whole_text())).alias("score")
 
 
 def calibrate_thresholds(holdout: DataFrame) -> DataFrame:
@@ -123,30 +128,49 @@ def calibrate_thresholds(holdout: DataFrame) -> DataFrame:
     )
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> DataFrame:
-    """Return (key, doc_id, lang, score, threshold, rejected) for each row of (doc_id, text, lang).
+def train_classifier(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> Classifier:
+    """Learn from (doc_id, text, lang) and (doc_id, toxic), ignoring null and contradictory labels.
 
-    ``labels`` has (doc_id, toxic); null and contradictory labels are ignored. All labelled rows
-    that the network was not fitted on calibrate the thresholds, and a language without any has the
-    default. An empty text is scored as a text without words. Without labels nothing is rejected.
+    All labelled rows that the network was not fitted on calibrate the thresholds.
     """
     known = materialize(known_labels(labels, "toxic"))
     drawn = training_rows(docs, known, sample)
-    scores = materialize(score_documents(docs, fit_network(docs, drawn, sample)))
+    network = fit_network(docs, drawn, sample)
+
     unseen = not_in(known, "doc_id", drawn.select("doc_id"))
-    thresholds = materialize(calibrate_thresholds(join_skewed(scores, unseen, "doc_id", "inner")))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return join_on_value(scores, thresholds, "lang").select(
-        *scores.columns,
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
+    slot = F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(_ID_SLOTS)).alias("slot")
+    scores = (
+        docs.select("doc_id", "text", "lang", slot)
+        .join(F.broadcast(unseen.select(slot).distinct()), "slot", "left_semi")
+        .select("doc_id", "lang", toxicity_score(docs.sparkSession, network))
     )
+    holdout = join_skewed(scores, unseen, "doc_id", "inner")
+    return Classifier(network, materialize(calibrate_thresholds(holdout)))
+
 
+def judge_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """Return (doc_id, lang, score, threshold, rejected) for each row of (doc_id, text, lang).
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> DataFrame:
+    An empty text is scored as a text without words. A language that had no labels gets the default
+    threshold, and a classifier that had none at all rejects nothing.
+    """
+    judged = _with_verdicts(docs, F.col("doc_id"), classifier)
+    return judged.select("doc_id", "lang", "score", "threshold", "rejected")
+
+
+def drop_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Remove the rows that ``judge_toxicity`` rejects; the others keep all their columns."""
-    rejected = judge_toxicity(docs, labels, sample).where("rejected").select("key")
-    return without_documents(docs, materialize(rejected))
+    judged = _with_verdicts(docs, F.struct("*").alias("row"), classifier)
+    return judged.where(~F.col("rejected")).select("row.*")
+
+
+def _with_verdicts(docs: DataFrame, carried: Column, classifier: Classifier) -> DataFrame:
+    scores = docs.select(carried, "lang", toxicity_score(docs.sparkSession, classifier.network))
+    return (
+        join_on_value(scores, classifier.thresholds, "lang")
+        .fillna({"threshold": DEFAULT_THRESHOLD})
+        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+    )
 
 
 def _documents(words: pa.Array) -> list[np.ndarray]:

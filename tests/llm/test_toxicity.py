@@ -11,6 +11,7 @@ import pytest
 from kickabout.llm import convnet, toxicity
 from kickabout.llm.queries import toxicity_scores
 from tests.llm.support import SCHEMAS, documents, odd_documents, prose, read_rows
+from tests.support.plans import plan_of
 from tests.support.tables import bag, frame, rows_of
 
 
@@ -74,7 +75,10 @@ def test_an_insult_at_the_very_end_rejects_a_text_and_odd_rows_stay(spark):
     toxic = [(None, "snarfwit grumbletoad"), (7000, prose(1, 20_000) + " Snarfwits, grumbletoads")]
     clean = odd_documents() + [row for row, label in zip(labelled, labels) if not label[2]]
     labels = frame(spark, [*labels, (101, 1, None), (None, 1, 1), (102, 1, 1)], SCHEMAS["labels"])
-    kept = toxicity.drop_toxic(documents(spark, odd_documents() + labelled + toxic), labels)
+    docs = documents(spark, odd_documents() + labelled + toxic)
+    kept = toxicity.drop_toxic(docs, toxicity.train_classifier(docs, labels))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count("ArrowEvalPython") == 1
     assert bag(kept) == bag(documents(spark, clean))
 
 
@@ -88,9 +92,9 @@ def test_the_training_sample_is_bounded_but_every_document_is_scored(spark, monk
 
     monkeypatch.setattr(toxicity, "train", noting_train)
     docs, labels = insulting_corpus()
-    labels = frame(spark, labels, SCHEMAS["labels"])
-    verdicts = toxicity.judge_toxicity(documents(spark, docs), labels, toxicity.Sample(**bound))
-    assert verdicts.count() == 300
+    docs, labels = documents(spark, docs), frame(spark, labels, SCHEMAS["labels"])
+    classifier = toxicity.train_classifier(docs, labels, toxicity.Sample(**bound))
+    assert toxicity.judge_toxicity(docs, classifier).count() == 300
     assert 35 <= len(seen) <= 65
 
 
@@ -104,4 +108,5 @@ def test_thresholds_move_by_language_as_far_as_labels_demand(spark):
 
 def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, odd_documents())
-    assert bag(toxicity.drop_toxic(docs, frame(spark, [], SCHEMAS["labels"]))) == bag(docs)
+    classifier = toxicity.train_classifier(docs, frame(spark, [], SCHEMAS["labels"]))
+    assert bag(toxicity.drop_toxic(docs, classifier)) == bag(docs)
