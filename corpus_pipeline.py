@@ -19,7 +19,8 @@ from kickabout.sources.scratch import fresh_folder, scratch_scope
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's ``labels``, and drop what reaches its language's threshold."""
-    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+    classifier = toxicity.train_classifier(docs, read_table(spark, sf_dir, "labels"))
+    return toxicity.drop_toxic(docs, classifier)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
