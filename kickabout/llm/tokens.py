@@ -5,6 +5,7 @@ Spark can measure, slice, join and checksum that without looking at single ids.
 """
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -98,6 +99,33 @@ class DocumentEncoder:
                 yield batch["doc_id"][first:last], ids, offsets + np.arange(len(offsets))
 
 
+class _WordTable:
+    """Words and their ids, in buffers that grow without being copied."""
+
+    def __init__(self):
+        self._words: list[pa.Array] = []
+        self._ids, self._offsets = array("I"), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Return the row of each word, or -1. Only the words asked for are put in a hash table."""
+        places = pc.index_in(pa.chunked_array(self._words, pa.string()), value_set=distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+        return rows
+
+    def add(self, words: pa.Array, ids: Iterable[pa.ListArray]) -> None:
+        self._words.append(words)
+        for lists in ids:
+            self._offsets.frombytes((lists.offsets.to_numpy()[1:] + len(self._ids)).tobytes())
+            self._ids.frombytes(lists.values.to_numpy().tobytes())
+
+    def ids_at(self, rows: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._ids)).take(rows)
+
+
 class TextEncoder:
     """Gives exactly the library's ids, without special tokens added.
 
@@ -112,8 +140,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_each([])
+        self._met = _WordTable()
         (self._divider_ids,) = self._encode_each([_DIVIDER]).to_pylist()
         self._by_word = len(self._divider_ids) == 1 and self._drops_white_space()
 
@@ -133,22 +160,16 @@ class TextEncoder:
         )
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, value_set=distinct)
-        rows = np.full(len(distinct), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(self._met) > self._remembered_words:
+            self._met = _WordTable()
+        rows = self._met.rows_of(distinct)
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
-        unmet = distinct.take(new)
-        encoded = (
-            self._encode_together(unmet[first : first + _WORDS_PER_CALL].to_pylist())
-            for first in range(0, len(unmet), _WORDS_PER_CALL)
-        )
-        self._words = pa.concat_arrays([self._words, unmet])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        found = self._word_ids.take(rows)
-        if len(self._words) > self._remembered_words:
-            self._words, self._word_ids = distinct, found
-        return found
+        if len(new):
+            rows[new] = len(self._met) + np.arange(len(new))
+            unmet = distinct.take(new)
+            calls = (unmet[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
+            self._met.add(unmet, (self._encode_together(words.to_pylist()) for words in calls))
+        return self._met.ids_at(rows)
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         """Encode words as one text and cut it at the dividers, unless a word holds one itself."""
