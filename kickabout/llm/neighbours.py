@@ -6,8 +6,8 @@ footrule distance between the orderings, and reranks the vectors exactly, best f
 
 Vectors are banded by length (Yan et al., 2018), so that within a band nearness is a matter of
 direction. A band is sorted by nearest pivot and cut into shards of bounded size, and a query visits
-the shards in the order of its own pivots. Both the visits and the reranking go in rounds that
-double, until a whole round brings no better neighbour; no number of candidates is fixed.
+the shards in the order of its own pivots. Both the visits and the reranking go in sweeps that
+double, until a whole sweep brings no better neighbour; no number of candidates is fixed.
 """
 
 from dataclasses import dataclass
@@ -35,7 +35,7 @@ BLOCK_QUERIES = 2048
 # The vectors of a shard differ in length by at most this factor.
 LENGTH_RATIO = 1.25
 
-# The first rounds visit the shards of so many pivots, and rerank so many vectors per neighbour.
+# The first sweeps visit the shards of so many pivots, and rerank so many vectors per neighbour.
 FIRST_PIVOTS = 32
 FIRST_CANDIDATES = 4
 
@@ -116,8 +116,8 @@ def build_index(
     vectors = materialize(usable_vectors(embeddings).withColumn("band", _length_band("vector")))
     counts = vectors.groupBy("band").agg(F.count("*"), F.max(F.size("vector"))).collect()
     bands, sizes, dimensions = map(list, zip(*sorted(counts) or [(0, 0, 1)]))
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(pivots).toArrow()["vector"]
-    directions = np.unique(_unit_rows(_matrix(drawn.combine_chunks(), max(dimensions))), axis=0)
+    drawn = _draw(vectors, sum(sizes), pivots)
+    directions = np.unique(_unit_rows(_matrix(drawn, max(dimensions))), axis=0)
     nearest_pivots = min(nearest_pivots, len(directions))
 
     permutation, pivot = _pivots_in_order(directions, 0, nearest_pivots), F.col("permutation")[0]
@@ -144,7 +144,7 @@ def search(
 
     ``queries`` has (vec_id, embedding), and none is a neighbour of its own id. Scores are exact,
     and ties go to the smaller id. A query stops in a band once it has seen all its shards, or the
-    new shards of a round have brought nothing. So clustered vectors cost few visits, and vectors
+    new shards of a sweep have brought nothing. So clustered vectors cost few visits, and vectors
     without any structure cost them all.
     """
     asked = _asked(index, queries, k)
@@ -156,10 +156,10 @@ def search(
         probes = searching.join(asked, "vec_id").select("vec_id", "band", pivots)
         due = join_skewed(probes, index.directory, ["band", "pivot"], "inner").drop("pivot")
         visits.append(materialize(due.subtract(union_all(visits)) if visits else due.distinct()))
-        found = _visit(index, asked, visits[-1], k, block_queries).withColumn("round", F.lit(first))
+        found = _visit(index, asked, visits[-1], k, block_queries).withColumn("sweep", F.lit(first))
         best = [materialize(_nearest(union_all([*best, found]), k))]
 
-        gains = best[0].where(F.col("round") == first)
+        gains = best[0].where(F.col("sweep") == first)
         events = [
             searching,
             visits[-1].withColumn("visits", F.lit(1)),
@@ -193,6 +193,13 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return share.fillna(1).first()[0]
 
 
+def _draw(vectors: DataFrame, available: int, wanted: int) -> pa.Array:
+    """Take the vectors with the lowest hashes; tasks pass on only those that have a chance."""
+    rank = (F.xxhash64("vec_id") / 2.0**64 + 0.5) * available
+    lowest = vectors.where(rank < 2 * wanted + 32).orderBy(rank).limit(wanted)
+    return lowest.toArrow()["vector"].combine_chunks()
+
+
 def _asked(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
@@ -241,8 +248,8 @@ def _search_shard(
     found = []
     for query_id, query, permutation in zip(*_columns(block, dimensions)):
         order = (files.footrule(permutation) if files else ids).argsort(kind="stable")
-        first_round = FIRST_CANDIDATES * k if files else len(order)
-        best, scores = _rerank(vectors, query, order[ids[order] != query_id], k, first_round)
+        first_sweep = FIRST_CANDIDATES * k if files else len(order)
+        best, scores = _rerank(vectors, query, order[ids[order] != query_id], k, first_sweep)
         found.append((np.full(len(best), query_id), ids[best], scores))
     query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
     band = pa.repeat(shard["band"][0], len(scores))
@@ -250,10 +257,10 @@ def _search_shard(
 
 
 def _rerank(
-    vectors: np.ndarray, query: np.ndarray, order: np.ndarray, k: int, first_round: int
+    vectors: np.ndarray, query: np.ndarray, order: np.ndarray, k: int, first_sweep: int
 ) -> tuple[np.ndarray, np.ndarray]:
     best, scores, done = order[:0], np.empty(0), 0
-    while len(rows := order[done : max(2 * done, first_round)]):
+    while len(rows := order[done : max(2 * done, first_sweep)]):
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         new = (vectors[rows] * query).sum(axis=1)
         better = new >= (scores[-1] if len(best) == k else -inf)
@@ -268,7 +275,7 @@ def _rerank(
 def _without_surplus_copies(
     ids: np.ndarray, vectors: np.ndarray, permutations: np.ndarray, copies: int
 ) -> tuple[np.ndarray, ...]:
-    """Keep the first ``copies`` of equal vectors; later ones lose every tie and fill up rounds."""
+    """Keep the first ``copies`` of equal vectors; later ones lose every tie and fill up sweeps."""
     _, kind = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     by_kind = kind.argsort(kind="stable")
     earlier_copies = np.arange(len(kind)) - kind[by_kind].searchsorted(kind[by_kind])
