@@ -33,7 +33,7 @@ from kickabout.llm.identifiers import (
     replace_spans,
     span,
 )
-from kickabout.operators.aggregates import total
+from kickabout.operators.aggregates import total, union_all
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import (
     discard,
@@ -44,6 +44,9 @@ from kickabout.sources.scratch import (
 
 _WILDCARD = "*"
 
+# Bounds the broadcast set by which unaffected texts pass by a join.
+_KEY_SLOTS = 1 << 22
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -158,7 +161,15 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         )
 
     spans = let(found, without_terms_inside_identifiers).alias("spans")
-    return join_skewed(rows, _replacements(docs, policy), "key").select("row", spans)
+    return _attach(rows, _replacements(docs, policy)).select("row", spans)
+
+
+def _attach(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Left-join on ``key``, shuffling only the texts whose hash slot has some replacement."""
+    slot = F.pmod(F.hash("key"), F.lit(_KEY_SLOTS)).alias("slot")
+    slotted, used = rows.select("*", slot), F.broadcast(replacements.select(slot).distinct())
+    affected = join_skewed(slotted.join(used, "slot", "left_semi"), replacements, "key")
+    return union_all([affected, slotted.join(used, "slot", "left_anti")])
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
