@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import union_all
+from kickabout.operators.graph import connected_components
 from kickabout.operators.integrity import first_holders
 from kickabout.operators.joins import enrich, not_in
+from kickabout.operators.ordering import top_per_key
 from kickabout.operators.scans import claim_values
 from kickabout.sources.scratch import materialize, materialize_counted
 
@@ -32,35 +35,55 @@ def late_claimants(
 
     Only rows with a repeated value take part. Each pass accepts those that come first for all of
     their values and removes the rows that they block, which clears even a value shared by millions
-    with one aggregation and one join. What is left are the ends of chains. One task walks up to
-    ``scan_rows`` of them when that finishes the job, or gains more than the last pass did.
+    with one aggregation and one join. What is left are the ends of chains. Once a pass no longer
+    halves them, they are split into the groups that shared values connect, and all groups are
+    walked side by side, each up to ``scan_rows`` rows at a time.
     """
     contested = materialize(_contested(rows.select(order, *columns), order, columns))
     accepted = [contested.where("accepted")]
-    pending, size_before_pass = contested.drop("accepted"), None
+    pending, size_before_pass = contested.drop("accepted"), inf
     while True:
         pending, size = materialize_counted(without_taken_values(pending, accepted[-1], columns))
         if not size:
             return not_in(contested.select(order), order, union_all(accepted).select(order))
-        stalled = size_before_pass is not None and size_before_pass - size < scan_rows
-        if size <= scan_rows or stalled:
-            winners, size_before_pass = _walk(pending, order, columns, scan_rows), None
+        if size <= scan_rows:
+            winners = _walk(pending.withColumn("_group", F.lit(0)), order, columns)
+        elif 2 * size > size_before_pass:
+            # Removing rows links no groups, so they are found only once.
+            if "_group" not in pending.columns:
+                pending = materialize(_with_groups(pending, order, columns))
+            earliest = top_per_key(pending, ["_group"], [order], scan_rows, "_place").drop("_place")
+            winners, size_before_pass = _walk(earliest, order, columns), inf
         else:
             behind = _contested(pending, order, columns).where(~F.col("accepted"))
             winners, size_before_pass = not_in(pending, order, behind.select(order)), size
         accepted.append(materialize(winners))
 
 
+def _with_first_holders(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``_firsts``: for each repeated value of a row, the ``order`` of the first that has it."""
+    firsts = {name: first_holders(rows, name, order, f"_first_{name}") for name in columns}
+    holders = F.array_compact(F.array(*(f"_first_{name}" for name in columns)))
+    return enrich(rows, firsts).select(*rows.columns, holders.alias("_firsts"))
+
+
 def _contested(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have a repeated value; ``accepted`` if they come first for each."""
-    firsts = {name: first_holders(rows, name, order, f"_first_{name}") for name in columns}
-    earliest = F.array_min(F.array(*(f"_first_{name}" for name in columns)))
-    checked = enrich(rows, firsts).withColumn("accepted", earliest == F.col(order))
-    return checked.select(*rows.columns, "accepted").dropna(subset="accepted")
+    accepted = (F.array_min("_firsts") == F.col(order)).alias("accepted")
+    checked = _with_first_holders(rows, order, columns).select(*rows.columns, accepted)
+    return checked.dropna(subset="accepted")
+
+
+def _with_groups(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``_group``, the lowest ``order`` that a chain of shared values links a row to."""
+    links = _with_first_holders(rows, order, columns).select(order, F.explode("_firsts"))
+    groups = connected_components(materialize(links)).select("node", "group").toDF(order, "_group")
+    return rows.join(groups, order, "left").withColumn("_group", F.coalesce("_group", order))
 
 
-def _walk(rows: DataFrame, order: str, columns: Sequence[str], limit: int) -> DataFrame:
-    """Return the accepted ones among the earliest ``limit`` rows."""
-    earliest = rows.orderBy(order).limit(limit).withColumn("accepted", F.lit(False))
-    checked = earliest.mapInArrow(partial(claim_values, columns=columns), earliest.schema)
+def _walk(rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
+    """Return the rows that are accepted when each ``_group`` is taken in order."""
+    ordered = rows.repartition("_group").sortWithinPartitions("_group", order)
+    undecided = ordered.withColumn("accepted", F.lit(False))
+    checked = undecided.mapInArrow(partial(claim_values, columns=columns), undecided.schema)
     return checked.where("accepted")

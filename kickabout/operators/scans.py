@@ -98,11 +98,16 @@ def resolve_flags(batches: Batches, *, gap: int | None, capacity: bool, key: str
 
 
 def claim_values(batches: Batches, columns: Sequence[str]) -> Batches:
-    """Accept each row, in order, unless an accepted one has its value in one of ``columns``."""
-    taken = set()
+    """Accept each row, in order, unless an accepted one has its value in one of ``columns``.
+
+    Rows come sorted by ``_group``. Groups share no values, so only one's claims are held at a time.
+    """
+    current, taken = None, set()
     for batch in batches:
         accepted = []
-        for values in zip(*(batch[name].to_pylist() for name in columns)):
+        for group, *values in zip(*(batch[name].to_pylist() for name in ("_group", *columns))):
+            if group != current:
+                current, taken = group, set()
             claims = [claim for claim in enumerate(values) if claim[1] is not None]
             accepted.append(taken.isdisjoint(claims))
             if accepted[-1]:

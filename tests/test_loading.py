@@ -9,6 +9,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from kickabout.errors import RuleViolation
+from kickabout.operators import registration
 from kickabout.operators.registration import late_claimants
 from kickabout.plans.booking import load
 from kickabout.plans.social.media import require_name_or_description
@@ -89,6 +90,25 @@ def test_chains_and_a_hot_value_resolve_as_if_one_by_one(spark, scan_rows):
     )
 
 
+def test_separate_chains_are_walked_side_by_side(spark, monkeypatch):
+    walks, walk = [], registration._walk
+
+    def noting_walk(rows, *arguments):
+        walks.append(rows.select("_group").distinct().count())
+        return walk(rows, *arguments)
+
+    monkeypatch.setattr(registration, "_walk", noting_walk)
+    chains, links = range(30), range(80)
+    values = [(f"e{c}-{(n + 1) // 2}", 1000 * c + n // 2) for n in links for c in chains]
+    signups = [(n, None, None, *pair) for n, pair in enumerate(values)]
+    rows = frame(spark, signups, "id bigint, f string, l string, email string, phone bigint")
+    statuses = row_by_row.register(signups)
+    assert bag(late_claimants(rows, "id", ["email", "phone"], scan_rows=100)) == bag(
+        (player,) for player, status in statuses.items() if status == "duplicate"
+    )
+    assert walks == [len(chains)]
+
+
 def test_refused_offers_are_kept_apart(spark, make_source, target):
     source = make_source(
         stadiums=[(1, None, "photo", 14), (2, None, "photo", 300)],
