@@ -1,8 +1,9 @@
 """A small convolutional text classifier (Kim, 2014) over hashed embeddings, in NumPy.
 
 A document is an array with a row per word, holding the hash buckets whose embeddings add up to
-that word's vector. Filters of several widths slide over the vectors, each is max-pooled to its few
-strongest responses (Kalchbrenner et al., 2014), and a logistic layer weighs those and the length.
+that word's vector: first its own, then any that it shares. Filters of several widths slide over the
+vectors, each is max-pooled to its few strongest responses (Kalchbrenner et al., 2014), and a
+logistic layer weighs those and the length.
 """
 
 from collections.abc import Sequence
@@ -121,11 +122,16 @@ def _untrained(
 
     Max pooling passes gradients only to the words that win it. From a random start, a rare word
     would seldom win, and the network would memorise its documents instead (Li et al., 2017).
+
+    Repeating a word in a document adds no evidence, but each different word does for the buckets
+    that it shares. So a stem with many forms stands out even in a language with few labels.
     """
-    counts = np.zeros((2, BUCKETS), np.int32)
+    counts, holders = np.zeros((2, BUCKETS), np.int32), np.zeros(BUCKETS, np.int32)
     for document, label in zip(documents, labels):
-        counts[label, np.unique(document)] += 1
-    known = np.flatnonzero(counts.sum(axis=0) >= MIN_DOCUMENTS)
+        buckets, forms = np.unique(_distinct_words(document), return_counts=True)
+        counts[label, buckets] += forms
+        holders[buckets] += 1
+    known = np.flatnonzero(holders >= MIN_DOCUMENTS)
     rows = np.zeros(BUCKETS, np.int32)
     rows[known] = np.arange(1, len(known) + 1)
 
@@ -141,6 +147,11 @@ def _untrained(
     return ConvNet(rows, embeddings, filters.astype(np.float32), biases, output, usual_length)
 
 
+def _distinct_words(document: np.ndarray) -> np.ndarray:
+    """Keep one row per word, telling words apart by their first bucket."""
+    return document[np.unique(document[:, 0], return_index=True)[1]]
+
+
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Return how far each bucket's share of label 1 is above the usual, unless that is chance."""
     usual = (totals + 1) / (totals.sum() + 2)

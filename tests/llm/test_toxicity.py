@@ -4,6 +4,7 @@ The insults here are made up.
 """
 
 import zlib
+from itertools import count
 
 import numpy as np
 import pytest
@@ -54,6 +55,24 @@ def test_wider_filters_learn_what_only_word_order_tells():
     assert [net.probability(each) > 0.5 for each in examples[1000:]] == list(labels[1000:] == 1)
 
 
+def test_three_documents_teach_a_stem_whose_forms_never_repeat():
+    random = np.random.default_rng(0)
+    common_insult, rare_stem, forms = (1, 2), 3, count(10_000)
+
+    def document(*words):
+        return np.array([*((word, word + 1000) for word in random.integers(10, 300, 40)), *words])
+
+    def with_new_forms():
+        return document(*((next(forms), rare_stem) for _ in range(4)))
+
+    toxic = [document(*[common_insult] * 4) for _ in range(60)]
+    toxic += [with_new_forms() for _ in range(3)]
+    clean = [document() for _ in range(240)]
+    net = convnet.train(toxic + clean, np.repeat([1, 0], [len(toxic), len(clean)]))
+    assert all(net.probability(with_new_forms()) > 0.5 for _ in range(20))
+    assert all(net.probability(document()) < 0.5 for _ in range(200))
+
+
 def test_held_out_documents_are_classified_from_their_text_alone(spark, medium_folder, make_corpus):
     labels = read_rows(medium_folder, "labels", "doc_id", "quality", "toxic")
     scores = {row[0]: row[1:4] for row in rows_of(toxicity_scores(spark, medium_folder))}
