@@ -19,7 +19,7 @@ from kickabout.llm.corpus import join_on_value, known_labels, terms, whole_text
 from kickabout.operators.aggregates import total
 from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.skew import join_skewed
-from kickabout.sources.scratch import discard, materialize, materialize_measured
+from kickabout.sources.scratch import discard, materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -77,18 +77,15 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample: Sample = Sample())
 
 
 def fit_network(docs: DataFrame, drawn: DataFrame, sample: Sample = Sample()) -> ConvNet:
-    """Fit on the texts of ``training_rows``, copies once; too many words thin out the rows."""
-    examples, size = materialize_measured(
+    """Fit on the texts of ``training_rows``, copies once, as far as ``sample`` has room."""
+    examples = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn.limit(sample.max_rows)), "doc_id")
         .select("label", hashed_words(whole_text()).alias("words"))
         .distinct()
-        .withColumn("draw", F.pmod(F.xxhash64("words", "label"), F.lit(_DRAWS))),
-        rows=F.count("*"),
-        words=total(F.size("words")),
+        .withColumn("draw", F.pmod(F.xxhash64("words", "label"), F.lit(_DRAWS)))
     )
-    excess = max(size["rows"] / sample.max_rows, size["words"] / sample.max_words, 1)
-    table = examples.where(F.col("draw") < _DRAWS / excess).toArrow()
+    table = _within_bounds(examples, sample).toArrow()
     discard(examples)
     documents = [document for chunk in table["words"].chunks for document in _documents(chunk)]
     order = table["draw"].to_numpy().argsort()
@@ -164,6 +161,15 @@ def drop_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return judged.where(~F.col("rejected")).select("row.*")
 
 
+def _within_bounds(examples: DataFrame, sample: Sample) -> DataFrame:
+    """Take examples in the order of their draws, until the next would exceed either bound."""
+    fitting = examples.where(F.size("words") <= sample.max_words)
+    lowest = fitting.select("draw", F.size("words")).orderBy("draw").limit(sample.max_rows)
+    draws, sizes = (column.to_numpy() for column in lowest.toArrow().columns)
+    last = draws[sizes.cumsum(dtype=np.int64) <= sample.max_words].max(initial=-1)
+    return fitting.where(F.col("draw") <= int(last))
+
+
 def _with_verdicts(docs: DataFrame, carried: Column, classifier: Classifier) -> DataFrame:
     scores = docs.select(carried, "lang", toxicity_score(docs.sparkSession, classifier.network))
     return (

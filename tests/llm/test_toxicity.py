@@ -112,9 +112,10 @@ def test_the_training_sample_is_bounded_but_every_document_is_scored(spark, monk
     monkeypatch.setattr(toxicity, "train", noting_train)
     docs, labels = insulting_corpus()
     docs, labels = documents(spark, docs), frame(spark, labels, SCHEMAS["labels"])
-    classifier = toxicity.train_classifier(docs, labels, toxicity.Sample(**bound))
+    sample = toxicity.Sample(**bound)
+    classifier = toxicity.train_classifier(docs, labels, sample)
     assert toxicity.judge_toxicity(docs, classifier).count() == 300
-    assert 35 <= len(seen) <= 65
+    assert 45 <= len(seen) <= sample.max_rows and sum(map(len, seen)) <= sample.max_words
 
 
 def test_thresholds_move_by_language_as_far_as_labels_demand(spark):
