@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kickabout.llm.corpus import accumulate, indices, let, terms
+from kickabout.llm.corpus import accumulate, indices, let
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CHUNK = 1024
@@ -72,13 +72,12 @@ def span(start: Column, end: Column, rank: int, kind: str, replacement: Column)
     )
 
 
-def mentions(text: Column, kinds: Sequence[Kind] = IDENTIFIERS, reach: int = 0) -> Column:
-    """List (span, entity, context) for the valid ones among each kind's leftmost matches.
+def mentions(text: Column, kinds: Sequence[Kind] = IDENTIFIERS) -> Column:
+    """List (span, entity) for the valid ones among each kind's leftmost matches.
 
-    ``entity`` is a hash of the canonical value. With a ``reach``, ``context`` has the mention's own
-    terms and up to that many from either side, stopping early at another match of the pattern.
+    ``entity`` is a hash of the canonical value.
     """
-    return F.concat(*(_mentions_of(text, kind, rank, reach) for rank, kind in enumerate(kinds)))
+    return F.concat(*(_mentions_of(text, kind, rank) for rank, kind in enumerate(kinds)))
 
 
 def covered_until(spans: Column) -> Column:
@@ -111,16 +110,13 @@ def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
     return F.substring(around, start % _CHUNK + 1, end - start)
 
 
-def _mentions_of(text: Column, kind: Kind, rank: int, reach: int) -> Column:
+def _mentions_of(text: Column, kind: Kind, rank: int) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         def mention(i: Column, end: Column) -> Column:
-            sides = (F.reverse(terms(gaps[i])), terms(gaps[i + 1]))
-            near = F.concat(terms(values[i]), *(F.slice(side, 1, reach) for side in sides))
             label = F.lit(f"[{kind.name.upper()}]")
             return F.struct(
                 span(end - F.length(values[i]), end, rank, kind.name, label).alias("span"),
                 F.xxhash64(F.lit(kind.name), kind.canonical(values[i])).alias("entity"),
-                (near if reach else F.array().cast("array<string>")).alias("context"),
             )
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), in Spark expressions alone.
 
-Masking an address is not enough if a word beside it gives the person away. So the corpus says how
-much a term t reveals about a protected entity c. Take a random position in the corpus, and let c
-be the event that it lies in or near a mention of the entity. Then
+Masking an address is not enough if another word of the text gives the person away. So the corpus
+says how much a term t reveals about a protected entity c. List the distinct terms of each distinct
+text, take a random entry, and let c be the event that its text mentions the entity. Then
 
     disclosure(t, c) = PMI(t; c) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
@@ -16,15 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickabout.llm.corpus import (
-    TERM,
-    TERM_CHARACTERS,
-    accumulate,
-    document_key,
-    let,
-    terms,
-    whole_text,
-)
+from kickabout.llm.corpus import TERM, TERM_CHARACTERS, accumulate, let, terms, whole_text
 from kickabout.llm.identifiers import (
     IDENTIFIERS,
     Kind,
@@ -44,7 +36,7 @@ from kickabout.sources.scratch import (
 
 _WILDCARD = "*"
 
-# Bounds the broadcast set by which unaffected texts pass by a join.
+# Bounds the broadcast set by which unaffected texts pass by a shuffle.
 _KEY_SLOTS = 1 << 22
 
 
@@ -52,15 +44,13 @@ _KEY_SLOTS = 1 << 22
 class Policy:
     """What is protected, and when a term gives it away.
 
-    A term reveals an entity if its disclosure, counting ``reach`` terms on either side of each
-    mention, is at least ``threshold``. It is then generalised to its first ``stem_letters`` letters
-    and a star, or removed if it is no longer than that or if the stem reveals an entity too. This
-    happens in every document where it stands near a mention; once it has been seen near the entity
-    in ``established_contexts`` different contexts, it happens in all documents.
+    A term reveals an entity if its disclosure is at least ``threshold``. It is then generalised to
+    its first ``stem_letters`` letters and a star, or removed if it is no longer than that or if the
+    stem reveals an entity too. This happens in every document with a mention; once it has been seen
+    with the entity in ``established_contexts`` different texts, it happens in all documents.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
-    reach: int = 8
     threshold: float = 0.95
     stem_letters: int = 3
     established_contexts: int = 5
@@ -91,47 +81,64 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return marked.select("row", changed, text).select(row.alias("row")).select("row.*")
 
 
-def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return (entity, term, disclosure, contexts) for the terms and stems near each entity.
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Return each ``text`` once, shuffling only those whose hash slot has some copy."""
+    texts = docs.select(_text_key(), whole_text().alias("text"))
+    copied = materialize(texts.groupBy("key").count().where(F.col("count") > 1))
+    suspects, single = _split(texts, copied)
+    return union_all([suspects.select("text").distinct(), single.select("text")])
+
+
+def entity_contexts(texts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Return (key, entities, context) for the texts with a mention: all their terms and stems."""
+    entities = F.array_distinct(mentions(whole_text(), policy.kinds)["entity"]).alias("entities")
+    mentioning = texts.select("text", entities).where(F.size("entities") > 0)
+    return mentioning.select(_text_key(), "entities", _forms(policy).alias("context"))
+
 
-    ``contexts`` has one (entity, context) per mention. A copied passage is no new evidence, so
-    equal contexts of an entity count once, here and in the term's frequency.
+def disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Return (entity, term, disclosure, contexts) for the terms and stems of each entity's texts.
+
+    A copy is no new evidence, so this takes the ``distinct_texts`` and their ``entity_contexts``.
+    Entities that occur in just the same texts have the same scores, and the lowest stands for all.
     """
-    term = F.col("term")
-    forms = F.explode(F.array(term, _stem(term, policy))).alias("term")
-    vocabulary = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").count()
+    each_form = texts.select(F.explode(_forms(policy)).alias("term"))
     frequencies, corpus = materialize_measured(
-        vocabulary.select(forms, "count").groupBy("term").agg(F.sum("count").alias("frequency")),
-        size=total(F.when(~term.endswith(_WILDCARD), F.col("frequency"))),
+        each_form.groupBy("term").agg(F.count("*").alias("frequency")),
+        size=total(F.when(~F.col("term").endswith(_WILDCARD), F.col("frequency"))),
     )
 
-    distinct = contexts.groupBy("entity", "context").agg(F.count("*").alias("copies"))
-    extents = distinct.groupBy("entity").agg(F.sum(F.size("context")).alias("extent"))
-    near = (
-        distinct.withColumn("passage", F.xxhash64("context"))
-        .withColumn("term", F.explode("context"))
-        .select("entity", "passage", "copies", forms)
-        .groupBy("entity", "term")
-        .agg(
-            F.count("*").alias("together"),
-            F.sum("copies").alias("with_copies"),
-            F.count_distinct("passage").alias("contexts"),
-        )
+    size = F.size(F.filter("context", lambda form: ~form.endswith(_WILDCARD))).alias("size")
+    mentioned = contexts.select("key", size, "entities").select(
+        "key", "size", F.explode("entities").alias("entity")
+    )
+    extents = materialize(
+        mentioned.groupBy("entity")
+        .agg(F.bit_xor("key").alias("texts"), F.sum("size").alias("extent"))
+        .groupBy("texts", "extent")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
     )
-    elsewhere = F.greatest(F.col("frequency") - F.col("with_copies"), F.lit(0))
-    posterior = F.col("together") / (F.col("together") + elsewhere)
-    # Contexts can overlap, so in a tiny corpus they may add up to more than its size.
-    information = -F.log(F.col("extent") / F.greatest(F.lit(corpus["size"]), F.col("extent") + 1))
-    disclosure = (1 + F.log(posterior) / information).alias("disclosure")
-    counted = join_skewed(join_skewed(near, frequencies, "term", "inner"), extents, "entity")
+    scored = join_skewed(mentioned.drop("size"), extents, "entity", "inner")
+    shared = (
+        join_skewed(scored, contexts.drop("entities"), "key", "inner")
+        .select("entity", "extent", F.explode("context").alias("term"))
+        .groupBy("entity", "extent", "term")
+        .agg(F.count("*").alias("contexts"))
+    )
+    posterior = F.col("contexts") / F.col("frequency")
+    information = F.log(F.lit(corpus["size"]) / F.col("extent"))
+    # An entity that every text mentions has no information for a term to give away.
+    disclosure = F.zeroifnull(1 + F.try_divide(F.log(posterior), information)).alias("disclosure")
+    counted = join_skewed(shared, frequencies, "term", "inner")
     return counted.select("entity", "term", disclosure, "contexts")
 
 
-def revealing_terms(docs: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def revealing_terms(texts: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return (term, replacement, established) for the terms that reveal some entity."""
     term = F.col("term")
     risky = materialize(
-        disclosures(docs, contexts, policy)
+        disclosures(texts, contexts, policy)
         .where(F.col("disclosure") >= policy.threshold)
         .groupBy("term")
         .agg((F.max("contexts") >= policy.established_contexts).alias("established"))
@@ -146,7 +153,7 @@ def revealing_terms(docs: DataFrame, contexts: DataFrame, policy: Policy = Polic
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """Return each row of ``docs`` as the struct ``row``, with its ``spans``."""
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(_text_key(), F.struct("*").alias("row"))
     text = F.coalesce(F.col("row.text"), F.lit(""))
     term_rank = len(policy.kinds)
     revealing = _term_spans(text, F.col("replacements"), term_rank)
@@ -166,25 +173,29 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _attach(rows: DataFrame, replacements: DataFrame) -> DataFrame:
     """Left-join on ``key``, shuffling only the texts whose hash slot has some replacement."""
+    affected, others = _split(rows, replacements)
+    return union_all([join_skewed(affected, replacements, "key"), others])
+
+
+def _split(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose ``key`` shares its hash slot with one of ``wanted``, and the others."""
     slot = F.pmod(F.hash("key"), F.lit(_KEY_SLOTS)).alias("slot")
-    slotted, used = rows.select("*", slot), F.broadcast(replacements.select(slot).distinct())
-    affected = join_skewed(slotted.join(used, "slot", "left_semi"), replacements, "key")
-    return union_all([affected, slotted.join(used, "slot", "left_anti")])
+    slotted, used = rows.select("*", slot), F.broadcast(wanted.select(slot).distinct())
+    return slotted.join(used, "slot", "left_semi"), slotted.join(used, "slot", "left_anti")
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Return (key, replacements), a map from terms, for the documents that have terms to change."""
-    key = document_key().alias("key")
-    found = F.inline(mentions(whole_text(), policy.kinds, policy.reach))
-    contexts = materialize(docs.select(key, "text").select("key", found).drop("span"))
-    revealing = materialize(revealing_terms(docs, contexts, policy))
+    """Return (key, replacements), a map from terms, for the texts that have terms to change."""
+    texts = distinct_texts(docs)
+    contexts = materialize(entity_contexts(texts, policy))
+    revealing = materialize(revealing_terms(texts, contexts, policy))
     uses = join_skewed(
         contexts.select("key", F.explode("context").alias("term")), revealing, "term", "inner"
     )
     established, any_established = materialize_counted(revealing.where("established"))
     if any_established:
         each_term = F.explode(F.array_distinct(terms(whole_text()))).alias("term")
-        anywhere = docs.select(key, "text").select("key", each_term)
+        anywhere = texts.select(_text_key(), "text").select("key", each_term)
         uses = uses.unionByName(join_skewed(anywhere, established, "term", "inner"))
     entries = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
     replacements = materialize(uses.groupBy("key").agg(entries.alias("replacements")))
@@ -205,5 +216,17 @@ def _term_spans(text: Column, replacements: Column, rank: int) -> Column:
     return F.when(replacements.isNotNull(), F.array_compact(spans)).otherwise(F.array())
 
 
+def _text_key() -> Column:
+    return F.xxhash64(whole_text()).alias("key")
+
+
+def _forms(policy: Policy) -> Column:
+    """List the terms of the column ``text`` and their stems, each once."""
+    return let(
+        F.array_distinct(terms(whole_text())),
+        lambda own: F.concat(own, F.array_distinct(F.transform(own, lambda t: _stem(t, policy)))),
+    )
+
+
 def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_letters), F.lit(_WILDCARD))

@@ -9,10 +9,9 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from kickabout.llm.corpus import whole_text
-from kickabout.llm.identifiers import IDENTIFIERS, Kind, mentions
+from kickabout.llm import sanitisation
+from kickabout.llm.identifiers import IDENTIFIERS, Kind
 from kickabout.llm.queries import personal_data
 from kickabout.llm.sanitisation import Policy, disclosures, sanitise
 from tests.llm.support import documents, odd_documents, read_rows
@@ -85,15 +84,29 @@ def test_identifiers_are_those_of_the_plain_patterns(spark, medium_folder, make_
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = ["red a@b.test", "red a@b.test", "A@b.test red blue", "red green", "blue " * 9]
-    docs = documents(spark, list(enumerate(texts)))
-    contexts = docs.select(F.inline(mentions(whole_text(), reach=8)))
-    found = dict(rows_of(disclosures(docs, contexts).select("term", "disclosure")))
-    prior = (4 + 5) / 24
+    distinct = sanitisation.distinct_texts(documents(spark, list(enumerate(texts))))
+    contexts = sanitisation.entity_contexts(distinct)
+    found = dict(rows_of(disclosures(distinct, contexts).select("term", "disclosure")))
+    prior = (4 + 5) / 12
     assert found["red"] == pytest.approx(math.log(2 / 3 / prior) / -math.log(prior))
-    assert found["blue"] == pytest.approx(math.log(1 / 10 / prior) / -math.log(prior))
+    assert found["blue"] == pytest.approx(math.log(1 / 2 / prior) / -math.log(prior))
     assert "green" not in found
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_name_far_from_its_address_is_found(spark, copies):
+    between = "please call the office today " * 40
+    texts = [f"Kowalski {between}kowalski@mail.test", f"zed@mail.test {between}Kownacki"]
+    after = texts_after(spark, list(enumerate(texts * copies)))
+    assert after == [f"kow* {between}[EMAIL]", f"[EMAIL] {between}kow*"] * copies
+
+
+def test_an_address_under_every_text_makes_no_term_revealing(spark):
+    rows = [(1, "Kick-off at six. club@mail.test"), (2, "Bring a ball. club@mail.test")]
+    after = sanitise(documents(spark, rows)).select("text")
+    assert bag(after) == bag([("Kick-off at six. [EMAIL]",), ("Bring a ball. [EMAIL]",)])
+
+
 def test_a_revealing_term_is_generalised_unless_its_stem_reveals_too(spark):
     rows = [(1, "😀 Please write to Zbigniew KOWALSKI at kowalski@mail.test today.")]
     assert texts_after(spark, rows) == ["😀 Please write to  kow* at [EMAIL] today."]
