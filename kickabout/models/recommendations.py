@@ -1,8 +1,7 @@
 """Recommending stadiums: "those who play where you do also play at ...".
 
-Every stadium that a player visits is paired, in both directions, with the one that they visit most.
-That takes in all visits at a cost in proportion to them. A pair counts by the stadium's share of
-the player's visits, so a busy account weighs no more than anyone else.
+Any two stadiums that a player visits vote for each other. A vote counts by the share of the
+player's visits that its receiver has, so a busy account weighs no more than anyone else.
 
 Each stadium, as a ground, so gets a chart of its partners. All the stadiums that a player has been
 to make suggestions: a stadium's score is the best, over those grounds, of its share of the ground's
@@ -10,6 +9,11 @@ chart times the ground's share of the player's visits.
 
 Everyone also has a nameless ground, with a very small weight. Its chart is plain popularity, which
 fills up the recommendations of players whose own charts run out.
+
+A roamer, such as a walk-in account, visits too many stadiums to list their pairs, but casts the
+same votes from each. So grounds with the same roamers share one chart of the roamers' votes. A
+ground's own chart has the partners that other players give it, with the roamers' votes added. The
+better of a stadium's two entries is then its full count.
 """
 
 import logging
@@ -25,13 +29,16 @@ from kickabout.operators.joins import in_all
 from kickabout.operators.ordering import number_rows, top_per_key
 from kickabout.operators.skew import join_skewed
 from kickabout.settings import HOLDOUT, current_time
-from kickabout.sources.scratch import materialize
+from kickabout.sources.scratch import materialize, materialize_counted
 from kickabout.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 POPULARITY_WEIGHT = 0.001
 
+# A player with more stadiums than this is a roamer. This chooses the plan, and changes no result.
+ROAMER_STADIUMS = 100
+
 # Votes are whole numbers, so that their sums do not depend on the order of the rows.
 _VOTES_PER_PLAYER = 1_000_000
 
@@ -92,24 +99,29 @@ def _candidates(visits: DataFrame, k: int) -> DataFrame:
     Those lie no deeper in a chart than ``k`` plus the number of stadiums that the player knows.
     """
     players = visits.groupBy("player_id").agg(
-        F.sum("visits").alias("all_visits"),
-        F.count("*").alias("stadiums"),
-        F.min(F.struct(F.negate("visits"), "stadium_id"))["stadium_id"].alias("favourite"),
+        F.sum("visits").alias("all_visits"), F.count("*").alias("stadiums")
     )
-    habits = materialize(
-        join_skewed(visits, players, "player_id", "inner").withColumn(
-            "weight", F.col("visits") / F.col("all_visits")
-        )
+    habits, popularity_votes = materialize_counted(
+        join_skewed(visits, players, "player_id", "inner")
+        .withColumn("weight", F.col("visits") / F.col("all_visits"))
+        .withColumn("votes", F.ceil(F.col("weight") * _VOTES_PER_PLAYER))
+    )
+    grounds = materialize(_grounds(habits))
+    lines, charts = _charts(habits, grounds)
+
+    own, shared = _chart_of(F.col("ground")), _chart_of(F.col("circuit"), shared=True)
+    both = F.array_compact(F.array(own, F.when(F.col("circuit").isNotNull(), shared)))
+    named = (
+        join_skewed(habits.withColumnRenamed("stadium_id", "ground"), grounds, "ground", "inner")
+        .withColumn("chart", F.explode(both))
+        .groupBy("player_id", "stadiums", "chart")
+        .agg(F.max(F.col("weight") / F.col("all_votes")).alias("per_vote"))
     )
-    lines, charts = _charts(habits)
-    nameless = habits.where(F.col("stadium_id") == F.col("favourite")).drop("stadium_id")
-    grounds = union_all([habits, nameless.withColumn("weight", F.lit(POPULARITY_WEIGHT))])
-    grounds = grounds.select("player_id", "stadiums", "weight", _chart_of(F.col("stadium_id")))
+    per_visitor = F.lit(POPULARITY_WEIGHT / max(popularity_votes, 1)).alias("per_vote")
+    nameless = players.select("player_id", "stadiums", _chart_of(F.lit(None)), per_visitor)
     deepest = F.least("last_line", F.col("first_line") + F.col("stadiums") + k - 1)
-    lookups = join_skewed(grounds, charts, "chart", "inner").select(
-        "player_id",
-        (F.col("weight") / F.col("all_votes")).alias("per_vote"),
-        F.explode(F.sequence("first_line", deepest)).alias("line"),
+    lookups = join_skewed(union_all([named, nameless]), charts, "chart", "inner").select(
+        "player_id", "per_vote", F.explode(F.sequence("first_line", deepest)).alias("line")
     )
     score = (F.col("per_vote") * F.col("votes")).alias("score")
     return (
@@ -119,28 +131,62 @@ def _candidates(visits: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _chart_of(ground: Column) -> Column:
+def _chart_of(ground: Column, shared: bool = False) -> Column:
     """Key a chart by its ground in a way that lets the nameless one join like any other."""
-    return F.struct(ground.cast("long").alias("ground")).alias("chart")
+    key = F.struct(ground.cast("long").alias("ground"), F.lit(shared).alias("shared"))
+    return key.alias("chart")
+
+
+def _roams() -> Column:
+    return F.col("stadiums") > ROAMER_STADIUMS
+
+
+def _grounds(habits: DataFrame) -> DataFrame:
+    """Return (ground, all_votes, circuit) for the stadiums that have a partner.
+
+    ``circuit`` is the lowest ground with the same roamers, or null where there are none.
+    """
+    ballots = habits.groupBy("player_id").agg(F.sum("votes").alias("ballot"))
+    grounds = (
+        join_skewed(habits, ballots, "player_id", "inner")
+        .groupBy(F.col("stadium_id").alias("ground"))
+        .agg(
+            F.sum(F.col("ballot") - F.col("votes")).alias("all_votes"),
+            F.bit_xor(F.when(_roams(), F.xxhash64("player_id"))).alias("roamers"),
+        )
+        .where(F.col("all_votes") > 0)
+    )
+    toured = grounds.where(F.col("roamers").isNotNull())
+    circuits = toured.groupBy("roamers").agg(F.min("ground").alias("circuit"))
+    return join_skewed(grounds, circuits, "roamers").drop("roamers")
+
+
+def _votes(habits: DataFrame, voters: DataFrame) -> DataFrame:
+    """Return (ground, stadium_id, votes) for ``voters``, a table of (player_id, ground)."""
+    pairs = join_skewed(habits, voters, "player_id", "inner")
+    return pairs.groupBy("ground", "stadium_id").agg(F.sum("votes").alias("votes"))
 
 
-def _charts(habits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _charts(habits: DataFrame, grounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the lines of all charts, numbered one after another, and each chart's range."""
-    stadium, favourite = F.col("stadium_id"), F.col("favourite")
-    away = habits.where(stadium != favourite)
-    share = F.ceil(F.col("weight") * _VOTES_PER_PLAYER)
+    ground, circuit = F.col("ground"), F.col("circuit")
+    voter = ["player_id", F.col("stadium_id").alias("ground")]
+    roamers, regulars = habits.where(_roams()), habits.where(~_roams())
+    circuits = grounds.where(ground == circuit).select("ground")
+    touring = roamers.select(*voter).join(circuits, "ground", "left_semi")
+    shared = materialize(_votes(roamers, touring).toDF("circuit", "stadium_id", "roaming"))
+
+    paired = _votes(regulars, regulars.select(*voter)).where(ground != F.col("stadium_id"))
+    own = join_skewed(join_skewed(paired, grounds, "ground"), shared, ["circuit", "stadium_id"])
     votes = union_all(
-        rows.select(_chart_of(ground), partner.alias("stadium_id"), count.alias("votes"))
-        for rows, ground, partner, count in [
-            (away, favourite, stadium, share),
-            (away, stadium, favourite, share),
-            (habits, F.lit(None), stadium, F.lit(1)),
+        rows.select(chart, "stadium_id", count.alias("votes"))
+        for rows, chart, count in [
+            (own, _chart_of(ground), F.col("votes") + F.zeroifnull("roaming")),
+            (shared, _chart_of(circuit, shared=True), F.col("roaming")),
+            (habits.groupBy("stadium_id").count(), _chart_of(F.lit(None)), F.col("count")),
         ]
     )
-    counted = votes.groupBy("chart", "stadium_id").agg(F.sum("votes").alias("votes"))
-    lines = number_rows(counted, ["chart", F.desc("votes"), "stadium_id"], "line")
+    lines = number_rows(materialize(votes), ["chart", F.desc("votes"), "stadium_id"], "line")
     return lines, lines.groupBy("chart").agg(
-        F.min("line").alias("first_line"),
-        F.max("line").alias("last_line"),
-        F.sum("votes").alias("all_votes"),
+        F.min("line").alias("first_line"), F.max("line").alias("last_line")
     )

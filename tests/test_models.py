@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from kickabout.models import recommendations
 from kickabout.models.cancellations import SCORED_FROM, cancellation_risk
 from kickabout.models.habits import player_habit_segments
 from kickabout.models.recommendations import stadium_recommendations
@@ -196,6 +198,46 @@ def test_a_players_third_stadium_also_suggests(spark, make_source):
     assert (first_pick(3), first_pick(4)) == (5, 6)
 
 
+def source_of(make_source, visits):
+    stadiums = set().union(*visits.values())
+    return make_source(
+        stadiums=[(n, None, "photo", 10) for n in stadiums],
+        match_offer=[(n, n, hours(-24 * 60)) for n in stadiums],
+        matches_players=[(match, player) for player in visits for match in visits[player]],
+    )
+
+
+def test_stadiums_that_are_nobodys_favourite_recommend_each_other(spark, make_source):
+    visits = {player: [player, player, 1, 2] for player in range(10, 20)}
+    source = source_of(make_source, visits | {1: [3, 3, 1], 2: [4, 4, 2]})
+    picks = stadium_recommendations(spark, source, k=1).where("player_id < 10")
+    assert bag(picks.select("player_id", "stadium_id")) == bag([(1, 2), (2, 1)])
+
+
+@pytest.mark.parametrize("roamer_stadiums", [1, 6, 100])
+def test_scores_count_all_pairs_whoever_is_a_roamer(
+    spark, make_source, monkeypatch, roamer_stadiums
+):
+    rng = random.Random(0)
+    visits = {n: rng.choices(range(40), k=60 if n < 3 else 1 + n % 5) for n in range(40)}
+    shares = {n: {s: c / len(own) for s, c in Counter(own).items()} for n, own in visits.items()}
+    visitors, charts = Counter(s for own in shares.values() for s in own), defaultdict(Counter)
+    for own in shares.values():
+        for ground, partner in permutations(own, 2):
+            charts[ground][partner] += math.ceil(own[partner] * 1_000_000)
+    expected = []
+    for player, own in shares.items():
+        scores, weighted = defaultdict(float), [(charts[s], share) for s, share in own.items()]
+        for chart, weight in [*weighted, (visitors, recommendations.POPULARITY_WEIGHT)]:
+            for new in chart.keys() - own.keys():
+                scores[new] = max(scores[new], weight / chart.total() * chart[new])
+        best = sorted(scores, key=lambda s: (-scores[s], s))[:3]
+        expected += [(player, position, s, scores[s]) for position, s in enumerate(best, 1)]
+
+    monkeypatch.setattr(recommendations, "ROAMER_STADIUMS", roamer_stadiums)
+    assert bag(stadium_recommendations(spark, source_of(make_source, visits))) == bag(expected)
+
+
 def test_the_largest_turnouts_are_learnt_in_full(spark, make_source):
     offers = [(n, 2 if n % 150 == 0 else 1, hours(-n)) for n in range(4000)]
     source = make_source(
