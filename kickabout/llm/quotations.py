@@ -6,7 +6,7 @@ show who replies to whom; once that is known they are only duplicated text, and
 
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickabout.llm.corpus import (
@@ -18,7 +18,7 @@ from kickabout.llm.corpus import (
     whole_text,
 )
 from kickabout.operators.aggregates import union_all
-from kickabout.operators.ordering import number_rows
+from kickabout.operators.ordering import number_rows, running
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize, materialize_measured
 
@@ -34,6 +34,11 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t\r]*+\n"
 # Each pass over the reply trees multiplies the distance that a step can see by this.
 _HOPS_PER_PASS = 4
 
+# The uses of a passage are spread over tasks in stretches of this many messages.
+_STRETCH_MESSAGES = 256
+
+_QUOTE = ["message", "level"]
+
 
 def quote_blocks(text: Column) -> Column:
     """Cut a text into (level, body): runs of lines with equally many quote marks, less the marks.
@@ -88,24 +93,81 @@ def passages(body: Column) -> Column:
 def link_quotes(parsed: DataFrame) -> DataFrame:
     """Return (message, level, original, matched) for rows of (conv_id, message, blocks).
 
-    A passage's ``original`` is the first earlier message of the conversation that has it unquoted,
-    or null; ``matched`` adds up the passages' lengths. Each passage has one original, so a phrase
-    that everybody uses costs one link per quote.
+    The source of what a message quotes at one level is the earlier message of the conversation that
+    has most of it unquoted, the later one in a tie. A passage's ``original`` is that source if it
+    has the passage, or else the nearest earlier message that does, or null. ``matched`` adds up the
+    passages' lengths.
     """
     passage = F.struct("conv_id", F.xxhash64("passage").alias("hash")).alias("passage")
-    hashed = (
+    hashed = materialize(
         parsed.select("conv_id", "message", F.inline("blocks"))
         .withColumn("passage", F.explode(passages(F.col("body"))))
-        .select("message", "level", passage, F.length("passage").alias("length"))
+        .select(*_QUOTE, passage, F.length("passage").alias("length"))
+        .groupBy(*_QUOTE, "passage")
+        .agg(F.sum("length").alias("length"))
     )
-    own = F.col("level") == 0
-    originals = hashed.where(own).groupBy("passage").agg(F.min("message").alias("original"))
-    earlier = F.when(F.col("original") < F.col("message"), F.col("original")).alias("original")
-    return (
-        join_skewed(hashed.where(~own), originals, "passage")
-        .groupBy("message", "level", earlier)
-        .agg(F.sum("length").alias("matched"))
+    own, message = F.col("level") == 0, F.col("message")
+    held = hashed.where(own).select("passage", message.alias("original"))
+
+    # A message's quotes come before its own text, so that it cannot be their original.
+    uses = hashed.withColumn("order", 2 * message + own.cast("int"))
+    stretch = F.floor(message / _STRETCH_MESSAGES)
+    holder = F.when(own, message)
+    traced = running(uses, ["passage"], "order", holder, F.max, "nearest", stretch=stretch)
+    quotes = materialize(traced.where(~own).drop("order"))
+
+    known = quotes.where(F.col("nearest").isNotNull())
+    disputed = materialize(
+        known.groupBy(*_QUOTE)
+        .agg(F.min("nearest").alias("original"), F.max("nearest").alias("latest"))
+        .where(F.col("original") < F.col("latest"))
+        .drop("latest")
+    )
+    original = F.col("nearest")
+    if not disputed.isEmpty():
+        quotes = _look_up(join_skewed(quotes, _sources(known, disputed, held), _QUOTE), held)
+        original = F.when(F.col("holds"), F.col("original")).otherwise(original)
+    links = quotes.groupBy(*_QUOTE, original.alias("original"))
+    return links.agg(F.sum("length").alias("matched"))
+
+
+def _sources(quotes: DataFrame, guesses: DataFrame, held: DataFrame) -> DataFrame:
+    """Return (message, level, original): the source of each quote that has a guess.
+
+    The guess is the earliest of the passages' nearest holders. No later message has the whole
+    quote, so a guess that has it stands. Otherwise it is compared with all messages that could do
+    as well: those that have more of the quote than its commonest passages.
+    """
+
+    def overlaps(candidates: DataFrame) -> DataFrame:
+        compared = _look_up(join_skewed(quotes, candidates, _QUOTE, "inner"), held)
+        return compared.groupBy(*_QUOTE, "original").agg(
+            F.sum(F.when(F.col("holds"), F.col("length"))).alias("matched"),
+            F.sum("length").alias("quoted"),
+        )
+
+    guessed = materialize(overlaps(guesses))
+    partial = guessed.where(F.col("matched") < F.col("quoted")).select(*_QUOTE, "matched")
+    holders = held.groupBy("passage").agg(F.count("*").alias("holders"))
+    commonest_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("holders"), "passage")
+    telling = (
+        join_skewed(join_skewed(quotes, partial, _QUOTE, "inner"), holders, "passage", "inner")
+        .withColumn("so_far", F.sum("length").over(commonest_first))
+        .where(F.col("so_far") >= F.col("matched"))
     )
+    rivals = (
+        join_skewed(telling, held, "passage", "inner")
+        .where(F.col("original") < F.col("message"))
+        .select(*_QUOTE, "original")
+        .distinct()
+    )
+    best = F.max(F.struct("matched", "original"))["original"].alias("original")
+    return materialize(union_all([guessed, overlaps(rivals)]).groupBy(*_QUOTE).agg(best))
+
+
+def _look_up(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Add ``holds``: true where ``original`` has ``passage`` unquoted, and otherwise null."""
+    return join_skewed(rows, held.withColumn("holds", F.lit(True)), ["passage", "original"])
 
 
 def thread_conversations(messages: DataFrame) -> DataFrame:

@@ -62,6 +62,21 @@ def test_random_trees_are_rebuilt_in_depth_first_order(spark):
     assert bag(threaded(spark, rows)) == bag(expected)
 
 
+def test_shared_passages_do_not_draw_a_reply_from_the_message_that_it_quotes(spark):
+    footer = "Sent through the list of the Tuesday club, which you can leave at any time."
+    signed = [f"{line}\n{footer}" for line in ("Shall we play?", "Six is fine.", "Not for me.")]
+    answer = f"{quoted(signed[1])}\nGood."
+    conversations = [
+        [*signed, answer],
+        [*signed, "Six is fine.", answer],
+        [*signed, signed[1], signed[2], answer],
+        ["Bring a ball.", *signed, f"> Bring a ball.\n{answer}"],
+    ]
+    rows = [(c, n, "user", t) for c, texts in enumerate(conversations) for n, t in enumerate(texts)]
+    parents = {row[0]: row[4] for row in threaded(spark, rows) if row[6] == "Good."}
+    assert parents == {0: 1, 1: 1, 2: 3, 3: 2}
+
+
 def test_odd_messages_all_get_a_place(spark):
     long = prose("long", 40_000).replace(" b", "\nb")
     rows = [
