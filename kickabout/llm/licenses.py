@@ -6,6 +6,7 @@ contains a template then has a window whose Jaccard similarity with it is above
 the number of bands is set from that floor and the chance of a miss that the caller allows.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from kickabout.llm.corpus import document_key, terms, whole_text
 from kickabout.llm.license_templates import TEMPLATES, Template
 from kickabout.llm.tokens import bounded_runs
 from kickabout.operators.skew import join_skewed
+from kickabout.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -40,6 +42,7 @@ _RUN_WORDS = 1 << 20
 _WINDOWS_PER_BATCH = 1024
 
 _WINDOWS = "first int, width int, shingles array<bigint>, bands array<bigint>"
+_PLACE = ("first_word", "end_word", "shared", "scattered")
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -118,8 +121,8 @@ def find_licenses(
 
     A template matches if one window has at least ``min_containment`` of its distinct shingles. Case
     and punctuation do not count, and a template shorter than a shingle is one shingle. ``matches``
-    has the best (first_word, end_word, license, containment) of each template, except where a
-    template that fits better overlaps it; ``licenses`` has their sorted names. Both are empty for
+    has (first_word, end_word, license, containment) for each occurrence of a template, except where
+    a template that fits better overlaps it; ``licenses`` has their sorted names. Both are empty for
     texts without a match, and so for null and empty ones. No text is shuffled.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
@@ -135,27 +138,26 @@ def find_licenses(
         .drop("band", "bands")
         .distinct()
     )
-
-    def word_of(end: int) -> Column:
-        return F.col("first") + F.array_position("shingles", F.element_at("shared", end)) - 1
-
-    shared, wanted = F.size("shared"), F.size("wanted")
-    match = F.struct(
-        (wanted - 2 * shared).alias("misfit"),
-        word_of(1).alias("first_word"),
-        (word_of(-1) + F.col("width")).alias("end_word"),
-        "license",
-        (shared / wanted).alias("containment"),
+    shared, size = F.col("shared"), F.col("size")
+    verified = (
+        candidates.join(F.broadcast(catalog.drop("bands")), "template")
+        .withColumn("size", F.size(F.array_distinct("wanted")))
+        .where(F.size(F.array_intersect("shingles", "wanted")) / size >= min_containment)
     )
+    sightings = materialize(
+        _located(verified, min_containment).withColumn("misfit", size - 2 * shared).distinct()
+    )
+
+    # Windows overlap, so several may see one occurrence, some of them only in part.
+    longest = max(2 * each.stride + each.width for each in sizes)
+    length = (F.col("end_word") - F.col("first_word")).alias("length")
+    fullest = F.struct("scattered", "misfit", length, "first_word")
+    occurrences = materialize(_unbeaten(sightings, ["key", "template"], fullest, longest))
+    match = F.struct("first_word", "end_word", "license", (shared / size).alias("containment"))
     found = (
-        candidates.join(F.broadcast(catalog.drop("bands")), "template")
-        .withColumn("shared", F.array_intersect("shingles", "wanted"))
-        .where(shared / wanted >= min_containment)
-        .groupBy("key", "template")
-        .agg(F.min(match).alias("match"))
+        _unbeaten(occurrences, ["key"], F.col("misfit"), longest)
         .groupBy("key")
-        .agg(F.collect_set("match").alias("matches"))
-        .withColumn("matches", _unbeaten(F.col("matches")))
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )
     matches = F.coalesce("matches", F.array())
     return join_skewed(docs.select(document_key().alias("key")), found, "key").select(
@@ -165,19 +167,87 @@ def find_licenses(
     )
 
 
-def _unbeaten(matches: Column) -> Column:
-    """Drop each match that overlaps one with more shingles found net of those missing."""
+def _unbeaten(matches: DataFrame, keys: list[str], cost: Column, longest: int) -> DataFrame:
+    """Drop each match that overlaps one with the same ``keys`` and a lower ``cost``.
+
+    No match has over ``longest`` words, so only neighbouring blocks of that many are compared.
+    """
+    block = F.floor(F.col("first_word") / longest)
+    rivals = matches.select(
+        *keys,
+        F.struct("first_word", "end_word", cost.alias("cost")).alias("rival"),
+        F.explode(F.sequence(block - 1, block + 1)).alias("block"),
+    ).select(F.struct(*keys, "block").alias("near"), "rival")
+    beaten = (
+        (F.struct(*keys, block.alias("block")) == F.col("near"))
+        & (F.col("rival.cost") < cost)
+        & (F.col("rival.first_word") < F.col("end_word"))
+        & (F.col("first_word") < F.col("rival.end_word"))
+    )
+    return matches.join(rivals, beaten, "left_anti")
 
-    def is_beaten(one: Column) -> Column:
-        return F.exists(
-            matches,
-            lambda other: (other["misfit"] < one["misfit"])
-            & (other["first_word"] < one["end_word"])
-            & (one["first_word"] < other["end_word"]),
-        )
 
-    best = F.filter(matches, lambda one: ~is_beaten(one))
-    return F.sort_array(F.transform(best, lambda one: one.dropFields("misfit")))
+def _located(verified: DataFrame, containment: float) -> DataFrame:
+    """Return (key, template, license, size) and the place of each occurrence in each window."""
+    kept = ["key", "template", "license", "size"]
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            windows = zip(*batch.select(["first", "width", "shingles", "wanted"]).columns)
+            for row, window in enumerate(windows):
+                first, width, shingles, wanted = (value.as_py() for value in window)
+                for start, last, *fit in _occurrences(shingles, wanted, containment):
+                    found.append((row, first + start, first + last + width, *fit))
+            rows, *places = np.array(found, np.int32).reshape(-1, 1 + len(_PLACE)).T
+            columns = [*batch.select(kept).take(rows).columns, *map(pa.array, places)]
+            yield pa.record_batch(columns, names=[*kept, *_PLACE])
+
+    schema = verified.select(*kept, *(F.lit(None).cast("int").alias(n) for n in _PLACE)).schema
+    return verified.mapInArrow(locate, schema)
+
+
+def _occurrences(
+    window: list[int], template: list[int], containment: float
+) -> Iterator[tuple[int, int, int, bool]]:
+    """Yield (first shingle, last shingle, shingles shared, scattered) for each copy in a window.
+
+    A run in the template's order starts a new copy if it repeats the one before, and either has
+    enough to match. A copy is scattered if none of its runs has enough alone.
+    """
+    size = len(set(template))
+
+    def enough(shingles: set[int]) -> bool:
+        return len(shingles) / size >= containment
+
+    first, last, seen, scattered = 0, 0, set(), True
+    for run in _ordered_runs(window, template):
+        own = {window[at] for at in run}
+        repeats = 2 * len(own & seen) >= min(len(own), len(seen))
+        if not seen or (repeats and (enough(seen) or enough(own))):
+            if enough(seen):
+                yield first, last, len(seen), scattered
+            first, seen, scattered = run[0], set(), True
+        seen |= own
+        last, scattered = run[-1], scattered and not enough(own)
+    if enough(seen):
+        yield first, last, len(seen), scattered
+
+
+def _ordered_runs(window: list[int], template: list[int]) -> list[list[int]]:
+    """List where a window has the template's shingles, cut where it goes back in the template."""
+    places = defaultdict(list)
+    for place, shingle in enumerate(template):
+        places[shingle].append(place)
+    runs, reached = [], len(template)
+    for at, shingle in enumerate(window):
+        if options := places.get(shingle):
+            if options[-1] <= reached:
+                runs.append([])
+                reached = -1
+            reached = options[bisect_right(options, reached)]
+            runs[-1].append(at)
+    return runs
 
 
 def _word_hashes() -> Column:
@@ -199,11 +269,12 @@ def _index(
         if width := min(shingle_words, len(words)):
             shingles = shingle_hashes(words, width)
             stride = 1 << (int(MAX_STRETCH * len(shingles)) - 1).bit_length()
-            by_size[width, stride][number] = np.unique(shingles)
+            by_size[width, stride][number] = shingles
 
     sizes, rows = [], []
     for (width, stride), members in by_size.items():
-        sizes.append(WindowSize.covering(width, stride, [*members.values()], containment, miss))
+        distinct = [np.unique(shingles) for shingles in members.values()]
+        sizes.append(WindowSize.covering(width, stride, distinct, containment, miss))
         rows += [
             (number, templates[number].license, shingles, sizes[-1].band_keys(shingles))
             for number, shingles in members.items()

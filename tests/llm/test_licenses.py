@@ -61,10 +61,18 @@ def test_matches_say_where_they_are_and_do_not_cross_documents(spark):
     assert len(found) == len(rows + odd_documents())
     assert {row[0]: [tuple(m.values()) for m in row[2]] for row in found if row[1]} == {
         100: [(0, 8, "GPL-2.0", 1.0), (9, 13, "MIT", 1.0)],
-        103: [(0, 3, "LicenseRef-All-Rights-Reserved", 1.0)],
+        103: [(n, n + 3, "LicenseRef-All-Rights-Reserved", 1.0) for n in range(0, 9000, 3)],
     }
 
 
+def test_a_license_is_found_beside_a_relative_that_contains_it(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    two, three = (max((t.text for t in TEMPLATES if t.license == n), key=len) for n in names)
+    orders = [(three, two), (two, three), (three, two, three)]
+    texts = [f" {prose(gap, gap)} ".join(order) for order in orders for gap in (0, 40, 300, 2000)]
+    assert licenses_of(spark, texts) == [names] * len(texts)
+
+
 def test_bands_miss_no_more_often_than_promised_at_the_worst_similarity():
     random_bits = np.random.default_rng(0)
     size = WindowSize.covering(5, 16, [np.arange(10)], containment=0.8, miss=0.05)
