@@ -7,6 +7,9 @@ text, take a random entry, and let c be the event that its text mentions the ent
     disclosure(t, c) = PMI(t; c) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 is the share of the entity's information that the term carries: 1 if it occurs nowhere else.
+
+p(c | t) is the share of the term's texts that mention the entity, with half a text taken off both
+counts. That hardly lowers a share which many texts support, but weighs down a chance meeting.
 """
 
 from collections.abc import Sequence
@@ -35,6 +38,7 @@ from kickabout.sources.scratch import (
 )
 
 _WILDCARD = "*"
+_DISCOUNT = 0.5
 
 # Bounds the broadcast set by which unaffected texts pass by a shuffle.
 _KEY_SLOTS = 1 << 22
@@ -46,14 +50,12 @@ class Policy:
 
     A term reveals an entity if its disclosure is at least ``threshold``. It is then generalised to
     its first ``stem_letters`` letters and a star, or removed if it is no longer than that or if the
-    stem reveals an entity too. This happens in every document with a mention; once it has been seen
-    with the entity in ``established_contexts`` different texts, it happens in all documents.
+    stem reveals an entity too. This happens in all documents, with or without a mention.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     threshold: float = 0.95
     stem_letters: int = 3
-    established_contexts: int = 5
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -91,16 +93,19 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 def entity_contexts(texts: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return (key, entities, context) for the texts with a mention: all their terms and stems."""
-    entities = F.array_distinct(mentions(whole_text(), policy.kinds)["entity"]).alias("entities")
-    mentioning = texts.select("text", entities).where(F.size("entities") > 0)
+    entities = F.array_distinct(mentions(whole_text(), policy.kinds)["entity"])
+    # Spark would push a filter on a plain column into each scan, and search every text again.
+    searched = texts.select("text", F.explode(F.array(entities)).alias("entities"))
+    mentioning = searched.where(F.size("entities") > 0)
     return mentioning.select(_text_key(), "entities", _forms(policy).alias("context"))
 
 
 def disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return (entity, term, disclosure, contexts) for the terms and stems of each entity's texts.
+    """Return (entity, term, disclosure, elsewhere) for the terms and stems of each entity's texts.
 
     A copy is no new evidence, so this takes the ``distinct_texts`` and their ``entity_contexts``.
     Entities that occur in just the same texts have the same scores, and the lowest stands for all.
+    ``elsewhere`` counts the texts that have the term without the entity.
     """
     each_form = texts.select(F.explode(_forms(policy)).alias("term"))
     frequencies, corpus = materialize_measured(
@@ -124,31 +129,35 @@ def disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy = Policy()
         join_skewed(scored, contexts.drop("entities"), "key", "inner")
         .select("entity", "extent", F.explode("context").alias("term"))
         .groupBy("entity", "extent", "term")
-        .agg(F.count("*").alias("contexts"))
+        .agg(F.count("*").alias("together"))
     )
-    posterior = F.col("contexts") / F.col("frequency")
+    posterior = (F.col("together") - _DISCOUNT) / (F.col("frequency") - _DISCOUNT)
+    elsewhere = (F.col("frequency") - F.col("together")).alias("elsewhere")
     information = F.log(F.lit(corpus["size"]) / F.col("extent"))
     # An entity that every text mentions has no information for a term to give away.
     disclosure = F.zeroifnull(1 + F.try_divide(F.log(posterior), information)).alias("disclosure")
     counted = join_skewed(shared, frequencies, "term", "inner")
-    return counted.select("entity", "term", disclosure, "contexts")
+    return counted.select("entity", "term", disclosure, elsewhere)
 
 
 def revealing_terms(texts: DataFrame, contexts: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return (term, replacement, established) for the terms that reveal some entity."""
+    """Return (term, replacement, strays) for the terms that reveal some entity.
+
+    Only a term that ``strays`` can occur in a text without a mention.
+    """
     term = F.col("term")
     risky = materialize(
         disclosures(texts, contexts, policy)
         .where(F.col("disclosure") >= policy.threshold)
         .groupBy("term")
-        .agg((F.max("contexts") >= policy.established_contexts).alias("established"))
+        .agg((F.min("elsewhere") > 0).alias("strays"))
     )
     is_stem = term.endswith(_WILDCARD)
     risky_stems = risky.where(is_stem).select(term.alias("stem"), F.lit(True).alias("stem_reveals"))
     stemmed = risky.where(~is_stem).withColumn("stem", _stem(term, policy))
     general_enough = F.col("stem_reveals").isNull() & (F.length(term) > policy.stem_letters)
     replacement = F.when(general_enough, F.col("stem")).otherwise("").alias("replacement")
-    return join_skewed(stemmed, risky_stems, "stem").select("term", replacement, "established")
+    return join_skewed(stemmed, risky_stems, "stem").select("term", replacement, "strays")
 
 
 def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -192,14 +201,14 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     uses = join_skewed(
         contexts.select("key", F.explode("context").alias("term")), revealing, "term", "inner"
     )
-    established, any_established = materialize_counted(revealing.where("established"))
-    if any_established:
+    strays, any_strays = materialize_counted(revealing.where("strays"))
+    if any_strays:
         each_term = F.explode(F.array_distinct(terms(whole_text()))).alias("term")
         anywhere = texts.select(_text_key(), "text").select("key", each_term)
-        uses = uses.unionByName(join_skewed(anywhere, established, "term", "inner"))
+        uses = uses.unionByName(join_skewed(anywhere, strays, "term", "inner"))
     entries = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
     replacements = materialize(uses.groupBy("key").agg(entries.alias("replacements")))
-    for step in (contexts, revealing, established):
+    for step in (contexts, revealing, strays):
         discard(step)
     return replacements
 

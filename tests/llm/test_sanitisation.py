@@ -88,8 +88,8 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     contexts = sanitisation.entity_contexts(distinct)
     found = dict(rows_of(disclosures(distinct, contexts).select("term", "disclosure")))
     prior = (4 + 5) / 12
-    assert found["red"] == pytest.approx(math.log(2 / 3 / prior) / -math.log(prior))
-    assert found["blue"] == pytest.approx(math.log(1 / 2 / prior) / -math.log(prior))
+    assert found["red"] == pytest.approx(math.log(1.5 / 2.5 / prior) / -math.log(prior))
+    assert found["blue"] == pytest.approx(math.log(0.5 / 1.5 / prior) / -math.log(prior))
     assert "green" not in found
 
 
@@ -122,6 +122,13 @@ def test_an_established_term_goes_everywhere_but_copies_establish_nothing(spark)
     assert after[1] == "Please call kow* [PHONE]"
 
 
+def test_every_term_over_the_threshold_goes_everywhere_and_support_raises_it(spark):
+    texts = [f"{opening} Kowalski +1 555 010 0000" for opening in ("Call", "Please call")]
+    texts += ["Call Kownacki +1 555 010 9999", "Kowalski or Kownacki", "Kowalski"]
+    after = texts_after(spark, list(enumerate(texts)), Policy(threshold=0.79))
+    assert after[-2:] == ["kow* or Kownacki", "kow*"]
+
+
 def test_other_entities_can_be_protected(spark):
     policy = Policy(kinds=(*IDENTIFIERS, Kind("illness", r"(?i)\bdragon pox\b")))
     assert texts_after(spark, [(1, "Zorbex, about Dragon Pox")], policy) == [", about [ILLNESS]"]
