@@ -1,24 +1,26 @@
 """Graph algorithms as repeated joins and aggregations.
 
-An edge list is a DataFrame whose first two columns are node ids. No node's neighbours are ever
-gathered in one place, so hubs need no special care. Every algorithm stores its state as it goes,
-which keeps plans short and lets a job outlive its executors.
+An edge list is a DataFrame whose first two columns are node ids. A hub's neighbours are never
+gathered in one place. Every algorithm stores its state as it goes, which keeps plans short and lets
+a job outlive its executors.
 """
 
+from contextlib import nullcontext
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import total, union_all
-from kickabout.operators.joins import flag_members, in_all, not_in, reachable
+from kickabout.operators.joins import flag_candidates, in_all, not_in, only_candidates, reachable
 from kickabout.operators.scans import merge_linked, walk_outwards
-from kickabout.operators.skew import join_skewed
+from kickabout.operators.skew import has_hot_key, join_skewed, spread
 from kickabout.sources.scratch import (
     discard,
     materialize,
     materialize_counted,
     materialize_measured,
+    pinned,
 )
 
 # A graph that has shrunk to this many edges is finished by one task instead of by more Spark jobs.
@@ -30,6 +32,7 @@ HUB_EDGES = 200_000
 _HOPS_BETWEEN_PRUNING = 6
 _UNUSUAL_DEPTH = 3 * _HOPS_BETWEEN_PRUNING
 _STEPS_BETWEEN_CHECKS = 9
+_FEW_MOVERS = 0.1
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -167,7 +170,7 @@ def _flows(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(union_all([flows, loops]))
 
 
-def propagate_labels(edges: DataFrame) -> tuple[DataFrame, int]:
+def propagate_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> tuple[DataFrame, int]:
     """Return (node, group, size) for an undirected graph's dense groups, and the passes taken.
 
     This is label propagation (Raghavan, Albert and Kumara, 2007): each node adopts the commonest
@@ -176,34 +179,59 @@ def propagate_labels(edges: DataFrame) -> tuple[DataFrame, int]:
     All nodes move together for as long as that raises the number of edges inside groups. Once it
     does not, they may be swapping labels, and from then on no two neighbours move in one pass. Each
     such move raises that number, so the passes must end.
+
+    Votes change only next to a node that has moved, so once few move, only those are counted again.
+    Without hubs, the edges stay in place throughout, and a pass shuffles its ballots once.
     """
-    links = _in_both_directions(edges)
-    links = materialize(links.union(links.select("source", "source").distinct()))
-    labels = links.where(F.col("source") == F.col("target")).toDF("source", "label")
-    restless = F.col("wish") != F.col("label")
-    most_agreement, take_turns, earlier = -1, False, labels
-    for passes in count(1):
-        wishes, outcome = materialize_measured(
-            _wishes(links, labels), restless=F.count_if(restless), agreement=total("agreeing")
-        )
-        discard(earlier)
-        if not outcome["restless"]:
-            return _name_groups(wishes.select(F.col("source").alias("node"), "label")), passes
-        take_turns |= outcome["agreement"] <= most_agreement
-        most_agreement, earlier, label = outcome["agreement"], wishes, F.col("wish")
-        if take_turns:
-            first, second = (F.xxhash64(F.lit(passes), end) for end in ("source", "target"))
-            movers = wishes.where(restless).select("source")
-            behind_a_mover = reachable(movers, [links.where(first < second)])
-            wishes = flag_members(wishes, "source", behind_a_mover, "waits")
-            label = F.when(F.col("waits"), F.col("label")).otherwise(label)
-        labels = wishes.select("source", label.alias("label"))
-
-
-def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
+    edges, edge_count = materialize_counted(edges)
+    nodes, node_count = materialize_counted(_in_both_directions(edges).select("source").distinct())
+    links = _in_both_directions(edges).union(nodes.select("source", "source"))
+    link_count = 2 * edge_count + node_count
+    hubs = link_count > hub_edges and has_hot_key(links, ["source"], hub_edges)
+    by_source = spread(links, ["source"], link_count)
+    restless, own = F.col("wish") != F.col("label"), F.col("source") == F.col("target")
+    with nullcontext(links) if hubs else pinned(by_source, "source") as links:
+        # At first every node is its own label, so a node's edges are its ballots.
+        wishes = _wishes(links.select("source", "target", own).toDF("target", "label", "own"))
+        most_agreement, take_turns, earlier = -1, False, []
+        for passes in count(1):
+            wishes, outcome = materialize_measured(
+                wishes, restless=F.count_if(restless), agreement=total("agreeing")
+            )
+            for step in earlier:
+                discard(step)
+            if not outcome["restless"]:
+                return _name_groups(wishes.select(F.col("source").alias("node"), "label")), passes
+            take_turns |= outcome["agreement"] <= most_agreement
+            moves = wishes.where(restless).select("source", "wish")
+            labels = wishes.select("source", "wish")
+            if take_turns:
+                moves = materialize(_first_in_line(moves, links, passes))
+                labels = wishes.drop("wish").join(moves, "source", "left")
+                labels = labels.select("source", F.coalesce("wish", "label"))
+            most_agreement, earlier = outcome["agreement"], [wishes, moves]
+
+            due, unchanged = links, []
+            if outcome["restless"] < _FEW_MOVERS * node_count:
+                near = links.join(moves, "source", "left_semi").select("target")
+                flagged = flag_candidates(wishes.withColumnRenamed("source", "target"), near, "due")
+                due = only_candidates(links, near)
+                unchanged = [flagged.where(~F.col("due")).drop("due").toDF(*wishes.columns)]
+            ballots = due.join(labels.toDF("source", "label"), "source")
+            ballots = ballots.select("target", "label", own.alias("own"))
+            ballots = ballots if hubs else spread(ballots, ["target"], link_count)
+            wishes = union_all([_wishes(ballots), *unchanged])
+
+
+def _first_in_line(moves: DataFrame, links: DataFrame, seed: int) -> DataFrame:
+    """Keep the moves of the nodes that come before all their moving neighbours in a drawn order."""
+    first, second = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+    return not_in(moves, "source", reachable(moves.select("source"), [links.where(first < second)]))
+
+
+def _wishes(ballots: DataFrame) -> DataFrame:
     """Return each node's ``label``, the votes ``agreeing`` with it, and the commonest ``wish``."""
-    own = F.bool_or(F.col("source") == F.col("target")).alias("own")
-    ballots = links.join(labels, "source")
+    own = F.bool_or("own").alias("own")
     votes = ballots.groupBy("target", "label").agg(F.count("*").alias("n"), own)
     return votes.groupBy(F.col("target").alias("source")).agg(
         F.max(F.when(F.col("own"), F.col("label"))).alias("label"),

@@ -1,6 +1,6 @@
 """Lookups, membership tests and joins on nearness in time.
 
-No join here is forced to broadcast. Spark broadcasts a side whose size it has measured, and
+No table here is forced to broadcast. Spark broadcasts a side whose size it has measured, and
 otherwise splits the partitions of hot keys at run time. It cannot split the member side of a semi
 or anti join, so members are made distinct before they are shuffled.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from kickabout.functions.clock import time_slot
 from kickabout.operators.skew import detach, join_skewed
 
+# The most 64-bit words of a bitmap of members. Up to 7 million members, it sets under a tenth.
+_BITMAP_WORDS = 1 << 20
+
 
 def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join one table after another, each on the column that it is listed under."""
@@ -69,6 +72,26 @@ def flag_members(rows: DataFrame, key: str, members: DataFrame, name: str) -> Da
     return join_skewed(rows, flags, key).select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def flag_candidates(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Flag the rows that equal one of ``members`` in its columns, and a few others, in place.
+
+    Members are hashed into a bitmap of bounded size, which is broadcast, so ``rows`` are not
+    shuffled. Rows with equal keys get the same flag. A fuller bitmap only flags more of the others.
+    """
+    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in members.columns))
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return probed.select(*rows.columns, is_set.alias(name))
+
+
+def only_candidates(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Keep the rows that ``flag_candidates`` flags, so that a shuffle need not carry the rest."""
+    return flag_candidates(rows, members, "_candidate").where("_candidate").drop("_candidate")
+
+
 def in_any(rows: DataFrame, sets: Mapping[str, DataFrame]) -> DataFrame:
     """Keep the rows in which at least one of the named columns is in its one-column table."""
     flagged = rows

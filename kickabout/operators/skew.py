@@ -1,10 +1,17 @@
 """Hot keys: letting Spark split them in joins, and measuring them."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickabout.operators.aggregates import total
+from kickabout.sources.scratch import discard, materialize_measured
+
+# About the most rows that one task should have to sort or group.
+TASK_ROWS = 1_000_000
+
 # With this many sampled rows of a key, its size is known to within about 5%.
 _SAMPLED_ROWS = 500
 
@@ -27,6 +34,40 @@ def join_skewed(
     return detach(rows.join(detach(other, *keys), keys, how), *keys)
 
 
+def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition about ``rows`` rows without a hot key over as many tasks as their number needs.
+
+    Left to itself, Spark sizes tasks by compressed bytes, of which narrow rows have very few.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, ceil(rows / TASK_ROWS)), *keys)
+
+
+def split_by_key(
+    df: DataFrame, keys: Sequence[str], weight: Column | None = None
+) -> list[DataFrame]:
+    """Divide all rows into frames that share no key, each fit to be grouped or joined by ``keys``.
+
+    Ordinary keys are ``spread``. Keys that would fill a task alone stay where they are, for Spark
+    to aggregate in place or to split in a join. A sample tells which is which, and so chooses only
+    the plan. ``weight`` is the number of rows that a row will turn into, by default one.
+    """
+    sample, quota = _sample(df, TASK_ROWS)
+    key, is_hot = F.struct(*keys), F.col("_rows") >= quota
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes, seen = materialize_measured(
+        sample.groupBy(key.alias("_hot")).agg(size.alias("_rows")),
+        rows=total("_rows"),
+        hot=F.count_if(is_hot),
+    )
+    rows = seen["rows"] * TASK_ROWS // quota
+    if not seen["hot"]:
+        discard(sizes)
+        return [spread(df, keys, rows) if rows > TASK_ROWS or weight is not None else df]
+    hot, same = F.broadcast(sizes.where(is_hot)), key == F.col("_hot")
+    return [spread(df.join(hot, same, "left_anti"), keys, rows), df.join(hot, same, "left_semi")]
+
+
 def has_hot_key(df: DataFrame, keys: Sequence[str], rows: int) -> bool:
     """Tell from a sample whether a value of any one of ``keys`` has about ``rows`` rows or more."""
     sample, quota = _sample(df, rows)

@@ -10,14 +10,14 @@ Repeated bookings count once, and ``player_a`` is always the lower id. Where ``m
 as (match_id, start_time), only those matches count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.bookings import PAIR
-from kickabout.operators.joins import flag_members, in_all, not_in
+from kickabout.operators.joins import flag_members, in_all, not_in, only_candidates
 from kickabout.operators.ordering import rank_up_to, top_per_key
-from kickabout.operators.skew import join_skewed
+from kickabout.operators.skew import join_skewed, split_by_key, spread
 from kickabout.sources.scratch import materialize, materialize_counted
 
 CROWD = 100
@@ -38,7 +38,8 @@ def shared_matches(
 
     With ``matches``, the latest shared start time is added as ``last_shared``.
     """
-    pairs, crowds = _split(bookings, matches, crowd)
+    rosters, crowds = _split(bookings, matches, crowd)
+    pairs = _count_rosters(rosters, crowd)
     if crowds:
         pairs = _add_crowded(pairs, crowds.often_together(at_least), crowds)
     pairs = pairs.where(F.col("shared_matches") >= at_least)
@@ -49,7 +50,8 @@ def top_partners(
     bookings: DataFrame, k: int, *, matches: DataFrame | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Return each player's ``k`` partners with the most shared matches, ties to the lower id."""
-    pairs, crowds = _split(bookings, matches, crowd)
+    rosters, crowds = _split(bookings, matches, crowd)
+    pairs = _count_rosters(rosters, crowd)
     if crowds:
         pairs = _add_crowded(pairs, _best_in_crowds(crowds, k), crowds)
     partners = _both_ways(pairs.drop("last_shared"))
@@ -69,9 +71,8 @@ def similar_players(
     Similarity is the number of matches that both play over the number that either plays. Each
     player's own number of matches comes as ``matches_a`` and ``matches_b``.
     """
-    played = _within(bookings, matches).select(*PAIR).distinct()
-    sizes = frequency(played, "player_id", name="matches")
-    pairs, crowds = _split(bookings, matches, crowd)
+    rosters, crowds = _split(bookings, matches, crowd)
+    pairs, sizes = _count_rosters(rosters, crowd), _matches_played(rosters, crowds)
     if crowds:
         pairs = _add_crowded(pairs, crowds.often_together(at_least, min_similarity, sizes), crowds)
     shared = F.col("shared_matches")
@@ -105,20 +106,52 @@ def _within(rows: DataFrame, matches: DataFrame | None) -> DataFrame:
 def _split(
     bookings: DataFrame, matches: DataFrame | None, crowd: int
 ) -> tuple[DataFrame, "_Crowds | None"]:
-    """Count the pairs of ordinary matches, and return the bookings of crowded ones, if any."""
-    large = frequency(bookings, "match_id", name="size").where(F.col("size") > crowd)
-    crowds, found = materialize_counted(_within(large, matches).drop("start_time"))
-    bookings = _within(bookings.select(*PAIR), matches)
-    ordinary = not_in(bookings, "match_id", crowds.select("match_id")) if found else bookings
-    later_players = F.slice("roster", F.col("seat") + 2, crowd)
-    pairs = (
-        ordinary.groupBy("match_id", "start_time")
+    """Return the sorted ``roster`` of each ordinary match, and any bookings of crowded ones."""
+    bookings = ordinary = bookings.select(*PAIR)
+    sizes = frequency(bookings, "match_id", name="size")
+    large, found = materialize_counted(sizes.where(F.col("size") > crowd))
+    if found:
+        ordinary = not_in(bookings, "match_id", large.select("match_id"))
+        crowded = join_skewed(bookings, _within(large, matches), "match_id", "inner")
+        crowded, found = materialize_counted(crowded.distinct())
+    rosters = materialize(_rosters(ordinary, matches, bookings.count()))
+    return rosters, _Crowds(crowded) if found else None
+
+
+def _rosters(ordinary: DataFrame, matches: DataFrame | None, rows: int) -> DataFrame:
+    """Gather rosters in one shuffle. A match listed at several times is ``relisted`` after one."""
+    if matches is None:
+        seated = _within(spread(ordinary, ["match_id"], rows), None)
+    else:
+        seated = spread(only_candidates(ordinary, matches.select("match_id")), ["match_id"], rows)
+        seated = seated.join(matches.select("match_id", "start_time"), "match_id")
+    listing = F.row_number().over(Window.partitionBy("match_id").orderBy("start_time"))
+    return (
+        seated.groupBy("match_id", "start_time")
         .agg(F.sort_array(F.collect_set("player_id")).alias("roster"))
-        .select("start_time", "roster", F.posexplode("roster").alias("seat", "player_a"))
-        .select("start_time", "player_a", F.explode(later_players).alias("player_b"))
+        .select("start_time", "roster", (listing > 1).alias("relisted"))
+    )
+
+
+def _count_rosters(rosters: DataFrame, crowd: int) -> DataFrame:
+    """Count the pairs of rosters. They cross the shuffle as one list of partners per booking."""
+    later_players = F.slice("roster", F.col("seat") + 2, crowd).alias("later")
+    seats = (
+        rosters.select("start_time", "roster", F.posexplode("roster").alias("seat", "player_a"))
+        .where(F.col("seat") + 1 < F.size("roster"))
+        .select("start_time", "player_a", later_players)
+    )
+    return union_all(
+        _count(part.withColumn("player_b", F.explode_outer("later")))
+        for part in split_by_key(seats, ["player_a"], F.size("later"))
     )
-    crowded = join_skewed(bookings, crowds, "match_id", "inner").distinct()
-    return _count(pairs), _Crowds(materialize(crowded)) if found else None
+
+
+def _matches_played(rosters: DataFrame, crowds: "_Crowds | None") -> DataFrame:
+    seats = rosters.where(~F.col("relisted")).select(F.explode("roster").alias("player_id"))
+    loads = seats.withColumn("load", F.lit(1))
+    loads = loads.union(crowds.loads) if crowds else loads
+    return materialize(loads.groupBy("player_id").agg(F.sum("load").alias("matches")))
 
 
 def _count(meetings: DataFrame) -> DataFrame:

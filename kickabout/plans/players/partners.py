@@ -90,7 +90,7 @@ def playing_communities(
         .where(F.col("shared_matches") >= min_lift * by_chance)
         .select("player_a", "player_b")
     )
-    circles, passes = propagate_labels(materialize(ties))
+    circles, passes = propagate_labels(ties)
     everyone = bookings.select(F.col("player_id").alias("node")).distinct()
     members = materialize(
         everyone.join(circles, "node", "left")

@@ -78,6 +78,21 @@ def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[Dat
     return stored, measures["rows"]
 
 
+@contextmanager
+def pinned(partitioned: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache rows that are partitioned by ``key``, so that joins neither shuffle nor sort them.
+
+    The rows should come from stored ones, from which Spark rebuilds what an executor loses.
+    """
+    cached = partitioned.sortWithinPartitions(key).persist()
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def read_together(steps: Sequence[DataFrame]) -> DataFrame:
     """Read results of ``materialize`` with equal columns in one scan, however many they are."""
     reader = steps[0].sparkSession.read.schema(steps[0].schema)

@@ -11,6 +11,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that its shuffles carried."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Gather the plan of every frame that is materialized or written inside the block."""

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from kickabout.operators import graph
 from kickabout.operators.graph import (
     connected_components,
     hop_distances,
@@ -79,6 +80,29 @@ def test_labels_stop_at_a_single_bridge_whatever_the_row_order(spark):
     assert bag(groups.select("group", "size").distinct()) == bag([(0, 5), (10, 5), (20, 2)])
 
 
+def test_votes_are_counted_again_only_next_to_nodes_that_moved(spark, monkeypatch):
+    counted, wishes = [], graph._wishes
+
+    def counting_wishes(*arguments):
+        counted.append(wishes(*arguments).count())
+        return wishes(*arguments)
+
+    slow = [(a, b) for a in range(3) for b in range(10, 13)]
+    couples = [(node, node + 1) for node in range(100, 2100, 2)]
+    alone, passes_alone = propagate_labels(frame(spark, slow, EDGE))
+    monkeypatch.setattr(graph, "_wishes", counting_wishes)
+    groups, passes = propagate_labels(frame(spark, slow + couples, EDGE))
+    assert bag(groups.where("node < 100")) == bag(alone)
+    assert groups.where("node >= 100 AND size = 2").count() == 2000
+    assert passes == passes_alone > 2
+    assert max(counted[2:]) < 20
+
+
+def test_labels_spread_from_a_hub(spark):
+    star = frame(spark, [(0, leaf) for leaf in range(1, 30)], EDGE)
+    assert bag(propagate_labels(star, hub_edges=10)[0]) == bag(propagate_labels(star)[0])
+
+
 def test_labels_settle_even_where_moving_together_would_swap_them_for_ever(spark):
     rng = random.Random(1)
     edges = {(a, b) for a in range(6) for b in range(10, 16)}

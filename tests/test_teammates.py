@@ -7,10 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kickabout.operators import teammates
+from kickabout.operators import skew, teammates
 from kickabout.operators.teammates import shared_matches, similar_players, top_partners
 from kickabout.plans.players.partners import playing_communities
 from kickabout.sources.warehouse import Warehouse
+from tests.support.plans import shuffled_rows
 from tests.support.tables import bag, frame, hours, read_tables, rows_of
 
 COLUMNS = "match_id bigint, player_id bigint"
@@ -88,6 +89,20 @@ def test_forty_crowds_bring_together_few_of_their_pairs(spark, monkeypatch):
     assert sum(meetings) < 0.02 * 40 * 3000 * 2999 / 2
 
 
+def test_pairs_of_a_roster_are_not_shuffled_one_by_one(spark):
+    bookings = [(player // 40, player) for player in range(2000)]
+    pairs = shared_matches(frame(spark, bookings, COLUMNS), 1)
+    assert 0 < shuffled_rows(pairs) <= len(bookings)
+    assert pairs.count() == len(all_pairs(bookings))
+
+
+def test_shared_matches_are_exact_for_a_player_who_would_fill_a_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 120, raising=False)
+    bookings = [*random_bookings(0), *((match, -1) for match in range(45))]
+    expected = [(*pair, n) for pair, n in all_pairs(bookings).items() if n >= 2]
+    assert bag(shared_matches(frame(spark, bookings, COLUMNS), 2)) == bag(expected)
+
+
 def test_planted_circles_are_found_despite_guests_and_a_walk_in_account(spark, make_source, target):
     rng = random.Random(3)
     circles = [range(first, first + 12) for first in range(100, 1300, 100)]
