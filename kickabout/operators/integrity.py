@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, TimestampNTZType
 from kickabout.errors import RuleViolation
 from kickabout.functions.clock import parse_dotted_date, parse_dotted_time, parse_time_of_day
 from kickabout.operators.aggregates import frequency, union_all
-from kickabout.operators.skew import detach, join_skewed
+from kickabout.operators.skew import detach, join_skewed, split_by_key
 from kickabout.sources.delimited import MALFORMED_LINE
 from kickabout.sources.schema import Field, ForeignKey, Table
 
@@ -104,7 +104,8 @@ def duplicates(df: DataFrame, columns: Sequence[str], *, primary: bool = False)
 
     A unique key may repeat null. A ``primary`` key may not hold null even once.
     """
-    counted = frequency(df if primary else df.dropna(subset=columns), *columns, name="n_rows")
+    parts = split_by_key(df if primary else df.dropna(subset=columns), columns)
+    counted = union_all(frequency(part, *columns, name="n_rows") for part in parts)
     has_null = F.array_contains(F.array(*map(F.isnull, columns)), True)
     return counted.where((F.col("n_rows") > 1) | has_null)
 

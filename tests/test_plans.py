@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kickabout.operators import skew
+from kickabout.operators.integrity import duplicates
 from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.ordering import rank_up_to, top_per_key
 from kickabout.operators.skew import has_hot_key, hot_values, join_skewed, overflow_points
@@ -29,6 +31,10 @@ def hot_rows(spark, configure):
     return spark.range(150_000, numPartitions=8).select(key.alias("key"), "id")
 
 
+def largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_folder):
     plan = plan_of(reports.co_participants(spark, small_folder))
     assert "EqualTo(player_id,17)" in plan
@@ -70,3 +76,11 @@ def test_members_are_made_distinct_before_they_are_shuffled(spark, hot_rows):
     rows, members = spark.range(10).toDF("key"), hot_rows.select("key")
     for result in (in_all(rows, "key", [members]), not_in(rows, "key", members)):
         assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plan_of(result))
+
+
+def test_repeated_values_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 2000, raising=False)
+    key = F.when(F.col("id") < 60_000, F.col("id") % 30_000).when(F.col("id") < 65_000, -1)
+    found = duplicates(spark.range(70_000).select(key.alias("key")), ["key"], primary=True)
+    assert dict(found.collect()) == dict.fromkeys(range(30_000), 2) | {-1: 5000, None: 5000}
+    assert largest_task(found) <= 1000
