@@ -133,7 +133,10 @@ def flag_repeats(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame
 def flag_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Record 'foreign_key' wherever a non-null value is not among a parent's unique keys."""
     parents = detach(parent_keys.toDF("_parent"), "_parent")
-    joined = child.join(parents, F.col(column) == F.col("_parent"), "left")
+    joined = union_all(
+        part.join(parents, F.col(column) == F.col("_parent"), "left")
+        for part in split_by_key(child, [column])
+    )
     orphaned = F.col(column).isNotNull() & F.col("_parent").isNull()
     return detach(flag(joined, [(column, "foreign_key", orphaned)]).drop("_parent"), column)
 

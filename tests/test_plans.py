@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickabout.operators import skew
-from kickabout.operators.integrity import duplicates
+from kickabout.operators.integrity import duplicates, flag_orphans, is_valid
 from kickabout.operators.joins import in_all, not_in
 from kickabout.operators.ordering import rank_up_to, top_per_key
 from kickabout.operators.skew import has_hot_key, hot_values, join_skewed, overflow_points
@@ -84,3 +84,14 @@ def test_repeated_values_are_counted_in_tasks_of_bounded_size(spark, monkeypatch
     found = duplicates(spark.range(70_000).select(key.alias("key")), ["key"], primary=True)
     assert dict(found.collect()) == dict.fromkeys(range(30_000), 2) | {-1: 5000, None: 5000}
     assert largest_task(found) <= 1000
+
+
+def test_references_are_checked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 2000, raising=False)
+    key = F.when(F.col("id") % 20 > 1, F.col("id")).when(F.col("id") % 20 == 1, -1)
+    children = spark.range(60_000, numPartitions=4).select("id", key.alias("parent"))
+    checked = flag_orphans(children, "parent", spark.range(50_000))
+    assert sorted(checked.select("id", is_valid()).collect()) == [
+        (n, n % 20 == 0 or (n % 20 > 1 and n < 50_000)) for n in range(60_000)
+    ]
+    assert largest_task(checked) <= 2000
