@@ -132,9 +132,11 @@ class Replay:
     def __init__(self, requests: DataFrame, held: DataFrame, rules: Rules):
         self._cancels = requests.where(is_cancel()).select("seq", *PAIR)
         self._hot_keys = rules.has_hot_key(requests)
+        pairs = requests.select(F.struct(*PAIR).alias("pair"))
+        hot_pairs = self._hot_keys and has_hot_key(pairs, ["pair"], rules.group_rows)
         requested, self._standing = concurrently(
             requests.sparkSession,
-            lambda: materialize(requested_leases(requests, self._hot_keys)),
+            lambda: materialize(requested_leases(requests, hot_pairs)),
             lambda: materialize(standing_leases(held, requests)),
         )
         self._books = materialize(decide_leases(requested, self._standing, rules, self._hot_keys))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from kickabout.functions import is_true
 from kickabout.operators.aggregates import frequency, union_all
+from kickabout.operators.joins import flag_candidates
 from kickabout.operators.rewrite import update_from
 from kickabout.operators.skew import join_skewed
+from kickabout.sources.scratch import materialize
 
 BOOK = "book"
 CANCEL = "cancel"
@@ -106,9 +108,14 @@ def net_changes(trace: DataFrame) -> DataFrame:
 
 
 def after_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Remove all rows of the pairs that lost ``places``, and add the rows that were gained."""
-    lost = changes.where(F.col("places") < 0).select(*PAIR).distinct()
-    kept = join_skewed(bookings, lost, PAIR, "left_anti").select(*bookings.columns)
+    """Remove all rows of the pairs that lost ``places``, and add the rows that were gained.
+
+    Only the bookings that may belong to such a pair are shuffled.
+    """
+    lost = materialize(changes.where(F.col("places") < 0).select(*PAIR).distinct())
+    flagged, at_risk = flag_candidates(bookings, lost, "_at_risk"), F.col("_at_risk")
+    spared = join_skewed(flagged.where(at_risk), lost, PAIR, "left_anti")
+    kept = union_all([flagged.where(~at_risk), spared]).select(*bookings.columns)
     return kept.union(changes.where(F.col("places") > 0).select(*bookings.columns))
 
 

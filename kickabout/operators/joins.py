@@ -115,20 +115,22 @@ def flag_near(
 
     Time is cut into slots of twice the gap, so the reach of one of ``others`` covers the end of
     one slot and the beginning of the next. A slot is then summed up by two instants however many
-    rows fall into it, no pair is ever formed, and a hot key spreads over its slots.
+    rows fall into it, no pair is ever formed, and a hot key spreads over its slots. Slots in which
+    none of ``rows`` can lie are left out before the shuffle.
     """
     moment = F.col(time)
     first_slot = time_slot(moment - gap, 2 * gap)
+    slotted = rows.withColumn("_slot", time_slot(time, 2 * gap))
+    both_slots = F.posexplode(F.array(first_slot, first_slot + 1)).alias("pos", "_slot")
     reach = (
-        others.select(key, time, F.posexplode(F.array(first_slot, first_slot + 1)))
-        .groupBy(key, F.col("col").alias("_slot"))
+        only_candidates(others.select(key, time, both_slots), slotted.select(key, "_slot"))
+        .groupBy(key, "_slot")
         .agg(
             F.min(F.when(F.col("pos") == 0, moment - gap)).alias("_near_from"),
             F.max(F.when(F.col("pos") == 1, moment + gap)).alias("_near_until"),
         )
     )
     near = (moment >= F.col("_near_from")) | (moment <= F.col("_near_until"))
-    slotted = rows.withColumn("_slot", time_slot(time, 2 * gap))
     return join_skewed(slotted, reach, [key, "_slot"]).select(
         *rows.columns, F.coalesce(near, F.lit(False)).alias(name)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kickabout.errors import SkippedCancels
 from kickabout.operators.bookings import as_matches, is_cancel, with_capacity, with_match
+from kickabout.operators.joins import only_candidates
 from kickabout.operators.skew import join_skewed
 from kickabout.sources.scratch import materialize_measured
 from kickabout.sources.warehouse import Warehouse
@@ -69,4 +70,6 @@ def with_context(requests: DataFrame, db: Warehouse, gap: timedelta) -> tuple[Da
     )
     first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
     nearby = F.col("start_time").between(first - gap, last + gap)
-    return requests, with_match(db.read("matches_players"), offers, nearby).drop("stadium_id")
+    at_stake = as_matches(offers.where(nearby)).select("match_id")
+    bookings = only_candidates(db.read("matches_players"), at_stake)
+    return requests, with_match(bookings, offers, nearby).drop("stadium_id")

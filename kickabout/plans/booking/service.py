@@ -15,7 +15,7 @@ from kickabout.operators.aggregates import frequency, union_all
 from kickabout.operators.audit import player_log_entries
 from kickabout.operators.bookings import default_places, recount_places
 from kickabout.operators.integrity import VIOLATIONS, domain_checks, flag, flag_orphans, is_valid
-from kickabout.operators.joins import enrich, flag_members, in_all, not_in
+from kickabout.operators.joins import enrich, flag_members, in_all, not_in, only_candidates
 from kickabout.operators.registration import late_claimants, without_taken_values
 from kickabout.operators.rewrite import assign_keys
 from kickabout.plans.booking.intake import replay_requests
@@ -134,7 +134,7 @@ def _undecided(db: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 def _line_ups(db: Warehouse, now: datetime) -> DataFrame:
     coming = db.read("match_offer").where(F.col("start_time") > instant(now))
     coming = coming.select(F.col("id").alias("match_id"), F.col("places").cast("int"))
-    bookings = db.read("matches_players")
+    bookings = only_candidates(db.read("matches_players"), coming.select("match_id"))
     names = db.read("players").select(F.col("id").alias("player_id"), "lastname")
     booked = enrich(bookings.join(coming, "match_id"), {"player_id": names})
     empty = not_in(coming, "match_id", bookings.select("match_id"))

@@ -1,17 +1,19 @@
 """The shape of the physical plans: what decides whether a job still works on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from kickabout.operators import skew
+from kickabout.operators.bookings import after_changes
 from kickabout.operators.integrity import duplicates, flag_orphans, is_valid
-from kickabout.operators.joins import in_all, not_in
+from kickabout.operators.joins import flag_near, in_all, not_in
 from kickabout.operators.ordering import rank_up_to, top_per_key
 from kickabout.operators.skew import has_hot_key, hot_values, join_skewed, overflow_points
 from kickabout.plans.booking import reports
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, shuffled_rows
 
 # No side is small enough to broadcast, and a partition of a few kilobytes already counts as large.
 LARGE_TABLE_SETTINGS = {
@@ -95,3 +97,21 @@ def test_references_are_checked_in_tasks_of_bounded_size(spark, monkeypatch):
         (n, n % 20 == 0 or (n % 20 > 1 and n < 50_000)) for n in range(60_000)
     ]
     assert largest_task(checked) <= 2000
+
+
+def test_bookings_that_no_change_concerns_are_not_shuffled(spark, configure):
+    configure(LARGE_TABLE_SETTINGS)
+    bookings = spark.range(20_000).selectExpr("id DIV 10 AS match_id", "id AS player_id")
+    left = after_changes(bookings, bookings.where("player_id < 50").withColumn("places", F.lit(-1)))
+    assert 0 < shuffled_rows(left) < 1000
+    assert sorted(left.collect()) == [(n // 10, n) for n in range(50, 20_000)]
+
+
+def test_times_far_from_every_row_are_not_shuffled(spark, configure):
+    configure(LARGE_TABLE_SETTINGS)
+    at = "TIMESTAMP_NTZ '2024-01-01 12:00:00' + make_dt_interval(CAST(id DIV 100 AS INT)) AS at"
+    held = spark.range(20_000).selectExpr("id", "id % 100 AS key", at)
+    asked, others = held.where("id < 50"), held.where("id >= 25")
+    flagged = flag_near(asked, others, "key", "at", timedelta(hours=4), "near")
+    assert 0 < shuffled_rows(flagged) < 1000
+    assert {row.id: row.near for row in flagged.collect()} == {n: n >= 25 for n in range(50)}
