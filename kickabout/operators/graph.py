@@ -7,6 +7,7 @@ a job outlive its executors.
 
 from contextlib import nullcontext
 from itertools import count
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,29 +131,55 @@ def page_rank(
     If one step moves every score by between ``low`` and ``high``, each lies within a factor of
     1 - high / (1 - damping) to 1 - low / (1 - damping) of the solution. The iteration stops when
     this proves every normalised score to be within ``tolerance``, whatever the graph.
+
+    By that proof alone, the steps would grow with the largest score. But no score arrives over more
+    than ``depth`` edges on average, so a move by a fraction f of each score adds at most f * depth
+    to the error. A second proof spends half of the tolerance on that, and either one suffices.
     """
     nodes, flows = _flows(edges.toDF("source", "target", "weight"), damping)
     hubs = not nodes.where(F.col("edges") > hub_edges).isEmpty()
     base, score = 1 - damping, F.col("score")
-    inflow = (base + total(F.col("share") * score)).alias("score")
-    previous = F.max(F.when(F.col("share").isNull(), score)).alias("previous")
+    depth, slack = log(max(nodes.count(), 1) / base**2) / base + 2, min(tolerance, 1) / 4
+    moved, excused = (score - F.col("previous")) / base, score * (slack / depth / base)
     scores = nodes.select("source", F.lit(1.0).alias("score"))
-    while True:
-        stepped = scores
-        for _ in range(_STEPS_BETWEEN_CHECKS):
-            # Without hubs, scores stay where the last step left them: one shuffle per step.
-            known = stepped.select("source", score)
-            sending = join_skewed(flows, known, "source") if hubs else flows.join(known, "source")
-            stepped = sending.groupBy(F.col("target").alias("source")).agg(inflow, previous)
-        moved = (score - F.col("previous")) / base
-        stepped, step = materialize_measured(
-            stepped, low=F.min(moved), high=F.max(moved), mean=F.avg(score)
-        )
-        discard(scores)
-        scores = stepped
-        low, high = min(step["low"] or 0, 0), max(step["high"] or 0, 0)
-        if 1 - low <= (1 + tolerance) * (1 - high):
-            return scores.select("source", score / (step["mean"] or 1)).toDF("node", "score")
+    # Without hubs, the flows wait where each step leaves the scores: one shuffle per step.
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_source = flows.repartition(tasks, "source")
+    with nullcontext(flows) if hubs else pinned(by_source, "source") as flows:
+        while True:
+            stepped = scores
+            for _ in range(_STEPS_BETWEEN_CHECKS - 1):
+                stepped = _pass_on(stepped, flows.where(F.isnotnull("share")), base, hubs)
+            stepped = _pass_on(stepped, flows, base, hubs)
+            stepped, step = materialize_measured(
+                stepped,
+                low=F.min(moved),
+                high=F.max(moved),
+                eased_low=F.min(moved + excused),
+                eased_high=F.max(moved - excused),
+                mean=F.avg(score),
+            )
+            discard(scores)
+            scores = stepped
+            proofs = (step["low"], step["high"], 0), (step["eased_low"], step["eased_high"], slack)
+            if any(_is_within(tolerance, *proof) for proof in proofs):
+                return scores.select("source", score / (step["mean"] or 1)).toDF("node", "score")
+
+
+def _is_within(tolerance: float, low: float | None, high: float | None, slack: float) -> bool:
+    """Compare the largest and the smallest possible ratio of a score to its solution."""
+    most = (1 - min(low or 0, 0)) / (1 - slack)
+    return most <= (1 + tolerance) * (1 - max(high or 0, 0) - slack * most)
+
+
+def _pass_on(scores: DataFrame, flows: DataFrame, base: float, hubs: bool) -> DataFrame:
+    """Take one step along ``flows``. A node that gets nothing has no row, and scores ``base``."""
+    known, score = scores.select("source", "score"), F.coalesce("score", F.lit(base))
+    sending = join_skewed(flows, known, "source") if hubs else flows.join(known, "source", "left")
+    return sending.groupBy(F.col("target").alias("source")).agg(
+        (base + total(F.col("share") * score)).alias("score"),
+        F.max(F.when(F.col("share").isNull(), score)).alias("previous"),
+    )
 
 
 def _flows(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:

@@ -72,6 +72,21 @@ def test_influence_reaches_the_end_of_a_long_chain_behind_a_hub(spark):
     assert dict(rows_of(page_rank(weighted, hub_edges=1))) == pytest.approx(expected, rel=0.01)
 
 
+def test_a_very_large_score_does_not_prolong_the_iteration(spark, monkeypatch):
+    checks, measure, fans = [], graph.materialize_measured, 50_000
+
+    def counting_measure(scores, **aggregates):
+        checks.append(scores)
+        return measure(scores, **aggregates)
+
+    monkeypatch.setattr(graph, "materialize_measured", counting_measure)
+    edges = spark.range(fans + 2).selectExpr("id", "IF(id = 0, 1L, 0L) AS idol", "1L AS weight")
+    idol = (0.15 + 0.85 * 0.15 * (fans + 1)) / (1 - 0.85**2)
+    scores = dict(rows_of(page_rank(edges).where("node < 3")))
+    assert scores == pytest.approx({0: idol, 1: 0.15 + 0.85 * idol, 2: 0.15}, rel=0.01)
+    assert len(checks) <= 8
+
+
 def test_labels_stop_at_a_single_bridge_whatever_the_row_order(spark):
     cliques = [(a + k, b + k) for k in (0, 10) for a in range(5) for b in range(a)]
     edges = [*cliques, (4, 10), (20, 21)]
